@@ -137,10 +137,18 @@ def daily_statistics(samples: DataFrame, **extra: str) -> DataFrame:
     return samples.groupBy(*STATION_DAY).agg(*map(F.expr, aggregates))
 
 
+def in_whole_days(samples: DataFrame) -> DataFrame:
+    """Bring each station-day's distinct samples together before they are summarised.
+
+    The pivot scatters a day over all tasks, where partial medians would be larger than the samples.
+    """
+    return samples.repartition(*STATION_DAY)
+
+
 def daily_air(cells: DataFrame, wide: DataFrame) -> DataFrame:
     """The daily statistics over the samples of both layouts."""
-    samples = long_samples(cells).unionByName(wide_samples(wide), allowMissingColumns=True)
-    return daily_statistics(samples)
+    samples = in_whole_days(long_samples(cells))
+    return daily_statistics(samples.unionByName(wide_samples(wide), allowMissingColumns=True))
 
 
 def _one_row_per_cell(cells: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.operators.keyed import left_join_suffixed
+from yieldcast.operators.keyed import left_join
 from yieldcast.sources.schemas import PLANT_DAY, STATION_DAY
 
 # Per kind of station, the suffix of its columns whose names the panel already has.
@@ -29,7 +29,7 @@ class Sources:
 
 def with_stations(panel: DataFrame, plants: DataFrame) -> DataFrame:
     """Add each plant's three stations and its cluster; nulls for a plant that is not registered."""
-    return panel.join(plants.drop("lat", "lon"), "plant_id", "left")
+    return left_join(panel, plants.drop("lat", "lon"), ["plant_id"])
 
 
 def merge_sources(placed: DataFrame, sources: Sources) -> DataFrame:
@@ -40,15 +40,16 @@ def merge_sources(placed: DataFrame, sources: Sources) -> DataFrame:
     that serves many plants. The narrow solar table comes first and the wide air table last, so the
     shuffles in between carry as little as they can.
     """
-    merged = placed
+    merged, solar_columns = placed, []
     if sources.solar is not None:
-        merged = merged.join(sources.solar, list(PLANT_DAY), "left")
+        merged = left_join(merged, sources.solar, PLANT_DAY)
+        solar_columns = merged.columns[len(placed.columns) :]
     for kind, suffix in SUFFIXES.items():
         if kind in sources.given():
             station = f"{kind}_station"
             days = sources.given()[kind].withColumnRenamed("station", station)
-            merged = left_join_suffixed(merged, days, [station, "obs_date"], suffix)
-    return merged
+            merged = left_join(merged, days, [station, "obs_date"], suffix)
+    return merged.selectExpr(*sorted(merged.columns, key=solar_columns.__contains__))
 
 
 def coverage(panels: DataFrame, plants: DataFrame, sources: Sources) -> DataFrame:

@@ -182,7 +182,8 @@ def merge_air_delivery(
         parts = cells.parts_of(arrived)
         touched = arrived.select(*STATION_DAY).distinct()
         earlier = cells.read_parts(parts, arrived).join(touched, list(STATION_DAY), "left_semi")
-        merged = air.merge_cells(earlier.unionByName(arrived), F.max("delivery").alias("delivery"))
+        days = air.in_whole_days(earlier.unionByName(arrived))
+        merged = air.merge_cells(days, F.max("delivery").alias("delivery"))
         revised = summarise(merged)
         unchanged = daily.read_parts(parts, revised).join(touched, list(STATION_DAY), "left_anti")
         cells.append(arrived)
