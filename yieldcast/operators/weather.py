@@ -99,10 +99,8 @@ def irrad_rejected_files(raw: DataFrame) -> DataFrame:
 
 def daily_weather(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One typed row per station and day. Stations append revisions, so the last line wins whole."""
-    typed = lines.where("reason IS NULL").selectExpr(
-        *STATION_DAY, "file_name", "line_no", *(f"{plain_decimal(name)} AS {name}" for name in measures)
-    )
-    return latest_per_key(typed, STATION_DAY, ["file_name", "line_no"]).drop("file_name", "line_no")
+    latest = latest_per_key(lines.where("reason IS NULL"), STATION_DAY, ["file_name", "line_no"])
+    return latest.selectExpr(*STATION_DAY, *(f"{plain_decimal(name)} AS {name}" for name in measures))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
