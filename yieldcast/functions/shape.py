@@ -1,19 +1,72 @@
-"""Small-sample corrections for the shape of a distribution.
-
-Spark's ``skewness`` and ``kurtosis`` describe a population; these turn them into the usual
-estimates from a sample of ``n`` values.
-"""
+"""The centre, spread and shape of a distribution, from sums that merge across tasks."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Shape:
+    """Statistics of the column ``value``, whose rows each stand for ``weight`` equal values.
+
+    They take three steps: aggregate the ``sums``, add the ``moments``, and select any of the other
+    properties. Powers are summed around the ``median``, which lies within one deviation of the
+    mean, so no precision is lost to a large offset and a constant gives exactly 0. Unlike Spark's
+    ``skewness`` and ``kurtosis``, such sums take weights.
+    """
+
+    value: str
+    median: str
+    weight: str
+
+    @property
+    def sums(self) -> list[str]:
+        """The count, extremes and median, and the mean powers of the distance from the median."""
+        x, distance = self.value, f"({self.value} - {self.median})"
+        n = f"sum(IF({x} IS NULL, 0, {self.weight}))"
+        powers = {k: " * ".join([self.weight, *[distance] * k]) for k in (1, 2, 3, 4)}
+        return [
+            f"{n} AS {x}_n",
+            f"min({x}) AS {x}_min",
+            f"max({x}) AS {x}_max",
+            f"max({self.median}) AS {x}_median",
+            *(f"try_divide(sum({power}), {n}) AS {x}_r{k}" for k, power in powers.items()),
+        ]
+
+    @property
+    def moments(self) -> list[str]:
+        """The mean, and the second to fourth central moments."""
+        x = self.value
+        r1, r2, r3, r4 = (f"{x}_r{k}" for k in (1, 2, 3, 4))
+        return [
+            f"{x}_median + {r1} AS {x}_mean",
+            f"{r2} - {r1} * {r1} AS {x}_m2",
+            f"{r3} - {r1} * (3 * {r2} - 2 * {r1} * {r1}) AS {x}_m3",
+            f"{r4} - {r1} * (4 * {r3} - {r1} * (6 * {r2} - 3 * {r1} * {r1})) AS {x}_m4",
+        ]
+
+    @property
+    def sample_deviation(self) -> str:
+        """Null below two values."""
+        x = self.value
+        return f"sqrt(try_divide({x}_m2 * {x}_n, {x}_n - 1))"
 
-def sample_skewness(skewness: str, n: str, is_constant: str) -> str:
-    """Adjusted Fisher-Pearson skewness: null below three values, 0 for a constant."""
-    return f"""CASE WHEN {n} < 3 THEN NULL WHEN {is_constant} THEN 0D
-        ELSE ({skewness}) * sqrt({n} * ({n} - 1D)) / ({n} - 2D) END"""
+    @property
+    def sample_skewness(self) -> str:
+        """Adjusted Fisher-Pearson skewness: null below three values, 0 for a constant."""
+        x, n = self.value, f"{self.value}_n"
+        adjusted = f"try_divide({x}_m3, pow({x}_m2, 1.5D)) * sqrt({n} * ({n} - 1D)) / ({n} - 2)"
+        return f"IF({n} < 3, NULL, coalesce({adjusted}, 0D))"
 
+    @property
+    def excess_kurtosis(self) -> str:
+        """That of the values as a whole population; null for a constant."""
+        x = self.value
+        return f"(try_divide({x}_m4, {x}_m2 * {x}_m2) - 3)"
 
-def sample_kurtosis(excess: str, n: str, is_constant: str) -> str:
-    """Bias-corrected excess kurtosis: null below four values, 0 for a constant."""
-    return f"""CASE WHEN {n} < 4 THEN NULL WHEN {is_constant} THEN 0D
-        ELSE (({n} + 1D) * ({excess}) + 6) * ({n} - 1D) / (({n} - 2D) * ({n} - 3D)) END"""
+    @property
+    def sample_kurtosis(self) -> str:
+        """Bias-corrected excess kurtosis: null below four values, 0 for a constant."""
+        n = f"{self.value}_n"
+        corrected = f"(({n} + 1) * {self.excess_kurtosis} + 6) * ({n} - 1) / ({n} - 2) / ({n} - 3)"
+        return f"IF({n} < 4, NULL, coalesce({corrected}, 0D))"

@@ -71,7 +71,7 @@ class Boosting:
         statistics = ["count(*) AS n", "avg(_label) AS mean", "var_pop(_label) AS variance"]
         segments = labelled.groupBy("segment").agg(*map(F.expr, statistics)).collect()
         # Spark ML samples rows by position, so a lost partition must come back in the same order.
-        n_partitions = training_partitions(sum(s.n for s in segments), 40_000, 1_000_000)
+        n_partitions = training_partitions(sum(s.n for s in segments), 70_000, 1_000_000)
         placed = labelled.repartition(n_partitions, "row_id").sortWithinPartitions("segment", "row_id")
         with cached(placed.drop("row_id")) as table:
             yield BoostingTrainer(table, segments)

@@ -6,13 +6,14 @@ same reading. A *sample* is one typed row of the six items at a station and time
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.functions.numeric import snap_to_zero
-from yieldcast.functions.shape import sample_skewness
+from yieldcast.functions.numeric import finite, snap_to_zero
+from yieldcast.functions.shape import Shape
 from yieldcast.functions.text import (
     exact_date,
     exact_hour,
@@ -54,6 +55,11 @@ def pollutant_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("item_name").isin(*ITEMS.values()))
 
 
+def readings_between(readings: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """The readings of some days. Readable times sort as text, so the scan can skip the others."""
+    return readings.where(F.col("reading_time").between(f"{first} 00:00:00", f"{last} 23:59:59"))
+
+
 def pivot_cells(readings: DataFrame) -> DataFrame:
     """One row per station and time text, summarising what was sent for each item.
 
@@ -61,16 +67,17 @@ def pivot_cells(readings: DataFrame) -> DataFrame:
     if the readings conflict. That state has a fixed width, so repeats collapse inside each task and
     deliveries can be merged later. ``reading_ts`` is null where the time is unreadable.
     """
+    item_nos = " ".join(f"WHEN '{name}' THEN {no}" for no, name in enumerate(ITEMS.values()))
     typed = readings.selectExpr(
         "station",
         "reading_time",
-        "item_name",
+        f"CASE item_name {item_nos} END AS item_no",
         "xxhash64(reading) AS text_hash",
         f"{plain_decimal('reading')} AS value",
     )
     summaries = [
-        F.expr(f"{function}(IF(item_name = '{name}', {source}, NULL)) AS {item}{suffix}")
-        for item, name in ITEMS.items()
+        F.expr(f"{function}({source}) FILTER (WHERE item_no = {no}) AS {item}{suffix}")
+        for no, item in enumerate(ITEMS)
         for function, source, suffix in (
             ("max", "value", ""),
             ("min", "text_hash", "_low"),
@@ -115,40 +122,51 @@ def wide_samples(wide: DataFrame, first_date: str = WIDE_FIRST_DATE) -> DataFram
     )
 
 
-def daily_statistics(samples: DataFrame, **extra: str) -> DataFrame:
+def daily_statistics(samples: DataFrame, copies: str = "1", **extra: str) -> DataFrame:
     """Seven statistics of each item per station and day, after any ``extra`` aggregates.
 
-    The exact median holds one entry per distinct value of a station-day. Samples are at least a
-    second apart, so that is at most 86,400 entries however busy the station is.
+    Each row counts ``copies`` times. The exact median needs a station-day's distinct samples in
+    one place. They are at least a second apart, so a day has at most 86,400 however busy its
+    station is. A kurtosis is only given for a day on which every sample has the item.
     """
-    aggregates = [f"{expression} AS {name}" for name, expression in extra.items()]
-    for item in ITEMS:
-        n, is_constant = f"count({item})", f"min({item}) = max({item})"
-        statistics = {
-            "mean": snap_to_zero(f"avg({item})"),
-            "min": f"min({item})",
-            "max": f"max({item})",
-            "median": f"median({item})",
-            "std": snap_to_zero(f"stddev_samp({item})"),
-            "skew": snap_to_zero(sample_skewness(f"skewness({item})", n, is_constant)),
-            "kurt": snap_to_zero(f"IF({n} < count(*) OR {is_constant}, NULL, kurtosis({item}))"),
-        }
-        aggregates += [f"{value} AS {item}_{name}" for name, value in statistics.items()]
-    return samples.groupBy(*STATION_DAY).agg(*map(F.expr, aggregates))
-
-
-def in_whole_days(samples: DataFrame) -> DataFrame:
-    """Bring each station-day's distinct samples together before they are summarised.
-
-    The pivot scatters a day over all tasks, where partial medians would be larger than the samples.
-    """
-    return samples.repartition(*STATION_DAY)
+    shapes = {item: Shape(item, f"{item}_centre", copies) for item in ITEMS}
+    medians = [
+        f"percentile({item}, 0.5D, {copies}) OVER (PARTITION BY station, obs_date) AS {item}_centre"
+        for item in ITEMS
+    ]
+    sums = [
+        f"sum({copies}) AS _n_samples",
+        *(f"{aggregate} AS {name}" for name, aggregate in extra.items()),
+        *(aggregate for shape in shapes.values() for aggregate in shape.sums),
+    ]
+    moments = [moment for shape in shapes.values() for moment in shape.moments]
+    statistics = []
+    for item, shape in shapes.items():
+        kurtosis = f"IF({item}_n < _n_samples, NULL, {shape.excess_kurtosis})"
+        statistics += [
+            f"{snap_to_zero(f'{item}_mean')} AS {item}_mean",
+            *(f"{item}_min", f"{item}_max", f"{item}_median"),
+            f"nanvl({shape.sample_deviation}, NULL) AS {item}_std",
+            f"nanvl({snap_to_zero(shape.sample_skewness)}, NULL) AS {item}_skew",
+            f"nanvl({snap_to_zero(kurtosis)}, NULL) AS {item}_kurt",
+        ]
+    return (
+        samples.selectExpr("*", *medians)
+        .groupBy(*STATION_DAY)
+        .agg(*map(F.expr, sums))
+        .selectExpr("*", *moments)
+        .selectExpr(*STATION_DAY, *extra, *statistics)
+    )
 
 
 def daily_air(cells: DataFrame, wide: DataFrame) -> DataFrame:
-    """The daily statistics over the samples of both layouts."""
-    samples = in_whole_days(long_samples(cells))
-    return daily_statistics(samples.unionByName(wide_samples(wide), allowMissingColumns=True))
+    """The daily statistics over the samples of both layouts.
+
+    A wide row counts as often as it was sent, but its copies are counted before they are moved.
+    """
+    counted = wide_samples(wide).groupBy(*STATION_DAY, *ITEMS).agg(F.count("*").alias("n_copies"))
+    single = long_samples(cells).selectExpr(*STATION_DAY, *ITEMS, "1L AS n_copies")
+    return daily_statistics(single.unionByName(counted), "n_copies")
 
 
 def _one_row_per_cell(cells: DataFrame) -> DataFrame:

@@ -14,11 +14,14 @@ Each step is a projection with conditions on split and cluster, so the table is
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldcast.functions.numeric import quoted
 from yieldcast.functions.text import location_key
 from yieldcast.models.forest import Forest
 from yieldcast.operators.features import with_derived
@@ -75,16 +78,25 @@ def fill_from_stations(merged: DataFrame) -> DataFrame:
     return clustered.withColumns({name: F.expr(value) for name, value in changes.items()})
 
 
+@dataclass(frozen=True)
+class SensorModel:
+    """Trees that predict a module sensor, and how to add the features that a merged row lacks."""
+
+    forest: Forest
+    with_inputs: Callable[[DataFrame], DataFrame] = partial(with_derived, names=["month_no"])
+
+
 def predict_module_sensors(
-    filled: DataFrame, imputers: Mapping[str, Forest], keep_measured: bool = False
+    filled: DataFrame, imputers: Mapping[str, SensorModel], keep_measured: bool = False
 ) -> DataFrame:
     """Step 5. With ``keep_measured``, only the missing values of cluster N are predicted."""
-    rows = with_derived(filled, ["month_no"])
-    for sensor, forest in imputers.items():
+    rows = filled
+    for sensor, model in imputers.items():
         is_replaced = f"NOT {IS_TRUSTED}" + (f" AND {sensor} IS NULL" if keep_measured else "")
-        predicted = forest.predict(rows, where=is_replaced)
-        rows = rows.withColumn(sensor, F.coalesce(predicted, sensor))
-    return rows.drop("month_no")
+        inputs = model.with_inputs(rows)
+        predicted = F.coalesce(model.forest.predict(inputs, where=is_replaced), sensor)
+        rows = inputs.withColumn(sensor, predicted).selectExpr(*map(quoted, filled.columns))
+    return rows
 
 
 def correct_temperature(rows: DataFrame) -> DataFrame:
@@ -93,9 +105,12 @@ def correct_temperature(rows: DataFrame) -> DataFrame:
     return rows.withColumn("temp_avg", F.expr(corrected))
 
 
-def impute_panel(merged: DataFrame, imputers: Mapping[str, Forest]) -> DataFrame:
+def impute_panel(
+    merged: DataFrame, imputers: Mapping[str, SensorModel], keep_measured: bool = False
+) -> DataFrame:
     """All six steps, on merged rows that carry ``data_split`` and ``cluster_name``."""
-    return correct_temperature(predict_module_sensors(fill_from_stations(merged), imputers))
+    filled = fill_from_stations(merged)
+    return correct_temperature(predict_module_sensors(filled, imputers, keep_measured))
 
 
 def provenance(merged: DataFrame) -> DataFrame:

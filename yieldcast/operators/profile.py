@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from yieldcast.functions.numeric import pick, quoted, snap_to_zero
-from yieldcast.functions.shape import sample_kurtosis, sample_skewness
+from yieldcast.functions.shape import Shape
 from yieldcast.functions.text import location_key
 from yieldcast.operators.keyed import melt, name_at
 from yieldcast.operators.ranking import exact_quantiles
@@ -57,53 +57,47 @@ def column_summary(rows: DataFrame) -> DataFrame:
 
 def table_extent(rows: DataFrame) -> DataFrame:
     """A single row: the number of rows, the first and last date, and the number of null cells."""
-    nulls = ", ".join(f"{quoted(name)} IS NULL" for name in rows.columns)
+    present = ", ".join(f"count({quoted(name)})" for name in rows.columns)
     return rows.selectExpr(
         "count(*) AS n_rows",
         "min(obs_date) AS first_date",
         "max(obs_date) AS last_date",
-        f"coalesce(sum(size(array_remove(array({nulls}), false))), 0) AS null_cells",
+        f"array({present}) AS present",
+    ).selectExpr(
+        "* EXCEPT (present)",
+        "aggregate(present, 0L, (total, n) -> total + n_rows - n) AS null_cells",
     )
 
 
 def univariate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Range, mean, exact median, smallest mode, skewness and kurtosis of each column.
 
-    The table is scanned once, for the counts of its values. Powers are summed around the median,
-    which is within one deviation of the mean, so no precision is lost to large offsets.
+    The table is scanned once, for the counts of its values; everything else follows from those.
     """
     counted = _values(rows, columns).groupBy("feature_no", "value").agg(F.count("*").alias("n"))
     counts = checkpointed(counted)
     quantiles = exact_quantiles(counts, ["feature_no"], 3)
     medians = [quantiles[i,][1] if (i,) in quantiles else None for i in range(len(columns))]
-    median = pick(medians, "feature_no")
-    aggregates = [
-        "sum(n) AS n",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        "min(struct(-n, value)).value AS mode_value",
-        *(f"sum(n * pow(value - {median}, {k})) / sum(n) AS s{k}" for k in (1, 2, 3, 4)),
-    ]
-    central = counts.groupBy("feature_no").agg(*map(F.expr, aggregates)).selectExpr(
-        "*",
-        "s2 - pow(s1, 2) AS m2",
-        "s3 - 3 * s1 * s2 + 2 * pow(s1, 3) AS m3",
-        "s4 - 4 * s1 * s3 + 6 * pow(s1, 2) * s2 - 3 * pow(s1, 4) AS m4",
-    )
-    is_constant = "min_value = max_value"
-    skew = sample_skewness("try_divide(m3, pow(m2, 1.5D))", "n", is_constant)
-    kurt = sample_kurtosis("try_divide(m4, m2 * m2) - 3", "n", is_constant)
-    return _each_feature(rows, columns).join(central, "feature_no", "left").selectExpr(
-        "feature",
-        "coalesce(n, 0) AS n_values",
-        "min_value",
-        "max_value",
-        f"{snap_to_zero(f'{median} + s1')} AS mean_value",
-        f"{median} AS median_value",
-        "mode_value",
-        f"{snap_to_zero(skew)} AS skew_value",
-        f"{snap_to_zero(kurt)} AS kurt_value",
+    shape = Shape("value", pick(medians, "feature_no"), "n")
+    mode = "min(struct(-n, value)).value AS mode_value"
+    described = (
+        counts.groupBy("feature_no")
+        .agg(*map(F.expr, [*shape.sums, mode]))
+        .selectExpr("*", *shape.moments)
+        .selectExpr(
+            "feature_no",
+            "value_n AS n_values",
+            "value_min AS min_value",
+            "value_max AS max_value",
+            f"{snap_to_zero('value_mean')} AS mean_value",
+            "value_median AS median_value",
+            "mode_value",
+            f"{snap_to_zero(shape.sample_skewness)} AS skew_value",
+            f"{snap_to_zero(shape.sample_kurtosis)} AS kurt_value",
+        )
     )
+    every_column = _each_feature(rows, columns).join(described, "feature_no", "left")
+    return every_column.drop("feature_no").fillna(0, "n_values")
 
 
 def _each_feature(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

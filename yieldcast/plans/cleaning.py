@@ -13,7 +13,7 @@ from yieldcast.errors import DataError
 from yieldcast.operators import air, solar, weather
 from yieldcast.session import cached
 from yieldcast.sources import Inputs, Store
-from yieldcast.sources.schemas import PLANT_DAY, ROW_KEYS, STATION_DAY
+from yieldcast.sources.schemas import ROW_KEYS, STATION_DAY
 from yieldcast.sources.store import PERIODS, PartitionedTable
 
 
@@ -182,7 +182,8 @@ def merge_air_delivery(
         parts = cells.parts_of(arrived)
         touched = arrived.select(*STATION_DAY).distinct()
         earlier = cells.read_parts(parts, arrived).join(touched, list(STATION_DAY), "left_semi")
-        days = air.in_whole_days(earlier.unionByName(arrived))
+        # One shuffle by station-day serves both the merge and the summary.
+        days = earlier.unionByName(arrived).repartition(*STATION_DAY)
         merged = air.merge_cells(days, F.max("delivery").alias("delivery"))
         revised = summarise(merged)
         unchanged = daily.read_parts(parts, revised).join(touched, list(STATION_DAY), "left_anti")
@@ -192,20 +193,18 @@ def merge_air_delivery(
 
 def solar_page_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the sun's daily figures out of stored calculator pages, and quarantine the bad pages."""
-    with cached(parsed_pages(Inputs(spark, input_dir))) as parsed:
+    pages = Inputs(spark, input_dir).spread("solar_pages", "fetch_id")
+    with cached(solar.parse_pages(pages)) as parsed:
         tables = {"solar": solar.solar_table(parsed), "solar_bad_pages": solar.bad_pages(parsed)}
         return Store(spark, output_dir).replace_tables(tables)["solar"]
 
 
-def parsed_pages(inputs: Inputs) -> DataFrame:
-    return solar.parse_pages(inputs.spread("solar_pages", *PLANT_DAY))
-
-
 def solar_pending_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the panel rows that still lack a good calculator page, with what to ask for them."""
     inputs = Inputs(spark, input_dir).check("panel_train", "panel_test", "solar_pages")
     panels = inputs.panels().select("data_split", *ROW_KEYS, "lat", "lon", "angle")
-    return solar.pending_requests(panels, parsed_pages(inputs)).select(
+    parsed = solar.parse_pages(inputs.spread("solar_pages", "fetch_id"))
+    return solar.pending_requests(panels, parsed).select(
         *("data_split", *ROW_KEYS, "lat", "lon", "year_no", "month_no", "day_no"),
         *("tilt_angle", "azimuth_angle", "n_failed"),
     )

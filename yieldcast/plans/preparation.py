@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldcast.errors import DataError
+from yieldcast.models.ensemble import Ensemble
 from yieldcast.models.forest import Forest, load_forests
 from yieldcast.operators import air, impute, merge, solar, weather
+from yieldcast.operators.impute import SensorModel
 from yieldcast.operators.keyed import as_lookup
 from yieldcast.operators.profile import table_extent
 from yieldcast.plans import cleaning
+from yieldcast.plans.experiment import ExperimentRun
 from yieldcast.session import concurrently
+from yieldcast.settings import setting
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.inputs import SPLITS
 
@@ -24,6 +30,7 @@ SOURCE_INPUTS = {
     "solar": ("solar_pages",),
 }
 ALL_SOURCES = tuple(SOURCE_INPUTS)
+ALL_DAYS = merge.DaySpan(datetime.date.min, datetime.date.max)
 
 # The tables that ``prepare_data`` stores, and the stage that writes each.
 STAGE_OF_TABLE = {
@@ -38,40 +45,76 @@ STAGE_OF_TABLE = {
 }
 
 
-def cleaned_sources(inputs: Inputs, kinds: Sequence[str] = ALL_SOURCES) -> merge.Sources:
-    """The cleaned sources as plans, so that Spark computes only the columns a job goes on to use."""
-    inputs.check(*(name for kind in kinds for name in SOURCE_INPUTS[kind]))
-    table = inputs.table
-    plans = {
-        "temp": lambda: weather.daily_weather(
-            weather.temp_weather_lines(table("temp_weather")), weather.TEMP_MEASURES
-        ),
-        "irrad": lambda: weather.daily_weather(
-            weather.irrad_weather_lines(table("irrad_weather_lines")), weather.IRRAD_MEASURES
-        ),
-        "air": lambda: air.daily_air(
-            air.pivot_cells(air.usable_readings(table("air_readings"))), table("air_wide")
-        ),
-        "solar": lambda: solar.solar_table(cleaning.parsed_pages(inputs)),
-    }
-    return merge.Sources(**{kind: as_lookup(plans[kind]()) for kind in kinds})
+@setting
+class Imputation:
+    """How the module sensors of cluster N are predicted.
+
+    The models are the whole-data models in the input table ``model_trees``; with ``use_trained``,
+    they are those that ``train_imputers`` stored in the output folder. With ``keep_measured``, they
+    fill gaps only.
+    """
+
+    use_trained: bool = False
+    keep_measured: bool = False
+
+    def models(self, inputs: Inputs, store: Store) -> dict[str, SensorModel]:
+        """For each module sensor, the mean of its models."""
+        load = partial(_trained_model, store=store) if self.use_trained else _supplied_model
+        loads = [partial(load, sensor, inputs) for sensor in impute.MODULE_SENSORS]
+        return dict(zip(impute.MODULE_SENSORS, concurrently(inputs.spark, loads), strict=True))
+
+
+def _supplied_model(sensor: str, inputs: Inputs) -> SensorModel:
+    forests = load_forests(inputs.table("model_trees"), sensor, "whole")
+    return SensorModel(Forest.average(list(forests.values())))
+
+
+def _trained_model(sensor: str, inputs: Inputs, store: Store) -> SensorModel:
+    run = ExperimentRun.load(inputs, store, f"impute_{sensor}")
+    if run is None:
+        raise DataError(f"no imputer of {sensor} has been trained into {store.location.path}")
+    return SensorModel(Forest.average(Ensemble.load(run.folder, "whole").models), run.model_inputs)
+
+
+def cleaned_sources(
+    inputs: Inputs, kinds: Sequence[str] = ALL_SOURCES, days: merge.DaySpan = ALL_DAYS
+) -> merge.Sources:
+    """The cleaned sources as plans, so that Spark computes only the columns a job goes on to use.
+
+    The two large ones, pages and air readings, are cut to ``days`` before anything is parsed.
+    """
+
+    def temp() -> DataFrame:
+        lines = weather.temp_weather_lines(inputs.table("temp_weather"))
+        return weather.daily_weather(days.select(lines), weather.TEMP_MEASURES)
+
+    def irrad() -> DataFrame:
+        lines = weather.irrad_weather_lines(inputs.table("irrad_weather_lines"))
+        return weather.daily_weather(days.select(lines), weather.IRRAD_MEASURES)
+
+    def air_quality() -> DataFrame:
+        readings = air.readings_between(air.usable_readings(inputs.table("air_readings")), *days)
+        return air.daily_air(air.pivot_cells(readings), inputs.table("air_wide"))
+
+    def sun() -> DataFrame:
+        pages = days.select(inputs.spread("solar_pages", "fetch_id"))
+        return solar.solar_table(solar.parse_pages(pages))
+
+    plans = {"temp": temp, "irrad": irrad, "air": air_quality, "solar": sun}
+    cleaned = concurrently(inputs.spark, [plans[kind] for kind in kinds])
+    return merge.Sources(**dict(zip(kinds, map(as_lookup, cleaned), strict=True)))
 
 
 def merged_panel(
     inputs: Inputs, splits: Sequence[str] = SPLITS, kinds: Sequence[str] = ALL_SOURCES
 ) -> DataFrame:
     """Panel rows joined to their stations and to the sources of the given ``kinds``."""
-    _check_inputs(inputs, splits, kinds)
-    placed = merge.with_stations(inputs.panels(splits), inputs.table("plants"))
-    return merge.merge_sources(placed, cleaned_sources(inputs, kinds))
-
-
-def sensor_imputers(inputs: Inputs) -> dict[str, Forest]:
-    """For each module sensor, the mean of its stored whole-data models."""
-    nodes = inputs.table("model_trees")
-    loads = [partial(load_forests, nodes, sensor, "whole") for sensor in impute.MODULE_SENSORS]
-    forests = [Forest.average(list(found.values())) for found in concurrently(inputs.spark, loads)]
-    return dict(zip(impute.MODULE_SENSORS, forests, strict=True))
+    check_inputs(inputs, splits, kinds)
+    placed = merge.with_stations(inputs.panels(splits, spread=True), inputs.table("plants"))
+    # One panel covers only some of the sources' days; the test panel very few of them.
+    is_partial = len(splits) == 1 and "solar" in kinds
+    days = merge.DaySpan.of(inputs.panels(splits)) if is_partial else ALL_DAYS
+    return merge.merge_sources(placed, cleaned_sources(inputs, kinds, days))
 
 
 def prepared_panel(inputs: Inputs, store: Store, split: str) -> DataFrame:
@@ -79,13 +122,14 @@ def prepared_panel(inputs: Inputs, store: Store, split: str) -> DataFrame:
     stored = store.table(f"prepared_{split}")
     if stored.exists():
         return stored.read()
-    steps = [partial(merged_panel, inputs, [split]), partial(sensor_imputers, inputs)]
+    steps = [partial(merged_panel, inputs, [split]), partial(Imputation().models, inputs, store)]
     return impute.impute_panel(*concurrently(inputs.spark, steps))
 
 
-def _check_inputs(inputs: Inputs, splits: Sequence[str], kinds: Sequence[str], *more: str) -> None:
+def check_inputs(inputs: Inputs, splits: Sequence[str], kinds: Sequence[str]) -> None:
+    """Fail at once if any table is absent or misshapen that merging these sources will need."""
     sources = [name for kind in kinds for name in SOURCE_INPUTS[kind]]
-    inputs.check("plants", *(f"panel_{split}" for split in splits), *sources, *more)
+    inputs.check("plants", *(f"panel_{split}" for split in splits), *sources)
 
 
 def merge_sources(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,62 +141,84 @@ def merge_sources(spark: SparkSession, input_dir: str) -> DataFrame:
     return merged_panel(Inputs(spark, input_dir))
 
 
-def impute_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+def impute_panel(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    imputation: Imputation = Imputation(),
+) -> DataFrame:
     """Fill, predict and correct the measurements of both merged panels, for clusters N and S."""
     inputs = Inputs(spark, input_dir)
-    return impute.impute_panel(merged_panel(inputs), sensor_imputers(inputs))
+    models = imputation.models(inputs, Store(spark, output_dir))
+    return impute.impute_panel(merged_panel(inputs), models, imputation.keep_measured)
 
 
 def prepare_data(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_id: str = "first"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    imputation: Imputation = Imputation(),
+    run_id: str = "first",
 ) -> DataFrame:
     """Run the five preparation stages from raw inputs to stored tables, and describe those tables.
 
     The stages are weather, air quality, solar pages, merging and imputation. Calling the job again
-    with the same ``run_id`` picks up after the last finished stage; a new ``run_id``, for new inputs,
-    redoes them all. Each stage reads only finished tables and none rewrites its own input.
+    with the same ``run_id`` picks up after the last finished stage; a new ``run_id``, for new
+    inputs, redoes them all. Each stage reads only finished tables and none rewrites its own input.
     """
     store = Store(spark, output_dir)
-    run_preparation(Inputs(spark, input_dir), store, run_id)
-    described = [
-        table_extent(store.table(name).read()).selectExpr(f"{no} AS stage_no", f"'{name}' AS table_name", "*")
-        for name, no in STAGE_OF_TABLE.items()
-    ]
+    run_preparation(Inputs(spark, input_dir), store, imputation, run_id)
+
+    def describe(name: str) -> DataFrame:
+        labels = [f"{STAGE_OF_TABLE[name]} AS stage_no", f"'{name}' AS table_name"]
+        return table_extent(store.table(name).read()).selectExpr(*labels, "*")
+
+    described = concurrently(spark, [partial(describe, name) for name in STAGE_OF_TABLE])
     return reduce(DataFrame.unionByName, described)
 
 
-def run_preparation(inputs: Inputs, store: Store, run_id: str) -> None:
+def run_preparation(inputs: Inputs, store: Store, imputation: Imputation, run_id: str) -> None:
     """Store the tables of ``STAGE_OF_TABLE`` that this run has not finished yet."""
-    _check_inputs(inputs, SPLITS, ALL_SOURCES, "model_trees")
-    imputers = sensor_imputers(inputs)
+    spark = inputs.spark
+    check_inputs(inputs, SPLITS, ALL_SOURCES)
+    models = imputation.models(inputs, store)
     cleaners = {
         "weather_temp": cleaning.clean_temp_weather,
         "weather_irrad": cleaning.clean_irrad_weather,
         "air_daily": cleaning.air_daily_stats,
         "solar": cleaning.solar_page_extract,
     }
-    folders = inputs.spark, inputs.location.path, store.location.path
-    concurrently(
-        inputs.spark,
-        [partial(store.run_once, name, run_id, partial(job, *folders)) for name, job in cleaners.items()],
-    )
-    sources = merge.Sources(*(store.table(name).read() for name in cleaners))
+
+    def clean(name: str) -> DataFrame:
+        job = partial(cleaners[name], spark, inputs.location.path, store.location.path)
+        store.run_once(name, run_id, job)
+        return store.table(name).read()
+
+    sources = merge.Sources(*concurrently(spark, [partial(clean, name) for name in cleaners]))
 
     def prepare(split: str) -> None:
         merged, prepared = store.table(f"merged_{split}"), store.table(f"prepared_{split}")
-        placed = merge.with_stations(inputs.panels([split]), inputs.table("plants"))
-        store.run_once(f"merged_{split}", run_id, lambda: merged.replace(merge.merge_sources(placed, sources)))
-        store.run_once(
-            f"prepared_{split}", run_id, lambda: prepared.replace(impute.impute_panel(merged.read(), imputers))
-        )
 
-    concurrently(inputs.spark, [partial(prepare, split) for split in SPLITS])
+        def store_merged() -> None:
+            panel = inputs.panels([split], spread=True)
+            placed = merge.with_stations(panel, inputs.table("plants"))
+            merged.replace(merge.merge_sources(placed, sources))
+
+        def store_prepared() -> None:
+            prepared.replace(impute.impute_panel(merged.read(), models, imputation.keep_measured))
+
+        store.run_once(f"merged_{split}", run_id, store_merged)
+        store.run_once(f"prepared_{split}", [run_id, imputation], store_prepared)
+
+    concurrently(spark, [partial(prepare, split) for split in SPLITS])
 
 
 def source_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count per plant how many of its days each source covers, before the gaps reach a model."""
     inputs = Inputs(spark, input_dir)
-    _check_inputs(inputs, SPLITS, ALL_SOURCES)
+    check_inputs(inputs, SPLITS, ALL_SOURCES)
     return merge.coverage(inputs.panels(), inputs.table("plants"), cleaned_sources(inputs))
 
 

@@ -30,6 +30,13 @@ SESSION_DEFAULTS = {
     # Split a hot join key even where that costs the next step its ready-made partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The text inputs compress a hundredfold, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # The prepared panel is so wide that fused code for it can exceed what the JVM will compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column costs more than planning a hundred of them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -47,24 +47,22 @@ class Inputs:
         concurrently(self.spark, [partial(self.table, name) for name in names])
         return self
 
-    def spread(self, name: str, *keys: str) -> DataFrame:
+    def spread(self, name: str, key: str) -> DataFrame:
         """A table for work that is heavy per row.
 
         A single small file would be scanned by fewer tasks than there are cores, so its rows are
-        dealt out by ``keys``. Anything larger is left as the scan cuts it, without a shuffle.
+        dealt out by a unique ``key``. Anything larger is left as the scan cuts it, unshuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
         size = (self.location / f"{name}.parquet").file_size()
         is_small = size is not None and size < cores * _BYTES_PER_SCAN_TASK // 2
-        return self.table(name).repartition(cores, *keys) if is_small else self.table(name)
+        return self.table(name).repartition(cores, key) if is_small else self.table(name)
 
-    def panels(self, splits: Sequence[str] = SPLITS) -> DataFrame:
+    def panels(self, splits: Sequence[str] = SPLITS, spread: bool = False) -> DataFrame:
         """The training and test panels as one table, told apart by ``data_split``."""
         self.check(*(f"panel_{split}" for split in splits))
-        tagged = [
-            self.table(f"panel_{split}").selectExpr(f"'{split}' AS data_split", "*")
-            for split in splits
-        ]
+        read = partial(self.spread, key="row_id") if spread else self.table
+        tagged = [read(f"panel_{s}").selectExpr(f"'{s}' AS data_split", "*") for s in splits]
         return reduce(DataFrame.unionByName, tagged)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -11,38 +11,30 @@ from pyspark.sql import functions as F
 from yieldcast.operators import impute, merge
 from yieldcast.operators.lookback import Lookback
 from yieldcast.plans.forecasting import stored_models
-from yieldcast.plans.preparation import ALL_SOURCES, cleaned_sources, sensor_imputers
-from yieldcast.session import cached, concurrently, materialized
+from yieldcast.plans.preparation import ALL_SOURCES, Imputation, check_inputs, cleaned_sources
+from yieldcast.session import cached, concurrently
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.schemas import ROW_KEYS, TARGET
 from yieldcast.streaming.runner import Pace, append_once
 
 
-def _static_sources(inputs: Inputs, kinds: Sequence[str]) -> dict[str, DataFrame]:
-    """The sources, cleaned once when the job starts and not again for every batch."""
-    plans = cleaned_sources(inputs, kinds).given()
-    cleaned = concurrently(inputs.spark, [partial(materialized, plan) for plan in plans.values()])
-    return dict(zip(plans, cleaned, strict=True))
-
-
-def _merged(placed: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
-    """Join a batch to the sources, of which only the batch's own span of days is shuffled."""
-    first, last = placed.agg(F.min("obs_date"), F.max("obs_date")).first()
-    in_span = {kind: rows.where(F.col("obs_date").between(first, last)) for kind, rows in sources.items()}
-    return merge.merge_sources(placed, merge.Sources(**in_span))
+def _merged(batch: DataFrame, inputs: Inputs, kinds: Sequence[str]) -> DataFrame:
+    """Join a batch to its stations' data, of which only the batch's own days are cleaned."""
+    sources = cleaned_sources(inputs, kinds, merge.DaySpan.of(batch))
+    return merge.merge_sources(merge.with_stations(batch, inputs.table("plants")), sources)
 
 
 def stream_panel_enrich(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Fill the temperature and irradiance of arriving reports from their stations, and say from which."""
+    """Fill the temperature and irradiance of arriving reports from their stations, and say how."""
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir).within("enriched_reports")
-    inputs.check("panel_train", "plants")
-    sources = _static_sources(inputs, ["temp", "irrad"])
+    kinds = ["temp", "irrad"]
+    check_inputs(inputs, ["train"], kinds)
     enriched = store.partitioned_table("reports", pace.part)
 
     def enrich(batch: DataFrame, batch_no: int) -> None:
-        filled = impute.fill_reports(_merged(merge.with_stations(batch, inputs.table("plants")), sources))
+        filled = impute.fill_reports(_merged(batch, inputs, kinds))
         columns = ["temp_avg", "temp_source", "irradiance", "irradiance_source", "irradiance_m"]
         append_once(enriched, filled.select(*ROW_KEYS, *columns), batch_no)
 
@@ -56,37 +48,40 @@ def stream_scoring(
     output_dir: str | None = None,
     *,
     exp_id: str = "stored_trees",
+    imputation: Imputation = Imputation(),
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Forecast test rows as they arrive: the mean, least and greatest of the stored whole-data models.
+    """Forecast test rows as they arrive: the mean, least and greatest of the whole-data models.
 
     Rows of plants outside clusters N and S cannot be prepared, and are quarantined.
     """
     inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
-    inputs.check("panel_test", "plants", "model_trees")
-    sources, imputers, (run, ensemble) = concurrently(
+    _, imputers, (run, ensemble) = concurrently(
         spark,
         [
-            partial(_static_sources, inputs, ALL_SOURCES),
-            partial(sensor_imputers, inputs),
+            partial(check_inputs, inputs, ["test"], ALL_SOURCES),
+            partial(imputation.models, inputs, output),
             partial(stored_models, inputs, output, exp_id, "whole", None),
         ],
     )
     store = output.within("live_forecast")
     forecast = store.partitioned_table("forecast", pace.part)
-    quarantine = store.partitioned_table("rows_without_cluster", "0")
+    quarantine = store.partitioned_table("rows_without_cluster", pace.part)
 
     def score(batch: DataFrame, batch_no: int) -> None:
-        placed = merge.with_stations(batch.withColumn("data_split", F.lit("test")), inputs.table("plants"))
-        rows = run.model_inputs(impute.impute_panel(_merged(placed, sources), imputers))
-        predicted = rows.select(*ROW_KEYS, F.array(*ensemble.each(rows)).alias("outputs")).selectExpr(
+        merged = _merged(batch.withColumn("data_split", F.lit("test")), inputs, ALL_SOURCES)
+        rows = run.model_inputs(impute.impute_panel(merged, imputers, imputation.keep_measured))
+        outputs = F.array(*ensemble.each(rows)).alias("outputs")
+        predicted = rows.select(*ROW_KEYS, outputs).selectExpr(
             *ROW_KEYS,
-            f"aggregate(outputs, 0D, (total, output) -> total + output) / size(outputs) AS {TARGET}",
+            f"aggregate(outputs, 0D, (total, one) -> total + one) / size(outputs) AS {TARGET}",
             "array_min(outputs) AS pred_min",
             "array_max(outputs) AS pred_max",
         )
-        outputs = {forecast: predicted, quarantine: placed.where(f"({impute.HAS_CLUSTER}) IS NOT TRUE")}
-        concurrently(spark, [partial(append_once, *output, batch_no) for output in outputs.items()])
+        placed = merge.with_stations(batch, inputs.table("plants"))
+        refused = placed.where(f"({impute.HAS_CLUSTER}) IS NOT TRUE")
+        appends = [(forecast, predicted), (quarantine, refused)]
+        concurrently(spark, [partial(append_once, *append, batch_no) for append in appends])
 
     pace.run(inputs.stream("panel_test", pace.files_per_batch), store, score)
     return forecast.read()
