@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from yieldcast.session import build_session
+from yieldcast.sources import Store
+
+pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +42,16 @@ def small(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture
+def out(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def store(spark, out) -> Store:
+    return Store(spark, out)
+
+
 @pytest.fixture
 def set_conf(spark):
     """Changes session settings for one test."""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,10 +14,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from yieldcast import sqlspec
-from yieldcast.sources.schemas import SCHEMAS
+from yieldcast.sources.schemas import SCHEMAS, ddl
+from yieldcast.sources.store import Document, Store
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -103,3 +107,48 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_as_specified(actual: DataFrame, input_dir: str, name: str) -> None:
     assert_same_rows(actual, run_sql(input_dir, sqlspec.statement(name)))
+
+
+def read_input(input_dir: str, name: str) -> pd.DataFrame:
+    """An input table in pandas, with NaN for every missing number."""
+    return run_sql(input_dir, f"FROM {name}").to_pandas().replace([np.inf, -np.inf], np.nan)
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """``input_table`` as a DataFrame."""
+    return spark.createDataFrame(input_table(name, rows), ddl(SCHEMAS[name]))
+
+
+def reports(days_per_plant: Mapping[int, Iterable[int]], **values: Callable) -> list[dict]:
+    """Panel rows for the given days of each plant; ``values`` map (plant, day) to a column."""
+    keys = [(plant, offset) for plant, offsets in days_per_plant.items() for offset in offsets]
+    return [
+        {"row_id": row_id, "plant_id": plant, "obs_date": day(offset), "capacity": 100.0 + plant}
+        | {name: value(plant, offset) for name, value in values.items()}
+        for row_id, (plant, offset) in enumerate(keys)
+    ]
+
+
+def read_submission(store: Store, exp_id: str) -> pd.DataFrame:
+    """An experiment's submission files, taken in the order of their names."""
+    (folder,) = store.within("forecasts").within(exp_id).table("submission").folders()
+    return pd.concat(map(pd.read_csv, sorted(Path(folder).glob("*.csv"))), ignore_index=True)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_publishing(table_name: str) -> Iterator[None]:
+    """Expect a job to be killed after writing a table's files but before making them current."""
+    write = Document.write
+
+    def write_or_stop(document: Document, value) -> None:
+        if document.location.path.endswith(f"/{table_name}"):
+            raise Stop("killed")
+        write(document, value)
+
+    with mock.patch.object(Document, "write", write_or_stop):
+        with pytest.raises(Exception, match="killed"):
+            yield

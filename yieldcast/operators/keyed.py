@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,22 @@ from pyspark.sql import functions as F
 from yieldcast.functions.numeric import quoted
 
 
+class DaySpan(NamedTuple):
+    """The days from ``first`` to ``last``, both included."""
+
+    first: datetime.date
+    last: datetime.date
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> DaySpan:
+        """The span of ``rows``; an empty one if there are none."""
+        first, last = rows.agg(F.min("obs_date"), F.max("obs_date")).first()
+        return cls(first or datetime.date.max, last or datetime.date.min)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"obs_date BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1
 ) -> DataFrame:
@@ -58,8 +76,9 @@ def with_unique_keys(rows: DataFrame, keys: Sequence[str], what: str) -> DataFra
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of ``columns``, with the column's position in ``feature_no``."""
-    cells = f"posexplode(array({', '.join(f'double({quoted(name)})' for name in columns)}))"
-    return rows.selectExpr(*keep, f"{cells} AS (feature_no, value)")
+    cells = ", ".join(f"double({quoted(name)})" for name in columns)
+    listed = rows.selectExpr(*keep, f"array({cells}) AS _cells")
+    return listed.selectExpr("* EXCEPT (_cells)", "posexplode_outer(_cells) AS (feature_no, value)")
 
 
 def name_at(names: Sequence[str], position: str = "feature_no") -> Column:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +14,6 @@ from yieldcast.sources.schemas import PLANT_DAY, STATION_DAY
 SUFFIXES = {"temp": "_t", "irrad": "_i", "air": "_a"}
 
 
-class DaySpan(NamedTuple):
-    """The days from ``first`` to ``last``: all of a source that some panel rows can match."""
-
-    first: datetime.date
-    last: datetime.date
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> DaySpan:
-        """The span of ``rows``; an empty one if there are none."""
-        first, last = rows.agg(F.min("obs_date"), F.max("obs_date")).first()
-        return cls(first or datetime.date.max, last or datetime.date.min)
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"obs_date BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
-
-
 @dataclass(frozen=True)
 class Sources:
     """The cleaned daily tables, each with one row per key. Any may be left out."""

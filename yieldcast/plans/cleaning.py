@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
 from yieldcast.operators import air, solar, weather
-from yieldcast.session import cached
+from yieldcast.session import cached, concurrently
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.schemas import ROW_KEYS, STATION_DAY
 from yieldcast.sources.store import PERIODS, PartitionedTable
@@ -145,7 +145,7 @@ def air_daily_refresh(
     """
     readings = air.usable_readings(Inputs(spark, input_dir).table("air_readings"), skipped_files)
     store = Store(spark, output_dir)
-    cells = store.partitioned_table("air_delivered_cells", PERIODS[period])
+    cells = store.partitioned_table("air_delivered_cells", PERIODS[period], compact=False)
     daily = store.partitioned_table("air_daily_current", PERIODS[period])
     summarise = partial(_statistics_of_cells, n_samples="count(*)", last_delivery="max(delivery)")
 
@@ -185,9 +185,9 @@ def merge_air_delivery(
         # One shuffle by station-day serves both the merge and the summary.
         days = earlier.unionByName(arrived).repartition(*STATION_DAY)
         merged = air.merge_cells(days, F.max("delivery").alias("delivery"))
-        revised = summarise(merged)
+        steps = [partial(summarise, merged), partial(cells.append, arrived)]
+        revised, _ = concurrently(readings.sparkSession, steps)
         unchanged = daily.read_parts(parts, revised).join(touched, list(STATION_DAY), "left_anti")
-        cells.append(arrived)
         daily.replace_parts(parts, revised.unionByName(unchanged), notes)
 
 

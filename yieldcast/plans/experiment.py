@@ -150,7 +150,10 @@ class ExperimentRun:
             return Split(self.folder.table("training_set").replace(split.rows, notes=notes), split.folds)
 
     def cross_validate(self, split: Split) -> Training:
+        """Fit one model per fold, storing nothing."""
         experiment, data = self.experiment, self.data
+        if data.code_by_target and data.categories:
+            raise ValueError("codes by target would leak validation labels into the folds")
         return cross_validate(split, experiment.learner, data.model_features, data.target, experiment.scaling)
 
     def validate(self, split: Split) -> tuple[Training, DataFrame]:

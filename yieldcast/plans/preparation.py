@@ -13,7 +13,7 @@ from yieldcast.models.ensemble import Ensemble
 from yieldcast.models.forest import Forest, load_forests
 from yieldcast.operators import air, impute, merge, solar, weather
 from yieldcast.operators.impute import SensorModel
-from yieldcast.operators.keyed import as_lookup
+from yieldcast.operators.keyed import DaySpan, as_lookup
 from yieldcast.operators.profile import table_extent
 from yieldcast.plans import cleaning
 from yieldcast.plans.experiment import ExperimentRun
@@ -30,7 +30,7 @@ SOURCE_INPUTS = {
     "solar": ("solar_pages",),
 }
 ALL_SOURCES = tuple(SOURCE_INPUTS)
-ALL_DAYS = merge.DaySpan(datetime.date.min, datetime.date.max)
+ALL_DAYS = DaySpan(datetime.date.min, datetime.date.max)
 
 # The tables that ``prepare_data`` stores, and the stage that writes each.
 STAGE_OF_TABLE = {
@@ -77,7 +77,7 @@ def _trained_model(sensor: str, inputs: Inputs, store: Store) -> SensorModel:
 
 
 def cleaned_sources(
-    inputs: Inputs, kinds: Sequence[str] = ALL_SOURCES, days: merge.DaySpan = ALL_DAYS
+    inputs: Inputs, kinds: Sequence[str] = ALL_SOURCES, days: DaySpan = ALL_DAYS
 ) -> merge.Sources:
     """The cleaned sources as plans, so that Spark computes only the columns a job goes on to use.
 
@@ -113,7 +113,7 @@ def merged_panel(
     placed = merge.with_stations(inputs.panels(splits, spread=True), inputs.table("plants"))
     # One panel covers only some of the sources' days; the test panel very few of them.
     is_partial = len(splits) == 1 and "solar" in kinds
-    days = merge.DaySpan.of(inputs.panels(splits)) if is_partial else ALL_DAYS
+    days = DaySpan.of(inputs.panels(splits)) if is_partial else ALL_DAYS
     return merge.merge_sources(placed, cleaned_sources(inputs, kinds, days))
 
 

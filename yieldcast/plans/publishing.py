@@ -20,7 +20,8 @@ class Pool:
     """The current prediction of every experiment, kept in one part per experiment and kind."""
 
     def __init__(self, store: Store):
-        self.table = store.partitioned_table("pool", "crc32(concat(exp_id, '/', pred_kind))")
+        part = "crc32(concat(exp_id, '/', pred_kind))"
+        self.table = store.partitioned_table("pool", part, compact=False)
 
     def apply(self, entries: DataFrame) -> None:
         """Merge logged entries by key. The later run wins, so order and repeats do not matter."""

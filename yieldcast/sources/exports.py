@@ -5,6 +5,7 @@ Each gives the same columns as the Parquet table of that name, so the jobs canno
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldcast.functions.numeric import quoted
+from yieldcast.functions.text import matches
 from yieldcast.sources.schemas import (
     AIR_READING_CELLS,
     SCHEMAS,
@@ -50,6 +52,18 @@ AIR_WIDE_HEADINGS = {
     "SO2": "so2",
 }
 
+# A temperature station heads most cells by their column's name, in any case and spacing. These are
+# the headings that it may use for the others.
+TEMP_WEATHER_HEADINGS = {
+    "temp_avg": "Temperature",
+    "temp_max": "T Max",
+    "temp_max_time": "T Max Time",
+    "temp_min": "T Min",
+    "temp_min_time": "T Min Time",
+    "gust_time": "WGustTime",
+    "obs_month": "month",
+}
+
 
 def _path_step(from_end: int) -> Column:
     """The name of the scanned file (1) or of its folder (2), without URI escapes."""
@@ -90,18 +104,22 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_temp_weather(spark: SparkSession, folder: str) -> DataFrame:
     """One file per temperature station, with cells in the declared order under one header line.
 
-    Reading fails on a file whose header has more or fewer fields than that.
+    Reading fails on a file whose header lacks one of them, or has it in another place.
     """
-    schema = ddl(dict.fromkeys([*TEMP_WEATHER_CELLS, "misfit"], "string"))
-    cells = F.from_csv("line_text", schema, {"columnNameOfCorruptRecord": "misfit"})
-    complaint = F.format_string(
-        f"the header of %s does not have the {len(TEMP_WEATHER_CELLS)} expected columns", "file_name"
-    )
-    is_data = F.when(F.col("line_no") > 1, True).when(
-        F.col("cells.misfit").isNotNull(), F.raise_error(complaint)
+
+    def bare(heading: str) -> str:
+        return re.sub(r"[\W_]", "", heading).lower()
+
+    expected = ",".join(
+        f"(?:{bare(name)}|{bare(TEMP_WEATHER_HEADINGS.get(name, name))})"
+        for name in TEMP_WEATHER_CELLS
     )
-    parsed = numbered_lines(spark, folder).withColumn("cells", F.explode(F.array(cells)))
-    return parsed.where(is_data).select("file_name", "line_no", "cells.*").drop("misfit")
+    is_header = matches("regexp_replace(lower(line_text), '[^a-z0-9,]', '')", expected)
+    complaint = "concat('the header of ', file_name, ' does not have the expected columns')"
+    is_data = f"line_no > 1 OR IF({is_header}, false, raise_error({complaint}))"
+    cells = F.from_csv("line_text", ddl(dict.fromkeys(TEMP_WEATHER_CELLS, "string")))
+    lines = numbered_lines(spark, folder).where(is_data)
+    return lines.select("file_name", "line_no", F.inline(F.array(cells)))
 
 
 def read_irrad_weather_lines(spark: SparkSession, folder: str) -> DataFrame:

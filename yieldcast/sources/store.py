@@ -29,9 +29,10 @@ _log = logging.getLogger(__name__)
 MAX_PARTS = 200_000
 
 # Ways to cut a table of days into parts. A large fleet rewrites less per delivery with days.
+# Parts repeat every ten years, so that stray dates cannot multiply them.
 PERIODS = {
-    "month": "year(obs_date) * 100 + month(obs_date)",
-    "day": "year(obs_date) * 10000 + month(obs_date) * 100 + day(obs_date)",
+    "month": "year(obs_date) % 10 * 100 + month(obs_date)",
+    "day": "year(obs_date) % 10 * 1000 + dayofyear(obs_date)",
 }
 
 
@@ -131,11 +132,16 @@ class Table:
 
 
 class PartitionedTable(Table):
-    """A table that is changed part by part; ``part`` is an integer expression over its rows."""
+    """A table that is changed part by part; ``part`` is an integer expression over its rows.
 
-    def __init__(self, location: Location, part: str):
+    With ``compact``, rows are regrouped by part before they are written. That costs a shuffle, and
+    saves every task from writing a small file into each of many parts.
+    """
+
+    def __init__(self, location: Location, part: str, compact: bool = True):
         super().__init__(location)
         self._part = f"bigint({part})"
+        self._compact = compact
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` belong to."""
@@ -156,7 +162,9 @@ class PartitionedTable(Table):
         self, parts: Iterable[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
     ) -> None:
         """Take ``parts`` out of the table and put ``rows`` in. Other parts keep their files."""
-        placed = rows.withColumn("part", F.expr(self._part)).hint("rebalance", "part")
+        placed = rows.withColumn("part", F.expr(self._part))
+        if self._compact:
+            placed = placed.hint("rebalance", "part")
         folder = self._write(placed, ["part"], "parquet")
         state = self._state.get({"parts": {}, "notes": {}})
         replaced = set(parts)
@@ -202,8 +210,8 @@ class Store:
     def table(self, name: str) -> Table:
         return Table(self.location / name)
 
-    def partitioned_table(self, name: str, part: str) -> PartitionedTable:
-        return PartitionedTable(self.location / name, part)
+    def partitioned_table(self, name: str, part: str, compact: bool = True) -> PartitionedTable:
+        return PartitionedTable(self.location / name, part, compact)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""

@@ -21,6 +21,17 @@ def _readings(inputs: Inputs, pace: Pace, skipped_files: air.SkippedFiles) -> Da
     return usable.select("station", "reading_time", "item_name", "reading")
 
 
+def _typed(readings: DataFrame) -> DataFrame:
+    return readings.where("reading_ts IS NOT NULL").selectExpr(
+        "station",
+        "reading_ts",
+        "item_name",
+        "reading AS reading_text",
+        f"{plain_decimal('reading')} AS reading_value",
+        "date(reading_ts) AS obs_date",
+    )
+
+
 def stream_air_dedupe(
     spark: SparkSession,
     input_dir: str,
@@ -29,23 +40,22 @@ def stream_air_dedupe(
     skipped_files: air.SkippedFiles = air.SKIPPED_FILES,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Land arriving readings as a typed table without repeats, and quarantine those with bad times."""
+    """Land arriving readings as a typed table without repeats; quarantine those with bad times.
+
+    A batch is compared only with the landed rows of its own periods, however late it comes.
+    """
     store = Store(spark, output_dir).within("air_landing")
-    landed = store.partitioned_table("readings", pace.part)
+    landed = store.partitioned_table("readings", pace.part, compact=False)
     quarantine = store.partitioned_table("bad_times", "0")
 
     def land(batch: DataFrame, batch_no: int) -> None:
-        timed = computed_once(batch.distinct(), ["*"], f"{exact_timestamp('reading_time')} AS reading_ts")
-        with cached(timed):
-            arrived = timed.where("reading_ts IS NOT NULL").selectExpr(
-                *("station", "reading_ts", "item_name", "reading AS reading_text"),
-                f"{plain_decimal('reading')} AS reading_value",
-                "date(reading_ts) AS obs_date",
-            )
-            if landed.exists():
-                arrived = arrived.subtract(landed.read_parts(landed.parts_of(arrived), arrived))
-            outputs = {landed: arrived, quarantine: timed.where("reading_ts IS NULL").drop("reading_ts")}
-            concurrently(spark, [partial(append_once, *output, batch_no) for output in outputs.items()])
+        timed = computed_once(batch, ["*"], f"{exact_timestamp('reading_time')} AS reading_ts")
+        arrived = _typed(timed.drop("reading_time").distinct())
+        if landed.exists():
+            arrived = arrived.subtract(landed.read_parts(landed.parts_of(_typed(timed)), arrived))
+        refused = timed.where("reading_ts IS NULL").drop("reading_ts")
+        appends = [(landed, arrived), (quarantine, refused)]
+        concurrently(spark, [partial(append_once, *append, batch_no) for append in appends])
 
     pace.run(_readings(Inputs(spark, input_dir), pace, skipped_files), store, land)
     return landed.read().drop("obs_date")
@@ -61,7 +71,8 @@ def stream_air_daily_stats(
 ) -> DataFrame:
     """Keep daily statistics per station and item current; a late conflict withdraws its value."""
     store = Store(spark, output_dir).within("air_statistics")
-    cells, daily = (store.partitioned_table(name, pace.part) for name in ("cells", "daily"))
+    cells = store.partitioned_table("cells", pace.part, compact=False)
+    daily = store.partitioned_table("daily", pace.part)
     revise = partial(merge_air_delivery, cells, daily, summarise=air.daily_item_summary)
     pace.run(_readings(Inputs(spark, input_dir), pace, skipped_files), store, revise)
     return daily.read()

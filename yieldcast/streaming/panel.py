@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldcast.operators import impute, merge
+from yieldcast.operators.keyed import DaySpan
 from yieldcast.operators.lookback import Lookback
 from yieldcast.plans.forecasting import stored_models
 from yieldcast.plans.preparation import ALL_SOURCES, Imputation, check_inputs, cleaned_sources
@@ -20,7 +21,7 @@ from yieldcast.streaming.runner import Pace, append_once
 
 def _merged(batch: DataFrame, inputs: Inputs, kinds: Sequence[str]) -> DataFrame:
     """Join a batch to its stations' data, of which only the batch's own days are cleaned."""
-    sources = cleaned_sources(inputs, kinds, merge.DaySpan.of(batch))
+    sources = cleaned_sources(inputs, kinds, DaySpan.of(batch))
     return merge.merge_sources(merge.with_stations(batch, inputs.table("plants")), sources)
 
 
