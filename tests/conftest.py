@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
+from yieldcast.plans.preparation import prepare_data
 from yieldcast.session import build_session
 from yieldcast.sources import Store
 
@@ -42,6 +44,19 @@ def small(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def _prepared_once(spark, small, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("prepared")
+    prepare_data(spark, small, str(folder))
+    return folder
+
+
+@pytest.fixture
+def prepared(_prepared_once, out) -> str:
+    """The test's output folder, already holding the prepared panels of the ``small`` inputs."""
+    return shutil.copytree(_prepared_once, out)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
