@@ -93,7 +93,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_key_order(actual), _in_key_order(expected)
-    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns, strict=True):
+    for name, got, wanted in zip(
+        actual.column_names, actual.columns, expected.columns, strict=True
+    ):
         if pa.types.is_nested(got.type):
             assert pc.list_value_length(got).equals(pc.list_value_length(wanted)), name
             got, wanted = pc.list_flatten(got), pc.list_flatten(wanted)

@@ -98,7 +98,16 @@ def test_neighbours_match_a_search_of_all_pairs(spark, tmp_path, as_on_a_cluster
         *random.normal((-33, 18), 2e-5, (150, 2)),
         *random.normal((-33, 18), 1e-9, (150, 2)),
         *[(24.0, 121.0)] * 300,
-        *[(90, 0), (90, 77), (89.999, -170), (0, 180), (0, -180), (0.001, 179.999), (-0.0, 0), (0, 0)],
+        *[
+            (90, 0),
+            (90, 77),
+            (89.999, -170),
+            (0, 180),
+            (0, -180),
+            (0.001, 179.999),
+            (-0.0, 0),
+            (0, 0),
+        ],
         *[(None, 0), (np.nan, 0), (91, 0), (0, 181)],
     ]
     inputs = write_inputs(tmp_path, plants=register(positions))

@@ -17,7 +17,7 @@ def odd(tmp_path_factory) -> str:
         irradiance=lambda *_: max(round(random.normal(5, 9), 1), 0.0),
         irradiance_m=lambda plant, offset: offset if plant == 0 and offset < 3 else np.inf,
         temp_avg=lambda *_: 0.1,
-        generation=lambda plant, offset: 1e5 if (plant, offset) == (1, 1) else random.normal(900, 300),
+        generation=lambda *key: 1e5 if key == (1, 1) else random.normal(900, 300),
     )
     return write_inputs(tmp_path_factory.mktemp("odd"), panel_train=panel, panel_test=[])
 
@@ -48,7 +48,8 @@ def test_both_zeros_are_one_site(spark, odd):
 
 
 def test_densities_are_close_to_one_kernel_per_value(spark, odd):
-    curves, panel = frame(profiling.density_curve(spark, odd), "point_no"), read_input(odd, "panel_train")
+    curves = frame(profiling.density_curve(spark, odd), "point_no")
+    panel = read_input(odd, "panel_train")
     assert set(curves.feature) == {"irradiance", "irradiance_m", "generation"}
     for name, curve in curves.groupby("feature"):
         values = panel[name].dropna().to_numpy()

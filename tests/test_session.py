@@ -7,12 +7,14 @@ from unittest import mock
 import pytest
 
 from tests.support import reports, tuples, write_inputs
-from yieldcast import cli
+from yieldcast import catalog, cli
 from yieldcast.errors import DataError
 from yieldcast.operators.folds import TimeFolds
 from yieldcast.session import checkpointed, collect_bounded, materialized, shared_folder
 from yieldcast.settings import from_json
 
+REPO = Path(__file__).parents[1]
+
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
@@ -59,3 +61,15 @@ def test_the_command_line_refuses_an_option_that_the_job_lacks(tmp_path, capsys)
     with pytest.raises(SystemExit):
         cli.main(["plant_neighbours", str(tmp_path), "--options", str(options)])
     assert "takes the options ['k']" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("example", "job"), [("long_boosting", "train_full"), ("forecast", "predict_submission")]
+)
+def test_the_example_options_fit_their_jobs(example, job):
+    options = from_json(json.loads((REPO / "examples" / f"{example}.json").read_text()))
+    assert options.keys() <= set(catalog.options(catalog.jobs()[job]))
+
+
+def test_the_list_of_jobs_is_current():
+    assert (REPO / "docs" / "jobs.md").read_text(encoding="utf-8").strip() == catalog.markdown()

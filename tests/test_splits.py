@@ -35,7 +35,9 @@ def assert_unrelated_to_plant_and_month(rows: pd.DataFrame, column: str, numbers
             assert ((counts[number] - sizes / 5).abs() <= 3 * np.sqrt(sizes))[sizes >= 100].all()
 
 
-@pytest.mark.parametrize("job", [splits.shuffled_kfold, splits.stable_kfold, splits.stratified_kfold])
+@pytest.mark.parametrize(
+    "job", [splits.shuffled_kfold, splits.stable_kfold, splits.stratified_kfold]
+)
 def test_random_folds_look_random(spark, fleet, job):
     rows = frame(job(spark, fleet), "row_id")
     assert rows.row_id.tolist() == list(range(len(FLEET)))

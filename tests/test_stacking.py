@@ -27,7 +27,11 @@ from yieldcast.plans.publishing import Pool
 
 def entry(entry_id, pred, *, hour=0, offset=0, exp_id="exp_a", kind="oof", plant=1) -> dict:
     key = {"exp_id": exp_id, "pred_kind": kind, "plant_id": plant, "obs_date": day(offset)}
-    return key | {"entry_id": entry_id, "pred": pred, "written_at": datetime.datetime(2022, 1, 1, hour)}
+    return key | {
+        "entry_id": entry_id,
+        "pred": pred,
+        "written_at": datetime.datetime(2022, 1, 1, hour),
+    }
 
 
 BATCHES = [
@@ -113,7 +117,9 @@ def test_blend_selection_matches_scoring_every_set(spark, small):
     folds = list(time_folds(labelled(small).join(wide, ["plant_id", "obs_date"])))
 
     def score(names: list[str]) -> float:
-        blends = [(val[names].mean(axis=1).fillna(train.generation.mean()), val) for train, val in folds]
+        blends = [
+            (val[names].mean(axis=1).fillna(train.generation.mean()), val) for train, val in folds
+        ]
         return np.mean([rmse(blend - val.generation) for blend, val in blends])
 
     expected = brute_force.greedy(wide.columns, score)
@@ -138,12 +144,16 @@ def test_stacked_predictions_are_a_ridge_and_return_to_the_pool(spark, small, ou
     np.testing.assert_allclose(found.pred, expected.sort_index(), atol=1e-6)
 
     scores = stacking.pool_fold_scores(spark, small, out).where("exp_id = 'stacked_ridge'")
-    np.testing.assert_allclose(frame(scores, "fold_no").rmse, found.groupby("val_fold").fold_rmse.max())
+    np.testing.assert_allclose(
+        frame(scores, "fold_no").rmse, found.groupby("val_fold").fold_rmse.max()
+    )
 
 
 def test_the_stacked_submission_is_a_ridge_on_all_rows(spark, small, out, store, second_level):
     train, test, features = second_level
     found = frame(stacking.stacking_submission(spark, small, out), "row_id")
     np.testing.assert_allclose(found.generation, ridge(train, features)(test), atol=1e-6)
-    np.testing.assert_allclose(read_submission(store, "stacked_ridge"), found[["row_id", "generation"]])
+    np.testing.assert_allclose(
+        read_submission(store, "stacked_ridge"), found[["row_id", "generation"]]
+    )
     assert Pool(store).table.read().where("pred_kind = 'test'").count() == len(test)

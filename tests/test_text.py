@@ -20,7 +20,21 @@ def read(spark, expression: str, cells, data_type: str = "string") -> dict:
         (
             text.plain_decimal,
             {"12": 12, "-0.5": -0.5, "+007.250": 7.25, "  3.5 ": 3.5, "0" * 400 + "1": 1},
-            [None, "", "NaN", "1e3", "12d", "12,5", "17#", ".5", "5.", "5\n", "5\xa0", "５", "9" * 400],
+            [
+                None,
+                "",
+                "NaN",
+                "1e3",
+                "12d",
+                "12,5",
+                "17#",
+                ".5",
+                "5.",
+                "5\n",
+                "5\xa0",
+                "５",
+                "9" * 400,
+            ],
         ),
         (
             text.exact_date,
@@ -33,7 +47,11 @@ def read(spark, expression: str, cells, data_type: str = "string") -> dict:
             ["2021-03-01 24:00:00", "2021-03-01 23:59:60", "2021-03-01T01:00:00", "2021-03-01"],
         ),
         (text.exact_hour, {"00": 0, "23": 23}, ["24", "7", " 07", "-1"]),
-        (text.clock_seconds, {"1:2:3": 3723, "13:60:00": 50400}, ["1:2", "1:2:3:4", "100:0:0", "--"]),
+        (
+            text.clock_seconds,
+            {"1:2:3": 3723, "13:60:00": 50400},
+            ["1:2", "1:2:3:4", "100:0:0", "--"],
+        ),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )

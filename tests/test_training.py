@@ -40,7 +40,9 @@ def test_train_eval(spark, small, prepared, store, training_set):
     assert (rows.pred.isna() == (rows.val_fold == -1)).all()
     errors = (rows.pred - rows.generation).dropna()
     assert rmse(errors) < 0.85 * rmse(pd.concat(mean_errors(rows)))
-    np.testing.assert_allclose(rows.fold_rmse.dropna(), errors.groupby(rows.val_fold).transform(rmse))
+    np.testing.assert_allclose(
+        rows.fold_rmse.dropna(), errors.groupby(rows.val_fold).transform(rmse)
+    )
 
     folder = folder_of(store, "boosted_trees")
     assert folder.document("config").read() == Experiment()
@@ -177,8 +179,10 @@ def test_forward_selection_for_trees(spark, small):
     steps = frame(tuning.forward_select_trees(spark, small))
     added = steps[steps.is_added].sort_values("round_no")
     assert steps.groupby("round_no").size().tolist() == [5, 4, 3, 2, 1][: len(added) + 1]
-    assert added.index.tolist() == steps.groupby("round_no").mean_rmse.idxmin().tolist()[: len(added)]
-    assert added.feature.iloc[0].startswith("irradiance") and added.mean_rmse.is_monotonic_decreasing
+    best_of_step = steps.groupby("round_no").mean_rmse.idxmin()
+    assert added.index.tolist() == best_of_step.tolist()[: len(added)]
+    assert added.feature.iloc[0].startswith("irradiance")
+    assert added.mean_rmse.is_monotonic_decreasing
     assert added.mean_rmse.min() < 0.7 * mean_fold_error(labelled(small))
 
 

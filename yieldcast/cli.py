@@ -3,64 +3,52 @@
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
 import json
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-
-from yieldcast import plans, streaming
+from yieldcast import catalog
 from yieldcast.session import build_session
 from yieldcast.settings import from_json
 from yieldcast.sources import Store
 
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the batch and streaming modules that starts ``(spark, input_dir)``."""
-    found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if name[0] != "_" and list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]:
-                    found[name] = member
-    return found
+_log = logging.getLogger(__name__)
 
 
-def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in known.items())
+def _parser(jobs: Mapping[str, catalog.Job]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name}\n      {catalog.summary(job)}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
-        prog="yieldcast", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
+        prog="yieldcast",
+        epilog=f"jobs:\n{listing}",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=known, metavar="JOB")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("input_dir", metavar="INPUT_DIR", help="folder of input tables")
-    parser.add_argument("--output", help="folder for stored tables (default: a new one in spark.checkpoint.dir)")
+    parser.add_argument("--output", help="folder of stored tables (default: a new one)")
     parser.add_argument("--options", type=Path, help="JSON file with the job's keyword arguments")
-    parser.add_argument("--export", help="also write the returned rows as Parquet to this new folder")
-    parser.add_argument("--show", type=int, default=10, help="how many of the returned rows to print")
+    parser.add_argument("--export", help="write the returned rows as Parquet to this new folder")
+    parser.add_argument("--show", type=int, default=10, help="how many returned rows to print")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    known = jobs()
-    parser = _parser(known)
+    jobs = catalog.jobs()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job = known[arguments.job]
-    parameters = inspect.signature(job).parameters
+    job = jobs[arguments.job]
     options = from_json(json.loads(arguments.options.read_text())) if arguments.options else {}
-    accepted = [name for name, p in parameters.items() if p.kind is p.KEYWORD_ONLY]
-    if unknown := set(options) - set(accepted):
-        parser.error(f"{arguments.job} takes the options {accepted}, not {sorted(unknown)}")
+    if unknown := sorted(set(options) - set(catalog.options(job))):
+        parser.error(f"{arguments.job} takes the options {catalog.options(job)}, not {unknown}")
+    if arguments.output and not catalog.uses_output(job):
+        parser.error(f"{arguments.job} stores nothing; use --export to keep the rows it returns")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("yieldcast").setLevel(logging.INFO)
     spark = build_session()
-    if "output_dir" in parameters:
+    if catalog.uses_output(job):
         options["output_dir"] = Store(spark, arguments.output).location.path
-        logging.getLogger(__name__).info("output folder: %s", options["output_dir"])
+        _log.info("output folder: %s", options["output_dir"])
     result = job(spark, arguments.input_dir, **options)
     if arguments.export:
         result.write.parquet(arguments.export)

@@ -8,7 +8,8 @@ EARTH_RADIUS_M = 6_371_000
 def great_circle_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     """The haversine distance between two positions given in degrees."""
     haversine = f"""pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"""
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+        * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"""
     return f"({2 * EARTH_RADIUS_M} * asin(least(sqrt({haversine}), 1D)))"
 
 

@@ -30,5 +30,6 @@ def span_contents(html: Column | str, css_class: str) -> Column:
 
 def visible_text(fragment: str) -> str:
     """An HTML fragment without its tags and outer white space."""
-    untagged = f"IF(contains({fragment}, '<'), regexp_replace({fragment}, '<[^>]*+>', ''), {fragment})"
+    stripped = f"regexp_replace({fragment}, '<[^>]*+>', '')"
+    untagged = f"IF(contains({fragment}, '<'), {stripped}, {fragment})"
     return rf"btrim({untagged}, ' \t\n\r\u000C')"

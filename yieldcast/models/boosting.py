@@ -59,20 +59,26 @@ class Boosting:
             raise ValueError("the round limit and the patience must be at least 1")
 
     @contextmanager
-    def trainer(self, split: Split, columns: Sequence[str], target: str) -> Iterator[BoostingTrainer]:
+    def trainer(
+        self, split: Split, columns: Sequence[str], target: str
+    ) -> Iterator[BoostingTrainer]:
         require_columns(split.rows, [*columns, target], "the training table")
         shared_folder(split.rows.sparkSession)
         labelled = split.rows.where(f"{quoted(target)} IS NOT NULL").selectExpr(
             "row_id",
             "segment",
             f"double({quoted(target)}) AS _label",
-            *(f"coalesce({quoted(name)}, {double(_MISSING)}) AS {quoted(name)}" for name in columns),
+            *(
+                f"coalesce({quoted(name)}, {double(_MISSING)}) AS {quoted(name)}"
+                for name in columns
+            ),
         )
         statistics = ["count(*) AS n", "avg(_label) AS mean", "var_pop(_label) AS variance"]
         segments = labelled.groupBy("segment").agg(*map(F.expr, statistics)).collect()
         # Spark ML samples rows by position, so a lost partition must come back in the same order.
         n_partitions = training_partitions(sum(s.n for s in segments), 70_000, 1_000_000)
-        placed = labelled.repartition(n_partitions, "row_id").sortWithinPartitions("segment", "row_id")
+        dealt = labelled.repartition(n_partitions, "row_id")
+        placed = dealt.sortWithinPartitions("segment", "row_id")
         with cached(placed.drop("row_id")) as table:
             yield BoostingTrainer(table, segments)
 
@@ -84,10 +90,21 @@ _LONG = Boosting(learning_rate=0.01, round_limit=10_000, patience=500, max_bins=
 
 # Tuned settings of the three base models for generation, and those of the sensor imputers.
 PRESETS = {
-    "depth10": replace(_LONG, max_depth=10, min_leaf_rows=17, row_fraction=0.553, feature_fraction=0.692),
-    "depth8": replace(_LONG, learning_rate=0.02, max_depth=8, min_leaf_rows=5, row_fraction=0.539, feature_fraction=0.985),
+    "depth10": replace(
+        _LONG, max_depth=10, min_leaf_rows=17, row_fraction=0.553, feature_fraction=0.692
+    ),
+    "depth8": replace(
+        _LONG,
+        learning_rate=0.02,
+        max_depth=8,
+        min_leaf_rows=5,
+        row_fraction=0.539,
+        feature_fraction=0.985,
+    ),
     "depth6": replace(_LONG, max_depth=6, min_leaf_rows=1, seed=16888),
-    "imputer": replace(_LONG, max_depth=6, row_fraction=0.7, feature_fraction=0.8, round_limit=2500),
+    "imputer": replace(
+        _LONG, max_depth=6, row_fraction=0.7, feature_fraction=0.8, round_limit=2500
+    ),
 }
 
 
@@ -141,8 +158,9 @@ class BoostingTrainer:
     def _boost(self, request: Request) -> tuple[GBTRegressionModel, list[float]]:
         """A fitted model, and its validation error up to the round at which patience ran out.
 
-        Spark ML cannot continue a model. So a long budget is tried in growing lengths, each of which
-        repeats the last under the same seed, until one is long enough for patience to run out.
+        Spark ML cannot continue a model. So a long budget is tried in growing lengths, each of
+        which repeats the last under the same seed, until one is long enough for patience to run
+        out.
         """
         settings, fold, features = request
         if not self._labels(fold.train)[0]:

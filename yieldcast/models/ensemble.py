@@ -59,7 +59,9 @@ class Ensemble:
         )
 
     @classmethod
-    def load(cls, store: Store, model_type: str, model_nos: Sequence[int] | None = None) -> Ensemble:
+    def load(
+        cls, store: Store, model_type: str, model_nos: Sequence[int] | None = None
+    ) -> Ensemble:
         """Read back all the models that ``save`` stored, or those of ``model_nos`` that exist."""
         description = store.document(f"{model_type}_models").read()
         models = description["ridge"]

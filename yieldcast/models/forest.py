@@ -49,13 +49,18 @@ class Forest:
 
     def predict(self, rows: DataFrame, where: str = "true") -> Column:
         """The prediction for the rows that meet ``where``, and null for the others."""
-        return self.predict_chosen([self], f"IF({where}, 0, NULL)", numeric_inputs(rows, self.features))
+        return self.predict_chosen(
+            [self], f"IF({where}, 0, NULL)", numeric_inputs(rows, self.features)
+        )
 
     @staticmethod
-    def predict_chosen(forests: Sequence[Forest], choice: str, inputs: Mapping[str, Column]) -> Column:
+    def predict_chosen(
+        forests: Sequence[Forest], choice: str, inputs: Mapping[str, Column]
+    ) -> Column:
         """Each row's prediction by ``forests[choice]``; null where that names none.
 
-        Only the features that the trees use leave the JVM. One that is not among ``inputs`` is missing.
+        Only the features that the trees use leave the JVM. One that is not among ``inputs`` is
+        missing.
         """
         names = sorted({name for forest in forests for name in forest.features if name in inputs})
         walkers = [_Walker(forest.nodes, names) for forest in forests]
@@ -85,9 +90,11 @@ class _Walker:
         tree_no, node_no = nodes["tree_no"].to_numpy(), nodes["node_no"].to_numpy()
         is_leaf = nodes["feature"].isna().to_numpy()
         places = pd.MultiIndex.from_arrays([tree_no, node_no])
-        # Leaves lead to themselves. Absent nodes get the place -1, where a leaf worth 0 is appended.
+        # Leaves lead to themselves. Absent nodes get the place -1, which holds a leaf worth 0.
         children = [
-            np.where(is_leaf, np.arange(len(nodes)), places.get_indexer(pd.MultiIndex.from_arrays(child)))
+            np.where(
+                is_leaf, np.arange(len(nodes)), places.get_indexer(pd.MultiIndex.from_arrays(child))
+            )
             for child in ([tree_no, 2 * node_no], [tree_no, 2 * node_no + 1])
         ]
         self.children = np.append(np.column_stack(children), [-1, -1])
@@ -117,7 +124,7 @@ class _Walker:
 def load_forests(
     nodes: DataFrame, model_name: str, model_type: str, model_nos: Sequence[int] | None = None
 ) -> dict[int, Forest]:
-    """The stored models of one target and type by number: all, or those of ``model_nos`` that exist."""
+    """The stored models of a target and type by number: all, or those among ``model_nos``."""
     wanted = nodes.where((F.col("model_name") == model_name) & (F.col("model_type") == model_type))
     if model_nos is not None:
         wanted = wanted.where(F.col("model_no").isin(list(model_nos)))
@@ -125,7 +132,9 @@ def load_forests(
     if loaded.empty:
         raise DataError(f"there is no such {model_type} model of {model_name}")
     if len(loaded) > MAX_NODES:
-        raise DataError(f"the chosen models have more than {MAX_NODES:,} nodes; choose fewer per run")
+        raise DataError(
+            f"the chosen models have more than {MAX_NODES:,} nodes; choose fewer per run"
+        )
     loaded = loaded.sort_values(["tree_no", "node_no"])
     return {int(no): Forest(own[NODE_COLUMNS]) for no, own in loaded.groupby("model_no")}
 

@@ -24,7 +24,7 @@ from yieldcast.sources.schemas import require_columns
 
 @setting
 class RidgeModel:
-    """A scaler and the weights of the scaled features. Without training rows there is no intercept."""
+    """A scaler and the weights of the scaled features; no intercept if there were no rows."""
 
     features: tuple[str, ...]
     means: tuple[float, ...]
@@ -33,7 +33,9 @@ class RidgeModel:
     intercept: float | None
 
     @staticmethod
-    def predict_chosen(models: Sequence[RidgeModel], choice: str, inputs: Mapping[str, Column]) -> Column:
+    def predict_chosen(
+        models: Sequence[RidgeModel], choice: str, inputs: Mapping[str, Column]
+    ) -> Column:
         """Each row's prediction by ``models[choice]``; null where that names none."""
         total = F.expr(pick((model.intercept for model in models), choice))
         for i, name in enumerate(models[0].features):
@@ -99,7 +101,8 @@ class RidgeTrainer:
         varies = (train.low[at] < train.high[at]) & (deviations[:-1] > 0)
         divisors = np.where(varies & settings.standardize, deviations[:-1], 1.0)
 
-        penalised = products[:-1, :-1] / np.outer(divisors, divisors) + settings.alpha * np.eye(len(at))
+        scaled = products[:-1, :-1] / np.outer(divisors, divisors)
+        penalised = scaled + settings.alpha * np.eye(len(at))
         weights = np.linalg.solve(penalised, products[:-1, -1] / divisors)
         residual = np.append(weights / divisors, -1)
         n_train, n_val = round(train.counts[-1]), round(val.counts[-1])

@@ -34,7 +34,9 @@ class Training:
         """Every row with ``pred`` and ``fold_rmse`` of the fold that validates it, else nulls."""
         rows = self.split.rows
         fold_rmse = F.expr(pick((fit.val_rmse for fit in self.fits), "val_fold"))
-        return rows.withColumns({"pred": self.ensemble.chosen(rows, "val_fold"), "fold_rmse": fold_rmse})
+        return rows.withColumns(
+            {"pred": self.ensemble.chosen(rows, "val_fold"), "fold_rmse": fold_rmse}
+        )
 
     def by_each_fold(self, rows: DataFrame) -> DataFrame:
         """A copy of each of some unseen rows per ``fold_no``, with that fold's ``pred``."""
@@ -49,7 +51,8 @@ class Training:
                 (no, fit.n_train, fit.n_val, fit.best_round, fit.train_rmse, fit.val_rmse)
                 for no, fit in enumerate(self.fits)
             ),
-            f"{number} int, n_train long, n_val long, best_round int, train_rmse double, val_rmse double",
+            f"{number} int, n_train long, n_val long, best_round int, "
+            "train_rmse double, val_rmse double",
         )
 
     def importances(self, number: str = "fold_no") -> DataFrame:
@@ -59,7 +62,9 @@ class Training:
             for no, fit in enumerate(self.fits)
             for rank, (_, name) in enumerate(sorted((-s, n) for n, s in fit.gain_shares.items()), 1)
         ]
-        schema = f"{number} int, feature string, gain_share double, gain_rank int, mean_share double"
+        schema = (
+            f"{number} int, feature string, gain_share double, gain_rank int, mean_share double"
+        )
         return small_frame(self.split.rows.sparkSession, rows, schema)
 
 
@@ -74,7 +79,11 @@ def scaled(
 
 
 def cross_validate(
-    split: Split, learner: Learner, features: Sequence[str], target: str, scaling: Scaling | None = None
+    split: Split,
+    learner: Learner,
+    features: Sequence[str],
+    target: str,
+    scaling: Scaling | None = None,
 ) -> Training:
     """Fit one model per fold. A fold's validation rows only stop its training and score it."""
     return cross_validate_each(split, [learner], features, target, scaling)[0]
@@ -90,9 +99,14 @@ def cross_validate_each(
     """``cross_validate`` several settings of one model family, preparing the rows only once."""
     seen, scalers = scaled(split, features, scaling)
     with learners[0].trainer(seen, features, target) as trainer:
-        fits = trainer.fit([Request(learner, fold, features) for learner in learners for fold in seen.folds])
+        fits = trainer.fit(
+            [Request(learner, fold, features) for learner in learners for fold in seen.folds]
+        )
     n_folds = len(split.folds)
-    return [Training(split, features, fits[i : i + n_folds], scalers) for i in range(0, len(fits), n_folds)]
+    return [
+        Training(split, features, fits[i : i + n_folds], scalers)
+        for i in range(0, len(fits), n_folds)
+    ]
 
 
 def train_on_all(
@@ -104,4 +118,6 @@ def train_on_all(
 ) -> Training:
     """Fit each of several settings of one model family on all rows."""
     each = cross_validate_each(Split.whole(rows), learners, features, target, scaling)
-    return Training(each[0].split, features, [one.fits[0] for one in each], [*each[0].scalers] * len(each))
+    return Training(
+        each[0].split, features, [one.fits[0] for one in each], [*each[0].scalers] * len(each)
+    )

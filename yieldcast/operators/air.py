@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.functions.numeric import finite, snap_to_zero
+from yieldcast.functions.numeric import snap_to_zero
 from yieldcast.functions.shape import Shape
 from yieldcast.functions.text import (
     exact_date,
@@ -63,9 +63,9 @@ def readings_between(readings: DataFrame, first: datetime.date, last: datetime.d
 def pivot_cells(readings: DataFrame) -> DataFrame:
     """One row per station and time text, summarising what was sent for each item.
 
-    A cell keeps its number and the least and greatest 64-bit hash of its reading texts, which differ
-    if the readings conflict. That state has a fixed width, so repeats collapse inside each task and
-    deliveries can be merged later. ``reading_ts`` is null where the time is unreadable.
+    A cell keeps its number and the least and greatest 64-bit hash of its reading texts, which
+    differ if the readings conflict. That state has a fixed width, so repeats collapse inside each
+    task and deliveries can be merged later. ``reading_ts`` is null where the time is unreadable.
     """
     item_nos = " ".join(f"WHEN '{name}' THEN {no}" for no, name in enumerate(ITEMS.values()))
     typed = readings.selectExpr(

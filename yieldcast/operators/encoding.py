@@ -46,7 +46,9 @@ def fit_target_codes(rows: DataFrame, features: Sequence[str], target: str) -> D
     however many there are, which it cannot do on codes in alphabetical order.
     """
     labels = _labels(rows.withColumn("_target", F.col(target)), features, "_target")
-    return labels.groupBy(*LABEL).agg(F.avg("_target").alias("label_code"), F.count("*").alias("n_rows"))
+    return labels.groupBy(*LABEL).agg(
+        F.avg("_target").alias("label_code"), F.count("*").alias("n_rows")
+    )
 
 
 def with_codes(rows: DataFrame, codes: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -83,4 +85,5 @@ def with_target_means(split: Split, target: str, role: str | None = None) -> Dat
         .agg(F.expr(f"{mean_where('true')} AS gen_mean"), F.expr(f"array({months}) AS _months"))
     )
     joined = split.memberships(role=role).join(as_lookup(means), ["fold_no", "plant_id"], "left")
-    return joined.withColumn("gen_month_mean", F.expr("_months[month(obs_date) - 1]")).drop("_months")
+    own_month = F.element_at("_months", F.month("obs_date"))
+    return joined.withColumn("gen_month_mean", own_month).drop("_months")

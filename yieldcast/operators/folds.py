@@ -69,7 +69,9 @@ class Split:
 
     def per_fold(self, copies: DataFrame) -> Split:
         """The same folds over ``memberships`` whose values have been changed fold by fold."""
-        folds = [Fold((2 * no,), (2 * no + 1,) if fold.val else ()) for no, fold in enumerate(self.folds)]
+        folds = [
+            Fold((2 * no,), (2 * no + 1,) if fold.val else ()) for no, fold in enumerate(self.folds)
+        ]
         return Split.of(copies, F.expr("2 * fold_no + int(fold_role = 'val')"), folds)
 
 
@@ -107,8 +109,11 @@ class TimeFolds:
     train_dates: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.n_folds, self.block_dates, 1 if self.train_dates is None else self.train_dates) < 1:
-            raise ValueError("the number of folds and the lengths of their windows must be positive")
+        sizes = (self.n_folds, self.block_dates, self.train_dates)
+        if any(size is not None and size < 1 for size in sizes):
+            raise ValueError(
+                "the number of folds and the lengths of their windows must be positive"
+            )
 
     def split(self, rows: DataFrame) -> Split:
         n_validated = self.n_folds * self.block_dates
@@ -117,9 +122,13 @@ class TimeFolds:
             raise DataError(f"the folds need {n_validated + 1} dates, but there are {len(dates)}")
 
         starts = range(len(dates) - n_validated, len(dates), self.block_dates)
-        openings = [max(start - self.train_dates, 0) if self.train_dates else None for start in starts]
+        openings = [
+            max(start - self.train_dates, 0) if self.train_dates else None for start in starts
+        ]
         cuts = sorted({*starts, *openings} - {None})
-        segment_from = {None: 0, len(dates): len(cuts) + 1} | {cut: i for i, cut in enumerate(cuts, 1)}
+        segment_from = {None: 0, len(dates): len(cuts) + 1} | {
+            cut: i for i, cut in enumerate(cuts, 1)
+        }
         folds = [
             Fold(
                 train=tuple(range(segment_from[opening], segment_from[start])),
@@ -187,7 +196,8 @@ class StratifiedFolds(_Rotation):
     """Random folds that each hold an equal share of every value of ``column``.
 
     The rows are lined up by stratum, shuffled within it, and dealt out like cards. Dealing goes on
-    across strata, which balances the totals too, and a huge stratum spans as many tasks as it needs.
+    across strata, which balances the totals too, and a huge stratum spans as many tasks as it
+    needs.
     """
 
     n_folds: int = 5
@@ -255,7 +265,7 @@ def _dealing_cycles(sizes: Sequence[tuple[int, int]], n_folds: int) -> Iterator[
 
 
 def plant_exposure(split: Split) -> DataFrame:
-    """Per fold and plant, how much of it is trained on and validated. ``is_cold`` if never trained."""
+    """Per fold and plant, the rows trained on and validated; ``is_cold`` if never trained on."""
     segments = split.rows.groupBy("plant_id", "segment").agg(
         *map(F.expr, ["count(*) AS n", "min(obs_date) AS first_date", "max(obs_date) AS last_date"])
     )

@@ -44,7 +44,9 @@ class Holdout:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``holdout_fold``: the number of the row's set, or -1."""
-        return rows.withColumn("holdout_fold", self._by_date() if self.starts else self._by_rank(rows))
+        return rows.withColumn(
+            "holdout_fold", self._by_date() if self.starts else self._by_rank(rows)
+        )
 
     def separate(self, marked: DataFrame, set_no: int) -> tuple[DataFrame, DataFrame]:
         """The rows outside one set, and those in it. A single set serves for every ``set_no``."""

@@ -67,7 +67,8 @@ def _filled(measure: str) -> str:
 def _is_too_warm(temp: str) -> str:
     """Against a station at exactly 0 degrees, any excess is infinitely large."""
     excess = f"({temp} - temp_avg_t)"
-    exceeds = f"IF(temp_avg_t = 0, {excess} > 0, try_divide({excess}, temp_avg_t) > {TEMP_TOLERANCE}D)"
+    share = f"try_divide({excess}, temp_avg_t)"
+    exceeds = f"IF(temp_avg_t = 0, {excess} > 0, {share} > {TEMP_TOLERANCE}D)"
     return f"coalesce(data_split = 'train' AND {exceeds}, false)"
 
 
@@ -121,7 +122,9 @@ def provenance(merged: DataFrame) -> DataFrame:
         origin = f"""CASE WHEN {name} IS NOT NULL THEN 'own' WHEN {from_t} IS NOT NULL THEN 'from_t'
                           WHEN {from_i} IS NOT NULL THEN 'from_i' ELSE 'missing' END"""
         corrected = _is_too_warm(_filled(name)) if name == "temp_avg" else "false"
-        cells.append(f"struct('{name}' AS measure_name, {origin} AS origin, {corrected} AS corrected)")
+        cells.append(
+            f"struct('{name}' AS measure_name, {origin} AS origin, {corrected} AS corrected)"
+        )
     origins = merged.where(HAS_CLUSTER).selectExpr(
         "data_split", "cluster_name", f"inline(array({', '.join(cells)}))"
     )
@@ -143,7 +146,9 @@ def fill_reports(merged: DataFrame) -> DataFrame:
     }
     changes = {}
     for (measure, source), chain in chains.items():
-        branches = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in chain.items())
+        branches = " ".join(
+            f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in chain.items()
+        )
         changes[measure] = F.coalesce(*chain.values())
         changes[source] = F.expr(f"CASE {branches} ELSE 'none' END")
     return in_megajoules(merged).withColumns(changes)

@@ -55,11 +55,17 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str = "") -> DataFrame:
+def left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str = ""
+) -> DataFrame:
     """Append the columns of ``right``. Only those whose names are taken get ``suffix``."""
     own = left.columns
-    added = {name: name + suffix if name in own else name for name in right.columns if name not in keys}
-    joined = left.join(right.withColumnsRenamed({a: b for a, b in added.items() if a != b}), list(keys), "left")
+    added = {
+        name: name + suffix if name in own else name for name in right.columns if name not in keys
+    }
+    joined = left.join(
+        right.withColumnsRenamed({a: b for a, b in added.items() if a != b}), list(keys), "left"
+    )
     return joined.selectExpr(*map(quoted, [*own, *added.values()]))
 
 

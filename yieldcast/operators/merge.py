@@ -53,7 +53,7 @@ def merge_sources(placed: DataFrame, sources: Sources) -> DataFrame:
 
 
 def coverage(panels: DataFrame, plants: DataFrame, sources: Sources) -> DataFrame:
-    """Per split and plant, how many of its days each source has a row for, and how many all have."""
+    """Per split and plant, how many of its days each source covers, and how many all cover."""
     markers = {
         kind: rows.selectExpr(*(PLANT_DAY if kind == "solar" else STATION_DAY), f"1 AS has_{kind}")
         for kind, rows in sources.given().items()

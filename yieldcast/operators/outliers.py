@@ -33,7 +33,9 @@ class Spikes(RowRule):
 
     def picks(self, rows: DataFrame) -> Column:
         listed = rows.where(F.col(TARGET).isin([float(value) for value in self.values]))
-        first = first_per_key(listed, [TARGET], ["obs_date", F.asc_nulls_last("capacity"), "plant_id"])
+        first = first_per_key(
+            listed, [TARGET], ["obs_date", F.asc_nulls_last("capacity"), "plant_id"]
+        )
         return F.col("row_id").isin([row_id for (row_id,) in first.select("row_id").collect()])
 
 

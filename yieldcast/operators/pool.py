@@ -57,7 +57,9 @@ def wide_predictions(entries: DataFrame) -> DataFrame:
 
 def with_meta_features(panel: DataFrame, wide: DataFrame, experiments: Sequence[str]) -> DataFrame:
     """Add each experiment's own prediction of the row. Fails unless the join is one to one."""
-    keyed = with_unique_keys(panel.withColumn("pred_kind", F.expr(KIND_OF_SPLIT)), WIDE_KEY, "the panel")
+    keyed = with_unique_keys(
+        panel.withColumn("pred_kind", F.expr(KIND_OF_SPLIT)), WIDE_KEY, "the panel"
+    )
     predictions = wide.select(*WIDE_KEY, *map(quoted, experiments))
     return keyed.join(predictions, list(WIDE_KEY), "left").drop("pred_kind")
 
@@ -72,7 +74,8 @@ def with_neighbour_features(
     """Add ``<experiment>_n<i>``: its prediction for the plant's i-th neighbour on the same day.
 
     ``counts`` gives the number of neighbours per experiment. The first plants of a crowded site are
-    everyone's neighbours there, so each lookup is keyed by neighbour and date, never by plant alone.
+    everyone's neighbours there, so each lookup is keyed by neighbour and date, never by plant
+    alone.
     """
     places = range(max(counts.values()))
     ids = [F.expr(f"max(IF(neighbour_no = {i}, neighbour_id, NULL)) AS _n{i}") for i in places]

@@ -29,12 +29,14 @@ def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _extents(rows: DataFrame, columns: Sequence[str]) -> list[Row]:
-    template = "struct(count({0}) AS n, min({0}) AS low, max({0}) AS high, stddev({0}) AS deviation)"
-    return list(rows.selectExpr(*(template.format(f"double({quoted(n)})") for n in columns)).first())
+    template = "struct(count({0}) n, min({0}) low, max({0}) high, stddev({0}) deviation)"
+    return list(
+        rows.selectExpr(*(template.format(f"double({quoted(n)})") for n in columns)).first()
+    )
 
 
 def column_summary(rows: DataFrame) -> DataFrame:
-    """The table's shape, and each column's percentage of nulls and of zeros, ranked from the top."""
+    """The table's shape, and each column's percentages of nulls and zeros with their ranks."""
     columns, numeric = rows.columns, numeric_columns(rows)
     counts = ", ".join(
         f"""struct(count_if({quoted(name)} IS NULL) AS n_null,
@@ -109,7 +111,9 @@ def _each_feature(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def histogram(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
     """Counts in ``n_bins`` equal bins from each column's least to its greatest value."""
     extents = _extents(rows, columns)
-    ranges = [(e.low - 0.5, e.high + 0.5) if e.n and e.low == e.high else (e.low, e.high) for e in extents]
+    ranges = [
+        (e.low - 0.5, e.high + 0.5) if e.n and e.low == e.high else (e.low, e.high) for e in extents
+    ]
     low, high = (pick(ends, "feature_no") for ends in zip(*ranges, strict=True))
     bin_no = f"int(least(floor((value - {low}) / ({high} - {low}) * {n_bins}), {n_bins - 1}))"
     counts = _values(rows, columns).groupBy("feature_no", F.expr(bin_no).alias("bin_no")).count()
@@ -171,7 +175,9 @@ def pairwise_fits(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation and the least-squares line for every pair of ``columns``."""
     pairs = list(combinations(columns, 2))
     firsts, seconds = zip(*pairs, strict=True)
-    cells = ", ".join(f"struct(double({quoted(x)}) AS x, double({quoted(y)}) AS y)" for x, y in pairs)
+    cells = ", ".join(
+        f"struct(double({quoted(x)}) AS x, double({quoted(y)}) AS y)" for x, y in pairs
+    )
     points = rows.selectExpr(f"posexplode(array({cells})) AS (feature_no, point)")
     slope = "try_divide(covar_pop(x, y), var_pop(x))"
     aggregates = [
@@ -184,7 +190,12 @@ def pairwise_fits(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     fits = complete.groupBy("feature_no").agg(*map(F.expr, aggregates))
     named = _each_feature(rows, firsts).withColumn("feature_y", name_at(seconds))
     return named.join(fits, "feature_no", "left").selectExpr(
-        "feature AS feature_x", "feature_y", "coalesce(n, 0) AS n_pairs", "correlation", "slope", "intercept"
+        "feature AS feature_x",
+        "feature_y",
+        "coalesce(n, 0) AS n_pairs",
+        "correlation",
+        "slope",
+        "intercept",
     )
 
 

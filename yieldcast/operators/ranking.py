@@ -1,8 +1,8 @@
 """Exact ranks, running totals and quantiles of tables that no single task could sort.
 
 A window without a partition, or with a hot one, runs in one task. Instead, the rows are cut into
-ranges of their order, every range is handled on its own, and the totals of the ranges before it
-are added. The ranges come from a sample, so they are pinned by a checkpoint before they are counted.
+ranges of their order, every range is handled on its own, and the totals of the ranges before it are
+added. The ranges come from a sample, so they are pinned by a checkpoint before they are counted.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def with_rank(
 def with_running_total(
     rows: DataFrame, order: Sequence[str], weight: str, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the whole-number ``weight`` of a group's earlier rows (``before``) and all (``total``)."""
+    """Add the integer ``weight`` of a group's earlier rows (``before``) and of all (``total``)."""
     in_ranges = rows.repartitionByRange(*groups, *order)
     ranged = checkpointed(in_ranges.withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range", *groups).orderBy(*order)
@@ -97,7 +97,9 @@ def rank_interval(
 
     near = keys.where(F.col("_key0").isin([lead for lead, _ in wanted]))
     if max(sizes[i][1] for i in buckets) <= ROWS_PER_TASK:
-        near = near.withColumn("_rank", F.row_number().over(Window.partitionBy("_key0").orderBy(*names)) - 1)
+        near = near.withColumn(
+            "_rank", F.row_number().over(Window.partitionBy("_key0").orderBy(*names)) - 1
+        )
     else:
         near = with_rank(near, names[1:], "_rank", groups=["_key0"])
     found = near.where(F.col("_rank").isin([place for _, place in wanted])).collect()
@@ -114,10 +116,11 @@ def rank_interval(
 def exact_quantiles(
     counts: DataFrame, series: Sequence[str], n_levels: int
 ) -> dict[tuple, list[float]]:
-    """Each series' quantiles at ``n_levels`` evenly spaced levels from 0 to 1, interpolated linearly.
+    """Each series' linearly interpolated quantiles at ``n_levels`` even levels from 0 to 1.
 
-    ``counts`` says how often (``n``) each ``value`` occurs, so a value that fills a third of a column
-    is one row. Only the rows next to a wanted position are collected: at most three per level.
+    ``counts`` says how often (``n``) each ``value`` occurs, so a value that fills a third of a
+    column is one row. Only the rows next to a wanted position are collected: at most three per
+    level.
     """
     steps = n_levels - 1
     levels_up_to = f"(({{}}) * {steps}) DIV greatest(total - 1, 1)".format

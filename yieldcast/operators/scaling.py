@@ -75,7 +75,8 @@ class Scaling:
         levels = f"from_json('{np.linspace(0, 1, self.n_quantiles).tolist()}', 'array<double>')"
         figures = {
             "minmax": "array(min({x}), IF(min({x}) = max({x}), 1D, max({x}) - min({x})))",
-            "standard": "IF(min({x}) = max({x}), array(min({x}), 1D), array(avg({x}), stddev_pop({x})))",
+            "standard": """IF(min({x}) = max({x}), array(min({x}), 1D),
+                              array(avg({x}), stddev_pop({x})))""",
             "approx_quantile": f"approx_percentile({{x}}, {levels}, {_SKETCH_ACCURACY})",
         }[self.method]
         template = f"IF(count({{x}}) = 0, NULL, {figures}) AS figures_{{i}}"

@@ -98,10 +98,11 @@ def with_solar_geometry(panel: DataFrame) -> DataFrame:
         },
         {
             "_sin_declination": "sin(_obliquity) * sin(_longitude)",
-            "_hour_angle": """pmod(radians((6.6974243242D + 0.0657098283D * _days + _hour) * 15 + lon)
-                - atan2(cos(_obliquity) * sin(_longitude), cos(_longitude)) + pi(), 2 * pi()) - pi()""",
+            "_ascension": "atan2(cos(_obliquity) * sin(_longitude), cos(_longitude))",
+            "_sidereal": "radians((6.6974243242D + 0.0657098283D * _days + _hour) * 15 + lon)",
         },
         {
+            "_hour_angle": "pmod(_sidereal - _ascension + pi(), 2 * pi()) - pi()",
             "_level": "sin(_phi) * _sin_declination",
             "_swing": "cos(_phi) * sqrt(1 - _sin_declination * _sin_declination)",
         },

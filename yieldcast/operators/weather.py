@@ -28,7 +28,7 @@ IRRAD_MEASURES = (
     "precp_max60", "sun_shine", "irradiance",
 )
 
-# Headings of fields that are no measure. Clock times, whose headings end in "Time", are none either.
+# Headings of fields that are not measures; nor are the clock times, whose headings end in "Time".
 OTHER_HEADINGS = ("Date", "StaCode", "month", "EvapA")
 
 # What stations write for a missing value and for a trace of rain, each with a no-break space.
@@ -61,7 +61,8 @@ def temp_weather_lines(raw: DataFrame) -> DataFrame:
 def irrad_file_layouts(raw: DataFrame) -> DataFrame:
     """Where each file keeps its date and measures, for the files whose second line tells."""
     positions = "filter(sequence(0, size(headings) - 1), i -> {})".format
-    is_measure = f"headings[i] NOT IN {_listed(OTHER_HEADINGS)} AND NOT endswith(headings[i], 'Time')"
+    others = _listed(OTHER_HEADINGS)
+    is_measure = f"headings[i] NOT IN {others} AND NOT endswith(headings[i], 'Time')"
     headers = raw.where("line_no = 2").selectExpr("file_name", "split(line_text, ',') AS headings")
     layouts = computed_once(
         headers,
@@ -77,7 +78,9 @@ def irrad_weather_lines(raw: DataFrame) -> DataFrame:
     """The lines below the two header lines of the irradiance stations' files as weather lines."""
     placed = raw.where("line_no > 2").join(irrad_file_layouts(raw), "file_name", "left")
     fields = computed_once(placed, ["*"], "split(line_text, ',') AS fields")
-    dated = computed_once(fields, ["*"], f"{exact_date('get(fields, date_at[0])', '/')} AS obs_date")
+    dated = computed_once(
+        fields, ["*"], f"{exact_date('get(fields, date_at[0])', '/')} AS obs_date"
+    )
     return dated.selectExpr(
         "file_name",
         "line_no",
@@ -100,7 +103,9 @@ def irrad_rejected_files(raw: DataFrame) -> DataFrame:
 def daily_weather(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One typed row per station and day. Stations append revisions, so the last line wins whole."""
     latest = latest_per_key(lines.where("reason IS NULL"), STATION_DAY, ["file_name", "line_no"])
-    return latest.selectExpr(*STATION_DAY, *(f"{plain_decimal(name)} AS {name}" for name in measures))
+    return latest.selectExpr(
+        *STATION_DAY, *(f"{plain_decimal(name)} AS {name}" for name in measures)
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ def clean_temp_weather(
     ``strict``, a junk cell stops the job instead of becoming null.
     """
     lines = weather.temp_weather_lines(Inputs(spark, input_dir).table("temp_weather"))
-    return _store_weather(Store(spark, output_dir), "weather_temp", lines, weather.TEMP_MEASURES, strict)
+    return _store_weather(
+        Store(spark, output_dir), "weather_temp", lines, weather.TEMP_MEASURES, strict
+    )
 
 
 def clean_irrad_weather(
@@ -55,7 +57,12 @@ def clean_irrad_weather(
 
 
 def _store_weather(
-    store: Store, name: str, lines: DataFrame, measures: Sequence[str], strict: bool, **more: DataFrame
+    store: Store,
+    name: str,
+    lines: DataFrame,
+    measures: Sequence[str],
+    strict: bool,
+    **more: DataFrame,
 ) -> DataFrame:
     junk = weather.junk_cells(lines, measures)
     if strict:
@@ -69,7 +76,7 @@ def _store_weather(
 
 
 def weather_cell_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count numbers, missing marks and junk per weather file and measure, to find broken exports."""
+    """Count numbers, missing marks and junk per weather file and measure, to find bad exports."""
     return weather.cell_audit(Inputs(spark, input_dir).table("temp_weather"), weather.TEMP_MEASURES)
 
 
@@ -123,7 +130,8 @@ def air_rejected_cells(
     With ``strict``, the job fails after storing them if there is any.
     """
     readings = air.usable_readings(Inputs(spark, input_dir).table("air_readings"), skipped_files)
-    faulty = Store(spark, output_dir).table("air_rejected_cells").replace(air.faulty_cells(readings))
+    quarantine = Store(spark, output_dir).table("air_rejected_cells")
+    faulty = quarantine.replace(air.faulty_cells(readings))
     if strict:
         _refuse(faulty, "faulty air-quality cells")
     return faulty
@@ -156,7 +164,9 @@ def air_daily_refresh(
             delivery = readings.where(F.col("file_name") >= start)
             if number < len(starts):
                 delivery = delivery.where(F.col("file_name") < starts[number])
-            merge_air_delivery(cells, daily, delivery, number, summarise, {"deliveries": [*finished, number]})
+            merge_air_delivery(
+                cells, daily, delivery, number, summarise, {"deliveries": [*finished, number]}
+            )
     return daily.read()
 
 
@@ -191,7 +201,9 @@ def merge_air_delivery(
         daily.replace_parts(parts, revised.unionByName(unchanged), notes)
 
 
-def solar_page_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def solar_page_extract(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the sun's daily figures out of stored calculator pages, and quarantine the bad pages."""
     pages = Inputs(spark, input_dir).spread("solar_pages", "fetch_id")
     with cached(solar.parse_pages(pages)) as parsed:

@@ -95,7 +95,7 @@ class ExperimentRun:
 
     @classmethod
     def load(cls, inputs: Inputs, store: Store, exp_id: str) -> ExperimentRun | None:
-        """An earlier run under the configuration that it stored with its models, if there is one."""
+        """An earlier run with the configuration that it stored beside its models, if any."""
         experiment = store.within("experiments").within(exp_id).document("config").get()
         return experiment and cls(inputs, store, experiment)
 
@@ -108,7 +108,9 @@ class ExperimentRun:
             rows = with_module_features(rows, self.inputs.table("pv_modules"))
         if set(lacking) - set(data.features):
             log = known_predictions(self.inputs, self.store)
-            rows = with_stacking_features(rows, log, self.inputs, data.meta_features, dict(data.neighbour_features))
+            rows = with_stacking_features(
+                rows, log, self.inputs, data.meta_features, dict(data.neighbour_features)
+            )
         require_columns(rows, [*data.uncoded_features, *data.categories], "the configured panel")
         return rows
 
@@ -120,7 +122,15 @@ class ExperimentRun:
         """
         data = self.data
         fold_column = getattr(self.experiment.folds, "column", "plant_id")
-        kept = [*ROW_KEYS, "capacity", TARGET, fold_column, data.target, *data.uncoded_features, *data.categories]
+        kept = [
+            *ROW_KEYS,
+            "capacity",
+            TARGET,
+            fold_column,
+            data.target,
+            *data.uncoded_features,
+            *data.categories,
+        ]
         labelled = self.with_features(panel).where(f"{quoted(data.target)} IS NOT NULL")
         with cached(labelled.selectExpr(*map(quoted, dict.fromkeys(kept)))) as candidates:
             rows = apply_rules(candidates, data.row_rules)
@@ -147,19 +157,24 @@ class ExperimentRun:
         with self.training_rows(panel) as rows:
             split = self.experiment.folds.split(rows)
             notes = {"data": self.data, "folds": self.experiment.folds}
-            return Split(self.folder.table("training_set").replace(split.rows, notes=notes), split.folds)
+            return Split(
+                self.folder.table("training_set").replace(split.rows, notes=notes), split.folds
+            )
 
     def cross_validate(self, split: Split) -> Training:
         """Fit one model per fold, storing nothing."""
         experiment, data = self.experiment, self.data
         if data.code_by_target and data.categories:
             raise ValueError("codes by target would leak validation labels into the folds")
-        return cross_validate(split, experiment.learner, data.model_features, data.target, experiment.scaling)
+        return cross_validate(
+            split, experiment.learner, data.model_features, data.target, experiment.scaling
+        )
 
     def validate(self, split: Split) -> tuple[Training, DataFrame]:
         """Cross-validate, and store models, scores, importances and out-of-fold predictions.
 
-        With a holdout this happens once per set, and the last set's models stand for the experiment.
+        With a holdout this happens once per set, and the last set's models stand for the
+        experiment.
         """
         if self.experiment.holdout:
             training = self.validate_around_holdouts(split.rows.drop("segment", "val_fold"))[0][-1]
@@ -168,10 +183,12 @@ class ExperimentRun:
         return training, self.store_models(training, "fold", oof=self._out_of_fold(training))["oof"]
 
     def _out_of_fold(self, training: Training) -> DataFrame:
-        return training.out_of_fold().select(*ROW_KEYS, "val_fold", self.data.target, "pred", "fold_rmse")
+        return training.out_of_fold().select(
+            *ROW_KEYS, "val_fold", self.data.target, "pred", "fold_rmse"
+        )
 
     def validate_around_holdouts(self, rows: DataFrame) -> tuple[Sequence[Training], DataFrame]:
-        """Cross-validate without each holdout set in turn, and score every fold's model on that set."""
+        """Cross-validate without each holdout set in turn, and score the fold models on it."""
         holdout, target = self.experiment.holdout, self.data.target
         marked = holdout.mark(rows)
 
@@ -180,14 +197,19 @@ class ExperimentRun:
             training = self.cross_validate(self.experiment.folds.split(rest))
             on_held = training.by_each_fold(held).select("fold_no", *ROW_KEYS, target, "pred")
             tables = [self._out_of_fold(training), on_held, training.scores()]
-            return training, [table.selectExpr(f"{set_no} AS holdout_fold", "*") for table in tables]
+            return training, [
+                table.selectExpr(f"{set_no} AS holdout_fold", "*") for table in tables
+            ]
 
         sets = [partial(around, set_no) for set_no in range(holdout.n_sets)]
         trainings, tables = zip(*concurrently(self.store.spark, sets), strict=True)
-        oof, on_held, scores = (reduce(DataFrame.unionByName, parts) for parts in zip(*tables, strict=True))
+        oof, on_held, scores = (
+            reduce(DataFrame.unionByName, parts) for parts in zip(*tables, strict=True)
+        )
         stored = self.folder.replace_tables({"holdout_oof": oof, "holdout_predictions": on_held})
         errors = stored["holdout_predictions"].groupBy("holdout_fold", "fold_no").agg(
-            F.count("*").alias("n_holdout"), F.expr(rmse(f"pred - {quoted(target)}")).alias("holdout_rmse")
+            F.count("*").alias("n_holdout"),
+            F.expr(rmse(f"pred - {quoted(target)}")).alias("holdout_rmse"),
         )
         scores = scores.join(errors, ["holdout_fold", "fold_no"], "left").fillna(0, "n_holdout")
         return trainings, self.folder.table("holdout_scores").replace(scores)
@@ -204,12 +226,16 @@ class ExperimentRun:
             if best_rounds is not None:
                 n_rounds = experiment.folds.retraining_rounds(best_rounds)
             learners = [experiment.learner.retrained(n_rounds, seed) for seed in ENSEMBLE_SEEDS]
-        training = train_on_all(rows, learners, data.model_features, data.target, experiment.scaling)
+        training = train_on_all(
+            rows, learners, data.model_features, data.target, experiment.scaling
+        )
         self.store_models(training, "whole")
         return training
 
-    def store_models(self, training: Training, model_type: str, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Store the configuration, the models, their scores and importances, and any more ``tables``."""
+    def store_models(
+        self, training: Training, model_type: str, **tables: DataFrame
+    ) -> dict[str, DataFrame]:
+        """Store the configuration, models, scores and importances, and any more ``tables``."""
         number = "fold_no" if model_type == "fold" else "model_no"
         reports = {f"{model_type}_scores": training.scores(number)}
         if training.fits[0].gain_shares:
@@ -224,11 +250,11 @@ class ExperimentRun:
         return concurrently(self.store.spark, writes)[0]
 
     def model_inputs(self, panel: DataFrame) -> DataFrame:
-        """``panel`` with all that the stored models read. Row rules do not apply: no row is dropped."""
+        """``panel`` with all that the stored models read. No row rule applies here."""
         return self._with_codes(self.with_features(panel))
 
-    def predict(self, panel: DataFrame, model_type: str) -> DataFrame:
-        """``panel`` with ``pred``, the mean of the stored models."""
+    def predict(self, panel: DataFrame, model_type: str, column: str) -> DataFrame:
+        """``panel`` with the mean of the stored models in place of its ``column``."""
         rows = self.model_inputs(panel)
         pred = Ensemble.load(self.folder, model_type).mean(rows)
-        return rows.withColumn("pred", pred).selectExpr(*map(quoted, panel.columns), "pred")
+        return rows.withColumn(column, pred).selectExpr(*map(quoted, panel.columns))

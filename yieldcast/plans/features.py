@@ -35,7 +35,11 @@ def drop_spike_outliers(
 
 
 def drop_faulty_period(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rule: FaultyPeriod = FaultyPeriod()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    rule: FaultyPeriod = FaultyPeriod(),
 ) -> DataFrame:
     """Take a known faulty period out of the training panel, and report how many rows went."""
     return _apply_rule(Inputs(spark, input_dir), Store(spark, output_dir), "dropped_period", rule)
@@ -67,10 +71,14 @@ def _with_location(panel: DataFrame) -> DataFrame:
     return panel.selectExpr("*", f"{location_key()} AS location_key")
 
 
-def label_inventory(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_inventory(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Number the modules, angles and locations of the training panel, and store those codes."""
     panel = _with_location(Inputs(spark, input_dir).table("panel_train"))
-    return Store(spark, output_dir).table("label_codes").replace(encoding.fit_label_codes(panel, list(CATEGORIES)))
+    return Store(spark, output_dir).table("label_codes").replace(
+        encoding.fit_label_codes(panel, list(CATEGORIES))
+    )
 
 
 def label_encode_test(
@@ -83,7 +91,9 @@ def label_encode_test(
     """
     store = Store(spark, output_dir)
     stored = store.table("label_codes")
-    codes = stored.read() if stored.exists() else label_inventory(spark, input_dir, store.location.path)
+    codes = stored.read() if stored.exists() else label_inventory(
+        spark, input_dir, store.location.path
+    )
     panel = _with_location(Inputs(spark, input_dir).table("panel_test"))
     coded = encoding.with_codes(panel, codes, list(CATEGORIES))
     coded = coded.withColumn("has_unseen", encoding.has_unseen(list(CATEGORIES)))
@@ -93,8 +103,10 @@ def label_encode_test(
     return coded.selectExpr(*ROW_KEYS, *renamed, "has_unseen")
 
 
-def target_encoding(spark: SparkSession, input_dir: str, *, folds: FoldScheme = TimeFolds()) -> DataFrame:
-    """Give each validated row its plant's mean generation, as far as its fold's training rows know it."""
+def target_encoding(
+    spark: SparkSession, input_dir: str, *, folds: FoldScheme = TimeFolds()
+) -> DataFrame:
+    """Give each validated row its plant's mean generation over its fold's training rows."""
     split = folds.split(Inputs(spark, input_dir).table("panel_train"))
     encoded = encoding.with_target_means(split, TARGET, role="val")
     return encoded.select(*ROW_KEYS, "fold_no", "gen_mean", "gen_month_mean")

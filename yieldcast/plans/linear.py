@@ -33,9 +33,11 @@ def ridge_cv(
     learner: Ridge = Ridge(),
     folds: TimeFolds = TimeFolds(),
 ) -> DataFrame:
-    """Cross-validate a ridge model over time folds; store each fold's scaler, weights and errors."""
+    """Cross-validate a ridge model over time folds, and store its scalers, weights and errors."""
     inputs = Inputs(spark, input_dir)
-    run = ExperimentRun(inputs, Store(spark, output_dir), replace(RIDGE, learner=learner, folds=folds))
+    run = ExperimentRun(
+        inputs, Store(spark, output_dir), replace(RIDGE, learner=learner, folds=folds)
+    )
     _, oof = run.validate(folds.split(labelled_reports(inputs)))
     return oof.drop("fold_rmse")
 
@@ -48,12 +50,21 @@ def ridge_holdout_cv(
     learner: Ridge = Ridge(),
     holdout: Holdout = AUTUMN_MONTHS,
 ) -> DataFrame:
-    """Cross-validate a ridge model inside each holdout set's complement, and score it on the set."""
+    """Cross-validate a ridge model without each holdout set, and score it on that set."""
     inputs = Inputs(spark, input_dir)
-    run = ExperimentRun(inputs, Store(spark, output_dir), replace(RIDGE, learner=learner, holdout=holdout))
+    run = ExperimentRun(
+        inputs, Store(spark, output_dir), replace(RIDGE, learner=learner, holdout=holdout)
+    )
     _, scores = run.validate_around_holdouts(labelled_reports(inputs))
     return scores.select(
-        "holdout_fold", "fold_no", "n_train", "n_val", "n_holdout", "train_rmse", "val_rmse", "holdout_rmse"
+        "holdout_fold",
+        "fold_no",
+        "n_train",
+        "n_val",
+        "n_holdout",
+        "train_rmse",
+        "val_rmse",
+        "holdout_rmse",
     )
 
 
@@ -101,13 +112,21 @@ def season_recency_forecast(
 ) -> DataFrame:
     """Forecast the test rows three times: from all history, from their season and from recent days.
 
-    The three training sets overlap, so rows are segmented by which sets they are in and scanned once.
+    The three training sets overlap, so rows are segmented by which sets they are in and scanned
+    once.
     """
     inputs = Inputs(spark, input_dir).check("panel_train", "panel_test")
     train, test = labelled_reports(inputs), inputs.table("panel_test")
     months = tuple(month for (month,) in test.select(F.month("obs_date")).distinct().collect())
-    out_of_season, not_recent = OutOfSeason(months).picks(train), NotRecent(recent_dates).picks(train)
+    out_of_season = OutOfSeason(months).picks(train)
+    not_recent = NotRecent(recent_dates).picks(train)
     segment = out_of_season.cast("int") + 2 * not_recent.cast("int")
-    sets = {"pred_all": Fold((0, 1, 2, 3)), "pred_season": Fold((0, 2)), "pred_recency": Fold((0, 1))}
-    training = cross_validate(Split.of(train, segment, list(sets.values())), learner, REPORTED.features, TARGET)
+    sets = {
+        "pred_all": Fold((0, 1, 2, 3)),
+        "pred_season": Fold((0, 2)),
+        "pred_recency": Fold((0, 1)),
+    }
+    training = cross_validate(
+        Split.of(train, segment, list(sets.values())), learner, REPORTED.features, TARGET
+    )
     return test.select(*ROW_KEYS, *training.ensemble.each(test)).toDF(*ROW_KEYS, *sets)

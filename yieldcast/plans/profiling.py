@@ -24,18 +24,21 @@ def table_summary(
     tables: Sequence[str] = ("panel_train", "panel_test"),
     preview_rows: int = 5,
 ) -> DataFrame:
-    """Give each table's shape and each column's share of nulls and zeros, and store a short preview."""
+    """Give each table's shape and each column's share of nulls and zeros, and store a preview."""
     inputs = Inputs(spark, input_dir).check(*tables)
     previews = {f"{name}_preview": inputs.table(name).limit(preview_rows) for name in tables}
     Store(spark, output_dir).replace_tables(previews)
     summaries = [
-        profile.column_summary(inputs.table(name)).selectExpr(f"'{name}' AS table_name", "*") for name in tables
+        profile.column_summary(inputs.table(name)).selectExpr(f"'{name}' AS table_name", "*")
+        for name in tables
     ]
     return reduce(DataFrame.unionByName, summaries)
 
 
-def univariate_profile(spark: SparkSession, input_dir: str, *, columns: Sequence[str] = NUMBERS) -> DataFrame:
-    """Give the range, centre, mode, skewness and kurtosis of the training panel's numeric columns."""
+def univariate_profile(
+    spark: SparkSession, input_dir: str, *, columns: Sequence[str] = NUMBERS
+) -> DataFrame:
+    """Give the range, centre, mode, skewness and kurtosis of the numeric training columns."""
     return profile.univariate(Inputs(spark, input_dir).table("panel_train"), columns)
 
 
@@ -47,13 +50,19 @@ def histogram_bins(
 
 
 def density_curve(
-    spark: SparkSession, input_dir: str, *, columns: Sequence[str] = MEASUREMENTS, n_points: int = 200
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    columns: Sequence[str] = MEASUREMENTS,
+    n_points: int = 200,
 ) -> DataFrame:
     """Estimate a smooth density of each measured column, to lay over its histogram."""
     return profile.density(Inputs(spark, input_dir).table("panel_train"), columns, n_points)
 
 
-def bivariate_fit(spark: SparkSession, input_dir: str, *, columns: Sequence[str] = NUMBERS) -> DataFrame:
+def bivariate_fit(
+    spark: SparkSession, input_dir: str, *, columns: Sequence[str] = NUMBERS
+) -> DataFrame:
     """Give the correlation and the least-squares line of every pair of numeric columns."""
     return profile.pairwise_fits(Inputs(spark, input_dir).spread("panel_train", "row_id"), columns)
 
@@ -65,7 +74,7 @@ def feature_target_correlation(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def location_plants(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List every site with its position and the capacities installed there, for a map of the fleet."""
+    """List every site with its position and the capacities installed there, for a fleet map."""
     return profile.sites(Inputs(spark, input_dir).panels())
 
 

@@ -25,12 +25,17 @@ class Pool:
 
     def apply(self, entries: DataFrame) -> None:
         """Merge logged entries by key. The later run wins, so order and repeats do not matter."""
-        self.table.upsert(entries, lambda stored, new: pool.current_entries(stored.unionByName(new)))
+        self.table.upsert(
+            entries, lambda stored, new: pool.current_entries(stored.unionByName(new))
+        )
 
     def record(self, predictions: DataFrame, pred_kind: str, columns: Mapping[str, str]) -> None:
         """Replace, key by key, the predictions of each experiment by its column in ``columns``."""
         now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-        own = [F.struct(F.lit(exp_id).alias("exp_id"), F.col(c).alias("pred")) for exp_id, c in columns.items()]
+        own = [
+            F.struct(F.lit(exp_id).alias("exp_id"), F.col(c).alias("pred"))
+            for exp_id, c in columns.items()
+        ]
         entries = predictions.select(
             F.inline(F.array(*own)),
             F.lit(pred_kind).alias("pred_kind"),
@@ -46,7 +51,7 @@ class Pool:
 
 
 def known_predictions(inputs: Inputs, store: Store) -> DataFrame:
-    """The logged predictions among the inputs, together with those that jobs recorded in ``store``."""
+    """The logged predictions among the inputs, and those that jobs recorded in ``store``."""
     recorded = Pool(store).table
     if not recorded.exists():
         return inputs.table("prediction_log")
@@ -64,7 +69,9 @@ def with_stacking_features(
 ) -> DataFrame:
     """Add the predictions of ``experiments`` for each row, and those for its plant's neighbours."""
     counts = dict(neighbour_counts or {})
-    wide = pool.wide_predictions(pool.wide_entries(log, list(dict.fromkeys([*experiments, *counts]))))
+    wide = pool.wide_predictions(
+        pool.wide_entries(log, list(dict.fromkeys([*experiments, *counts])))
+    )
     if not counts:
         return pool.with_meta_features(panel, wide, experiments)
     # The pool is looked up once per neighbour, so it is resolved once and kept.

@@ -1,4 +1,7 @@
-"""Scale the panel's numeric features fold by fold, without letting validation rows have a say."""
+"""Scale the panel's numeric features fold by fold, without letting validation rows have a say.
+
+Every job scales its ``columns``, or all numeric features if none is named, and stores its scalers.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,9 @@ from yieldcast.sources import Inputs, Store
 from yieldcast.sources.schemas import PANEL_NUMBERS, ROW_KEYS
 
 
-def _fit(inputs: Inputs, store: Store, scaling: Scaling, folds: FoldScheme) -> tuple[Split, Sequence[Scaler]]:
+def _fit(
+    inputs: Inputs, store: Store, scaling: Scaling, folds: FoldScheme
+) -> tuple[Split, Sequence[Scaler]]:
     split = folds.split(inputs.table("panel_train").select(*ROW_KEYS, *PANEL_NUMBERS))
     scalers = scaling.fit(split)
     store.document(f"{scaling.method}_scalers").write(scalers)
@@ -21,7 +26,9 @@ def _fit(inputs: Inputs, store: Store, scaling: Scaling, folds: FoldScheme) -> t
 
 def _scale_folds(inputs: Inputs, store: Store, scaling: Scaling, folds: FoldScheme) -> DataFrame:
     split, scalers = _fit(inputs, store, scaling, folds)
-    return scale_by_fold(split.memberships(), scalers).select("fold_no", "row_id", "fold_role", *PANEL_NUMBERS)
+    return scale_by_fold(split.memberships(), scalers).select(
+        "fold_no", "row_id", "fold_role", *PANEL_NUMBERS
+    )
 
 
 def scale_minmax(
@@ -32,7 +39,7 @@ def scale_minmax(
     columns: Sequence[str] = (),
     folds: FoldScheme = TimeFolds(),
 ) -> DataFrame:
-    """Scale ``columns``, or all numeric features, to each fold's training range; store the scalers."""
+    """Scale the numeric features to each fold's training range."""
     scaling = Scaling("minmax", tuple(columns))
     return _scale_folds(Inputs(spark, input_dir), Store(spark, output_dir), scaling, folds)
 
@@ -45,7 +52,7 @@ def scale_standard(
     columns: Sequence[str] = (),
     folds: FoldScheme = TimeFolds(),
 ) -> DataFrame:
-    """Standardise ``columns``, or all numeric features, by each fold's training rows; store the scalers."""
+    """Standardise the numeric features by each fold's training mean and deviation."""
     scaling = Scaling("standard", tuple(columns))
     return _scale_folds(Inputs(spark, input_dir), Store(spark, output_dir), scaling, folds)
 
@@ -59,7 +66,7 @@ def scale_quantile_normal(
     n_quantiles: int = 500,
     folds: FoldScheme = TimeFolds(),
 ) -> DataFrame:
-    """Give the features a normal shape through each fold's exact training quantiles; store those."""
+    """Give the numeric features a normal shape through each fold's exact training quantiles."""
     scaling = Scaling("quantile", tuple(columns), n_quantiles)
     return _scale_folds(Inputs(spark, input_dir), Store(spark, output_dir), scaling, folds)
 
@@ -73,7 +80,7 @@ def scale_quantile_approx(
     n_quantiles: int = 500,
     folds: FoldScheme = TimeFolds(),
 ) -> DataFrame:
-    """Give the features a normal shape through sketched quantiles, which need no sort; store those."""
+    """Give the numeric features a normal shape through sketched quantiles, which need no sort."""
     scaling = Scaling("approx_quantile", tuple(columns), n_quantiles)
     return _scale_folds(Inputs(spark, input_dir), Store(spark, output_dir), scaling, folds)
 

@@ -37,10 +37,13 @@ def _assignment(split: Split) -> DataFrame:
 
 
 def _sets(spark: SparkSession, input_dir: str, holdout: Holdout) -> DataFrame:
-    return holdout.mark(Inputs(spark, input_dir).table("panel_train")).select(*ROW_KEYS, "holdout_fold")
+    marked = holdout.mark(Inputs(spark, input_dir).table("panel_train"))
+    return marked.select(*ROW_KEYS, "holdout_fold")
 
 
-def time_series_folds(spark: SparkSession, input_dir: str, *, folds: TimeFolds = TimeFolds()) -> DataFrame:
+def time_series_folds(
+    spark: SparkSession, input_dir: str, *, folds: TimeFolds = TimeFolds()
+) -> DataFrame:
     """List the rows of time-ordered folds that each train on everything before their block."""
     return _roles(_split(spark, input_dir, folds))
 
@@ -52,22 +55,30 @@ def sliding_time_folds(
     return _roles(_split(spark, input_dir, folds))
 
 
-def cold_start_plants(spark: SparkSession, input_dir: str, *, folds: TimeFolds = TimeFolds()) -> DataFrame:
+def cold_start_plants(
+    spark: SparkSession, input_dir: str, *, folds: TimeFolds = TimeFolds()
+) -> DataFrame:
     """Audit the time folds per plant, to expose plants that are validated but never trained on."""
     return plant_exposure(_split(spark, input_dir, folds))
 
 
-def shuffled_kfold(spark: SparkSession, input_dir: str, *, folds: ShuffledFolds = ShuffledFolds()) -> DataFrame:
+def shuffled_kfold(
+    spark: SparkSession, input_dir: str, *, folds: ShuffledFolds = ShuffledFolds()
+) -> DataFrame:
     """Deal the rows into random folds of equal size, the same way for the same seed."""
     return _assignment(_split(spark, input_dir, folds))
 
 
-def stable_kfold(spark: SparkSession, input_dir: str, *, folds: StableFolds = StableFolds()) -> DataFrame:
+def stable_kfold(
+    spark: SparkSession, input_dir: str, *, folds: StableFolds = StableFolds()
+) -> DataFrame:
     """Hash the rows into random folds that they keep when the panel grows."""
     return _assignment(_split(spark, input_dir, folds))
 
 
-def group_kfold(spark: SparkSession, input_dir: str, *, folds: GroupFolds = GroupFolds()) -> DataFrame:
+def group_kfold(
+    spark: SparkSession, input_dir: str, *, folds: GroupFolds = GroupFolds()
+) -> DataFrame:
     """Put whole plants into balanced folds, so that models are tested on plants they never saw."""
     return _assignment(_split(spark, input_dir, folds))
 
@@ -79,16 +90,22 @@ def stratified_kfold(
     return _assignment(_split(spark, input_dir, folds))
 
 
-def holdout_date_ranges(spark: SparkSession, input_dir: str, *, holdout: Holdout = LAST_TWO_MONTHS) -> DataFrame:
+def holdout_date_ranges(
+    spark: SparkSession, input_dir: str, *, holdout: Holdout = LAST_TWO_MONTHS
+) -> DataFrame:
     """Set aside the rows of given date ranges for a final evaluation."""
     return _sets(spark, input_dir, holdout)
 
 
-def holdout_tail(spark: SparkSession, input_dir: str, *, holdout: Holdout = LAST_FIFTHS) -> DataFrame:
+def holdout_tail(
+    spark: SparkSession, input_dir: str, *, holdout: Holdout = LAST_FIFTHS
+) -> DataFrame:
     """Set aside the last rows in time, as sets of an exact share each."""
     return _sets(spark, input_dir, holdout)
 
 
-def holdout_random(spark: SparkSession, input_dir: str, *, holdout: Holdout = RANDOM_FIFTHS) -> DataFrame:
+def holdout_random(
+    spark: SparkSession, input_dir: str, *, holdout: Holdout = RANDOM_FIFTHS
+) -> DataFrame:
     """Set aside disjoint random sets of an exact share each, the same way for the same seed."""
     return _sets(spark, input_dir, holdout)

@@ -113,7 +113,9 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few computed rows, such as scores, built without Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -40,7 +40,9 @@ class Inputs:
         return self._opened[name]
 
     def has(self, name: str) -> bool:
-        return any((self.location / f"{name}{ending}").exists() for ending in (".parquet", "", ".csv"))
+        return any(
+            (self.location / f"{name}{ending}").exists() for ending in (".parquet", "", ".csv")
+        )
 
     def check(self, *names: str) -> Inputs:
         """Open several tables at once, so that a job fails before it has written anything."""

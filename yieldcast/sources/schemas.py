@@ -15,7 +15,16 @@ ROW_KEYS = ("row_id", *PLANT_DAY)
 TARGET = "generation"
 
 # What a panel row says about its plant and its day, apart from the label.
-PANEL_NUMBERS = ("lat", "lon", "capacity", "angle", "irradiance", "irradiance_m", "temp_avg", "temp_m")
+PANEL_NUMBERS = (
+    "lat",
+    "lon",
+    "capacity",
+    "angle",
+    "irradiance",
+    "irradiance_m",
+    "temp_avg",
+    "temp_m",
+)
 
 # The cells of a temperature station's export, in file order.
 TEMP_WEATHER_CELLS = (

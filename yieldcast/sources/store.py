@@ -118,7 +118,12 @@ class Table:
         return folder
 
     def _publish(self, rows: DataFrame, parts: Mapping, notes: Mapping, file_format: str) -> dict:
-        state = {"format": file_format, "parts": parts, "notes": notes, "schema": rows.schema.json()}
+        state = {
+            "format": file_format,
+            "parts": parts,
+            "notes": notes,
+            "schema": rows.schema.json(),
+        }
         self._state.write(state)
         return state
 
@@ -224,7 +229,7 @@ class Store:
         self.document(name).write(figures)
 
     def run_once(self, stage: str, stamp: Any, work: Callable[[], Any]) -> None:
-        """Do a stage's ``work`` unless it has already been finished here under the same ``stamp``."""
+        """Do a stage's ``work`` unless it has been finished here under the same ``stamp``."""
         finished = self.within("finished").document(stage)
         if to_json(finished.get()) == to_json(stamp):
             _log.info("stage %s is already finished", stage)

@@ -1,7 +1,7 @@
 """Streaming jobs: each follows the files that arrive in an input table and keeps a table current.
 
 Rows may come arbitrarily late and still count, so no watermark could ever expire their state. That
-state therefore lives in partitioned tables and not in the executors' state stores, and a batch reads
-only the parts that its rows fall into. Started again on the same output folder, a job goes on from
-where it stopped.
+state therefore lives in partitioned tables and not in the executors' state stores, and a batch
+reads only the parts that its rows fall into. Started again on the same output folder, a job goes on
+from where it stopped.
 """

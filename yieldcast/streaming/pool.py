@@ -41,8 +41,9 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Match predictions with metered generation as both arrive, and keep daily errors current.
 
-    Meter readings are kept beside the predictions as entries of the kind ``metered``, so either side
-    finds the other however long it has waited. Only the days that a batch mentions are scored again.
+    Meter readings are kept beside the predictions as entries of the kind ``metered``, so either
+    side finds the other however long it has waited. Only the days that a batch mentions are scored
+    again.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir).within("error_monitor")
     inputs.check("prediction_log", "panel_train")
@@ -55,9 +56,13 @@ def stream_error_monitor(
     def rescore(batch: DataFrame, _: int) -> None:
         with cached(batch.select("obs_date").distinct()) as days:
             parts = entries.parts_of(days)
-            entries.upsert(batch, lambda old, new: pool.current_entries(old.unionByName(new)), parts=parts)
+            entries.upsert(
+                batch, lambda old, new: pool.current_entries(old.unionByName(new)), parts=parts
+            )
             current = entries.read_parts(parts, batch).join(days, "obs_date", "left_semi")
-            metered = current.where("pred_kind = 'metered'").selectExpr(*PLANT_DAY, f"pred AS {TARGET}")
+            metered = current.where("pred_kind = 'metered'").selectExpr(
+                *PLANT_DAY, f"pred AS {TARGET}"
+            )
             errors = pool.with_errors(current.where("pred_kind = 'oof'"), metered)
             revised = pool.error_summary(errors, "obs_date")
             unchanged = daily.read_parts(parts, revised).join(days, "obs_date", "left_anti")

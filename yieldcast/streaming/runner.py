@@ -16,8 +16,8 @@ class Pace:
     """How a streaming job consumes its input.
 
     Without an ``interval`` it works off the files that have arrived and returns, which suits a
-    scheduler; with one, such as ``"5 minutes"``, it keeps running. ``period`` is the part of a table
-    of days that a batch rewrites at least: ``"month"`` or ``"day"``.
+    scheduler; with one, such as ``"5 minutes"``, it keeps running. ``period`` is the part of a
+    table of days that a batch rewrites at least: ``"month"`` or ``"day"``.
     """
 
     files_per_batch: int | None = None
