@@ -124,6 +124,12 @@ def test_a_stopped_refresh_resumes_and_rewrites_only_what_it_touches(spark, odd,
     assert store.table("air_daily_current").folders() == folders
 
 
+def test_a_refresh_picks_up_files_that_join_an_applied_delivery(spark, odd, tmp_path, out):
+    cleaning.air_daily_refresh(spark, odd, out)
+    write_inputs(tmp_path, air_readings=[reading("2021-09-01 00:00:00", "CO", "3", "2022-01.csv")])
+    assert_as_specified(cleaning.air_daily_refresh(spark, odd, out), odd, "air_daily_refresh")
+
+
 def test_the_sketched_profile_is_close_to_the_exact_one(spark, tmp_path):
     values = np.random.default_rng(1).lognormal(2, 1, 20_000).round(1)
     busy = [reading(f"time {no // 4}", "CO", str(value)) for no, value in enumerate(values)]

@@ -6,6 +6,7 @@ import pytest
 from tests.support import (
     assert_as_specified,
     day,
+    run_sql,
     stopped_before_publishing,
     tuples,
     write_inputs,
@@ -14,6 +15,7 @@ from yieldcast.models.forest import NODE_COLUMNS, Forest
 from yieldcast.operators import impute, merge
 from yieldcast.plans import preparation
 from yieldcast.session import small_frame
+from yieldcast.sources.schemas import SCHEMAS
 
 NUMBERS = (
     *("lat", "lon", "temp_m", "irradiance_m", "temp_avg_t"),
@@ -93,25 +95,30 @@ def test_module_sensors_are_predicted_in_cluster_n_only(spark, keep_measured, me
     ]
 
 
-def test_a_stopped_preparation_resumes_without_redoing_finished_stages(spark, tiny, out, store):
+def test_preparation_redoes_only_unfinished_and_outdated_stages(spark, tiny, tmp_path, out, store):
     def folders() -> dict[str, list[str]]:
         tables = {name: store.table(name) for name in preparation.STAGE_OF_TABLE}
         return {name: table.folders() for name, table in tables.items() if table.exists()}
 
+    inputs = write_inputs(tmp_path, **{name: run_sql(tiny, f"FROM {name}") for name in SCHEMAS})
     with stopped_before_publishing("merged_train"):
-        preparation.prepare_data(spark, tiny, out)
+        preparation.prepare_data(spark, inputs, out)
     at_stop = folders()
     assert "solar" in at_stop and not {"merged_train", "prepared_train"} & at_stop.keys()
 
-    assert_as_specified(preparation.prepare_data(spark, tiny, out), tiny, "prepare_data")
+    assert_as_specified(preparation.prepare_data(spark, inputs, out), inputs, "prepare_data")
     resumed = folders()
     assert resumed | at_stop == resumed
-    train, test = (store.table(f"prepared_{split}").read() for split in ("train", "test"))
-    assert_as_specified(train.union(test), tiny, "impute_panel")
-
-    preparation.prepare_data(spark, tiny, out)
+    preparation.prepare_data(spark, inputs, out)
     assert folders() == resumed
 
+    late = run_sql(tiny, "SELECT * REPLACE (-row_id AS row_id) FROM panel_train LIMIT 9")
+    preparation.prepare_data(spark, write_inputs(tmp_path, panel_test=late), out)
+    rewritten = {name for name, now in folders().items() if now != resumed[name]}
+    assert rewritten == {"merged_test", "prepared_test"}
+    train, test = (store.table(f"prepared_{split}").read() for split in ("train", "test"))
+    assert_as_specified(train.union(test), inputs, "impute_panel")
+
 
 def test_preparation_checks_its_inputs_before_writing(spark, tmp_path, out, store):
     with pytest.raises(FileNotFoundError):

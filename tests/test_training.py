@@ -15,7 +15,8 @@ from yieldcast.operators.folds import GroupFolds
 from yieldcast.operators.outliers import FaultyPeriod
 from yieldcast.operators.scaling import Scaling
 from yieldcast.plans import forecasting, preparation, training, tuning
-from yieldcast.plans.experiment import DataConfig, Experiment
+from yieldcast.plans.experiment import Experiment
+from yieldcast.plans.feature_set import DataConfig
 from yieldcast.plans.publishing import Pool
 
 

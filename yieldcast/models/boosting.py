@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Row
@@ -64,23 +65,19 @@ class Boosting:
     ) -> Iterator[BoostingTrainer]:
         require_columns(split.rows, [*columns, target], "the training table")
         shared_folder(split.rows.sparkSession)
+        values = ", ".join(f"coalesce({quoted(name)}, {double(_MISSING)})" for name in columns)
         labelled = split.rows.where(f"{quoted(target)} IS NOT NULL").selectExpr(
-            "row_id",
-            "segment",
-            f"double({quoted(target)}) AS _label",
-            *(
-                f"coalesce({quoted(name)}, {double(_MISSING)}) AS {quoted(name)}"
-                for name in columns
-            ),
+            "row_id", "segment", f"double({quoted(target)}) AS label", f"array({values}) AS inputs"
         )
-        statistics = ["count(*) AS n", "avg(_label) AS mean", "var_pop(_label) AS variance"]
+        statistics = ["count(*) AS n", "avg(label) AS mean", "var_pop(label) AS variance"]
         segments = labelled.groupBy("segment").agg(*map(F.expr, statistics)).collect()
         # Spark ML samples rows by position, so a lost partition must come back in the same order.
         n_partitions = training_partitions(sum(s.n for s in segments), 70_000, 1_000_000)
         dealt = labelled.repartition(n_partitions, "row_id")
         placed = dealt.sortWithinPartitions("segment", "row_id")
-        with cached(placed.drop("row_id")) as table:
-            yield BoostingTrainer(table, segments)
+        examples = placed.select("segment", "label", array_to_vector("inputs").alias("features"))
+        with cached(examples) as table:
+            yield BoostingTrainer(table, columns, segments)
 
     def retrained(self, n_rounds: int, seed: int) -> Boosting:
         return replace(self, round_limit=n_rounds, seed=seed)
@@ -111,8 +108,9 @@ PRESETS = {
 class BoostingTrainer:
     """Fits models side by side on one cached table, so that their stages fill each other's gaps."""
 
-    def __init__(self, table: DataFrame, segments: Sequence[Row]):
+    def __init__(self, table: DataFrame, columns: Sequence[str], segments: Sequence[Row]):
         self._table = table
+        self._columns = list(columns)
         self._segments = segments
 
     def fit(self, requests: Sequence[Request]) -> list[Fit]:
@@ -180,9 +178,12 @@ class BoostingTrainer:
         return model, curve[:last]
 
     def _examples(self, segments: Sequence[int], features: Sequence[str]) -> DataFrame:
-        vector = array_to_vector(F.expr(f"array({', '.join(map(quoted, features))})"))
         rows = self._table.where(f"segment IN ({', '.join(map(str, segments))})")
-        return rows.select("_label", vector.alias("_features"))
+        if list(features) == self._columns:
+            return rows
+        positions = [self._columns.index(name) for name in features]
+        slicer = VectorSlicer(inputCol="features", outputCol="chosen", indices=positions)
+        return slicer.transform(rows).selectExpr("label", "chosen AS features")
 
     def _labels(self, segments: Sequence[int]) -> tuple[int, float | None]:
         """The number of labels in some segments, and their population deviation."""
@@ -196,8 +197,6 @@ class BoostingTrainer:
 
 def _estimator(settings: Boosting, n_rounds: int) -> GBTRegressor:
     return GBTRegressor(
-        featuresCol="_features",
-        labelCol="_label",
         maxIter=n_rounds,
         # Spark ML fits each tree to twice the residual.
         stepSize=settings.learning_rate / 2,

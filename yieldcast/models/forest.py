@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,13 @@ NODE_COLUMNS = ["tree_no", "node_no", "feature", "threshold", "missing_left", "l
 MAX_NODES = 20_000_000
 
 # Rows times trees that are walked at once, chosen to keep the working arrays in the CPU cache.
-_WALKS_PER_STEP = 32_768
+_WALKS_PER_STEP = 16_384
 
 
 @dataclass(frozen=True, eq=False)
 class Forest:
+    """One model: a table of ``NODE_COLUMNS``, whose size depends on its settings alone."""
+
     nodes: pd.DataFrame
 
     @classmethod
@@ -47,6 +50,11 @@ class Forest:
     def features(self) -> list[str]:
         return sorted(self.nodes["feature"].dropna().unique())
 
+    @property
+    def checksum(self) -> int:
+        """A number that changes when any node does."""
+        return int(pd.util.hash_pandas_object(self.nodes, index=False).sum())
+
     def predict(self, rows: DataFrame, where: str = "true") -> Column:
         """The prediction for the rows that meet ``where``, and null for the others."""
         return self.predict_chosen(
@@ -111,15 +119,19 @@ class _Walker:
         totals = np.zeros(len(values))
         step = max(1, _WALKS_PER_STEP // max(1, len(self.roots)))
         for start in range(0, len(values), step):
-            block = laid_out[start : start + step]
-            row_starts = np.arange(0, block.size, block.shape[1])[:, None]
-            at = np.broadcast_to(self.roots, (len(block), len(self.roots)))
-            for _ in range(self.depth):
-                goes_left = block.take(row_starts + self.column.take(at)) <= self.threshold.take(at)
-                at = self.children.take(2 * at + ~goes_left)
-            totals[start : start + step] = self.value.take(at).sum(axis=1)
+            totals[start : start + step] = self._walk(laid_out[start : start + step])
         return totals
 
+    def _walk(self, block: np.ndarray) -> np.ndarray:
+        # Wrapping reads the place -1 as the last, and is twice as fast as checking bounds.
+        take = partial(np.take, mode="wrap")
+        row_starts = np.arange(0, block.size, block.shape[1])[:, None]
+        at = self.roots[None, :]
+        for _ in range(self.depth):
+            goes_left = take(block, row_starts + take(self.column, at)) <= take(self.threshold, at)
+            at = take(self.children, 2 * at + ~goes_left)
+        return take(self.value, at).sum(axis=1)
+
 
 def load_forests(
     nodes: DataFrame, model_name: str, model_type: str, model_nos: Sequence[int] | None = None

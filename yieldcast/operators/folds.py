@@ -9,9 +9,10 @@ folds do not depend on the order or placement of rows, or on which tasks had to
 from __future__ import annotations
 
 import datetime
+from abc import ABC, abstractmethod
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ MAX_GROUP_SIZES = 1_000_000
 
 @dataclass(frozen=True)
 class Fold:
+    """The segments that a fold trains on, and those that it validates on."""
+
     train: tuple[int, ...]
     val: tuple[int, ...] = ()
 
@@ -75,11 +78,21 @@ class Split:
         return Split.of(copies, F.expr("2 * fold_no + int(fold_role = 'val')"), folds)
 
 
-class FoldScheme(Protocol):
+class FoldScheme(ABC):
+    """A way to cut rows into ``n_folds`` folds."""
+
     n_folds: int
 
-    def split(self, rows: DataFrame) -> Split: ...
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that the scheme reads, apart from the rows' keys."""
+        return ()
+
+    @abstractmethod
+    def split(self, rows: DataFrame) -> Split:
+        """Assign ``rows`` to segments, and the segments to folds."""
 
+    @abstractmethod
     def retraining_rounds(self, best_rounds: Sequence[int]) -> int:
         """How long to boost on all rows, given each fold's best length on its share of them."""
 
@@ -97,7 +110,7 @@ def shuffled_order(seed: int) -> list[str]:
 
 
 @setting
-class TimeFolds:
+class TimeFolds(FoldScheme):
     """The last dates form ``n_folds`` blocks; each is validated after training on earlier dates.
 
     Training uses all earlier dates, or only the last ``train_dates`` of them. Dates are counted as
@@ -121,20 +134,17 @@ class TimeFolds:
         if len(dates) <= n_validated:
             raise DataError(f"the folds need {n_validated + 1} dates, but there are {len(dates)}")
 
-        starts = range(len(dates) - n_validated, len(dates), self.block_dates)
-        openings = [
-            max(start - self.train_dates, 0) if self.train_dates else None for start in starts
-        ]
-        cuts = sorted({*starts, *openings} - {None})
-        segment_from = {None: 0, len(dates): len(cuts) + 1} | {
-            cut: i for i, cut in enumerate(cuts, 1)
-        }
+        # Positions in ``dates``. A new segment begins wherever a block or a training window does.
+        blocks = range(len(dates) - n_validated, len(dates), self.block_dates)
+        windows = [max(block - self.train_dates, 0) if self.train_dates else -1 for block in blocks]
+        cuts = sorted({*blocks, *windows} - {-1})
+
+        def segments(first: int, end: int) -> tuple[int, ...]:
+            return tuple(range(bisect_right(cuts, first), bisect_right(cuts, end - 1) + 1))
+
         folds = [
-            Fold(
-                train=tuple(range(segment_from[opening], segment_from[start])),
-                val=tuple(range(segment_from[start], segment_from[start + self.block_dates])),
-            )
-            for opening, start in zip(openings, starts, strict=True)
+            Fold(train=segments(window, block), val=segments(block, block + self.block_dates))
+            for window, block in zip(windows, blocks, strict=True)
         ]
         cuts_passed = " + ".join(f"int(obs_date >= DATE '{dates[cut]}')" for cut in cuts)
         return Split.of(rows, F.expr(cuts_passed), folds)
@@ -144,11 +154,9 @@ class TimeFolds:
         return best_rounds[-1] * 10 // 6
 
 
-class _Rotation:
+class _Rotation(FoldScheme):
     """A scheme in which every fold validates one segment and trains on all the others."""
 
-    n_folds: int
-
     def __post_init__(self) -> None:
         if self.n_folds < 2:
             raise ValueError("at least two folds are needed, or there is nothing to train on")
@@ -204,6 +212,10 @@ class StratifiedFolds(_Rotation):
     column: str = "plant_id"
     seed: int = DEFAULT_SEED
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
     def split(self, rows: DataFrame) -> Split:
         order = [self.column, *map(F.expr, shuffled_order(self.seed)[1:])]
         return self._rotate(with_rank(rows, order, "_rank"), F.col("_rank") % self.n_folds)
@@ -221,6 +233,10 @@ class GroupFolds(_Rotation):
     n_folds: int = 3
     column: str = "plant_id"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
     def split(self, rows: DataFrame) -> Split:
         groups = rows.groupBy(F.col(self.column).alias("_group")).agg(F.count("*").alias("size"))
         ranked = with_rank(groups, [F.desc("size"), F.desc("_group")], "_rank")

@@ -4,8 +4,8 @@ Plants at one position share their neighbours, so the search runs once per *site
 only its first few plants as candidates. Space is cut into nested grids whose cells double in width
 from level to level. The smallest cell around a site that holds enough plants bounds how far its
 neighbours can be, and the site then looks only at cells of about that width. Dense areas are thus
-searched on fine grids and empty ones on coarse grids, and no cell is searched by more than a fixed
-number of sites.
+searched on fine grids and empty ones on coarse grids, which keeps the work per site about constant.
+The finest grid that is searched has cells of two metres, since distances are rounded to one.
 """
 
 from __future__ import annotations

@@ -149,7 +149,8 @@ def air_daily_refresh(
     """Keep a stored daily air-quality table current as deliveries of monthly files arrive.
 
     Delivery 1 holds the first files, and each of ``later_deliveries`` is the file name at which
-    another begins. The table records the deliveries it holds, so a rerun applies only the others.
+    another begins. The table records the size of every delivery it holds, so a rerun applies only
+    those that are new or have grown.
     """
     readings = air.usable_readings(Inputs(spark, input_dir).table("air_readings"), skipped_files)
     store = Store(spark, output_dir)
@@ -157,16 +158,15 @@ def air_daily_refresh(
     daily = store.partitioned_table("air_daily_current", PERIODS[period])
     summarise = partial(_statistics_of_cells, n_samples="count(*)", last_delivery="max(delivery)")
 
-    starts = ["", *later_deliveries]
-    for number, start in enumerate(starts, 1):
-        finished = daily.notes().get("deliveries", ())
-        if number not in finished:
-            delivery = readings.where(F.col("file_name") >= start)
-            if number < len(starts):
-                delivery = delivery.where(F.col("file_name") < starts[number])
-            merge_air_delivery(
-                cells, daily, delivery, number, summarise, {"deliveries": [*finished, number]}
-            )
+    bounds = zip(["", *later_deliveries], [*later_deliveries, None], strict=True)
+    name = F.col("file_name")
+    deliveries = [(name >= start) & (name < end if end else True) for start, end in bounds]
+    sizes = readings.agg(*map(F.count_if, deliveries)).first()
+    for number, (is_delivered, size) in enumerate(zip(deliveries, sizes, strict=True), 1):
+        note = f"rows_of_delivery_{number}"
+        if size != daily.notes().get(note, 0) or not daily.exists():
+            delivery = readings.where(is_delivered)
+            merge_air_delivery(cells, daily, delivery, number, summarise, {note: size})
     return daily.read()
 
 

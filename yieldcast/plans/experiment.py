@@ -1,9 +1,8 @@
-"""An experiment: which rows and features, which folds and model, and where its results are kept."""
+"""An experiment: which data, folds and model, and where its results are kept."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,64 +13,29 @@ from yieldcast.models.base import ENSEMBLE_SEEDS, Learner
 from yieldcast.models.boosting import Boosting
 from yieldcast.models.ensemble import Ensemble
 from yieldcast.models.validation import Training, cross_validate, train_on_all
-from yieldcast.operators import encoding
-from yieldcast.operators.features import (
-    DERIVED_FEATURES,
-    MODULE_FEATURES,
-    with_derived,
-    with_module_features,
-)
 from yieldcast.operators.folds import FoldScheme, Split, TimeFolds
 from yieldcast.operators.holdout import Holdout
-from yieldcast.operators.outliers import RowRule, Spikes, apply_rules
-from yieldcast.operators.pool import neighbour_feature_names
 from yieldcast.operators.scaling import Scaling
-from yieldcast.plans.publishing import known_predictions, with_stacking_features
-from yieldcast.session import cached, concurrently
+from yieldcast.plans.feature_set import DataConfig, FeatureSet
+from yieldcast.session import concurrently
 from yieldcast.settings import setting
 from yieldcast.sources import Inputs, Store
-from yieldcast.sources.schemas import ROW_KEYS, TARGET, require_columns
+from yieldcast.sources.schemas import ROW_KEYS
 
 
 @setting
-class DataConfig:
-    """The rows and columns that a model learns from.
-
-    ``features`` may name columns of the panel, derived features and module data-sheet values.
-    ``categories`` are coded in sorted order, or with ``code_by_target`` by their mean target.
-    ``meta_features`` name earlier experiments, and ``neighbour_features`` pair such a name with the
-    number of neighbours whose predictions are wanted. ``row_rules`` apply to training rows only.
+class Experiment:
+    """All that decides a model. It is stored with the model, so a run can be repeated.
+
+    Attributes:
+        exp_id: Names the experiment's folder, and its predictions in the pool.
+        data: The rows and features to learn from.
+        learner: The model family with its settings: ``Boosting`` or ``Ridge``.
+        folds: How to cross-validate: any scheme from ``operators.folds``.
+        scaling: How to scale the features within each fold, if at all.
+        holdout: Rows to keep out of cross-validation for a final score, if any.
     """
 
-    target: str = TARGET
-    features: tuple[str, ...] = (
-        "irradiance_m", "sea_pres", "irradiance", "sun_set", "rh_min",
-        "temp_m2temp_ratio", "irrad_m2irrad_ratio",
-    )
-    categories: tuple[str, ...] = ()
-    code_by_target: bool = False
-    meta_features: tuple[str, ...] = ()
-    neighbour_features: tuple[tuple[str, int], ...] = ()
-    row_rules: tuple[RowRule, ...] = (Spikes(),)
-
-    @property
-    def uncoded_features(self) -> list[str]:
-        neighbours = neighbour_feature_names(dict(self.neighbour_features))
-        return [*self.features, *self.meta_features, *neighbours]
-
-    @property
-    def model_features(self) -> list[str]:
-        return [*self.uncoded_features, *(f"{name}_code" for name in self.categories)]
-
-
-# What a plant reports about itself: enough for a model that needs no preparation.
-REPORTED = DataConfig(
-    features=("capacity", "angle", "irradiance", "irradiance_m", "temp_avg", "temp_m"), row_rules=()
-)
-
-
-@setting
-class Experiment:
     exp_id: str = "boosted_trees"
     data: DataConfig = DataConfig()
     learner: Learner = Boosting()
@@ -80,138 +44,76 @@ class Experiment:
     holdout: Holdout | None = None
 
 
-def labelled_reports(inputs: Inputs) -> DataFrame:
-    """The training panel as reported, without the rows that lack their generation."""
-    return inputs.table("panel_train").where(f"{TARGET} IS NOT NULL")
-
-
 class ExperimentRun:
     """The steps of one experiment. Each keeps its results under ``experiments/<exp_id>``."""
 
     def __init__(self, inputs: Inputs, store: Store, experiment: Experiment):
         self.inputs, self.store, self.experiment = inputs, store, experiment
         self.data = experiment.data
-        self.folder = store.within("experiments").within(experiment.exp_id)
+        self.folder = _folder(store, experiment.exp_id)
+        codes = self.folder.table("category_codes")
+        self.features = FeatureSet(self.data, inputs, store, codes, experiment.folds.columns)
 
     @classmethod
     def load(cls, inputs: Inputs, store: Store, exp_id: str) -> ExperimentRun | None:
         """An earlier run with the configuration that it stored beside its models, if any."""
-        experiment = store.within("experiments").within(exp_id).document("config").get()
+        experiment = _folder(store, exp_id).document("config").get()
         return experiment and cls(inputs, store, experiment)
 
-    def with_features(self, panel: DataFrame) -> DataFrame:
-        """Add the configured features that ``panel`` lacks. Fails on one that does not exist."""
-        data = self.data
-        lacking = [name for name in data.uncoded_features if name not in panel.columns]
-        rows = with_derived(panel, [name for name in lacking if name in DERIVED_FEATURES])
-        if set(lacking) & set(MODULE_FEATURES):
-            rows = with_module_features(rows, self.inputs.table("pv_modules"))
-        if set(lacking) - set(data.features):
-            log = known_predictions(self.inputs, self.store)
-            rows = with_stacking_features(
-                rows, log, self.inputs, data.meta_features, dict(data.neighbour_features)
-            )
-        require_columns(rows, [*data.uncoded_features, *data.categories], "the configured panel")
-        return rows
-
-    @contextmanager
-    def training_rows(self, panel: DataFrame) -> Iterator[DataFrame]:
-        """The labelled rows that the rules leave, with their keys and the model's features.
-
-        Rules and folds look at the rows several times, so the few columns needed are cached.
-        """
-        data = self.data
-        fold_column = getattr(self.experiment.folds, "column", "plant_id")
-        kept = [
-            *ROW_KEYS,
-            "capacity",
-            TARGET,
-            fold_column,
-            data.target,
-            *data.uncoded_features,
-            *data.categories,
-        ]
-        labelled = self.with_features(panel).where(f"{quoted(data.target)} IS NOT NULL")
-        with cached(labelled.selectExpr(*map(quoted, dict.fromkeys(kept)))) as candidates:
-            rows = apply_rules(candidates, data.row_rules)
-            if data.categories:
-                fit = encoding.fit_label_codes
-                if data.code_by_target:
-                    fit = partial(encoding.fit_target_codes, target=data.target)
-                self.folder.table("category_codes").replace(fit(rows, data.categories))
-            yield self._with_codes(rows)
-
-    def _with_codes(self, rows: DataFrame) -> DataFrame:
-        """Apply the stored codes. Under coding by target, an unseen value gets the overall mean."""
-        if not self.data.categories:
-            return rows
-        codes = self.folder.table("category_codes").read()
-        coded = encoding.with_codes(rows, codes, self.data.categories)
-        if not self.data.code_by_target:
-            return coded
-        overall = codes.selectExpr("sum(label_code * n_rows) / sum(n_rows)").first()[0]
-        return coded.fillna(overall or 0.0, [f"{name}_code" for name in self.data.categories])
-
     def store_training_set(self, panel: DataFrame) -> Split:
         """Write the training rows with their folds, and the configuration with them."""
-        with self.training_rows(panel) as rows:
+        with self.features.for_training(panel) as rows:
             split = self.experiment.folds.split(rows)
             notes = {"data": self.data, "folds": self.experiment.folds}
-            return Split(
-                self.folder.table("training_set").replace(split.rows, notes=notes), split.folds
-            )
+            stored = self.folder.table("training_set").replace(split.rows, notes=notes)
+        return Split(stored, split.folds)
 
     def cross_validate(self, split: Split) -> Training:
         """Fit one model per fold, storing nothing."""
-        experiment, data = self.experiment, self.data
+        data, learner, scaling = self.data, self.experiment.learner, self.experiment.scaling
         if data.code_by_target and data.categories:
             raise ValueError("codes by target would leak validation labels into the folds")
-        return cross_validate(
-            split, experiment.learner, data.model_features, data.target, experiment.scaling
-        )
+        return cross_validate(split, learner, data.model_features, data.target, scaling)
 
     def validate(self, split: Split) -> tuple[Training, DataFrame]:
         """Cross-validate, and store models, scores, importances and out-of-fold predictions.
 
-        With a holdout this happens once per set, and the last set's models stand for the
-        experiment.
+        With a holdout, each set gets its own folds, and the last set's stand for the experiment.
         """
         if self.experiment.holdout:
-            training = self.validate_around_holdouts(split.rows.drop("segment", "val_fold"))[0][-1]
+            trainings, _ = self.validate_around_holdouts(split.rows.drop("segment", "val_fold"))
+            training = trainings[-1]
         else:
             training = self.cross_validate(split)
         return training, self.store_models(training, "fold", oof=self._out_of_fold(training))["oof"]
 
-    def _out_of_fold(self, training: Training) -> DataFrame:
-        return training.out_of_fold().select(
-            *ROW_KEYS, "val_fold", self.data.target, "pred", "fold_rmse"
-        )
-
     def validate_around_holdouts(self, rows: DataFrame) -> tuple[Sequence[Training], DataFrame]:
         """Cross-validate without each holdout set in turn, and score the fold models on it."""
         holdout, target = self.experiment.holdout, self.data.target
         marked = holdout.mark(rows)
+        sets = [holdout.separate(marked, set_no) for set_no in range(holdout.n_sets)]
 
-        def around(set_no: int) -> tuple[Training, list[DataFrame]]:
-            rest, held = holdout.separate(marked, set_no)
-            training = self.cross_validate(self.experiment.folds.split(rest))
-            on_held = training.by_each_fold(held).select("fold_no", *ROW_KEYS, target, "pred")
-            tables = [self._out_of_fold(training), on_held, training.scores()]
-            return training, [
-                table.selectExpr(f"{set_no} AS holdout_fold", "*") for table in tables
-            ]
+        def train(rest: DataFrame) -> Training:
+            return self.cross_validate(self.experiment.folds.split(rest))
 
-        sets = [partial(around, set_no) for set_no in range(holdout.n_sets)]
-        trainings, tables = zip(*concurrently(self.store.spark, sets), strict=True)
-        oof, on_held, scores = (
-            reduce(DataFrame.unionByName, parts) for parts in zip(*tables, strict=True)
-        )
-        stored = self.folder.replace_tables({"holdout_oof": oof, "holdout_predictions": on_held})
-        errors = stored["holdout_predictions"].groupBy("holdout_fold", "fold_no").agg(
-            F.count("*").alias("n_holdout"),
-            F.expr(rmse(f"pred - {quoted(target)}")).alias("holdout_rmse"),
+        trainings = concurrently(self.store.spark, [partial(train, rest) for rest, _ in sets])
+        on_held = [
+            training.by_each_fold(held).select("fold_no", *ROW_KEYS, target, "pred")
+            for training, (_, held) in zip(trainings, sets, strict=True)
+        ]
+        predictions = {
+            "holdout_oof": _by_set([self._out_of_fold(training) for training in trainings]),
+            "holdout_predictions": _by_set(on_held),
+        }
+        model = ["holdout_fold", "fold_no"]
+        error = rmse(f"pred - {quoted(target)}")
+        on_holdouts = (
+            self.folder.replace_tables(predictions)["holdout_predictions"]
+            .groupBy(model)
+            .agg(F.count("*").alias("n_holdout"), F.expr(error).alias("holdout_rmse"))
         )
-        scores = scores.join(errors, ["holdout_fold", "fold_no"], "left").fillna(0, "n_holdout")
+        on_folds = _by_set([training.scores() for training in trainings])
+        scores = on_folds.join(on_holdouts, model, "left").fillna(0, "n_holdout")
         return trainings, self.folder.table("holdout_scores").replace(scores)
 
     def retrain(self, rows: DataFrame, best_rounds: Sequence[int] | None = None) -> Training:
@@ -219,16 +121,14 @@ class ExperimentRun:
 
         The folds' ``best_rounds`` set the boosting length; without them it is the round limit.
         """
-        experiment, data = self.experiment, self.data
-        learners = [experiment.learner]
-        if isinstance(experiment.learner, Boosting):
-            n_rounds = experiment.learner.round_limit
+        data, learner, scaling = self.data, self.experiment.learner, self.experiment.scaling
+        learners = [learner]
+        if isinstance(learner, Boosting):
+            n_rounds = learner.round_limit
             if best_rounds is not None:
-                n_rounds = experiment.folds.retraining_rounds(best_rounds)
-            learners = [experiment.learner.retrained(n_rounds, seed) for seed in ENSEMBLE_SEEDS]
-        training = train_on_all(
-            rows, learners, data.model_features, data.target, experiment.scaling
-        )
+                n_rounds = self.experiment.folds.retraining_rounds(best_rounds)
+            learners = [learner.retrained(n_rounds, seed) for seed in ENSEMBLE_SEEDS]
+        training = train_on_all(rows, learners, data.model_features, data.target, scaling)
         self.store_models(training, "whole")
         return training
 
@@ -249,12 +149,22 @@ class ExperimentRun:
         ]
         return concurrently(self.store.spark, writes)[0]
 
-    def model_inputs(self, panel: DataFrame) -> DataFrame:
-        """``panel`` with all that the stored models read. No row rule applies here."""
-        return self._with_codes(self.with_features(panel))
-
     def predict(self, panel: DataFrame, model_type: str, column: str) -> DataFrame:
         """``panel`` with the mean of the stored models in place of its ``column``."""
-        rows = self.model_inputs(panel)
+        rows = self.features.for_prediction(panel)
         pred = Ensemble.load(self.folder, model_type).mean(rows)
         return rows.withColumn(column, pred).selectExpr(*map(quoted, panel.columns))
+
+    def _out_of_fold(self, training: Training) -> DataFrame:
+        columns = [*ROW_KEYS, "val_fold", self.data.target, "pred", "fold_rmse"]
+        return training.out_of_fold().select(columns)
+
+
+def _folder(store: Store, exp_id: str) -> Store:
+    return store.within("experiments").within(exp_id)
+
+
+def _by_set(tables: Sequence[DataFrame]) -> DataFrame:
+    """One table per holdout set, as one with ``holdout_fold``."""
+    tagged = [table.selectExpr(f"{no} AS holdout_fold", "*") for no, table in enumerate(tables)]
+    return reduce(DataFrame.unionByName, tagged)

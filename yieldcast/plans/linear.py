@@ -16,7 +16,8 @@ from yieldcast.models.validation import cross_validate
 from yieldcast.operators.folds import Fold, GroupFolds, Split, TimeFolds
 from yieldcast.operators.holdout import Holdout
 from yieldcast.operators.outliers import NotRecent, OutOfSeason
-from yieldcast.plans.experiment import REPORTED, Experiment, ExperimentRun, labelled_reports
+from yieldcast.plans.experiment import Experiment, ExperimentRun
+from yieldcast.plans.feature_set import REPORTED, labelled_reports
 from yieldcast.session import small_frame
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.schemas import ROW_KEYS, TARGET

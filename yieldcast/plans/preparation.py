@@ -21,6 +21,7 @@ from yieldcast.session import concurrently
 from yieldcast.settings import setting
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.inputs import SPLITS
+from yieldcast.sources.store import Table
 
 # The input tables behind each kind of source.
 SOURCE_INPUTS = {
@@ -32,6 +33,14 @@ SOURCE_INPUTS = {
 ALL_SOURCES = tuple(SOURCE_INPUTS)
 ALL_DAYS = DaySpan(datetime.date.min, datetime.date.max)
 
+# For each kind of source, its stored table and the job that writes it.
+_CLEANERS = {
+    "temp": ("weather_temp", cleaning.clean_temp_weather),
+    "irrad": ("weather_irrad", cleaning.clean_irrad_weather),
+    "air": ("air_daily", cleaning.air_daily_stats),
+    "solar": ("solar", cleaning.solar_page_extract),
+}
+
 # The tables that ``prepare_data`` stores, and the stage that writes each.
 STAGE_OF_TABLE = {
     "weather_temp": 1,
@@ -73,7 +82,9 @@ def _trained_model(sensor: str, inputs: Inputs, store: Store) -> SensorModel:
     run = ExperimentRun.load(inputs, store, f"impute_{sensor}")
     if run is None:
         raise DataError(f"no imputer of {sensor} has been trained into {store.location.path}")
-    return SensorModel(Forest.average(Ensemble.load(run.folder, "whole").models), run.model_inputs)
+    return SensorModel(
+        Forest.average(Ensemble.load(run.folder, "whole").models), run.features.for_prediction
+    )
 
 
 def cleaned_sources(
@@ -82,19 +93,20 @@ def cleaned_sources(
     """The cleaned sources as plans, so that Spark computes only the columns a job goes on to use.
 
     The two large ones, pages and air readings, are cut to ``days`` before anything is parsed.
+    Many plants may share a station's day, so the station tables are readied for skewed joins.
     """
 
     def temp() -> DataFrame:
         lines = weather.temp_weather_lines(inputs.table("temp_weather"))
-        return weather.daily_weather(days.select(lines), weather.TEMP_MEASURES)
+        return as_lookup(weather.daily_weather(days.select(lines), weather.TEMP_MEASURES))
 
     def irrad() -> DataFrame:
         lines = weather.irrad_weather_lines(inputs.table("irrad_weather_lines"))
-        return weather.daily_weather(days.select(lines), weather.IRRAD_MEASURES)
+        return as_lookup(weather.daily_weather(days.select(lines), weather.IRRAD_MEASURES))
 
     def air_quality() -> DataFrame:
         readings = air.readings_between(air.usable_readings(inputs.table("air_readings")), *days)
-        return air.daily_air(air.pivot_cells(readings), inputs.table("air_wide"))
+        return as_lookup(air.daily_air(air.pivot_cells(readings), inputs.table("air_wide")))
 
     def sun() -> DataFrame:
         pages = days.select(inputs.spread("solar_pages", "fetch_id"))
@@ -102,7 +114,7 @@ def cleaned_sources(
 
     plans = {"temp": temp, "irrad": irrad, "air": air_quality, "solar": sun}
     cleaned = concurrently(inputs.spark, [plans[kind] for kind in kinds])
-    return merge.Sources(**dict(zip(kinds, map(as_lookup, cleaned), strict=True)))
+    return merge.Sources(**dict(zip(kinds, cleaned, strict=True)))
 
 
 def merged_panel(
@@ -160,16 +172,15 @@ def prepare_data(
     output_dir: str | None = None,
     *,
     imputation: Imputation = Imputation(),
-    run_id: str = "first",
 ) -> DataFrame:
     """Run the five preparation stages from raw inputs to stored tables, and describe those tables.
 
-    The stages are weather, air quality, solar pages, merging and imputation. Calling the job again
-    with the same ``run_id`` picks up after the last finished stage; a new ``run_id``, for new
-    inputs, redoes them all. Each stage reads only finished tables and none rewrites its own input.
+    The stages are weather, air quality, solar pages, merging and imputation. Each reads only
+    finished tables and none rewrites its own input. Run again, the job redoes just the stages that
+    were not finished or whose inputs have changed.
     """
     store = Store(spark, output_dir)
-    run_preparation(Inputs(spark, input_dir), store, imputation, run_id)
+    run_preparation(Inputs(spark, input_dir), store, imputation)
 
     def describe(name: str) -> DataFrame:
         labels = [f"{STAGE_OF_TABLE[name]} AS stage_no", f"'{name}' AS table_name"]
@@ -179,24 +190,20 @@ def prepare_data(
     return reduce(DataFrame.unionByName, described)
 
 
-def run_preparation(inputs: Inputs, store: Store, imputation: Imputation, run_id: str) -> None:
-    """Store the tables of ``STAGE_OF_TABLE`` that this run has not finished yet."""
+def run_preparation(inputs: Inputs, store: Store, imputation: Imputation) -> None:
+    """Bring the tables of ``STAGE_OF_TABLE`` up to date. Independent stages run side by side."""
     spark = inputs.spark
     check_inputs(inputs, SPLITS, ALL_SOURCES)
     models = imputation.models(inputs, store)
-    cleaners = {
-        "weather_temp": cleaning.clean_temp_weather,
-        "weather_irrad": cleaning.clean_irrad_weather,
-        "air_daily": cleaning.air_daily_stats,
-        "solar": cleaning.solar_page_extract,
-    }
 
-    def clean(name: str) -> DataFrame:
-        job = partial(cleaners[name], spark, inputs.location.path, store.location.path)
-        store.run_once(name, run_id, job)
-        return store.table(name).read()
+    def clean(kind: str) -> Table:
+        name, job = _CLEANERS[kind]
+        work = partial(job, spark, inputs.location.path, store.location.path)
+        store.run_once(name, inputs.fingerprints(*SOURCE_INPUTS[kind]), work)
+        return store.table(name)
 
-    sources = merge.Sources(*concurrently(spark, [partial(clean, name) for name in cleaners]))
+    cleaned = concurrently(spark, [partial(clean, kind) for kind in ALL_SOURCES])
+    sources = merge.Sources(*(table.read() for table in cleaned))
 
     def prepare(split: str) -> None:
         merged, prepared = store.table(f"merged_{split}"), store.table(f"prepared_{split}")
@@ -209,8 +216,10 @@ def run_preparation(inputs: Inputs, store: Store, imputation: Imputation, run_id
         def store_prepared() -> None:
             prepared.replace(impute.impute_panel(merged.read(), models, imputation.keep_measured))
 
-        store.run_once(f"merged_{split}", run_id, store_merged)
-        store.run_once(f"prepared_{split}", [run_id, imputation], store_prepared)
+        joined = [inputs.fingerprints(f"panel_{split}", "plants"), [t.folders() for t in cleaned]]
+        store.run_once(f"merged_{split}", joined, store_merged)
+        imputed = [merged.folders(), imputation, [m.forest.checksum for m in models.values()]]
+        store.run_once(f"prepared_{split}", imputed, store_prepared)
 
     concurrently(spark, [partial(prepare, split) for split in SPLITS])
 

@@ -24,7 +24,7 @@ RANDOM_FIFTHS = Holdout(share=0.2, chronological=False)
 
 
 def _split(spark: SparkSession, input_dir: str, folds: FoldScheme) -> Split:
-    columns = dict.fromkeys([*ROW_KEYS, getattr(folds, "column", "plant_id")])
+    columns = dict.fromkeys([*ROW_KEYS, *folds.columns])
     return folds.split(Inputs(spark, input_dir).table("panel_train").select(*columns))
 
 

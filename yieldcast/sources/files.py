@@ -28,6 +28,12 @@ class Location:
             return None
         return self._system.getFileStatus(self._path).getLen()
 
+    def fingerprint(self) -> str:
+        """A text that changes when files here are added, removed or replaced."""
+        content = self._system.getContentSummary(self._path)
+        changed = self._system.getFileStatus(self._path).getModificationTime()
+        return f"{self.path}: {content.getFileCount()} files, {content.getLength()} B at {changed}"
+
     def names(self) -> list[str]:
         """What a folder holds; nothing if it does not exist."""
         if not self.exists():

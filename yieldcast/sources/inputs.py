@@ -33,6 +33,7 @@ class Inputs:
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """One table with exactly its declared columns."""
         if name not in self._opened:
             rows = self._open(name)
             require_schema(rows, name)
@@ -40,9 +41,12 @@ class Inputs:
         return self._opened[name]
 
     def has(self, name: str) -> bool:
-        return any(
-            (self.location / f"{name}{ending}").exists() for ending in (".parquet", "", ".csv")
-        )
+        return self._find(name) is not None
+
+    def fingerprints(self, *names: str) -> list[str]:
+        """For telling whether some tables have changed since a stage last read them."""
+        self.check(*names)
+        return [self._find(name).fingerprint() for name in names]
 
     def check(self, *names: str) -> Inputs:
         """Open several tables at once, so that a job fails before it has written anything."""
@@ -68,9 +72,10 @@ class Inputs:
         return reduce(DataFrame.unionByName, tagged)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of the files that arrive in it."""
-        self.table(name)
+        """A Parquet table as a stream of the files that arrive in it. It may have none yet."""
         source = self.location / f"{name}.parquet"
+        if source.names():
+            self.check(name)
         reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -79,14 +84,18 @@ class Inputs:
         path = f"{self.location.path}/{{{name}.parquet}}" if is_file else source.path
         return _conformed(reader.parquet(path), name)
 
+    def _find(self, name: str) -> Location | None:
+        endings = (".parquet", "", ".csv") if name in READERS else (".parquet",)
+        places = (self.location / f"{name}{ending}" for ending in endings)
+        return next((place for place in places if place.exists()), None)
+
     def _open(self, name: str) -> DataFrame:
-        parquet = self.location / f"{name}.parquet"
-        if parquet.exists():
-            return self.spark.read.parquet(parquet.path)
-        for export in (self.location / name, self.location / f"{name}.csv"):
-            if name in READERS and export.exists():
-                return READERS[name](self.spark, export.path)
-        raise FileNotFoundError(f"{self.location.path} holds no table {name}")
+        place = self._find(name)
+        if place is None:
+            raise FileNotFoundError(f"{self.location.path} holds no table {name}")
+        if place.path.endswith(".parquet"):
+            return self.spark.read.parquet(place.path)
+        return READERS[name](self.spark, place.path)
 
 
 def _conformed(rows: DataFrame, table: str) -> DataFrame:

@@ -229,7 +229,10 @@ class Store:
         self.document(name).write(figures)
 
     def run_once(self, stage: str, stamp: Any, work: Callable[[], Any]) -> None:
-        """Do a stage's ``work`` unless it has been finished here under the same ``stamp``."""
+        """Do a stage's ``work`` unless it has been finished here under the same ``stamp``.
+
+        The stamp should name all that the work depends on: versions of inputs, and settings.
+        """
         finished = self.within("finished").document(stage)
         if to_json(finished.get()) == to_json(stamp):
             _log.info("stage %s is already finished", stage)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,33 @@ from yieldcast.operators.keyed import DaySpan
 from yieldcast.operators.lookback import Lookback
 from yieldcast.plans.forecasting import stored_models
 from yieldcast.plans.preparation import ALL_SOURCES, Imputation, check_inputs, cleaned_sources
-from yieldcast.session import cached, concurrently
+from yieldcast.session import cached, concurrently, materialized
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.schemas import ROW_KEYS, TARGET
 from yieldcast.streaming.runner import Pace, append_once
 
 
-def _merged(batch: DataFrame, inputs: Inputs, kinds: Sequence[str]) -> DataFrame:
-    """Join a batch to its stations' data, of which only the batch's own days are cleaned."""
-    sources = cleaned_sources(inputs, kinds, DaySpan.of(batch))
-    return merge.merge_sources(merge.with_stations(batch, inputs.table("plants")), sources)
+def _merger(inputs: Inputs, kinds: Sequence[str], pace: Pace) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins a batch to its own days of the static sources.
+
+    A run of one batch cleans only those days. A run of many cleans everything once, up front.
+    """
+    kept = {}
+    if not pace.is_one_batch:
+        kept = {
+            kind: materialized(rows)
+            for kind, rows in cleaned_sources(inputs, kinds).given().items()
+        }
+
+    def merged(batch: DataFrame) -> DataFrame:
+        days = DaySpan.of(batch)
+        if kept:
+            sources = merge.Sources(**{kind: days.select(rows) for kind, rows in kept.items()})
+        else:
+            sources = cleaned_sources(inputs, kinds, days)
+        return merge.merge_sources(merge.with_stations(batch, inputs.table("plants")), sources)
+
+    return merged
 
 
 def stream_panel_enrich(
@@ -32,10 +49,11 @@ def stream_panel_enrich(
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir).within("enriched_reports")
     kinds = ["temp", "irrad"]
     check_inputs(inputs, ["train"], kinds)
+    merged = _merger(inputs, kinds, pace)
     enriched = store.partitioned_table("reports", pace.part)
 
     def enrich(batch: DataFrame, batch_no: int) -> None:
-        filled = impute.fill_reports(_merged(batch, inputs, kinds))
+        filled = impute.fill_reports(merged(batch))
         columns = ["temp_avg", "temp_source", "irradiance", "irradiance_source", "irradiance_m"]
         append_once(enriched, filled.select(*ROW_KEYS, *columns), batch_no)
 
@@ -65,13 +83,16 @@ def stream_scoring(
             partial(stored_models, inputs, output, exp_id, "whole", None),
         ],
     )
+    merged = _merger(inputs, ALL_SOURCES, pace)
     store = output.within("live_forecast")
     forecast = store.partitioned_table("forecast", pace.part)
     quarantine = store.partitioned_table("rows_without_cluster", pace.part)
 
     def score(batch: DataFrame, batch_no: int) -> None:
-        merged = _merged(batch.withColumn("data_split", F.lit("test")), inputs, ALL_SOURCES)
-        rows = run.model_inputs(impute.impute_panel(merged, imputers, imputation.keep_measured))
+        panel = merged(batch.withColumn("data_split", F.lit("test")))
+        rows = run.features.for_prediction(
+            impute.impute_panel(panel, imputers, imputation.keep_measured)
+        )
         outputs = F.array(*ensemble.each(rows)).alias("outputs")
         predicted = rows.select(*ROW_KEYS, outputs).selectExpr(
             *ROW_KEYS,

@@ -28,6 +28,10 @@ class Pace:
     def part(self) -> str:
         return PERIODS[self.period]
 
+    @property
+    def is_one_batch(self) -> bool:
+        return not (self.files_per_batch or self.interval)
+
     def run(self, stream: DataFrame, store: Store, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply`` for every batch. After a stop, Spark may hand it the last batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
