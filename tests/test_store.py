@@ -43,6 +43,16 @@ def test_an_upsert_leaves_other_parts_alone(spark, store):
     assert [Path(kept).name for kept in before & set(table.folders())] == ["part=0"]
 
 
+def test_compacting_keeps_rows_and_notes(spark, store):
+    table = store.partitioned_table("numbers", "id % 2")
+    for batch_no in (1, 2):
+        table.append(spark.range(batch_no), {"batch_no": batch_no})
+    table.compact()
+
+    assert tuples(table.read()) == [(0,), (0,), (1,)]
+    assert len(table.folders()) == 2 and table.notes() == {"batch_no": 2}
+
+
 def test_a_document_gives_back_its_last_value(store):
     document = store.document("config")
     with pytest.raises(FileNotFoundError):

@@ -154,7 +154,7 @@ def air_daily_refresh(
     """
     readings = air.usable_readings(Inputs(spark, input_dir).table("air_readings"), skipped_files)
     store = Store(spark, output_dir)
-    cells = store.partitioned_table("air_delivered_cells", PERIODS[period], compact=False)
+    cells = store.partitioned_table("air_delivered_cells", PERIODS[period], regroup=False)
     daily = store.partitioned_table("air_daily_current", PERIODS[period])
     summarise = partial(_statistics_of_cells, n_samples="count(*)", last_delivery="max(delivery)")
 

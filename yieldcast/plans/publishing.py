@@ -21,7 +21,7 @@ class Pool:
 
     def __init__(self, store: Store):
         part = "crc32(concat(exp_id, '/', pred_kind))"
-        self.table = store.partitioned_table("pool", part, compact=False)
+        self.table = store.partitioned_table("pool", part, regroup=False)
 
     def apply(self, entries: DataFrame) -> None:
         """Merge logged entries by key. The later run wins, so order and repeats do not matter."""

@@ -53,12 +53,14 @@ class Document:
         return found
 
     def get(self, default: Any = None) -> Any:
+        """The current value, or ``default`` if none has been written."""
         version = self._last_version()
         if not version:
             return default
         return from_json(json.loads((self.location / f"{version:08d}.json").read_text()))
 
     def read(self) -> Any:
+        """The current value, which must exist."""
         value = self.get()
         if value is None:
             raise FileNotFoundError(f"nothing has been stored at {self.location.path}")
@@ -139,14 +141,14 @@ class Table:
 class PartitionedTable(Table):
     """A table that is changed part by part; ``part`` is an integer expression over its rows.
 
-    With ``compact``, rows are regrouped by part before they are written. That costs a shuffle, and
+    With ``regroup``, rows are gathered by part before they are written. That costs a shuffle, and
     saves every task from writing a small file into each of many parts.
     """
 
-    def __init__(self, location: Location, part: str, compact: bool = True):
+    def __init__(self, location: Location, part: str, regroup: bool = True):
         super().__init__(location)
         self._part = f"bigint({part})"
-        self._compact = compact
+        self._regroup = regroup
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` belong to."""
@@ -161,14 +163,20 @@ class PartitionedTable(Table):
         return self._scan(state, [state["parts"].get(part, ()) for part in parts])
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Add ``rows`` without rewriting any that are stored."""
         self.replace_parts((), rows, notes)
 
+    def compact(self) -> None:
+        """Rewrite each part that appends have left in several folders as one."""
+        parts = [part for part, held in self._state.read()["parts"].items() if len(held) > 1]
+        self.replace_parts(parts, self.read_parts(parts, self.read()))
+
     def replace_parts(
         self, parts: Iterable[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
     ) -> None:
         """Take ``parts`` out of the table and put ``rows`` in. Other parts keep their files."""
         placed = rows.withColumn("part", F.expr(self._part))
-        if self._compact:
+        if self._regroup:
             placed = placed.hint("rebalance", "part")
         folder = self._write(placed, ["part"], "parquet")
         state = self._state.get({"parts": {}, "notes": {}})
@@ -205,6 +213,7 @@ class Store:
         self.location = Location(spark, folder or fresh_folder(spark, "run"))
 
     def within(self, name: str) -> Store:
+        """The store in a subfolder."""
         if not name or name in (".", "..") or "/" in name:
             raise ValueError(f"{name!r} cannot name a folder")
         return Store(self.spark, f"{self.location.path}/{name}")
@@ -215,8 +224,8 @@ class Store:
     def table(self, name: str) -> Table:
         return Table(self.location / name)
 
-    def partitioned_table(self, name: str, part: str, compact: bool = True) -> PartitionedTable:
-        return PartitionedTable(self.location / name, part, compact)
+    def partitioned_table(self, name: str, part: str, regroup: bool = True) -> PartitionedTable:
+        return PartitionedTable(self.location / name, part, regroup)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""

@@ -45,7 +45,7 @@ def stream_air_dedupe(
     A batch is compared only with the landed rows of its own periods, however late it comes.
     """
     store = Store(spark, output_dir).within("air_landing")
-    landed = store.partitioned_table("readings", pace.part, compact=False)
+    landed = store.partitioned_table("readings", pace.part, regroup=False)
     quarantine = store.partitioned_table("bad_times", "0")
 
     def land(batch: DataFrame, batch_no: int) -> None:
@@ -71,7 +71,7 @@ def stream_air_daily_stats(
 ) -> DataFrame:
     """Keep daily statistics per station and item current; a late conflict withdraws its value."""
     store = Store(spark, output_dir).within("air_statistics")
-    cells = store.partitioned_table("cells", pace.part, compact=False)
+    cells = store.partitioned_table("cells", pace.part, regroup=False)
     daily = store.partitioned_table("daily", pace.part)
     revise = partial(merge_air_delivery, cells, daily, summarise=air.daily_item_summary)
     pace.run(_readings(Inputs(spark, input_dir), pace, skipped_files), store, revise)
