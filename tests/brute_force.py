@@ -36,11 +36,12 @@ def ridge(
     train: pd.DataFrame, features: Sequence[str] = REPORTED, alpha: float = 20
 ) -> Callable[[pd.DataFrame], pd.Series]:
     """Fit by least squares on the standardised rows, with one extra row per penalised weight."""
-    known = train[features].astype(float)
-    mean, deviation = known.mean(), known.std(ddof=0).where(known.min() < known.max(), 1)
+    known = np.ma.masked_invalid(train[features].to_numpy(float))
+    mean = known.mean(axis=0).filled(np.nan)
+    deviation = np.where(known.ptp(axis=0) > 0, known.std(axis=0), 1)
 
     def design(rows: pd.DataFrame) -> np.ndarray:
-        scaled = ((rows[features].astype(float) - mean) / deviation).fillna(0)
+        scaled = np.nan_to_num((rows[features].to_numpy(float) - mean) / deviation)
         return np.column_stack([scaled, np.ones(len(rows))])
 
     penalty = np.sqrt(alpha) * np.eye(len(features), len(features) + 1)

@@ -14,7 +14,7 @@ from yieldcast.models.ridge import Ridge
 from yieldcast.operators.folds import GroupFolds
 from yieldcast.operators.outliers import FaultyPeriod
 from yieldcast.operators.scaling import Scaling
-from yieldcast.plans import forecasting, preparation, training, tuning
+from yieldcast.plans import forecasting, imputers, preparation, training, trees, tuning
 from yieldcast.plans.experiment import Experiment
 from yieldcast.plans.feature_set import DataConfig
 from yieldcast.plans.publishing import Pool
@@ -108,7 +108,7 @@ def test_trained_imputers_beat_the_mean_and_can_prepare_the_panel(spark, small,
     keys = ["data_split", "row_id"]
     filled = specified(small, "station_filled_panel").sort_values(keys)
     trusted = filled.query("data_split == 'train' and cluster_name == 'S'")
-    found = frame(training.train_imputers(spark, small, out), *keys)
+    found = frame(imputers.train_imputers(spark, small, out), *keys)
     trained = preparation.Imputation(use_trained=True)
     imputed = preparation.impute_panel(spark, small, out, imputation=trained)
     north = frame(imputed.where("cluster_name = 'N'"), *keys)
@@ -123,7 +123,7 @@ def test_trained_imputers_beat_the_mean_and_can_prepare_the_panel(spark, small,
 
 
 def test_early_stopping_curve(spark, small, out, store):
-    curves = frame(training.early_stopping_curve(spark, small, out), "fold_no", "round_no")
+    curves = frame(trees.early_stopping_curve(spark, small, out), "fold_no", "round_no")
     best = curves[curves.is_best]
     assert best.index.tolist() == curves.groupby("fold_no").val_rmse.idxmin().tolist()
     for fold in best.itertuples():
@@ -135,7 +135,7 @@ def test_early_stopping_curve(spark, small, out, store):
 
 
 def test_feature_importance(spark, small):
-    rows = frame(training.feature_importance(spark, small), "fold_no", "gain_rank")
+    rows = frame(trees.feature_importance(spark, small), "fold_no", "gain_rank")
     shares = rows.pivot(index="fold_no", columns="feature", values="gain_share")
     assert rows.gain_rank.tolist() == [1, 2, 3, 4, 5, 6] * 3
     assert rows.groupby("fold_no").gain_share.is_monotonic_decreasing.all()
@@ -145,14 +145,14 @@ def test_feature_importance(spark, small):
 
 
 def test_stratified_folds_predict_every_row(spark, small):
-    rows = frame(training.stratified_cv_rounds(spark, small), "row_id")
+    rows = frame(trees.stratified_cv_rounds(spark, small), "row_id")
     assert rows.row_id.equals(labelled(small).row_id)
     assert rmse(rows.pred - rows.generation) < 0.6 * rows.generation.std(ddof=0)
     assert set(rows.n_rounds) == {rows.groupby("fold_no").best_round.max().sum() // 4}
 
 
 def test_base_models_are_blended_and_pooled(spark, small, out, store):
-    rows = frame(training.base_model_ensemble(spark, small, out), "row_id")
+    rows = frame(trees.base_model_ensemble(spark, small, out), "row_id")
     names, reported = ["depth10", "depth6", "depth8", "ridge"], labelled(small)
     by_ridge = pd.concat([ridge(train)(val) for train, val in time_folds(reported)])
     np.testing.assert_allclose(rows.pred_ridge, by_ridge.sort_index(), atol=1e-6)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple, Protocol
 
@@ -40,7 +39,8 @@ class Fit:
 class Trainer(Protocol):
     """A split that has been prepared once, so that many models can be fitted on it."""
 
-    def fit(self, requests: Sequence[Request]) -> list[Fit]: ...
+    def fit(self, requests: Sequence[Request]) -> list[Fit]:
+        """One fitted model per request, in order."""
 
     def score(self, requests: Sequence[Request]) -> list[float]:
         """Only each model's validation RMSE, which is all that a search needs."""
@@ -49,9 +49,7 @@ class Trainer(Protocol):
 class Learner(Protocol):
     """The settings of one model family."""
 
-    def trainer(
-        self, split: Split, columns: Sequence[str], target: str
-    ) -> AbstractContextManager[Trainer]:
+    def trainer(self, split: Split, columns: Sequence[str], target: str) -> Trainer:
         """Prepare the labelled rows for models on any subset of ``columns``."""
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -26,7 +25,7 @@ from yieldcast.functions.numeric import double, quoted
 from yieldcast.models.base import Fit, Request, stop_early
 from yieldcast.models.forest import NODE_COLUMNS, Forest
 from yieldcast.operators.folds import Split
-from yieldcast.session import cached, concurrently, shared_folder, training_partitions
+from yieldcast.session import checkpointed, concurrently, training_partitions
 from yieldcast.settings import setting
 from yieldcast.sources.schemas import require_columns
 
@@ -40,9 +39,18 @@ _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 class Boosting:
     """Settings of boosted regression trees.
 
-    The defaults are a short, coarse fit for trying things out; ``PRESETS`` holds long ones. The
-    first tree is fitted to the label at full weight and later ones are shrunk by ``learning_rate``.
-    ``row_fraction`` is drawn per tree and ``feature_fraction`` per node.
+    The defaults are a short, coarse fit for trying things out; ``PRESETS`` holds long ones.
+
+    Attributes:
+        learning_rate: The weight of every tree but the first, which counts in full.
+        max_depth: The most splits on the way from a root to a leaf.
+        min_leaf_rows: The fewest rows that a leaf may be fitted to.
+        row_fraction: The share of the rows drawn for each tree.
+        feature_fraction: The share of the features drawn for each split.
+        round_limit: The most trees.
+        patience: Stop after this many trees without a better validation error.
+        max_bins: The most ranges that a feature's values are cut into.
+        seed: Decides all draws.
     """
 
     learning_rate: float = 0.5
@@ -59,28 +67,23 @@ class Boosting:
         if min(self.round_limit, self.patience) < 1:
             raise ValueError("the round limit and the patience must be at least 1")
 
-    @contextmanager
-    def trainer(
-        self, split: Split, columns: Sequence[str], target: str
-    ) -> Iterator[BoostingTrainer]:
+    def trainer(self, split: Split, columns: Sequence[str], target: str) -> BoostingTrainer:
+        """Pin the labelled rows as feature vectors, in equal partitions and a fixed order.
+
+        Spark ML samples rows by position, so only that makes a seeded fit repeat on any cluster.
+        """
         require_columns(split.rows, [*columns, target], "the training table")
-        shared_folder(split.rows.sparkSession)
         values = ", ".join(f"coalesce({quoted(name)}, {double(_MISSING)})" for name in columns)
         labelled = split.rows.where(f"{quoted(target)} IS NOT NULL").selectExpr(
             "row_id", "segment", f"double({quoted(target)}) AS label", f"array({values}) AS inputs"
         )
         statistics = ["count(*) AS n", "avg(label) AS mean", "var_pop(label) AS variance"]
         segments = labelled.groupBy("segment").agg(*map(F.expr, statistics)).collect()
-        # Spark ML samples rows by position, so a lost partition must come back in the same order.
         n_partitions = training_partitions(sum(s.n for s in segments), 70_000, 1_000_000)
         dealt = labelled.repartition(n_partitions, "row_id")
         placed = dealt.sortWithinPartitions("segment", "row_id")
         examples = placed.select("segment", "label", array_to_vector("inputs").alias("features"))
-        with cached(examples) as table:
-            yield BoostingTrainer(table, columns, segments)
-
-    def retrained(self, n_rounds: int, seed: int) -> Boosting:
-        return replace(self, round_limit=n_rounds, seed=seed)
+        return BoostingTrainer(checkpointed(examples), columns, segments)
 
 
 _LONG = Boosting(learning_rate=0.01, round_limit=10_000, patience=500, max_bins=256)
@@ -106,7 +109,10 @@ PRESETS = {
 
 
 class BoostingTrainer:
-    """Fits models side by side on one cached table, so that their stages fill each other's gaps."""
+    """Fits models side by side on one table, so that their stages fill each other's gaps.
+
+    ``segments`` holds the count, mean and variance of each segment's labels.
+    """
 
     def __init__(self, table: DataFrame, columns: Sequence[str], segments: Sequence[Row]):
         self._table = table

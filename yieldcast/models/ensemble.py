@@ -13,6 +13,7 @@ from yieldcast.errors import DataError
 from yieldcast.models.forest import Forest, load_forests, node_table, numeric_inputs
 from yieldcast.models.ridge import RidgeModel
 from yieldcast.operators.scaling import Scaler, scaled_columns
+from yieldcast.sources.schemas import require_columns
 from yieldcast.sources.store import Store
 
 
@@ -26,6 +27,7 @@ class Ensemble:
 
     def chosen(self, rows: DataFrame, choice: str) -> Column:
         """Each row's prediction by the model at position ``choice``; null where there is none."""
+        require_columns(rows, self.features, "the table to predict")
         inputs = numeric_inputs(rows, self.features)
         if self.scalers:
             inputs |= scaled_columns(rows, self.scalers, choice)

@@ -7,8 +7,7 @@ validation errors too, where ``LinearRegression`` would scan the rows twice for
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column
@@ -60,11 +59,11 @@ class Ridge:
         if self.alpha <= 0:
             raise ValueError("the ridge penalty must be positive")
 
-    @contextmanager
-    def trainer(self, split: Split, columns: Sequence[str], target: str) -> Iterator[RidgeTrainer]:
+    def trainer(self, split: Split, columns: Sequence[str], target: str) -> RidgeTrainer:
+        """Scan the labelled rows once for their moments; no fit reads them again."""
         require_columns(split.rows, [*columns, target], "the training table")
         labelled = split.rows.where(f"{quoted(target)} IS NOT NULL")
-        yield RidgeTrainer(segment_moments(labelled, [*columns, target]), columns)
+        return RidgeTrainer(segment_moments(labelled, [*columns, target]), columns)
 
 
 class RidgeTrainer:

@@ -30,6 +30,11 @@ class Training:
     def ensemble(self) -> Ensemble:
         return Ensemble(self.features, [fit.model for fit in self.fits], self.scalers)
 
+    @property
+    def best_rounds(self) -> list[int | None]:
+        """Each model's number of trees; ``None`` for a model that has none."""
+        return [fit.best_round for fit in self.fits]
+
     def out_of_fold(self) -> DataFrame:
         """Every row with ``pred`` and ``fold_rmse`` of the fold that validates it, else nulls."""
         rows = self.split.rows
@@ -55,6 +60,16 @@ class Training:
             "train_rmse double, val_rmse double",
         )
 
+    def curves(self) -> DataFrame:
+        """Per fold and number of trees, the training and validation error."""
+        rows = [
+            (fold_no, round_no, *errors, round_no == fit.best_round)
+            for fold_no, fit in enumerate(self.fits)
+            for round_no, errors in enumerate(zip(fit.train_curve, fit.val_curve, strict=True), 1)
+        ]
+        schema = "fold_no int, round_no int, train_rmse double, val_rmse double, is_best boolean"
+        return small_frame(self.split.rows.sparkSession, rows, schema)
+
     def importances(self, number: str = "fold_no") -> DataFrame:
         """Per model and feature, the share of the gain, its rank, and its mean over the models."""
         rows = [
@@ -98,10 +113,8 @@ def cross_validate_each(
 ) -> list[Training]:
     """``cross_validate`` several settings of one model family, preparing the rows only once."""
     seen, scalers = scaled(split, features, scaling)
-    with learners[0].trainer(seen, features, target) as trainer:
-        fits = trainer.fit(
-            [Request(learner, fold, features) for learner in learners for fold in seen.folds]
-        )
+    requests = [Request(learner, fold, features) for learner in learners for fold in seen.folds]
+    fits = learners[0].trainer(seen, features, target).fit(requests)
     n_folds = len(split.folds)
     return [
         Training(split, features, fits[i : i + n_folds], scalers)
@@ -118,6 +131,6 @@ def train_on_all(
 ) -> Training:
     """Fit each of several settings of one model family on all rows."""
     each = cross_validate_each(Split.whole(rows), learners, features, target, scaling)
-    return Training(
-        each[0].split, features, [one.fits[0] for one in each], [*each[0].scalers] * len(each)
-    )
+    fits = [training.fits[0] for training in each]
+    scalers = [scaler for training in each for scaler in training.scalers]
+    return Training(each[0].split, features, fits, scalers)

@@ -145,7 +145,9 @@ def daily_statistics(samples: DataFrame, copies: str = "1", **extra: str) -> Dat
         kurtosis = f"IF({item}_n < _n_samples, NULL, {shape.excess_kurtosis})"
         statistics += [
             f"{snap_to_zero(f'{item}_mean')} AS {item}_mean",
-            *(f"{item}_min", f"{item}_max", f"{item}_median"),
+            f"{item}_min",
+            f"{item}_max",
+            f"{item}_median",
             f"nanvl({shape.sample_deviation}, NULL) AS {item}_std",
             f"nanvl({snap_to_zero(shape.sample_skewness)}, NULL) AS {item}_skew",
             f"nanvl({snap_to_zero(kurtosis)}, NULL) AS {item}_kurt",

@@ -45,6 +45,7 @@ class Split:
 
     @classmethod
     def of(cls, rows: DataFrame, segment: Column, folds: Sequence[Fold]) -> Split:
+        """Mark ``rows`` with their ``segment``, and with the fold that validates it."""
         cases = " ".join(f"WHEN {s} THEN {no}" for no, fold in enumerate(folds) for s in fold.val)
         val_fold = F.expr(f"CASE segment {cases} ELSE -1 END" if cases else "-1")
         marked = rows.withColumn("segment", segment.cast("int")).withColumn("val_fold", val_fold)

@@ -26,6 +26,7 @@ class DaySpan(NamedTuple):
         return cls(first or datetime.date.max, last or datetime.date.min)
 
     def select(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that are dated within the span."""
         return rows.where(f"obs_date BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
 
 

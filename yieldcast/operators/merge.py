@@ -24,6 +24,7 @@ class Sources:
     solar: DataFrame | None = None
 
     def given(self) -> dict[str, DataFrame]:
+        """The tables that were not left out, by kind."""
         return {kind: rows for kind, rows in vars(self).items() if rows is not None}
 
 

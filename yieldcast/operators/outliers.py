@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,12 @@ from yieldcast.settings import setting
 from yieldcast.sources.schemas import TARGET
 
 
-class RowRule:
+class RowRule(ABC):
     """A rule picks the rows to drop. A row for which it cannot tell stays."""
 
+    @abstractmethod
     def picks(self, rows: DataFrame) -> Column:
-        raise NotImplementedError
+        """A condition that holds for those of ``rows`` that are to go."""
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that stay, and those that are dropped."""

@@ -65,6 +65,7 @@ def with_meta_features(panel: DataFrame, wide: DataFrame, experiments: Sequence[
 
 
 def neighbour_feature_names(counts: Mapping[str, int]) -> list[str]:
+    """The columns that ``with_neighbour_features`` adds."""
     return [f"{name}_n{place}" for name, k in counts.items() for place in range(k)]
 
 
@@ -124,7 +125,13 @@ def validate(log: DataFrame, panels: DataFrame) -> DataFrame:
         matched.agg(*map(F.expr, counts))
         .join(sizes, "pred_kind", "left")
         .selectExpr(
-            *("exp_id", "pred_kind", "n_rows", "n_entries", "n_keys", "n_rewritten", "n_orphan"),
+            "exp_id",
+            "pred_kind",
+            "n_rows",
+            "n_entries",
+            "n_keys",
+            "n_rewritten",
+            "n_orphan",
             f"{n_missing} AS n_missing",
             "n_null",
             f"n_orphan + {n_missing} + n_null = 0 AS is_complete",

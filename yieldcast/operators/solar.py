@@ -64,14 +64,14 @@ def pending_requests(panel: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     owed = panel.join(fetched, list(PLANT_DAY), "left").where("n_pages <=> n_bad")
     return owed.selectExpr(
-        "*",
+        *panel.columns,
         "year(obs_date) AS year_no",
         "month(obs_date) AS month_no",
         "day(obs_date) AS day_no",
         "lat + 15 AS tilt_angle",
         "angle + 180 AS azimuth_angle",
         "coalesce(n_bad, 0L) AS n_failed",
-    ).drop("n_pages", "n_bad")
+    )
 
 
 def with_solar_geometry(panel: DataFrame) -> DataFrame:

@@ -216,10 +216,7 @@ def solar_pending_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir).check("panel_train", "panel_test", "solar_pages")
     panels = inputs.panels().select("data_split", *ROW_KEYS, "lat", "lon", "angle")
     parsed = solar.parse_pages(inputs.spread("solar_pages", "fetch_id"))
-    return solar.pending_requests(panels, parsed).select(
-        *("data_split", *ROW_KEYS, "lat", "lon", "year_no", "month_no", "day_no"),
-        *("tilt_angle", "azimuth_angle", "n_failed"),
-    )
+    return solar.pending_requests(panels, parsed).drop("angle")
 
 
 def solar_geometry(spark: SparkSession, input_dir: str) -> DataFrame:

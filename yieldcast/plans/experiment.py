@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +46,20 @@ class Experiment:
     holdout: Holdout | None = None
 
 
+class Validation(NamedTuple):
+    """The fold models of an experiment, and its rows with their out-of-fold predictions."""
+
+    training: Training
+    out_of_fold: DataFrame
+
+
+class HoldoutValidation(NamedTuple):
+    """The fold models for each holdout set, and one row of counts and errors per model."""
+
+    trainings: Sequence[Training]
+    scores: DataFrame
+
+
 class ExperimentRun:
     """The steps of one experiment. Each keeps its results under ``experiments/<exp_id>``."""
 
@@ -75,19 +91,20 @@ class ExperimentRun:
             raise ValueError("codes by target would leak validation labels into the folds")
         return cross_validate(split, learner, data.model_features, data.target, scaling)
 
-    def validate(self, split: Split) -> tuple[Training, DataFrame]:
+    def validate(self, split: Split) -> Validation:
         """Cross-validate, and store models, scores, importances and out-of-fold predictions.
 
         With a holdout, each set gets its own folds, and the last set's stand for the experiment.
         """
         if self.experiment.holdout:
-            trainings, _ = self.validate_around_holdouts(split.rows.drop("segment", "val_fold"))
-            training = trainings[-1]
+            unsplit = split.rows.drop("segment", "val_fold")
+            training = self.validate_around_holdouts(unsplit).trainings[-1]
         else:
             training = self.cross_validate(split)
-        return training, self.store_models(training, "fold", oof=self._out_of_fold(training))["oof"]
+        stored = self.store_models(training, "fold", oof=self._out_of_fold(training))
+        return Validation(training, stored["oof"])
 
-    def validate_around_holdouts(self, rows: DataFrame) -> tuple[Sequence[Training], DataFrame]:
+    def validate_around_holdouts(self, rows: DataFrame) -> HoldoutValidation:
         """Cross-validate without each holdout set in turn, and score the fold models on it."""
         holdout, target = self.experiment.holdout, self.data.target
         marked = holdout.mark(rows)
@@ -114,7 +131,7 @@ class ExperimentRun:
         )
         on_folds = _by_set([training.scores() for training in trainings])
         scores = on_folds.join(on_holdouts, model, "left").fillna(0, "n_holdout")
-        return trainings, self.folder.table("holdout_scores").replace(scores)
+        return HoldoutValidation(trainings, self.folder.table("holdout_scores").replace(scores))
 
     def retrain(self, rows: DataFrame, best_rounds: Sequence[int] | None = None) -> Training:
         """Fit and store the final models on all rows: five seeds of boosted trees, or one ridge.
@@ -127,7 +144,9 @@ class ExperimentRun:
             n_rounds = learner.round_limit
             if best_rounds is not None:
                 n_rounds = self.experiment.folds.retraining_rounds(best_rounds)
-            learners = [learner.retrained(n_rounds, seed) for seed in ENSEMBLE_SEEDS]
+            learners = [
+                replace(learner, round_limit=n_rounds, seed=seed) for seed in ENSEMBLE_SEEDS
+            ]
         training = train_on_all(rows, learners, data.model_features, data.target, scaling)
         self.store_models(training, "whole")
         return training

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from yieldcast.functions.numeric import rmse
 from yieldcast.models.ridge import Ridge
-from yieldcast.models.search import TIE, first_best, fold_errors
+from yieldcast.models.search import TIE, first_best, fold_errors, trial_table
 from yieldcast.models.validation import cross_validate
 from yieldcast.operators.folds import Fold, GroupFolds, Split, TimeFolds
 from yieldcast.operators.holdout import Holdout
 from yieldcast.operators.outliers import NotRecent, OutOfSeason
 from yieldcast.plans.experiment import Experiment, ExperimentRun
 from yieldcast.plans.feature_set import REPORTED, labelled_reports
-from yieldcast.session import small_frame
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.schemas import ROW_KEYS, TARGET
 
@@ -39,8 +38,7 @@ def ridge_cv(
     run = ExperimentRun(
         inputs, Store(spark, output_dir), replace(RIDGE, learner=learner, folds=folds)
     )
-    _, oof = run.validate(folds.split(labelled_reports(inputs)))
-    return oof.drop("fold_rmse")
+    return run.validate(folds.split(labelled_reports(inputs))).out_of_fold.drop("fold_rmse")
 
 
 def ridge_holdout_cv(
@@ -56,17 +54,9 @@ def ridge_holdout_cv(
     run = ExperimentRun(
         inputs, Store(spark, output_dir), replace(RIDGE, learner=learner, holdout=holdout)
     )
-    _, scores = run.validate_around_holdouts(labelled_reports(inputs))
-    return scores.select(
-        "holdout_fold",
-        "fold_no",
-        "n_train",
-        "n_val",
-        "n_holdout",
-        "train_rmse",
-        "val_rmse",
-        "holdout_rmse",
-    )
+    scores = run.validate_around_holdouts(labelled_reports(inputs)).scores
+    counts, errors = ["n_train", "n_val", "n_holdout"], ["train_rmse", "val_rmse", "holdout_rmse"]
+    return scores.select("holdout_fold", "fold_no", *counts, *errors)
 
 
 def ridge_group_cv(
@@ -96,16 +86,11 @@ def ridge_alpha_search(
     """Score ridge penalties over time folds; of equally good ones, the smallest is best."""
     alphas = sorted(alphas)
     split = folds.split(labelled_reports(Inputs(spark, input_dir)))
-    with Ridge().trainer(split, REPORTED.features, TARGET) as trainer:
-        errors = fold_errors(trainer, split.folds, [(Ridge(a), REPORTED.features) for a in alphas])
+    trainer = Ridge().trainer(split, REPORTED.features, TARGET)
+    errors = fold_errors(trainer, split.folds, [(Ridge(a), REPORTED.features) for a in alphas])
     best = first_best([fmean(of_alpha) for of_alpha in errors], TIE)
-    alpha_type = "int" if all(isinstance(alpha, int) for alpha in alphas) else "double"
-    per_fold = ", ".join(f"rmse_fold{no} double" for no in range(folds.n_folds))
-    return small_frame(
-        spark,
-        ((alpha, *errors[i], fmean(errors[i]), i == best) for i, alpha in enumerate(alphas)),
-        f"alpha {alpha_type}, {per_fold}, mean_rmse double, is_best boolean",
-    )
+    schema = "alpha int" if all(isinstance(alpha, int) for alpha in alphas) else "alpha double"
+    return trial_table(spark, [[alpha] for alpha in alphas], schema, errors, best)
 
 
 def season_recency_forecast(

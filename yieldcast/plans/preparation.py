@@ -73,13 +73,18 @@ class Imputation:
         return dict(zip(impute.MODULE_SENSORS, concurrently(inputs.spark, loads), strict=True))
 
 
+def imputer_id(sensor: str) -> str:
+    """The experiment under which a module sensor's trained models are stored."""
+    return f"impute_{sensor}"
+
+
 def _supplied_model(sensor: str, inputs: Inputs) -> SensorModel:
     forests = load_forests(inputs.table("model_trees"), sensor, "whole")
     return SensorModel(Forest.average(list(forests.values())))
 
 
 def _trained_model(sensor: str, inputs: Inputs, store: Store) -> SensorModel:
-    run = ExperimentRun.load(inputs, store, f"impute_{sensor}")
+    run = ExperimentRun.load(inputs, store, imputer_id(sensor))
     if run is None:
         raise DataError(f"no imputer of {sensor} has been trained into {store.location.path}")
     return SensorModel(

@@ -18,6 +18,7 @@ def _files() -> dict[str, Path]:
 
 
 def names() -> set[str]:
+    """All statements: those of jobs, and the steps that they share."""
     return set(_files())
 
 
