@@ -107,7 +107,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.equals(wanted), name
 
 
-def assert_as_specified(actual: DataFrame, input_dir: str, name: str) -> None:
+def assert_as_specified(actual: DataFrame | pa.Table, input_dir: str, name: str) -> None:
     assert_same_rows(actual, run_sql(input_dir, sqlspec.statement(name)))
 
 

@@ -114,6 +114,28 @@ def test_neighbours_match_a_search_of_all_pairs(spark, tmp_path, as_on_a_cluster
     assert_as_specified(features.plant_neighbours(spark, inputs), inputs, "plant_neighbours")
 
 
+def test_neighbours_are_exact_where_thousands_lie_within_a_metre(spark, tmp_path):
+    random = np.random.default_rng(4)
+    crowd = random.normal((24, 121), 3e-6, (2000, 2))
+    onlookers = random.normal((24, 121), 1e-4, (12, 2))
+    # Ids that rise from south to north make the winners lie on the very edge of half a metre.
+    plants = [
+        {"plant_id": plant_id, "lat": lat, "lon": lon}
+        for plant_id, (lat, lon) in enumerate(sorted(map(tuple, [*crowd, *onlookers])))
+    ]
+    inputs = write_inputs(tmp_path, plants=plants)
+    assert_as_specified(features.plant_neighbours(spark, inputs), inputs, "plant_neighbours")
+
+
+def test_a_site_with_noisy_coordinates_is_not_compared_pair_by_pair(spark, tmp_path):
+    positions = np.random.default_rng(5).normal((24, 121), 1e-9, (30_000, 2))
+    neighbours = features.plant_neighbours(
+        spark, write_inputs(tmp_path, plants=register(positions))
+    )
+    counts = tuples(neighbours.groupBy("neighbour_id", "distance_m").count())
+    assert counts == [(0, 0, 29_999), (1, 0, 29_999), (2, 0, 29_999), (3, 0, 3)]
+
+
 def test_a_lone_pair_is_found_across_the_globe(spark, tmp_path):
     inputs = write_inputs(tmp_path, plants=register([(10, 20), (-10, -160)]))
     neighbours = features.plant_neighbours(spark, inputs)

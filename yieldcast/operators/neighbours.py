@@ -1,16 +1,18 @@
 """Each plant's nearest plants, found exactly without comparing all pairs.
 
-Plants at one position share their neighbours, so the search runs once per *site*, and a site offers
-only its first few plants as candidates. Space is cut into nested grids whose cells double in width
-from level to level. The smallest cell around a site that holds enough plants bounds how far its
-neighbours can be, and the site then looks only at cells of about that width. Dense areas are thus
-searched on fine grids and empty ones on coarse grids, which keeps the work per site about constant.
-The finest grid that is searched has cells of two metres, since distances are rounded to one.
+Plants at one position share their neighbours, so the search runs once per *site*. Space is cut into
+nested grids whose cells double in width from level to level. The smallest cell around a site that
+holds enough plants bounds how far its neighbours can be, and the site then looks only at cells of
+about that width. Dense areas are thus searched on fine grids and empty ones on coarse grids.
+
+Within a metre, distance no longer tells plants apart and the smaller id wins. So each *patch* of a
+quarter metre offers only its first few plants, however many it holds. Its others are looked at only
+by the sites for which they could still win.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldcast.functions.geo import arc_of_chord_m, cartesian_m, great_circle_m
@@ -23,6 +25,13 @@ _AXES = ("x", "y", "z")
 _SITE = ["lat", "lon"]
 _CELL = ["level", *(f"cell_{axis}" for axis in _AXES)]
 
+_PATCH = "struct(int(4 * x), int(4 * y), int(4 * z))"
+_PATCH_DIAGONAL_M = 0.44
+
+_AS_OTHER = ["plant_id AS neighbour_id", "lat AS other_lat", "lon AS other_lon"]
+_DISTANCE = great_circle_m("lat", "lon", "other_lat", "other_lon")
+_NEARNESS = ["distance_m", "neighbour_id"]
+
 
 def nearest_neighbours(plants: DataFrame, k: int = 3) -> DataFrame:
     """Up to ``k`` rows per plant: ``neighbour_no`` from 0, ``neighbour_id`` and ``distance_m``.
@@ -31,24 +40,9 @@ def nearest_neighbours(plants: DataFrame, k: int = 3) -> DataFrame:
     without a valid position take no part.
     """
     located = plants.select("plant_id", *_SITE).where("abs(lat) <= 90 AND abs(lon) <= 180")
-    # One more than k, because a plant is among those nearest to its own site.
-    n_kept = k + 1
-    position = [f"{value} AS {axis}" for axis, value in cartesian_m(*_SITE).items()]
-    candidates = checkpointed(
-        first_per_key(located, _SITE, ["plant_id"], n_kept).selectExpr("*", *position)
-    )
-
-    offered = _in_every_grid(candidates).selectExpr(
-        *_CELL, "plant_id AS neighbour_id", "lat AS other_lat", "lon AS other_lon"
-    )
-    distance = great_circle_m("lat", "lon", "other_lat", "other_lon")
-    pairs = _searched_cells(_with_reach(candidates, n_kept)).join(offered, _CELL)
-    measured = pairs.selectExpr(*_SITE, f"floor({distance} + 0.5D) AS distance_m", "neighbour_id")
-    nearest = (
-        first_per_key(measured, _SITE, ["distance_m", "neighbour_id"], n_kept)
-        .groupBy(*_SITE)
-        .agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour_id))) AS nearest"))
-    )
+    # One more than k, because a plant may be among those nearest to its own site.
+    in_order = F.sort_array(F.collect_list(F.struct(*_NEARNESS))).alias("nearest")
+    nearest = _nearest_to_sites(located, k + 1).groupBy(*_SITE).agg(in_order)
     others = f"slice(filter(nearest, other -> other.neighbour_id != plant_id), 1, {k})"
     return (
         located.join(as_lookup(nearest), _SITE)
@@ -57,6 +51,46 @@ def nearest_neighbours(plants: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def _nearest_to_sites(located: DataFrame, n: int) -> DataFrame:
+    """The ``n`` plants nearest to every site."""
+    position = [f"{value} AS {axis}" for axis, value in cartesian_m(*_SITE).items()]
+    placed = first_per_key(located, _SITE, ["plant_id"], n).selectExpr("*", *position)
+    candidates = checkpointed(placed.selectExpr("*", f"{_PATCH} AS patch"))
+
+    # A patch's plant number n + 1 stands for all its later ones.
+    place = F.row_number().over(Window.partitionBy("patch").orderBy("plant_id"))
+    offered = candidates.withColumn("place", place).where(f"place <= {n + 1}")
+    in_cells = _in_every_grid(offered).selectExpr(*_CELL, "patch", "place", *_AS_OTHER)
+    pairs = _searched_cells(_with_reach(candidates, n)).join(in_cells, _CELL)
+    nearest = first_per_key(_measured(pairs), _SITE, _NEARNESS, n)
+    if offered.where(f"place > {n}").isEmpty():
+        return nearest
+
+    nearest = checkpointed(nearest)
+    rivals = _later_rivals(pairs.where(f"place > {n}"), nearest, candidates)
+    return first_per_key(nearest.unionByName(_measured(rivals)), _SITE, _NEARNESS, n)
+
+
+def _later_rivals(stand_ins: DataFrame, nearest: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pair sites with the plants that a patch did not offer, where those might beat the nearest.
+
+    Such a plant has a greater id than its stand-in, and is at most a patch's diagonal closer.
+    """
+    to_beat = nearest.groupBy(*_SITE).agg(F.max(F.struct(*_NEARNESS)).alias("to_beat"))
+    least_distance = f"floor(greatest({_DISTANCE} - {_PATCH_DIAGONAL_M}D, 0D) + 0.5D)"
+    undecided = (
+        stand_ins.join(to_beat, _SITE)
+        .where(f"struct({least_distance} AS distance_m, neighbour_id) < to_beat")
+        .selectExpr(*_SITE, "patch", "neighbour_id AS stand_in_id")
+    )
+    pairs = undecided.join(candidates.selectExpr("patch", *_AS_OTHER), "patch")
+    return pairs.where("neighbour_id > stand_in_id")
+
+
+def _measured(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(*_SITE, f"floor({_DISTANCE} + 0.5D) AS distance_m", "neighbour_id")
+
+
 def _in_every_grid(points: DataFrame) -> DataFrame:
     levels = points.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
     return levels.selectExpr("*", *(f"shiftright(int({a}), level) AS cell_{a}" for a in _AXES))
@@ -68,8 +102,8 @@ def _with_reach(candidates: DataFrame, n_wanted: int) -> DataFrame:
     cells = _in_every_grid(candidates).groupBy(*_CELL).agg(F.count("*").alias("n"), *extents)
     full = cells.where(f"n >= {n_wanted} OR level = {_TOP_LEVEL}")
     far_corner = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in _AXES)
-    # A plant up to a metre farther may round to the same distance and win by its id.
-    reach = f"{arc_of_chord_m(f'sqrt(min({far_corner}))')} + 1.5D AS reach"
+    # A farther plant may still round to the same distance, and then win by its id.
+    reach = f"floor({arc_of_chord_m(f'sqrt(min({far_corner}))')} + 0.51D) + 0.51D AS reach"
     around = _in_every_grid(candidates).join(as_lookup(full), _CELL)
     return around.groupBy(*_SITE, *_AXES).agg(F.expr(reach))
 

@@ -125,6 +125,8 @@ def small_frame(
 def training_partitions(n_rows: int, least_rows: int, most_rows: int) -> int:
     """How many partitions a table gets that an iterative fit scans many times.
 
-    The count follows from the row count alone, so a seeded fit repeats on a cluster of any size.
+    A partition aims at ``least_rows`` until there are 32, and then grows up to ``most_rows``. The
+    count follows from the rows alone, so a seeded fit repeats on a cluster of any size. It is never
+    1, so a small fit merges partial results just as a large one does.
     """
-    return max(1, min(math.ceil(n_rows / least_rows), 32), math.ceil(n_rows / most_rows))
+    return max(2, min(math.ceil(n_rows / least_rows), 32), math.ceil(n_rows / most_rows))
