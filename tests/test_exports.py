@@ -1,4 +1,7 @@
-"""CSV exports read back as the tables that they were written from."""
+"""CSV exports read back as the tables that they were written from.
+
+The odd files and lines are made up for the tests.
+"""
 
 import pytest
 

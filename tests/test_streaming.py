@@ -1,13 +1,23 @@
 """Streams end with the same tables however their rows arrive, and across a stop."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_as_specified, run_sql, stopped_before_publishing, write_inputs
+from tests.support import (
+    assert_as_specified,
+    reports,
+    run_sql,
+    stopped_before_publishing,
+    tuples,
+    write_inputs,
+)
 from yieldcast import sqlspec
 from yieldcast.sources.schemas import SCHEMAS
 from yieldcast.streaming import air, panel, pool
@@ -62,3 +72,24 @@ def test_every_test_row_is_either_scored_or_quarantined(spark, small, tmp_path,
     run_in_three_deliveries(spark, job, small, tmp_path, out, ["panel_test"], refused)
     tables = [store.within("live_forecast").table(name).read() for name in ("forecast", refused)]
     assert sum(table.count() for table in tables) == len(run_sql(small, "FROM panel_test"))
+
+
+def test_a_running_job_waits_for_its_first_file(spark, tmp_path, out):
+    staged = write_inputs(tmp_path / "staged", panel_train=reports({1: range(3)}))
+    arrivals = tmp_path / "panel_train.parquet"
+    arrivals.mkdir()
+    job = partial(panel.stream_latest_window, spark, str(tmp_path), out)
+
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(job, pace=Pace(interval="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        for query in spark.streams.active:
+            try:
+                next(Path(staged).glob("*/*.parquet")).rename(arrivals / "first.parquet")
+                # The first wait may end with a listing that began before the file arrived.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert tuples(running.result(), "plant_id", "n_rows", "is_ready") == [(1, 3, False)]

@@ -73,9 +73,11 @@ def test_patience_counts_from_the_first_best(errors, best_and_last):
 
 def test_forward_selection_takes_the_first_of_equals_and_stops_without_gain():
     gains = {"a": 1, "b": 3, "c": 3, "d": 0, "forced": 5}
-    steps = forward_select(
-        list(gains), lambda sets: [20 - sum(map(gains.get, names)) for names in sets], ["forced"]
-    )
+
+    def score(selected, candidates):
+        return [20 - sum(map(gains.get, [*selected, name])) for name in candidates]
+
+    steps = forward_select(list(gains), score, ["forced"])
     assert [step[:3] for step in steps if step.is_added] == [(1, "b", 12), (2, "c", 9), (3, "a", 8)]
     assert steps[-1] == (4, "d", 8, False)
 
