@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,8 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -74,15 +76,35 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new ``path``, by default in the shared folder, and read them back.
 
     Unlike a checkpoint, the copy has a known size, so Spark can choose between a broadcast and a
-    shuffle for it before it moves the other side of a join.
+    shuffle for it before it moves the other side of a join. The shuffle files behind it are
+    released at once instead of at the next garbage collection.
     """
-    path = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = path or fresh_folder(spark, "stage")
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    switched_here = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    if switched_here:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if switched_here:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
@@ -105,6 +127,15 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[
             pool.shutdown(cancel_futures=True)
 
 
+def broadcast(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Send a value of bounded size once to every executor; a task calls the result to get it.
+
+    Unlike a plain broadcast variable, the value may hold this package's own classes.
+    """
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(pickled.value)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that must be small, and fail instead of cutting it if it is not."""
     collected = rows.limit(limit + 1).collect()
