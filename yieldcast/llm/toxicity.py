@@ -1,8 +1,8 @@
 """Toxicity: a linear classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
 The model is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss so that
-scores are probabilities. A feature says whether an n-gram occurs, not how often, so a long text
-does not dilute an insult.
+scores are probabilities. A feature says whether an n-gram occurs, not how often. Features shrink
+with the root of a text's length, but only within ``_DAMPED_LENGTHS``, so no length hides an insult.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldcast.llm.tables import ids_and_texts, whole_text
-from yieldcast.llm.words import Runs, chunk_slices, chunks, offsets_of
+from yieldcast.llm.words import Runs, chunk_slices, chunks, offsets_of, runs_of
 from yieldcast.sources.scratch import Scratch
 
 THRESHOLD = 0.5
-NGRAM_LENGTHS = range(3, 6)
+NGRAM_LENGTHS = range(3, 8)
 
-_HASH_BITS = 22
+_DAMPED_LENGTHS = (200, 10_000)
+_HASH_BITS = 23
+_COUNT_SHARDS = 256
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHUNK_BYTES = 1 << 18
 _EXAMPLES_PER_TASK = 4_000
@@ -50,7 +53,8 @@ class ToxicityModel:
                 log_odds = np.full(len(texts), self.intercept)
                 for part in chunk_slices(texts, _CHUNK_BYTES):
                     found = _present_ngrams(texts[part], numbers)
-                    np.add.at(log_odds[part], found.owners(), self.weights[found.values])
+                    terms = _values(texts[part], found, self.weights)
+                    np.add.at(log_odds[part], terms.owners(), terms.values)
                 yield pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
         return toxicity(text)
@@ -69,31 +73,44 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000)
 
 
 def train(
-    examples: DataFrame, *, max_features: int = 4_096, penalty: float = 0.01
+    examples: DataFrame,
+    *,
+    min_chi_square: float = 15.0,
+    max_features: int = 30_000,
+    penalty: float = 5.0,
 ) -> ToxicityModel:
-    """Fit a model to rows of ``text`` and ``toxic`` (0 or 1).
+    """Fit a model to rows of ``text`` and ``toxic`` (0 or 1), with both classes weighing the same.
 
-    The features are the ``max_features`` n-grams that depend most on the label, and ``penalty`` is
-    the strength of an elastic net on their scaled values. Rows without a label are ignored, a null
-    text is empty, and a repeated row counts each time. Without both labels, or without any n-gram,
-    the model gives every text the smoothed share of toxic examples: 0.25 if there are no examples.
+    The features are the n-grams whose chi-square against the label reaches ``min_chi_square``, the
+    best ``max_features`` of them. ``penalty`` weighs their squared coefficients against the summed
+    loss. Rows without a label are ignored, a null text is empty, and a repeated row counts each
+    time. Without both labels, or without any such n-gram, the model gives every text the smoothed
+    share of toxic examples: 0.25 if there are no examples.
     """
     label = (F.col("toxic").cast("int") > 0).cast("int").alias("label")
     with Scratch(examples.sparkSession) as scratch:
-        rows = examples.select(whole_text().alias("text"), label).dropna()
-        rows = scratch.keep(rows.hint("rebalance"))
+        rows = scratch.keep(examples.select(whole_text().alias("text"), label).dropna())
         n_rows, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        n_clean = n_rows - n_toxic
-        ngrams, ratios = _log_count_ratios(rows, n_toxic, n_clean, max_features)
-        if not len(ngrams):
-            return ToxicityModel(ngrams, ratios, math.log((n_toxic + 0.5) / (n_clean + 1.5)))
-        vectors = scratch.keep(_scaled_features(rows, ngrams, ratios))
-        learner = LogisticRegression(
-            regParam=penalty, elasticNetParam=0.5, standardization=False, maxIter=50, tol=1e-4
-        )
-        fitted = learner.fit(vectors.coalesce(math.ceil(n_rows / _EXAMPLES_PER_TASK)))
-    weights = fitted.coefficients.toArray() * ratios
-    return ToxicityModel(ngrams[weights != 0], weights[weights != 0], fitted.intercept)
+        n_clean, n_tasks = n_rows - n_toxic, n_rows // _EXAMPLES_PER_TASK + 2
+        prior = math.log((n_toxic + 0.5) / (n_clean + 1.5))
+        constant = ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
+        if not n_toxic or not n_clean:
+            return constant
+        telling = _telling_ngrams(rows.coalesce(n_tasks), n_toxic, n_clean, min_chi_square)
+        best = telling.orderBy(F.desc("chi_square"), "ngram").limit(max_features).toArrow()
+        if not len(best):
+            return constant
+        ngrams, ratios = best["ngram"].to_numpy(), best["ratio"].to_numpy()
+        vectors = scratch.keep(_scaled_features(rows, ngrams, ratios)).coalesce(n_tasks)
+        weight = F.when(F.col("label") == 1, n_clean / n_toxic).otherwise(1.0)
+        fitted = LogisticRegression(
+            regParam=penalty / (2 * n_clean),
+            weightCol="weight",
+            standardization=False,
+            maxIter=60,
+            tol=1e-4,
+        ).fit(vectors.withColumn("weight", weight))
+    return ToxicityModel(ngrams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
 def classify(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -139,37 +156,44 @@ def _present_ngrams(texts: pa.Array, numbers: np.ndarray | None = None) -> Runs:
     return Runs((pairs % (1 << _HASH_BITS)).astype(np.int32), firsts)
 
 
+def _values(texts: pa.Array, found: Runs, scales: np.ndarray) -> Runs:
+    """The scale of each found n-gram, damped by the length of its text."""
+    damping = np.sqrt(1000 / np.clip(pc.utf8_length(texts).to_numpy(), *_DAMPED_LENGTHS))
+    return Runs(scales[found.values] * np.repeat(damping, found.lengths), found.offsets)
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic texts each n-gram occurs."""
+    """In how many of a task's clean and toxic texts each hash occurs, as one array per shard."""
     counts = np.zeros(2 << _HASH_BITS, np.int32)
     for chunk in chunks(batches, _CHUNK_BYTES):
         found = _present_ngrams(chunk["text"])
         labels = np.repeat(chunk["label"].to_numpy(), found.lengths)
         np.add.at(counts, 2 * found.values + labels, np.int32(1))
-    clean, toxic = counts[::2], counts[1::2]
-    seen = np.flatnonzero(clean + toxic)
-    yield pa.record_batch({"ngram": seen, "clean": clean[seen], "toxic": toxic[seen]})
-
-
-def _log_count_ratios(
-    rows: DataFrame, n_toxic: int, n_clean: int, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the largest chi-square against the label, and their naive Bayes ratios."""
-    if not n_toxic or not n_clean:
-        return np.empty(0, np.int64), np.empty(0)
-    counts = rows.mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
-    toxic, clean, n_rows = F.sum("toxic"), F.sum("clean"), n_toxic + n_clean
-    # Smoothing in proportion to the classes keeps a rare n-gram from favouring the smaller one.
-    ratio = F.log((toxic / n_toxic + 2 / n_rows) / (clean / n_clean + 2 / n_rows))
-    share = (toxic + clean + 1) / (n_rows + 2)
-    chi_square = (toxic / n_toxic - clean / n_clean) ** 2 / (share * (1 - share))
-    ranked = counts.groupBy("ngram").agg(ratio.alias("ratio"), chi_square.alias("chi_square"))
-    best = ranked.orderBy(F.desc("chi_square"), "ngram").limit(max_features).toArrow()
-    return best["ngram"].to_numpy(), best["ratio"].to_numpy()
+    for shard, own in enumerate(np.split(counts, _COUNT_SHARDS)):
+        yield pa.record_batch({"shard": [shard], "counts": [own]})
+
+
+def _telling_ngrams(rows: DataFrame, n_toxic: int, n_clean: int, least: float) -> DataFrame:
+    """Each ``ngram`` with a ``chi_square`` of at ``least`` so much, and its log-count ``ratio``."""
+    n_rows = n_toxic + n_clean
+
+    def judge(shard: pa.Table) -> pa.Table:
+        counts = runs_of(shard["counts"]).values.reshape(len(shard), -1, 2).sum(axis=0)
+        clean, toxic = (counts / (n_clean, n_toxic)).T
+        both = (counts.sum(axis=1) + 1) / (n_rows + 2)
+        chi_square = (toxic - clean) ** 2 / (both * (1 - both)) * (n_toxic * n_clean / n_rows)
+        kept = np.flatnonzero((chi_square >= least) & (toxic != clean))
+        # Smoothing in proportion to the classes keeps a rare n-gram from favouring the smaller one.
+        ratio = np.log((toxic[kept] + 2 / n_rows) / (clean[kept] + 2 / n_rows))
+        ngram = kept + shard["shard"][0].as_py() * len(counts)
+        return pa.table({"ngram": ngram, "ratio": ratio, "chi_square": chi_square[kept]})
+
+    shards = rows.mapInArrow(_count_ngrams, "shard long, counts array<int>").groupBy("shard")
+    return shards.applyInArrow(judge, "ngram long, ratio double, chi_square double")
 
 
 def _scaled_features(rows: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """``label`` and ``features``: a sparse vector with the ratio of each n-gram that occurs."""
+    """``label`` and ``features``: a sparse vector with the damped ratio of each found n-gram."""
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _numbering(ngrams)
@@ -179,7 +203,7 @@ def _scaled_features(rows: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) ->
                 "type": np.zeros(len(chunk), np.int8),
                 "size": np.full(len(chunk), len(ratios), np.int32),
                 "indices": found.to_arrow(),
-                "values": Runs(ratios[found.values], found.offsets).to_arrow(),
+                "values": _values(chunk["text"], found, ratios).to_arrow(),
             }
             features = pa.record_batch(sparse_vector).to_struct_array()
             yield pa.record_batch({"label": chunk["label"], "features": features})
