@@ -3,7 +3,8 @@
 The rare word n-grams of the items are seeds. A seed that a document holds places the item on a
 passage, and Smith-Waterman alignment of the two decides. Words are compared without case and
 punctuation. Items are taken in blocks of bounded size, and each block is hash-joined to the corpus
-where it lies: no text is shuffled, and an item that a third of all documents quote makes no hot key.
+where it lies: no text is shuffled, and an item that a third of all documents quote makes no hot
+key.
 
 Null and empty texts, and items shorter than a seed, match nothing. Texts of any length are searched
 whole. Repeated items count once. Each document row is judged by itself, so repeated rows are

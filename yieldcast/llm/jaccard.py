@@ -138,7 +138,9 @@ def _distinct_sets(
     return sets.where("matches > 0").drop("digest"), members.drop("digest")
 
 
-def cheapest_matches(sizes: np.ndarray, frequencies: pa.Array, similarity: Similarity) -> np.ndarray:
+def cheapest_matches(
+    sizes: np.ndarray, frequencies: pa.Array, similarity: Similarity
+) -> np.ndarray:
     """How many shared prefix shingles each set should ask for; 0 for one that can have no link.
 
     Probing a prefix costs the length of its lists. A candidate that must be in ``m`` of them makes
@@ -230,12 +232,16 @@ def _all_candidates(lists: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs from different components that pass the length and multi-match prefix filters.
 
     Members of a list's largest component never meet each other: the join key has a side, and they
-    probe only the side of the outsiders. A long list is cut into tiles, which go to different tasks.
+    probe only the side of the outsiders. A long list is cut into tiles, which go to different
+    tasks.
     """
     own = "struct(node, n_shingles, matches, rest, component)"
     is_inside = "component = lead.component"
     index = lists.where("indexed").selectExpr(
-        "shingle", f"{is_inside} AS side", "explode(sequence(0, n_tiles - 1)) AS tile", f"{own} AS a"
+        "shingle",
+        f"{is_inside} AS side",
+        "explode(sequence(0, n_tiles - 1)) AS tile",
+        f"{own} AS a",
     )
     probes = lists.selectExpr(
         "shingle",

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldcast.llm import decontamination, jaccard, mixing, secret_scan, toxicity
+from yieldcast.llm import decontamination, jaccard, licenses, mixing, quality, secret_scan, toxicity
 from yieldcast.llm.secret_examples import starter_findings
 from yieldcast.llm.tables import read_table
 from yieldcast.sources.files import Location
 
 
 def is_held_out() -> Column:
-    """A fifth of all ids, whose labels no model learns from, so that they can measure it."""
+    """A fifth of all ids, whose toxicity labels are kept for measuring the classifier."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
@@ -49,6 +49,11 @@ def source_mix(
     return mixing.plan_mix(read_table(spark, input_dir, "documents"), recipe).report()
 
 
+def license_labels(spark: SparkSession, input_dir: str, *, percent: int = 80) -> DataFrame:
+    """Label every document with the licenses whose phrases or notices it contains."""
+    return licenses.scan(read_table(spark, input_dir, "documents"), percent=percent)
+
+
 def near_duplicate_groups(
     spark: SparkSession, input_dir: str, *, similarity: jaccard.Similarity = jaccard.Similarity()
 ) -> DataFrame:
@@ -56,6 +61,12 @@ def near_duplicate_groups(
     return jaccard.near_duplicate_groups(read_table(spark, input_dir, "documents"), similarity)
 
 
+def quality_scores(spark: SparkSession, input_dir: str, *, quantile: float = 0.9) -> DataFrame:
+    """Judge every document by its perplexity under models of the documents labelled as good."""
+    trusted = read_table(spark, input_dir, "labels").where(F.col("quality") == 1)
+    return quality.classify(read_table(spark, input_dir, "documents"), trusted, quantile=quantile)
+
+
 def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     """List everything that looks like a credential, with the forest's verdict on it."""
     docs = read_table(spark, input_dir, "documents")

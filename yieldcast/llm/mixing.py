@@ -149,7 +149,8 @@ def _with_running_words(rows: DataFrame, *order: str) -> DataFrame:
     Rows are sorted into ranges. Only the ranges' totals, a row per shuffle partition, meet in one
     task. The checkpoint pins the sampled range bounds for both readers.
     """
-    ranged = checkpointed(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranged = checkpointed(ranged.withColumn("part", F.spark_partition_id()))
     totals = ranged.groupBy("part").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     across = Window.orderBy("part")
     before = totals.select(

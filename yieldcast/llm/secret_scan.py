@@ -132,7 +132,7 @@ def train(
 
 
 def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
-    """``doc_id``, ``value``, ``before``, ``after`` and ``path`` of every candidate, for labelling."""
+    """``doc_id``, ``value``, ``before``, ``after`` and ``path`` of each candidate, to label."""
     rows = docs.selectExpr("doc_id", f"{_parts(path_col)} AS p")
     return rows.selectExpr("doc_id", f"inline({_CANDIDATES})")
 
