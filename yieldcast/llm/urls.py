@@ -57,7 +57,8 @@ def canonical(url: Column) -> Column:
     path = F.regexp_replace(path, r"/\.?(?=/|$)", "")
     parameters = F.split(F.regexp_extract(url, _PARTS, 3), "&")
     parameters = F.filter(parameters, lambda own: (own != "") & ~own.rlike(_TRACKING))
-    return F.when(host != "", F.concat(host, path, F.lit("?"), F.array_join(F.sort_array(parameters), "&")))
+    query = F.array_join(F.sort_array(parameters), "&")
+    return F.when(host != "", F.concat(host, path, F.lit("?"), query))
 
 
 def judge(
@@ -75,13 +76,15 @@ def judge(
     Repeated rows and null ids keep their rows. Entries of the lists may repeat; one without a host
     or a known verdict is ignored, and a rule's null path is empty.
     """
-    rules = rules.select(_ascii_lower(whole_text("host")).alias("host"), whole_text("path").alias("path"), "verdict")
+    rule_host = _ascii_lower(whole_text("host")).alias("host")
+    rules = rules.select(rule_host, whole_text("path").alias("path"), "verdict")
     rules = rules.where("host != ''")
     entries = materialized(_entries(rules, listed))
 
     url = whole_text("url")
     page = F.struct("page_id", F.xxhash64(url).alias("url_hash")).alias("page")
-    parsed = pages.select(page, url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
+    parts = host_of(url).alias("host"), path_of(url).alias("path")
+    parsed = pages.select(page, url.alias("url"), *parts)
     keys = _rule_keys(rules)
     keys = keys if listed is None else F.array_append(keys, canonical(F.col("url")))
     probes = parsed.select("page", F.explode(keys).alias("key"))
