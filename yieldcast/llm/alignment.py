@@ -21,7 +21,7 @@ class Alignments(NamedTuple):
 
 
 def align(query: np.ndarray, passages: np.ndarray) -> Alignments:
-    """Align ``query`` with every row of ``passages``. Of equal scores the latest start wins.
+    """Align ``query`` with every row of ``passages``. Of equal scores the earliest end wins.
 
     One row of the matrix is kept. With a linear gap cost, the gaps along that row are a running
     maximum, so a word of the query takes a few array operations for all passages together.
@@ -36,8 +36,9 @@ def align(query: np.ndarray, passages: np.ndarray) -> Alignments:
         row = np.maximum(row + GAP * _SCALE, places)
         np.maximum(row[:, 1:], diagonal, out=row[:, 1:])
         row = np.maximum.accumulate(row - gaps, axis=1) + gaps
-        peaks = row.argmax(axis=1)
-        heights = row[each, peaks]
-        ends = np.where(heights > best, peaks, ends)
-        best = np.maximum(heights, best)
+        peaks = (row // _SCALE).argmax(axis=1)
+        gains = row[each, peaks] // _SCALE - best // _SCALE
+        is_tighter = (peaks == ends) & (row[each, peaks] > best)
+        is_better = (gains > 0) | ((gains == 0) & (peaks < ends)) | is_tighter
+        best, ends = np.where(is_better, row[each, peaks], best), np.where(is_better, peaks, ends)
     return Alignments(best // _SCALE, best % _SCALE, ends - 1)
