@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,18 @@ from yieldcast.sources.scratch import Scratch
 _EDGES_PER_TASK = 2_000_000
 
 
+def spanning_links(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Thin out one task's links before they are shuffled: each node to the least one it reaches."""
+    nodes, ends = np.unique([ones, others], return_inverse=True)
+    ends, least = ends.reshape(2, -1), np.arange(len(nodes))
+    while (least[ends[0]] != least[ends[1]]).any():
+        np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+    has_root = least != np.arange(len(nodes))
+    return nodes[has_root], nodes[least[has_root]]
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component``, the least node it reaches, for all nodes but those least ones.
 

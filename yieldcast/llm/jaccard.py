@@ -1,51 +1,42 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-The method is the adaptive prefix filter of Wang, Li and Feng, "Can We Beat the Prefix Filtering?"
-(2012). With shingles in one global order, two sets that overlap in ``o`` shingles share at least
-``m`` among the first ``size - o + m`` of each. Every document chooses its own ``m`` by estimated
-cost, and a pair is verified only if its prefixes share the smaller of the two.
+Exact copies become one *node*. Each node's shingles are put in a global order (``shingles``), and
+it chooses how long a prefix to use (``prefixes``). Nodes with like prefixes are packed into tiles
+of bounded size. The prefix join then pairs tiles, not documents, and the task that gets a pair of
+tiles filters and verifies their sets. So a group of near copies never turns into a row per pair.
 
 Words are what ASCII white space parts, with A to Z in lower case. A text with fewer words than a
 shingle is one shingle. A null text, or one without words, has none and is linked with nothing, not
 even its copies. Rows without an id are left out. Repeated rows count once; an id that comes with
-several texts is linked through each of them.
+several texts has a row for each of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.llm.components import connected_components
+from yieldcast.llm import prefixes
+from yieldcast.llm.components import connected_components, spanning_links
+from yieldcast.llm.prefixes import Similarity, Tile
 from yieldcast.llm.shingles import ordered_sets
 from yieldcast.llm.tables import filter_by_keys, ids_and_texts, salted_lookup
-from yieldcast.llm.words import offsets_of, runs_of
+from yieldcast.llm.words import runs_of
 from yieldcast.session import materialized
 from yieldcast.sources.scratch import Scratch
 
-# The prefix lists are joined in full once that makes no more than so many rows per prefix shingle.
-_AFFORDABLE_FAN_OUT = 2
-_POSTINGS_PER_TILE = 256
+_SETS_PER_TILE = 256
+_ROWS_PER_BATCH = 50_000
 
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link when their sets of ``shingle_words`` words have ``percent`` in common."""
-
-    shingle_words: int = 5
-    percent: int = 75
-    max_matches: int = 16
-
-    def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.max_matches) < 1:
-            raise ValueError(f"percent must be from 1 to 100, and the others positive: {self}")
+# A shingle is crowded if the prefixes of more tiles have it, a component large with more nodes.
+_CROWD = 32
+_IS_INSIDE = "((component = lead.component) IS TRUE)"
 
 
 class Links(NamedTuple):
@@ -58,15 +49,13 @@ class Links(NamedTuple):
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
     """The join itself: ``doc_id``, ``other_id``, ``jaccard``; and ``doc_id``, ``representative``.
 
-    A group of near copies has quadratically many pairs. ``near_duplicate_groups`` avoids them.
+    A group of near copies has quadratically many links. ``near_duplicate_groups`` avoids them.
     """
     with Scratch(docs.sparkSession) as scratch:
         sets, members = _distinct_sets(docs, similarity, scratch)
-        postings = scratch.keep(_postings(sets, similarity))
-        lists = _open_lists(postings.withColumn("component", F.col("node")), scratch)
-        pairs = _verified(_all_candidates(lists, similarity), sets, similarity).selectExpr(
-            "least(node, other) AS doc_id", "greatest(node, other) AS other_id", "jaccard"
-        )
+        index = _Index(sets, _no_components(sets), similarity, scratch)
+        pairs = index.links(index.all_candidates(), spanning=False)
+        pairs = pairs.selectExpr("node AS doc_id", "other AS other_id", "jaccard")
         members = members.selectExpr("doc_id", "node AS representative")
         return Links(materialized(pairs), materialized(members))
 
@@ -74,27 +63,24 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Lin
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
-    The result is that of verifying every pair, but pairs already known to be connected are never
-    formed. While the full join would be costly, each document first tries only its most promising
-    candidate, which gathers a group of near copies in linear work. All candidates that still lie in
-    different components are then verified.
+    The result is that of verifying every pair, but tiles that lie within one component are never
+    paired. While crowded shingles would make the join costly, each tile first tries only its most
+    promising partner, which gathers a huge group of near copies in linear work. The last pass takes
+    all candidates that are left.
     """
     with Scratch(docs.sparkSession) as scratch:
         sets, members = _distinct_sets(docs, similarity, scratch)
-        postings = scratch.keep(_postings(sets, similarity))
-        components = postings.selectExpr("node", "node AS component").limit(0)
-        affordable, last_cost = _AFFORDABLE_FAN_OUT * postings.count(), math.inf
-        is_complete = False
-        while not is_complete:
-            lists = _open_lists(_labelled(postings.join(components, "node", "left")), scratch)
-            cost = lists.agg(F.sum("fan_out")).first()[0] or 0
-            is_complete, last_cost = cost <= affordable or cost > last_cost / 2, cost
-            pairs = _all_candidates(lists, similarity) if is_complete else _best_candidates(lists)
-            links = _verified(pairs, sets, similarity).select("node", "other")
+        components, last_cost, is_last = _no_components(sets), math.inf, False
+        while not is_last:
+            index = _Index(sets, components, similarity, scratch)
+            cost = index.crowded_pairs()
+            is_last, last_cost = cost <= index.postings.count() or cost > last_cost / 2, cost
+            pairs = index.all_candidates() if is_last else index.best_candidates()
+            links = index.links(pairs, spanning=True)
             components = connected_components(links.union(components), scratch)
-        found = _labelled(salted_lookup(members, components, "node", "doc_id", "left"))
-        component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-        return materialized(found.select("doc_id", "n_shingles", component.alias("component_id")))
+        found = salted_lookup(members, components, "node", "doc_id", "left")
+        component = "IF(n_shingles > 0, coalesce(component, node), doc_id) AS component_id"
+        return materialized(found.selectExpr("doc_id", "n_shingles", component))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -112,16 +98,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return filter_by_keys(kept, repeated, "anti").union(once)
 
 
-def _labelled(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("component", F.coalesce("component", "node"))
+def _no_components(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("node", "node AS component").limit(0)
 
 
 def _distinct_sets(
     docs: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """The ordered set of each distinct text, a ``node``; and each document with its node."""
+    """The ordered set of each node that could have a link; and each document with its node."""
     digest = F.unhex(F.sha2("text", 256))
-    texts = ids_and_texts(docs).dropna().withColumn("digest", digest)
+    texts = ids_and_texts(docs).where("doc_id IS NOT NULL").withColumn("digest", digest)
     digests = scratch.keep(texts.select("doc_id", "digest", F.octet_length("text").alias("size")))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     copies = salted_lookup(digests, firsts.where("n > 1"), "digest", "doc_id")
@@ -130,7 +116,7 @@ def _distinct_sets(
     distinct = filter_by_keys(texts, copies, "anti").withColumnRenamed("doc_id", "node")
     n_bytes = digests.agg(F.sum("size")).first()[0] or 0
     sets = ordered_sets(distinct, n_bytes, similarity.shingle_words, similarity.percent)
-    sets = scratch.keep(sets.withColumn("matches", _matches(similarity)).drop("frequencies"))
+    sets = scratch.keep(_with_prefix_choice(sets, similarity))
 
     nodes = sets.select("digest", "node", "n_shingles")
     members = nodes.withColumn("doc_id", F.col("node"))
@@ -138,133 +124,153 @@ def _distinct_sets(
     return sets.where("matches > 0").drop("digest"), members.drop("digest")
 
 
-def cheapest_matches(
-    sizes: np.ndarray, frequencies: pa.Array, similarity: Similarity
-) -> np.ndarray:
-    """How many shared prefix shingles each set should ask for; 0 for one that can have no link.
-
-    Probing a prefix costs the length of its lists. A candidate that must be in ``m`` of them makes
-    at most an ``m``-th of those entries, and verifying it costs the size of the set. So a prefix
-    grows over rare shingles, and stops short of boilerplate.
-    """
-    lists = runs_of(frequencies)
-    entries_before = offsets_of(lists.values - 1)
-    overlap = -(-similarity.percent * sizes // 100)[:, None]
-    matches = np.arange(1, similarity.max_matches + 1)
-    starts, n_shared = lists.offsets[:-1, None], lists.lengths[:, None]
-    ends = starts + np.clip(n_shared - overlap + matches, 0, n_shared)
-    entries = entries_before[ends] - entries_before[starts]
-    cost = np.where(matches <= overlap, entries + sizes[:, None] * (entries / matches), np.inf)
-    return np.where(lists.lengths > 0, matches[cost.argmin(axis=1)], 0)
-
-
-def _matches(similarity: Similarity) -> Column:
-    @F.arrow_udf("long")
-    def choose(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for sizes, frequencies in batches:
-            yield pa.array(cheapest_matches(sizes.to_numpy(), frequencies, similarity))
-
-    return choose("n_shingles", "frequencies")
-
-
-def _overlap(size: str, other_size: str, percent: int) -> str:
-    """SQL for the least intersection at which sets of two sizes link."""
-    return f"({percent} * ({size} + {other_size}) + {99 + percent}) DIV {100 + percent}"
-
-
-def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per shared ``shingle`` of each prefix; ``rest`` counts the set from that shingle on.
-
-    As the smaller set of a pair, a set needs a larger overlap and so a shorter prefix. Only those
-    shingles are ``indexed``.
+def _with_prefix_choice(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    @F.arrow_udf("matches long, anchor long")
+    def choose(n_shingles: pa.Array, shared: pa.Array, frequencies: pa.Array) -> pa.Array:
+        sizes, counts = n_shingles.to_numpy(), runs_of(frequencies)
+        matches = prefixes.cheapest_matches(sizes, counts, similarity)
+        lengths = np.maximum(counts.lengths - similarity.least_overlap(sizes) + matches, 0)
+        anchors = prefixes.anchors(runs_of(shared), counts, lengths)
+        return pa.record_batch({"matches": matches, "anchor": anchors}).to_struct_array()
+
+    chosen = sets.withColumn("choice", choose("n_shingles", "shared", "frequencies"))
+    return chosen.select("node", "digest", "n_shingles", "shared", "choice.*")
+
+
+class _Index:
+    """Sets in ``tiles``, the ``postings`` of the tiles' prefixes, and the ``crowded`` shingles."""
+
+    def __init__(
+        self, sets: DataFrame, components: DataFrame, similarity: Similarity, scratch: Scratch
+    ):
+        self.similarity = similarity
+        self.tiles = scratch.keep(_tiles(sets, components, similarity))
+        self.postings = scratch.keep(_postings(self.tiles, similarity))
+        lengths = self.postings.groupBy("shingle").count()
+        crowded = scratch.keep(lengths.where(F.col("count") > _CROWD).select("shingle"))
+        self.crowded = scratch.keep(_leads(filter_by_keys(self.postings, crowded, "semi")))
+
+    def crowded_pairs(self) -> int:
+        """About how many rows the crowded shingles would add to the join."""
+        return self.crowded.selectExpr("coalesce(sum(double(n) * n_outside), 0)").first()[0]
+
+    def best_candidates(self) -> DataFrame:
+        """For each tile, the tile that leads most of its crowded shingles."""
+        met = self.postings.join(self.crowded, "shingle").where(f"NOT {_IS_INSIDE}")
+        votes = met.where("tile != lead.tile").groupBy("tile", F.col("lead.tile").alias("other"))
+        best = F.max(F.struct("count", "other"))["other"]
+        return votes.count().groupBy("tile").agg(best.alias("other"))
+
+    def all_candidates(self) -> DataFrame:
+        """The pairs of tiles whose prefixes share as many shingles as any of their sets asks for.
+
+        Tiles inside a shingle's leading component never meet each other: the join key has a side,
+        and they probe only that of the outsiders. A crowded shingle is salted.
+        """
+        lists = self.postings.join(self.crowded, "shingle", "left")
+        n_salts, own = f"coalesce(n DIV {_CROWD}, 1)", "struct(tile, component, matches)"
+        index = lists.where("indexed").selectExpr(
+            "shingle",
+            f"{_IS_INSIDE} AS side",
+            f"explode(sequence(0, {n_salts} - 1)) AS salt",
+            f"{own} AS a",
+        )
+        probes = lists.selectExpr(
+            "shingle",
+            f"explode(IF({_IS_INSIDE}, array(false), array(false, true))) AS side",
+            f"pmod(tile, {n_salts}) AS salt",
+            f"{own} AS b",
+        )
+        met = probes.join(index, ["shingle", "side", "salt"])
+        met = met.where("a.tile != b.tile AND (a.component = b.component) IS NOT TRUE")
+        has_enough = F.count("*") >= F.min(F.least("a.matches", "b.matches"))
+        pairs = met.groupBy("a.tile", "b.tile").agg(has_enough).toDF("a", "b", "has_enough")
+        pairs = pairs.where("has_enough")
+        return pairs.selectExpr("least(a, b) AS tile", "greatest(a, b) AS other").distinct()
+
+    def links(self, pairs: DataFrame, spanning: bool) -> DataFrame:
+        """The links within every tile and between ``pairs``: all, or just enough to connect."""
+        similarity = self.similarity
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                for members, partners in zip(*batch.columns, strict=True):
+                    one = Tile.of(members)
+                    other = Tile.of(partners) if partners.is_valid else one
+                    a, b, jaccard = prefixes.links(one, other, similarity)
+                    if spanning:
+                        yield dict(zip(("node", "other"), spanning_links(a, b), strict=True))
+                    else:
+                        once = (a < b) | partners.is_valid
+                        low, high = np.minimum(a, b)[once], np.maximum(a, b)[once]
+                        yield {"node": low, "other": high, "jaccard": jaccard[once]}
+
+        others = self.tiles.selectExpr("tile AS other", "members AS partners")
+        between = salted_lookup(pairs, others, "other", "tile").join(self.tiles, "tile")
+        within = self.tiles.where("size(members) > 1").select("members")
+        both = between.select("members", "partners").unionByName(within, allowMissingColumns=True)
+        schema = "node long, other long" + ("" if spanning else ", jaccard double")
+        return both.mapInArrow(lambda batches: _batched(compare(batches)), schema)
+
+
+def _tiles(sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets of an anchor, dealt into as many tiles as they need.
+
+    The sets of a large component get tiles of their own, which carry that ``component``.
     """
-    with_smaller = f"({similarity.percent} * n_shingles + 99) DIV 100"
-    with_larger = _overlap("n_shingles", "n_shingles", similarity.percent)
-    prefix = f"slice(shared, 1, int(size(shared) - {with_smaller} + matches))"
-    own = ("node", "n_shingles", "matches")
-    rows = sets.selectExpr(*own, "size(shared) AS n_shared", f"{prefix} AS prefix")
-    rows = rows.selectExpr(*own, "n_shared", "posexplode_outer(prefix) AS (place, shingle)")
-    return rows.selectExpr(
-        *own,
-        "shingle",
-        "n_shared - place AS rest",
-        f"n_shared >= {with_larger} AND n_shared - place + matches > {with_larger} AS indexed",
+    large = components.groupBy("component").count().where(F.col("count") > _CROWD)
+    in_large = salted_lookup(components, large.select("component"), "component", "node")
+    sets = sets.join(in_large, "node", "left").withColumn("kin", F.xxhash64("anchor", "component"))
+    share = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / _SETS_PER_TILE))
+    split = sets.groupBy("kin").agg(F.ceil(F.sum(share.cast("decimal(20, 8)"))).alias("n_tiles"))
+    sets = salted_lookup(sets, split.where("n_tiles > 1"), "kin", "node", "left")
+    tile = F.xxhash64("kin", F.pmod(F.hash("node"), "n_tiles")).alias("tile")
+    members = F.collect_list(F.struct("node", "n_shingles", "matches", "shared"))
+    return sets.groupBy(tile, "component").agg(members.alias("members"))
+
+
+def _postings(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings of each tile, whose ``centrality`` is the most that any of its sets shares."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            each = (prefixes.postings(Tile.of(own), similarity) for own in batch["members"])
+            each = (own | {"row": np.full(len(own["shingle"]), no)} for no, own in enumerate(each))
+            for found in _batched(each):
+                of_tile = batch.drop_columns("members").take(found["row"])
+                found = found.drop_columns("row")
+                names = found.column_names + of_tile.column_names
+                yield pa.record_batch(found.columns + of_tile.columns, names)
+
+    centrality = "array_max(transform(members, own -> size(own.shared) / own.n_shingles))"
+    tiles = tiles.selectExpr("tile", "component", f"{centrality} AS centrality", "members")
+    return tiles.mapInArrow(
+        post,
+        "shingle long, matches long, indexed boolean, tile long, component long, centrality double",
     )
 
 
-def _open_lists(postings: DataFrame, scratch: Scratch) -> DataFrame:
-    """The postings of the shingles that can still connect two components.
-
-    Each list has a ``lead``: of its largest component, the set with most shingles from there on.
-    """
-    member = F.struct("rest", (-F.col("n_shingles")).alias("brevity"), "node", "matches")
+def _leads(postings: DataFrame) -> DataFrame:
+    """Each shingle's ``lead``: the most central tile of its largest component, if any."""
     parts = postings.groupBy("shingle", "component").agg(
         F.count("*").alias("n"),
-        F.count_if("indexed").alias("n_indexed"),
-        F.max(member).alias("member"),
+        F.count("component").alias("n_inside"),
+        F.max(F.struct("centrality", "tile")).alias("best"),
     )
     lists = parts.groupBy("shingle").agg(
-        F.sum("n").alias("n"),
-        F.sum("n_indexed").alias("n_indexed"),
-        F.max(F.struct("n", "member", "component")).alias("lead"),
-    )
-    lists = lists.selectExpr(
-        "shingle",
-        "lead",
-        "least(n - lead.n, n_indexed) AS fan_out",
-        f"n DIV {_POSTINGS_PER_TILE} + 1 AS n_tiles",
-    )
-    return scratch.keep(salted_lookup(postings, lists.where("fan_out > 0"), "shingle", "node"))
-
-
-def _best_candidates(lists: DataFrame) -> DataFrame:
-    """For each set, a lead of the other component that it shares most prefix shingles with."""
-    outsiders = lists.where("component != lead.component")
-    met = outsiders.groupBy("node", "matches", "lead.component").agg(
-        F.count("*").alias("n_common"), F.max("lead.member").alias("member")
+        F.sum("n").alias("n"), F.max(F.struct("n_inside", "best.tile", "component")).alias("lead")
     )
-    met = met.where("n_common >= least(matches, member.matches)")
-    best = F.max(F.struct("n_common", "member"))
-    return met.groupBy("node").agg(best["member"]["node"].alias("other"))
-
-
-def _all_candidates(lists: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components that pass the length and multi-match prefix filters.
-
-    Members of a list's largest component never meet each other: the join key has a side, and they
-    probe only the side of the outsiders. A long list is cut into tiles, which go to different
-    tasks.
-    """
-    own = "struct(node, n_shingles, matches, rest, component)"
-    is_inside = "component = lead.component"
-    index = lists.where("indexed").selectExpr(
-        "shingle",
-        f"{is_inside} AS side",
-        "explode(sequence(0, n_tiles - 1)) AS tile",
-        f"{own} AS a",
-    )
-    probes = lists.selectExpr(
-        "shingle",
-        f"explode(IF({is_inside}, array(false), array(false, true))) AS side",
-        "pmod(xxhash64(node), n_tiles) AS tile",
-        f"{own} AS b",
-    )
-    needed = "least(a.matches, b.matches)"
-    overlap = _overlap("a.n_shingles", "b.n_shingles", similarity.percent)
-    met = probes.join(index, ["shingle", "side", "tile"]).where(
-        f"""a.component != b.component
-        AND (a.n_shingles, a.node) < (b.n_shingles, b.node)
-        AND 100 * a.n_shingles >= {similarity.percent} * b.n_shingles
-        AND least(a.rest, b.rest) + {needed} > {overlap}"""
-    )
-    met = met.selectExpr("b.node AS node", "a.node AS other", f"{needed} AS needed")
-    return met.groupBy(met.columns).count().where("count >= needed").select("node", "other")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    others = sets.selectExpr("node AS other", "n_shingles AS n_other", "shared AS other_shared")
-    both = salted_lookup(pairs, others, "other", "node").join(sets, "node")
-    common = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    total = F.col("n_shingles") + F.col("n_other")
-    linked = both.where((100 + similarity.percent) * common >= similarity.percent * total)
-    return linked.select("node", "other", (common / (total - common)).alias("jaccard"))
+    return lists.withColumn("n_outside", F.expr("n - lead.n_inside"))
+
+
+def _batched(parts: Iterable[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Many short tables, given by their columns, as a few record batches."""
+    waiting, n_rows = [], 0
+    for part in parts:
+        waiting.append(pa.record_batch(part))
+        n_rows += len(waiting[-1])
+        if n_rows >= _ROWS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield pa.concat_batches(waiting)
