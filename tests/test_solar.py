@@ -40,6 +40,13 @@ def test_figures_are_found_in_any_layout(spark):
     assert [row[3:] for row in parsed(spark, pages)] == [(*FIGURES, None)] * len(pages)
 
 
+def test_spans_may_nest_to_any_depth(spark):
+    layouts = [SPAN.format("<span>" * n + "{}" + "</span>" * n) for n in (2, 5, 300)]
+    layouts += [SPAN.format("<span></span><span><span>{}</span></span>"), f"<span>unclosed {SPAN}"]
+    pages = [page(layout, texts) for layout in layouts for texts in (TEXTS, (*TEXTS, "9.9"))]
+    assert [row[3:] for row in parsed(spark, pages)] == [(*FIGURES, None)] * len(pages)
+
+
 def test_bad_pages_say_why(spark):
     reasons = {
         None: "no_figures",

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 def span_contents(html: Column | str, css_class: str) -> Column:
     """The inner HTML of every closed ``span`` with ``css_class``, in document order.
 
-    A span may hold other tags, including one level of other spans. All repetition is possessive,
-    so a long or cut page costs neither backtracking nor stack.
+    The page is cut into pieces that each begin with a span tag, and the depth is tracked over
+    those, so spans may nest without limit. All repetition in the patterns is possessive, so a long
+    or cut page costs neither backtracking nor stack.
     """
     span = "(?i:span)"
     name = re.escape(css_class)
@@ -21,11 +22,34 @@ def span_contents(html: Column | str, css_class: str) -> Column:
     other_attribute = rf"\s++(?!{class_is})[^\s=>]++(?:\s*+=\s*+{value})?"
     classes = "|".join(rf"{q}(?:[^{q}]*?\s)??{name}(?:\s[^{q}]*+)?{q}" for q in "\"'")
     tag_end = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-    close = rf"</{span}\s*+>"
-    no_span = rf"[^<]++|<(?!/?{span}[\s>])"
-    content = rf"(?:{no_span}|<{span}{tag_end}(?:{no_span})*+{close})*+"
-    opening = rf"<{span}(?:{other_attribute})*+\s++{class_is}(?:{classes}){tag_end}"
-    return F.regexp_extract_all(html, F.lit(f"{opening}({content}){close}"), 1)
+    opening = rf"\A<{span}(?:{other_attribute})*+\s++{class_is}(?:{classes}){tag_end}"
+    piece = rf"<(?:/{span}\s*+>|{span}(?=[\s>]){tag_end})(?:[^<]++|<(?!/?{span}[\s>]))*+"
+
+    def contents(pieces: Column) -> Column:
+        def content(first: Column, no: Column) -> Column:
+            rest = F.slice(pieces, no + 1, F.size(pieces))
+            is_flat = F.get(pieces, no + 1).startswith("</")
+            element = F.when(is_flat, first).otherwise(_until_closed(rest))
+            return F.when(first.rlike(opening), F.regexp_replace(element, opening, ""))
+
+        return F.array_compact(F.transform(pieces, content))
+
+    # As the element of a one-element array, the pieces are computed once and not per use.
+    return F.transform(F.array(F.regexp_extract_all(html, F.lit(piece), 0)), contents)[0]
+
+
+def _until_closed(pieces: Column) -> Column:
+    """The pieces before the tag that closes the first one, joined; null if none does."""
+
+    def step(seen: Column, piece: Column) -> Column:
+        depth = seen[0] + F.when(piece.startswith("</"), -1).otherwise(1)
+        return F.when((seen[0] == 0) & (seen[1] > 0), seen).otherwise(F.array(depth, seen[1] + 1))
+
+    def joined(seen: Column) -> Column:
+        return F.when(seen[0] == 0, F.array_join(F.slice(pieces, 1, seen[1] - 1), ""))
+
+    depth_and_count = F.array(F.lit(0), F.lit(0))
+    return F.aggregate(pieces, depth_and_count, step, joined)
 
 
 def visible_text(fragment: str) -> str:
