@@ -137,6 +137,11 @@ def read_submission(store: Store, exp_id: str) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(Path(folder).glob("*.csv"))), ignore_index=True)
 
 
+def rows_written(folder: str) -> int:
+    """The rows of all Parquet files below a folder, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -113,13 +113,13 @@ def test_statistics_of_short_constant_offset_and_much_repeated_days(spark, tmp_p
         np.testing.assert_allclose(found, expected, rtol=1e-6, atol=1e-9)
 
 
-def test_a_stopped_refresh_resumes_and_rewrites_only_what_it_touches(spark, odd, out, store):
+def test_a_stopped_refresh_resumes_and_adds_each_delivery_once(spark, odd, out, store):
     with stopped_before_publishing("air_daily_current"):
         cleaning.air_daily_refresh(spark, odd, out)
     assert_as_specified(cleaning.air_daily_refresh(spark, odd, out), odd, "air_daily_refresh")
 
     folders = store.table("air_daily_current").folders()
-    assert len({folder.rsplit("/", 1)[0] for folder in folders}) == 2
+    assert len({folder.rsplit("/", 1)[0] for folder in folders}) == 3
     cleaning.air_daily_refresh(spark, odd, out)
     assert store.table("air_daily_current").folders() == folders
 

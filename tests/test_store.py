@@ -1,12 +1,16 @@
 """Stored tables change all at once or not at all."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import stopped_before_publishing, tuples
+from tests.support import rows_written, stopped_before_publishing, tuples
+from yieldcast.errors import DataError
 from yieldcast.plans.linear import RIDGE
+from yieldcast.session import materialized
+from yieldcast.sources.scratch import Scratch, staged_folders
 
 
 def test_a_table_can_be_rewritten_from_its_own_rows(spark, store):
@@ -30,19 +34,47 @@ def test_a_stopped_write_is_never_seen(spark, store):
     assert Path(left_over).is_dir() and left_over not in table.folders()
 
 
-def test_an_upsert_leaves_other_parts_alone(spark, store):
-    table = store.partitioned_table("numbers", "id % 2")
-    table.upsert(spark.range(0), DataFrame.union)
+def greatest_per_digit(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.id % 10).max("id").toDF("digit", "id").select("id")
+
+
+def test_an_upsert_adds_only_its_own_rows_and_hides_their_old_versions(spark, store):
+    table = store.partitioned_table("numbers", "id % 2", resolve=greatest_per_digit)
+    table.upsert(spark.range(0))
     assert tuples(table.read()) == []
 
-    table.upsert(spark.range(4), DataFrame.union)
+    table.upsert(spark.range(4))
     before = set(table.folders())
-    table.upsert(spark.range(5, 6), DataFrame.union)
+    table.upsert(spark.range(13, 14))
 
-    assert tuples(table.read()) == [(0,), (1,), (2,), (3,), (5,)]
+    assert tuples(table.read()) == [(0,), (1,), (2,), (13,)]
+    assert before < set(table.folders()) and rows_written(table.location.path) == 5
+    with pytest.raises(DataError, match="compacted"):
+        store.table("numbers").read()
+    table.compact()
+    assert tuples(store.table("numbers").read()) == [(0,), (1,), (2,), (13,)]
     assert [Path(kept).name for kept in before & set(table.folders())] == ["part=0"]
 
 
+def test_many_small_upserts_are_merged_without_touching_the_first_folder(spark, store):
+    table = store.partitioned_table("numbers", "0", resolve=greatest_per_digit)
+    table.upsert(spark.range(2))
+    (first,) = table.folders()
+    with mock.patch("yieldcast.sources.store.MAX_FOLDERS_PER_PART", 2):
+        for value in (31, 11, 21):
+            table.upsert(spark.range(value, value + 1))
+    assert tuples(table.read()) == [(0,), (31,)]
+    assert len(table.folders()) == 2 and first in table.folders()
+
+
+def test_intermediate_tables_are_listed_for_retention(spark):
+    before = set(staged_folders(spark))
+    with Scratch(spark) as scratch:
+        kept = materialized(scratch.keep(spark.range(3)))
+    (left,) = set(staged_folders(spark)) - before
+    assert tuples(kept) == tuples(spark.read.parquet(left)) == [(0,), (1,), (2,)]
+
+
 def test_compacting_keeps_rows_and_notes(spark, store):
     table = store.partitioned_table("numbers", "id % 2")
     for batch_no in (1, 2):

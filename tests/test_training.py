@@ -9,6 +9,7 @@ import pytest
 from tests.brute_force import labelled, mean_errors, ridge, time_folds
 from tests.support import frame, read_submission, rmse, specified, stopped_before_publishing, tuples
 from yieldcast.errors import SchemaError
+from yieldcast.models.boosting import Boosting
 from yieldcast.models.ensemble import Ensemble
 from yieldcast.models.ridge import Ridge
 from yieldcast.operators.folds import GroupFolds
@@ -56,6 +57,7 @@ def test_train_full(spark, small, prepared, store, training_set):
     models = frame(training.train_full(spark, small, prepared), "model_no")
     assert models.model_seed.tolist() == [8, 168, 88, 888, 2022]
     assert (models.n_rounds == models.best_round * 5 // 3).all()
+    assert models.best_round[0] + Boosting().patience < Boosting().round_limit
     assert set(models.n_rows) == {len(training_set)}
     np.testing.assert_allclose(models.label_std, training_set.generation.std(ddof=0))
     assert (models.train_rmse < 0.8 * models.label_std).all() and models.train_rmse.is_unique
@@ -64,6 +66,8 @@ def test_train_full(spark, small, prepared, store, training_set):
     whole, by_fold = (Ensemble.load(folder, kind).models for kind in ("whole", "fold"))
     assert [model.nodes.tree_no.nunique() for model in whole] == models.n_rounds.tolist()
     assert by_fold[-1].nodes.tree_no.nunique() == models.best_round[0]
+    counts = frame(trees.split_count_importance(spark, small, prepared, exp_id="boosted_trees"))
+    assert counts.n_splits.sum() == sum(model.nodes.feature.count() for model in (*whole, *by_fold))
 
 
 def test_holdout_cv(spark, small, prepared, store, training_set):
@@ -167,13 +171,15 @@ def test_base_models_are_blended_and_pooled(spark, small, out, store):
 
 
 def test_tuning_stores_its_best_trial(spark, small, prepared, store, training_set):
-    trials = frame(tuning.tune_hyperparameters(spark, small, prepared, n_trials=3), "trial_no")
+    trials = frame(tuning.tune_hyperparameters(spark, small, prepared), "trial_no")
     np.testing.assert_allclose(trials.mean_rmse, trials.filter(like="rmse_fold").mean(axis=1))
     (best,) = trials[trials.is_best].itertuples()
     assert best.mean_rmse == trials.mean_rmse.min() < mean_fold_error(training_set)
     report = folder_of(store, "tuning").document("tuning").read()
     assert (report["best"].row_fraction, report["mean_rmse"]) == (best.row_fraction, best.mean_rmse)
-    assert report["arguments"]["n_trials"] == len(trials) == 3
+    assert report["arguments"]["n_trials"] == len(trials) == 8
+    by_rate = trials.groupby("learning_rate").mean_rmse.mean()
+    assert by_rate.is_monotonic_decreasing and by_rate.min() < 0.97 * by_rate.max()
 
 
 def test_forward_selection_for_trees(spark, small):

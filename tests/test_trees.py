@@ -1,21 +1,25 @@
 """Stored trees against a plain walk, and boosting on rows with a known answer."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from tests import brute_force
 from tests.support import frame, reports, rmse, table, write_inputs
 from yieldcast.errors import DataError
-from yieldcast.models.base import stop_early
+from yieldcast.models.base import Request, stop_early
 from yieldcast.models.boosting import Boosting
-from yieldcast.models.ensemble import Ensemble
+from yieldcast.models.ensemble import Ensemble, with_prediction
 from yieldcast.models.forest import NODE_COLUMNS, Forest, load_forests
 from yieldcast.models.search import SearchSpace, forward_select
+from yieldcast.models.stumps import Stumps
 from yieldcast.models.validation import cross_validate
-from yieldcast.operators.folds import TimeFolds
+from yieldcast.operators.encoding import as_unordered
+from yieldcast.operators.folds import Fold, Split, TimeFolds
 from yieldcast.operators.scaling import Scaling
 from yieldcast.session import small_frame
 from yieldcast.sources import Inputs
@@ -121,7 +125,10 @@ def test_a_reloaded_model_has_the_errors_that_training_reported(split, store, sc
 
 def test_boosting_stops_when_patience_runs_out(split):
     overfitting = Boosting(1.0, max_depth=5, min_leaf_rows=1, round_limit=500, patience=2)
-    (fit,) = cross_validate(split, overfitting, FEATURES, "generation").fits
+    real = RandomForestRegressor.fit
+    with mock.patch.object(RandomForestRegressor, "fit", autospec=True, side_effect=real) as spy:
+        (fit,) = cross_validate(split, overfitting, FEATURES, "generation").fits
+    assert spy.call_count == len(fit.val_curve)
     assert len(fit.val_curve) == len(fit.train_curve) == fit.best_round + 2 < 20
     assert fit.val_rmse == min(fit.val_curve)
     assert fit.model.nodes.tree_no.nunique() == fit.best_round
@@ -134,3 +141,60 @@ def test_boosting_depends_on_the_seed_and_not_on_placement(split):
         return training.fits[0].val_curve
 
     assert curve(split.rows.repartition(7), 1) == curve(split.rows, 1) != curve(split.rows, 2)
+
+
+@pytest.fixture(scope="module")
+def two_levels(spark):
+    """The label is 110 for every third code and 80 for the others, so no threshold parts them."""
+    rows = spark.range(1800).selectExpr(
+        "id AS row_id", "int(id % 30) AS code", "id % 3 AS level", "IF(id % 3 = 0, 110, 80) AS y"
+    )
+    return Split.of(as_unordered(rows, ["code"]), rows.row_id >= 1200, [Fold((0,), (1,))])
+
+
+@pytest.mark.parametrize("feature", ["level", "code"])
+def test_boosting_starts_from_the_mean_and_shrinks_every_tree(two_levels, feature):
+    learner = Boosting(0.1, max_depth=1, row_fraction=1.0, round_limit=7)
+    (fit,) = cross_validate(two_levels, learner, [feature], "y").fits
+    assert fit.val_curve == pytest.approx([200**0.5 * 0.9**n for n in range(1, 8)])
+
+
+def test_a_stored_split_groups_categories_and_unseen_ones_go_with_nulls(spark, two_levels, store):
+    learner = Boosting(1.0, max_depth=1, round_limit=1)
+    cross_validate(two_levels, learner, ["code"], "y").ensemble.save(store, "y", "fold")
+    rows = small_frame(spark, [(code,) for code in (*range(30), 99, None)], "code int")
+    *seen, unseen, missing = frame(rows.select(Ensemble.load(store, "fold").mean(rows))).iloc[:, 0]
+    assert seen == pytest.approx([110, 80, 80] * 10) and unseen == missing and missing in seen
+
+
+def test_stumps_score_as_if_boosted_row_by_row(spark):
+    random = np.random.default_rng(3)
+    rows = pd.DataFrame(random.integers(6, size=(900, 3)), columns=["a", "b", "c"])
+    rows["row_id"] = rows.index
+    rows["y"] = 5 * rows.a + 20 * (rows.b % 2) + rows.a * rows.c + random.normal(size=900)
+    is_train = rows.row_id < 600
+    groupings = [rows.b.isin([n for n in range(6) if bits >> n & 1]) for bits in range(1, 32)]
+    splits = [*(rows[name] <= n for name in "ac" for n in range(5)), *groupings]
+    left = rows.y - rows.y[is_train].mean()
+    for _ in range(15):
+        steps = [side.map(left[is_train].groupby(side).mean()) for side in splits]
+        left -= 0.5 * min(steps, key=lambda step: rmse((left - step)[is_train]))
+
+    table = as_unordered(spark.createDataFrame(rows), ["b"])
+    split, learner = Split.of(table, table.row_id >= 600, [Fold((0,), (1,))]), Stumps(n_rounds=15)
+    trainer = learner.trainer(split, ["a", "b", "c"], "y")
+    scores = trainer.score([Request(learner, split.folds[0], ["c", "a", "b"])])
+    assert scores == pytest.approx([rmse(left[~is_train])])
+
+
+def test_models_beyond_the_node_limit_are_applied_in_several_passes(spark, store):
+    random = np.random.default_rng(2)
+    ensemble = Ensemble(["a", "b"], [Forest(random_nodes(random, depth)) for depth in (2, 3)])
+    ensemble.save(store, "y", "whole")
+    rows = spark.range(20).selectExpr("id", "id % 5 - 2 AS a", "id % 3 - 1 AS b")
+    at_once = frame(rows.select("id", ensemble.mean(rows).alias("y")), "id").y
+    with mock.patch("yieldcast.models.forest.MAX_NODES", 130):
+        with pytest.raises(DataError, match="one pass"):
+            ensemble.mean(rows)
+        for slices in (ensemble.slices(), Ensemble.load_slices(store, "whole")):
+            np.testing.assert_allclose(frame(with_prediction(rows, "y", slices), "id").y, at_once)

@@ -40,7 +40,7 @@ class Trainer(Protocol):
     """A split that has been prepared once, so that many models can be fitted on it."""
 
     def fit(self, requests: Sequence[Request]) -> list[Fit]:
-        """One fitted model per request, in order."""
+        """One fitted model per request, in order. A family meant only for searches lacks this."""
 
     def score(self, requests: Sequence[Request]) -> list[float]:
         """Only each model's validation RMSE, which is all that a search needs."""

@@ -1,48 +1,52 @@
-"""Gradient-boosted trees, fitted by Spark ML.
+"""Gradient-boosted trees, each fitted by Spark ML to a column of residuals.
 
-What Spark ML leaves out is added around it: missing values, stopping by patience, cutting a model
-at its best round, and the node table as the stored form.
+Spark ML's own booster counts its first tree in full and cannot be continued. So the loop is here:
+it starts from the mean label, shrinks every tree, and ends as soon as patience runs out.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
 from yieldcast.functions.numeric import double, quoted
 from yieldcast.models.base import Fit, Request, stop_early
-from yieldcast.models.forest import NODE_COLUMNS, Forest
+from yieldcast.models.forest import CATEGORIES, NODE_COLUMNS, Forest
+from yieldcast.operators.encoding import frequent_codes, unordered_columns
 from yieldcast.operators.folds import Split
-from yieldcast.session import checkpointed, concurrently, training_partitions
+from yieldcast.session import checkpointed, concurrently
 from yieldcast.settings import setting
 from yieldcast.sources.schemas import require_columns
 
 # Stands for a missing value while fitting. It is below every measurement, so it always goes left.
 _MISSING = -1e30
 
-_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
+_ROUNDS_PER_CHECKPOINT = 6
+
+_SPLIT = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)")
 
 
 @setting
 class Boosting:
     """Settings of boosted regression trees.
 
-    The defaults are a short, coarse fit for trying things out; ``PRESETS`` holds long ones.
+    The defaults learn fast, so patience ends them after some dozen trees. ``PRESETS`` learn slowly.
 
     Attributes:
-        learning_rate: The weight of every tree but the first, which counts in full.
+        learning_rate: The weight of every tree.
         max_depth: The most splits on the way from a root to a leaf.
         min_leaf_rows: The fewest rows that a leaf may be fitted to.
         row_fraction: The share of the rows drawn for each tree.
@@ -50,6 +54,9 @@ class Boosting:
         round_limit: The most trees.
         patience: Stop after this many trees without a better validation error.
         max_bins: The most ranges that a feature's values are cut into.
+        max_categories: The most values of an unordered feature that splits tell apart. Rarer
+            values go wherever missing and unseen ones do.
+        rows_per_task: How many rows share a partition while fitting.
         seed: Decides all draws.
     """
 
@@ -58,9 +65,11 @@ class Boosting:
     min_leaf_rows: int = 20
     row_fraction: float = 0.8
     feature_fraction: float = 1.0
-    round_limit: int = 8
-    patience: int = 5
+    round_limit: int = 1_000
+    patience: int = 3
     max_bins: int = 64
+    max_categories: int = 1_000
+    rows_per_task: int = 100_000
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -68,22 +77,27 @@ class Boosting:
             raise ValueError("the round limit and the patience must be at least 1")
 
     def trainer(self, split: Split, columns: Sequence[str], target: str) -> BoostingTrainer:
-        """Pin the labelled rows as feature vectors, in equal partitions and a fixed order.
+        """Pin the labelled rows in equal partitions and a fixed order.
 
-        Spark ML samples rows by position, so only that makes a seeded fit repeat on any cluster.
+        Spark ML samples its split points by position, so only that makes a seeded fit repeat on any
+        cluster.
         """
         require_columns(split.rows, [*columns, target], "the training table")
-        values = ", ".join(f"coalesce({quoted(name)}, {double(_MISSING)})" for name in columns)
-        labelled = split.rows.where(f"{quoted(target)} IS NOT NULL").selectExpr(
-            "row_id", "segment", f"double({quoted(target)}) AS label", f"array({values}) AS inputs"
-        )
-        statistics = ["count(*) AS n", "avg(label) AS mean", "var_pop(label) AS variance"]
-        segments = labelled.groupBy("segment").agg(*map(F.expr, statistics)).collect()
-        n_partitions = training_partitions(sum(s.n for s in segments), 70_000, 1_000_000)
-        dealt = labelled.repartition(n_partitions, "row_id")
-        placed = dealt.sortWithinPartitions("segment", "row_id")
-        examples = placed.select("segment", "label", array_to_vector("inputs").alias("features"))
-        return BoostingTrainer(checkpointed(examples), columns, segments)
+        values = [F.col(quoted(name)).alias(f"x{no}") for no, name in enumerate(columns)]
+        label = F.col(quoted(target)).cast("double").alias("label")
+        labelled = split.rows.select("row_id", "segment", label, *values).dropna(subset="label")
+        labelled = checkpointed(labelled)
+        n_tasks = max(2, math.ceil(labelled.count() / self.rows_per_task))
+        dealt = labelled.repartition(n_tasks, "row_id")
+        placed = checkpointed(dealt.sortWithinPartitions("segment", "row_id"))
+        figures = ["count(*) n", "avg(label) mean", "var_pop(label) variance", "min(row_id) first"]
+        segments = sorted(placed.groupBy("segment").agg(*map(F.expr, figures)).collect())
+        categories = {
+            name: frequent_codes(placed, f"x{no}", self.max_categories)
+            for no, name in enumerate(columns)
+            if name in unordered_columns(split.rows)
+        }
+        return BoostingTrainer(placed, columns, segments, categories)
 
 
 _LONG = Boosting(learning_rate=0.01, round_limit=10_000, patience=500, max_bins=256)
@@ -108,16 +122,30 @@ PRESETS = {
 }
 
 
+class _Round(NamedTuple):
+    tree: RandomForestRegressionModel
+    train_rmse: float
+    val_rmse: float | None
+
+
 class BoostingTrainer:
     """Fits models side by side on one table, so that their stages fill each other's gaps.
 
-    ``segments`` holds the count, mean and variance of each segment's labels.
+    ``segments`` holds the count, mean and variance of each segment's labels, and ``categories`` the
+    codes of each unordered feature from the most frequent down.
     """
 
-    def __init__(self, table: DataFrame, columns: Sequence[str], segments: Sequence[Row]):
+    def __init__(
+        self,
+        table: DataFrame,
+        columns: Sequence[str],
+        segments: Sequence[Row],
+        categories: Mapping[str, Sequence[int]],
+    ):
         self._table = table
         self._columns = list(columns)
         self._segments = segments
+        self._categories = categories
 
     def fit(self, requests: Sequence[Request]) -> list[Fit]:
         return concurrently(self._table.sparkSession, [partial(self._fit, r) for r in requests])
@@ -126,111 +154,137 @@ class BoostingTrainer:
         return concurrently(self._table.sparkSession, [partial(self._score, r) for r in requests])
 
     def _score(self, request: Request) -> float:
-        _, val_curve = self._boost(request)
-        return min(val_curve)
+        return min(done.val_rmse for done in self._rounds(request))
 
     def _fit(self, request: Request) -> Fit:
-        model, val_curve = self._boost(request)
-        train_curve = _curve(model, self._examples(request.fold.train, request.features))
-        n_run = len(val_curve or train_curve)
-        best = val_curve.index(min(val_curve)) + 1 if val_curve else n_run
-        n_train, label_std = self._labels(request.fold.train)
-        trees = model.trees[:best]
-
+        settings, fold, features = request
+        n_train, mean, label_std = self._labels(fold.train)
+        nodes, gains, train_curve, val_curve = [], [], [], []
+        with closing(self._rounds(request)) as rounds:
+            for tree_no, (tree, train_rmse, val_rmse) in enumerate(rounds):
+                nodes += [(tree_no, *node) for node in _nodes(tree, features, self._codes(request))]
+                gains.append(tree.featureImportances.toArray())
+                train_curve.append(train_rmse)
+                val_curve += [] if val_rmse is None else [val_rmse]
+        best = val_curve.index(min(val_curve)) + 1 if val_curve else len(train_curve)
+
+        nodes = pd.DataFrame(nodes, columns=[*NODE_COLUMNS, CATEGORIES]).query(f"tree_no < {best}")
+        # The stored form has no constant, so the leaves of the first tree carry the mean.
+        start = mean * (nodes["feature"].isna() & (nodes["tree_no"] == 0))
+        nodes = nodes.assign(leaf_value=start + settings.learning_rate * nodes["leaf_value"])
         # A round's drop in squared error is shared among the features as its tree's gain is.
         drops = -np.diff(np.square([label_std, *train_curve[:best]])).clip(max=0)
-        gains = drops @ np.array([tree.featureImportances.toArray() for tree in trees])
-        shares = gains / gains.sum() if gains.sum() else np.zeros(len(gains))
-        nodes = [
-            (tree_no, *node)
-            for tree_no, (tree, weight) in enumerate(zip(trees, model.treeWeights, strict=False))
-            for node in _nodes(tree.toDebugString, weight, request.features)
-        ]
+        shares = drops @ np.array(gains[:best])
         return Fit(
-            model=Forest(pd.DataFrame(nodes, columns=NODE_COLUMNS)),
+            model=Forest(nodes),
             n_train=n_train,
-            n_val=self._labels(request.fold.val)[0],
+            n_val=self._labels(fold.val)[0],
             label_std=label_std,
             train_rmse=train_curve[best - 1],
             val_rmse=val_curve[best - 1] if val_curve else None,
             best_round=best,
-            train_curve=train_curve[:n_run],
+            train_curve=train_curve,
             val_curve=val_curve,
-            gain_shares=dict(zip(request.features, shares.tolist(), strict=True)),
+            gain_shares=dict(zip(features, (shares / (shares.sum() or 1)).tolist(), strict=True)),
         )
 
-    def _boost(self, request: Request) -> tuple[GBTRegressionModel, list[float]]:
-        """A fitted model, and its validation error up to the round at which patience ran out.
-
-        Spark ML cannot continue a model. So a long budget is tried in growing lengths, each of
-        which repeats the last under the same seed, until one is long enough for patience to run
-        out.
-        """
-        settings, fold, features = request
+    def _rounds(self, request: Request) -> Iterator[_Round]:
+        """Each tree with the errors after it, until patience or the round limit is reached."""
+        settings, fold, _ = request
         if not self._labels(fold.train)[0]:
             raise DataError("a fold has no labelled row to train on")
-        train = self._examples(fold.train, features)
-        if not self._labels(fold.val)[0]:
-            return _estimator(settings, settings.round_limit).fit(train), []
-        lengths = [settings.round_limit]
-        while lengths[0] // 4 > 3 * settings.patience:
-            lengths.insert(0, lengths[0] // 4)
-        for length in lengths:
-            model = _estimator(settings, length).fit(train)
-            curve = _curve(model, self._examples(fold.val, features))
-            best, last = stop_early(curve, settings.patience)
-            if last - best >= settings.patience:
-                break
-        return model, curve[:last]
-
-    def _examples(self, segments: Sequence[int], features: Sequence[str]) -> DataFrame:
-        rows = self._table.where(f"segment IN ({', '.join(map(str, segments))})")
-        if list(features) == self._columns:
-            return rows
-        positions = [self._columns.index(name) for name in features]
-        slicer = VectorSlicer(inputCol="features", outputCol="chosen", indices=positions)
-        return slicer.transform(rows).selectExpr("label", "chosen AS features")
-
-    def _labels(self, segments: Sequence[int]) -> tuple[int, float | None]:
-        """The number of labels in some segments, and their population deviation."""
+        is_train, is_val = (F.col("segment").isin(*own) for own in (fold.train, fold.val))
+        errors = [F.sqrt(F.avg(F.when(own, F.col("label") ** 2))) for own in (is_train, is_val)]
+        # One row is always drawn, so that no tree is left without any.
+        first = min(s.first for s in self._segments if s.segment in fold.train)
+        rows, val_curve = self._residuals(request).where(is_train | is_val), []
+        learner = _tree_learner(settings, self._codes(request))
+        remainder = F.expr(f"label - {double(settings.learning_rate)} * prediction AS label")
+        try:
+            for round_no in range(1, settings.round_limit + 1):
+                lot = f"pmod(xxhash64({settings.seed}, {round_no}, row_id), 1000000) / 1000000"
+                drawn = F.expr(f"{lot} < {settings.row_fraction} OR row_id = {first}")
+                tree = learner.setSeed(settings.seed * 2**20 + round_no).fit(
+                    rows.where(is_train & drawn)
+                )
+                before, rows = rows, tree.transform(rows)
+                rows = rows.select("row_id", "segment", "features", remainder)
+                rows = rows.persist() if round_no % _ROUNDS_PER_CHECKPOINT else checkpointed(rows)
+                done = _Round(tree, *rows.agg(*errors).collect()[0])
+                before.unpersist()
+                yield done
+                val_curve += [] if done.val_rmse is None else [done.val_rmse]
+                best, last = stop_early(val_curve, settings.patience)
+                if last - best >= settings.patience:
+                    break
+        finally:
+            rows.unpersist()
+
+    def _codes(self, request: Request) -> dict[str, Sequence[int]]:
+        """The categories that a fit tells apart. Spark ML wants fewer of them than rows."""
+        most = int(self._labels(request.fold.train)[0] * request.learner.row_fraction / 2)
+        return {n: codes[:most] for n, codes in self._categories.items() if n in request.features}
+
+    def _residuals(self, request: Request) -> DataFrame:
+        """Labels less their training mean, and vectors in which 0 is a missing or rare category."""
+        values, nominal, codes = [], [], self._codes(request)
+        for place, name in enumerate(request.features):
+            column = f"x{self._columns.index(name)}"
+            if codes.get(name):
+                listed = f"array({', '.join(map(str, codes[name]))})"
+                values.append(f"coalesce(array_position({listed}, {column}), 0D)")
+                nominal.append({"idx": place, "num_vals": len(codes[name]) + 1})
+            else:
+                values.append(f"coalesce({column}, {double(_MISSING)})")
+        attributes = {"num_attrs": len(values), "attrs": {"nominal": nominal} if nominal else {}}
+        vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
+        return self._table.select(
+            "row_id",
+            "segment",
+            vector.alias("features", metadata={"ml_attr": attributes}),
+            (F.col("label") - self._labels(request.fold.train)[1]).alias("label"),
+        )
+
+    def _labels(self, segments: Sequence[int]) -> tuple[int, float | None, float | None]:
+        """The number of labels in some segments, their mean and their population deviation."""
         held = [s for s in self._segments if s.segment in segments]
         n = sum(s.n for s in held)
         if not n:
-            return 0, None
+            return 0, None, None
         mean = sum(s.n * s.mean for s in held) / n
-        return n, math.sqrt(sum(s.n * (s.variance + (s.mean - mean) ** 2) for s in held) / n)
+        return n, mean, math.sqrt(sum(s.n * (s.variance + (s.mean - mean) ** 2) for s in held) / n)
 
 
-def _estimator(settings: Boosting, n_rounds: int) -> GBTRegressor:
-    return GBTRegressor(
-        maxIter=n_rounds,
-        # Spark ML fits each tree to twice the residual.
-        stepSize=settings.learning_rate / 2,
+def _tree_learner(settings: Boosting, codes: Mapping[str, Sequence[int]]) -> RandomForestRegressor:
+    """A forest of one tree, which unlike a plain tree can draw features for each split."""
+    return RandomForestRegressor(
+        numTrees=1,
+        bootstrap=False,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_fraction,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
-        maxBins=settings.max_bins,
-        checkpointInterval=50,
-        seed=settings.seed,
+        maxBins=max([settings.max_bins, *(len(own) + 1 for own in codes.values())]),
     )
 
 
-def _curve(model: GBTRegressionModel, examples: DataFrame) -> list[float]:
-    """The RMSE after each round."""
-    return [math.sqrt(error) for error in model.evaluateEachIteration(examples, "squared")]
-
-
-def _nodes(description: str, weight: float, features: Sequence[str]) -> Iterator[tuple]:
+def _nodes(
+    tree: RandomForestRegressionModel, features: Sequence[str], codes: Mapping[str, Sequence[int]]
+) -> Iterator[tuple]:
     """A tree's nodes from its description, the only view of them that PySpark gives.
 
     It lists the nodes depth first, with the left branch before the right.
     """
     waiting = [1]
-    for line in map(str.strip, description.splitlines()):
-        if split := _SPLIT.fullmatch(line):
-            node_no = waiting.pop()
+    for line in map(str.strip, tree.toDebugString.splitlines()):
+        if line.startswith("Predict: "):
+            yield waiting.pop(), None, 0.0, True, float(line.removeprefix("Predict: ")), None
+        elif split := _SPLIT.fullmatch(line):
+            node_no, feature = waiting.pop(), features[int(split[1])]
             waiting += [2 * node_no + 1, 2 * node_no]
-            yield node_no, features[int(split[1])], float(split[2]), True, 0.0
-        elif line.startswith("Predict: "):
-            yield waiting.pop(), None, 0.0, True, weight * float(line.removeprefix("Predict: "))
+            if split[2]:
+                yield node_no, feature, float(split[2]), True, 0.0, None
+            else:
+                left = set(map(float, split[3].split(",")))
+                places = enumerate(codes[feature], 1)
+                apart = [code for place, code in places if (place in left) != (0 in left)]
+                yield node_no, feature, 0.0, 0 in left, 0.0, apart

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
-from yieldcast.models.forest import Forest, load_forests, node_table, numeric_inputs
+from yieldcast.models.forest import (
+    Forest,
+    in_slices,
+    load_slices,
+    node_table,
+    numeric_inputs,
+    only_slice,
+)
 from yieldcast.models.ridge import RidgeModel
 from yieldcast.operators.scaling import Scaler, scaled_columns
+from yieldcast.session import checkpointed
 from yieldcast.sources.schemas import require_columns
 from yieldcast.sources.store import Store
 
@@ -39,24 +48,34 @@ class Ensemble:
 
     def mean(self, rows: DataFrame) -> Column:
         """The plain mean of the models' predictions."""
+        if not self.is_linear and not self.scalers:
+            return replace(self, models=[Forest.average(self.models)]).chosen(rows, "0")
         return reduce(add, self.each(rows)) / len(self.models)
 
+    @property
+    def is_linear(self) -> bool:
+        return isinstance(self.models[0], RidgeModel)
+
+    def slices(self) -> Iterator[Ensemble]:
+        """Ensembles of bounded size whose predictions add up to those of this one."""
+        parts = [self.models] if self.is_linear else in_slices(self.models)
+        return (replace(self, models=part) for part in parts)
+
     def _subset(self, positions: Sequence[int]) -> Ensemble:
         scalers = [self.scalers[no] for no in positions] if self.scalers else ()
         return Ensemble(self.features, [self.models[no] for no in positions], scalers)
 
     def save(self, store: Store, target: str, model_type: str) -> None:
         """Store the models as ``fold`` or ``whole`` models. Trees go to a node table."""
-        is_linear = isinstance(self.models[0], RidgeModel)
-        if not is_linear:
+        if not self.is_linear:
             nodes = node_table(store.spark, self.models, target, model_type)
-            store.table(f"{model_type}_trees").replace(nodes.coalesce(1))
+            store.table(f"{model_type}_trees").replace(nodes)
         store.document(f"{model_type}_models").write(
             {
                 "target": target,
                 "features": self.features,
                 "scalers": self.scalers,
-                "ridge": self.models if is_linear else (),
+                "ridge": self.models if self.is_linear else (),
             }
         )
 
@@ -65,12 +84,35 @@ class Ensemble:
         cls, store: Store, model_type: str, model_nos: Sequence[int] | None = None
     ) -> Ensemble:
         """Read back all the models that ``save`` stored, or those of ``model_nos`` that exist."""
+        return only_slice(cls.load_slices(store, model_type, model_nos))
+
+    @classmethod
+    def load_slices(
+        cls, store: Store, model_type: str, model_nos: Sequence[int] | None = None
+    ) -> Iterator[Ensemble]:
+        """``load`` for models of any size, which are read one of their ``slices`` at a time."""
         description = store.document(f"{model_type}_models").read()
-        models = description["ridge"]
-        if not models:
+        if ridges := dict(enumerate(description["ridge"])):
+            parts = [{no: ridges[no] for no in ridges if model_nos is None or no in model_nos}]
+            if not parts[0]:
+                raise DataError(f"there is no {model_type} model numbered {list(model_nos)}")
+        else:
             nodes = store.table(f"{model_type}_trees").read()
-            models = list(load_forests(nodes, description["target"], model_type).values())
-        kept = [no for no in range(len(models)) if model_nos is None or no in model_nos]
-        if not kept:
-            raise DataError(f"there is no {model_type} model with a number in {list(model_nos)}")
-        return cls(description["features"], models, description["scalers"])._subset(kept)
+            parts = load_slices(nodes, description["target"], model_type, model_nos)
+        for part in parts:
+            scalers = [description["scalers"][no] for no in part] if description["scalers"] else ()
+            yield cls(description["features"], list(part.values()), scalers)
+
+
+def with_prediction(
+    rows: DataFrame, name: str, slices: Iterable[Ensemble], choice: str | None = None
+) -> DataFrame:
+    """``rows`` with the models' mean, or the prediction of model ``choice``, in a column ``name``.
+
+    Each slice takes one pass over the rows, so the executors never hold more than one.
+    """
+    for no, part in enumerate(slices):
+        rows = checkpointed(rows) if no else rows.withColumn("_sum", F.lit(0.0))
+        own = part.mean(rows) if choice is None else part.chosen(rows, choice)
+        rows = rows.withColumn("_sum", F.col("_sum") + own)
+    return rows.withColumn(name, F.col("_sum")).drop("_sum")

@@ -4,29 +4,37 @@ The node table is the one stored form of every tree model, whether this library
 Node 1 is a tree's root. A row goes from node n to 2n if its value of the node's feature is at most
 the threshold, or is missing and ``missing_left`` is set, and otherwise to 2n + 1. A node without a
 feature is a leaf. The prediction is the sum of the leaves reached; an absent node counts as 0.
+
+A node table may have the further column ``categories``. Where a node lists any, it splits an
+unordered feature: those values go the opposite way of a missing one, and all others the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
 from yieldcast.functions.numeric import quoted
+from yieldcast.session import broadcast
 from yieldcast.sources.schemas import SCHEMAS, ddl, numeric_columns
 
+T = TypeVar("T")
+
 NODE_COLUMNS = ["tree_no", "node_no", "feature", "threshold", "missing_left", "leaf_value"]
+CATEGORIES = "categories"
 
-# Models go to every task. Their size follows from their settings, never from the number of rows;
-# this many nodes take about 500 MB.
-MAX_NODES = 20_000_000
+# The most nodes that go to the executors at once, about 160 MB. More are applied in several passes.
+MAX_NODES = 4_000_000
 
 # Rows times trees that are walked at once, chosen to keep the working arrays in the CPU cache.
 _WALKS_PER_STEP = 16_384
@@ -44,7 +52,7 @@ class Forest:
         nodes = pd.concat([forest.nodes.assign(member=no) for no, forest in enumerate(forests)])
         nodes["tree_no"] = nodes.groupby(["member", "tree_no"]).ngroup().to_numpy()
         nodes["leaf_value"] /= len(forests)
-        return cls(nodes[NODE_COLUMNS].reset_index(drop=True))
+        return cls(nodes.drop(columns="member").reset_index(drop=True))
 
     @property
     def features(self) -> list[str]:
@@ -53,7 +61,7 @@ class Forest:
     @property
     def checksum(self) -> int:
         """A number that changes when any node does."""
-        return int(pd.util.hash_pandas_object(self.nodes, index=False).sum())
+        return int(pd.util.hash_pandas_object(self.nodes[NODE_COLUMNS], index=False).sum())
 
     def predict(self, rows: DataFrame, where: str = "true") -> Column:
         """The prediction for the rows that meet ``where``, and null for the others."""
@@ -71,18 +79,22 @@ class Forest:
         missing.
         """
         names = sorted({name for forest in forests for name in forest.features if name in inputs})
-        walkers = [_Walker(forest.nodes, names) for forest in forests]
+        if sum(len(forest.nodes) for forest in forests) > MAX_NODES:
+            raise DataError(f"at most {MAX_NODES:,} nodes can be applied in one pass")
+        walkers = broadcast(SparkSession.active(), [_Walker(own.nodes, names) for own in forests])
 
         @F.arrow_udf("double")
-        def walk_trees(*arrays: pa.Array) -> pa.Array:
-            chosen, *columns = (array.to_numpy(zero_copy_only=False) for array in arrays)
-            values = np.column_stack([*columns, np.full(len(chosen), np.nan)])
-            predictions = np.full(len(chosen), np.nan)
-            for no, walker in enumerate(walkers):
-                predictions[chosen == no] = walker(values[chosen == no])
-            return pa.array(predictions, mask=np.isnan(predictions))
+        def walk_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            loaded = walkers()
+            for arrays in batches:
+                chosen, *columns = (array.to_numpy(zero_copy_only=False) for array in arrays)
+                values, predictions = np.column_stack(columns), np.full(len(chosen), np.nan)
+                for no, walker in enumerate(loaded):
+                    predictions[chosen == no] = walker(values[chosen == no])
+                yield pa.array(predictions, mask=np.isnan(predictions))
 
-        return walk_trees(F.expr(choice), *(inputs[name] for name in names))
+        always_missing = F.lit(None).cast("double")
+        return walk_trees(F.expr(choice), *(inputs[name] for name in names), always_missing)
 
 
 def numeric_inputs(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
@@ -113,6 +125,12 @@ class _Walker:
         # Each row is laid out twice, and in the second copy a missing value is below everything.
         column = pd.Index(names).get_indexer(nodes["feature"]) % (len(names) + 1)
         self.column = np.append(column + nodes["missing_left"].to_numpy(bool) * (len(names) + 1), 0)
+        # A split of categories sends all values one way, but for these pairs of node and value.
+        listed = nodes.reindex(columns=[CATEGORIES])[CATEGORIES].reset_index(drop=True).dropna()
+        all_left = nodes["missing_left"].to_numpy(bool)[listed.index]
+        self.threshold[listed.index] = np.where(all_left, np.inf, -np.inf)
+        listed = listed.explode()
+        self.exceptions = pd.Index(listed.index.to_numpy() + 1j * listed.to_numpy(float))
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
         laid_out = np.hstack([values, np.where(np.isnan(values), -np.inf, values)])
@@ -128,27 +146,76 @@ class _Walker:
         row_starts = np.arange(0, block.size, block.shape[1])[:, None]
         at = self.roots[None, :]
         for _ in range(self.depth):
-            goes_left = take(block, row_starts + take(self.column, at)) <= take(self.threshold, at)
+            values = take(block, row_starts + take(self.column, at))
+            goes_left = values <= take(self.threshold, at)
+            if len(self.exceptions):
+                pairs = at + 1j * np.where(np.isfinite(values), values, -1)
+                goes_left ^= self.exceptions.get_indexer(pairs.ravel()).reshape(pairs.shape) >= 0
             at = take(self.children, 2 * at + ~goes_left)
         return take(self.value, at).sum(axis=1)
 
 
-def load_forests(
+def _n_slices(n_nodes: int) -> int:
+    """Trees differ in size, so slices aim at half the limit."""
+    return 1 if n_nodes <= MAX_NODES else math.ceil(2 * n_nodes / MAX_NODES)
+
+
+def in_slices(forests: Sequence[Forest]) -> Iterator[list[Forest]]:
+    """Some trees of every forest at a time. A forest's prediction is the sum over its slices."""
+    n_slices = _n_slices(sum(len(forest.nodes) for forest in forests))
+    for no in range(n_slices):
+        yield [Forest(own.nodes[own.nodes["tree_no"] % n_slices == no]) for own in forests]
+
+
+def load_slices(
     nodes: DataFrame, model_name: str, model_type: str, model_nos: Sequence[int] | None = None
-) -> dict[int, Forest]:
-    """The stored models of a target and type by number: all, or those among ``model_nos``."""
+) -> Iterator[dict[int, Forest]]:
+    """The stored models of a target and type by number, read one of their slices at a time."""
     wanted = nodes.where((F.col("model_name") == model_name) & (F.col("model_type") == model_type))
     if model_nos is not None:
         wanted = wanted.where(F.col("model_no").isin(list(model_nos)))
-    loaded = wanted.select("model_no", *NODE_COLUMNS).limit(MAX_NODES + 1).toArrow().to_pandas()
-    if loaded.empty:
+    sizes = dict(wanted.groupBy("model_no").count().collect())
+    if not sizes:
         raise DataError(f"there is no such {model_type} model of {model_name}")
-    if len(loaded) > MAX_NODES:
-        raise DataError(
-            f"the chosen models have more than {MAX_NODES:,} nodes; choose fewer per run"
-        )
-    loaded = loaded.sort_values(["tree_no", "node_no"])
-    return {int(no): Forest(own[NODE_COLUMNS]) for no, own in loaded.groupby("model_no")}
+    n_slices = _n_slices(sum(sizes.values()))
+    for slice_no in range(n_slices):
+        own = wanted.where(F.pmod("tree_no", n_slices) == slice_no).drop("model_name", "model_type")
+        loaded = own.toArrow().to_pandas().sort_values(["tree_no", "node_no"])
+        of_model = loaded.pop("model_no")
+        yield {no: Forest(loaded[of_model == no]) for no in sorted(sizes)}
+
+
+def load_forests(
+    nodes: DataFrame, model_name: str, model_type: str, model_nos: Sequence[int] | None = None
+) -> dict[int, Forest]:
+    """``load_slices`` for models that are small enough to be applied in one pass."""
+    return only_slice(load_slices(nodes, model_name, model_type, model_nos))
+
+
+def only_slice(slices: Iterator[T]) -> T:
+    whole = next(slices)
+    if next(slices, None):
+        raise DataError(f"at most {MAX_NODES:,} nodes can be applied in one pass")
+    return whole
+
+
+def split_counts(nodes: DataFrame) -> DataFrame:
+    """How often each stored model splits on each feature that any model of its ensemble uses."""
+    ensemble = ["model_name", "model_type"]
+    model = [*ensemble, "model_no"]
+    counts = nodes.groupBy(*model, "feature").agg(F.count("feature").alias("n_splits"))
+    used = counts.where("n_splits > 0").select(*ensemble, "feature").distinct()
+    listed = counts.select(model).distinct().join(used, ensemble)
+    rows = listed.join(counts, [*model, "feature"], "left").fillna(0, "n_splits")
+    own = Window.partitionBy(model)
+    rows = rows.withColumns(
+        {
+            "split_share": F.col("n_splits") / F.greatest(F.sum("n_splits").over(own), F.lit(1)),
+            "split_rank": F.row_number().over(own.orderBy(F.desc("n_splits"), "feature")),
+        }
+    )
+    alike = Window.partitionBy(*ensemble, "feature")
+    return rows.withColumn("mean_share", F.avg("split_share").over(alike))
 
 
 def node_table(
@@ -159,6 +226,7 @@ def node_table(
         forest.nodes.assign(model_name=model_name, model_type=model_type, model_no=no)
         for no, forest in enumerate(forests)
     ]
-    columns = SCHEMAS["model_trees"]
-    table = pa.Table.from_pandas(pd.concat(named)[list(columns)], preserve_index=False)
-    return spark.createDataFrame(table, ddl(columns))
+    nodes = pd.concat(named)
+    columns = SCHEMAS["model_trees"] | ({CATEGORIES: "array<long>"} if CATEGORIES in nodes else {})
+    table = pa.Table.from_pandas(nodes[list(columns)], preserve_index=False)
+    return spark.createDataFrame(table, ddl(columns)).coalesce(_n_slices(len(nodes)))

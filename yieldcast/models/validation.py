@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from yieldcast.functions.numeric import pick
 from yieldcast.models.base import Fit, Learner, Request
-from yieldcast.models.ensemble import Ensemble
+from yieldcast.models.ensemble import Ensemble, with_prediction
+from yieldcast.operators.encoding import unordered_columns
 from yieldcast.operators.folds import Split
 from yieldcast.operators.scaling import Scaler, Scaling, for_each_fold, scale_by_fold
 from yieldcast.session import small_frame
@@ -37,16 +38,14 @@ class Training:
 
     def out_of_fold(self) -> DataFrame:
         """Every row with ``pred`` and ``fold_rmse`` of the fold that validates it, else nulls."""
-        rows = self.split.rows
+        rows = with_prediction(self.split.rows, "pred", self.ensemble.slices(), "val_fold")
         fold_rmse = F.expr(pick((fit.val_rmse for fit in self.fits), "val_fold"))
-        return rows.withColumns(
-            {"pred": self.ensemble.chosen(rows, "val_fold"), "fold_rmse": fold_rmse}
-        )
+        return rows.withColumn("fold_rmse", fold_rmse)
 
     def by_each_fold(self, rows: DataFrame) -> DataFrame:
         """A copy of each of some unseen rows per ``fold_no``, with that fold's ``pred``."""
         copies = for_each_fold(rows, len(self.fits))
-        return copies.withColumn("pred", self.ensemble.chosen(copies, "fold_no"))
+        return with_prediction(copies, "pred", self.ensemble.slices(), "fold_no")
 
     def scores(self, number: str = "fold_no") -> DataFrame:
         """One row per model with its sizes and errors."""
@@ -89,7 +88,8 @@ def scaled(
     """The split as models must see it under ``scaling``, and each fold's scaler."""
     if scaling is None:
         return split, ()
-    scalers = replace(scaling, columns=scaling.columns or tuple(features)).fit(split)
+    ordered = tuple(name for name in features if name not in unordered_columns(split.rows))
+    scalers = replace(scaling, columns=scaling.columns or ordered).fit(split)
     return split.per_fold(scale_by_fold(split.memberships(), scalers)), scalers
 
 

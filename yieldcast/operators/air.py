@@ -73,7 +73,7 @@ def pivot_cells(readings: DataFrame) -> DataFrame:
         "reading_time",
         f"CASE item_name {item_nos} END AS item_no",
         "xxhash64(reading) AS text_hash",
-        f"{plain_decimal('reading')} AS value",
+        f"IF(item_no IS NULL, NULL, {plain_decimal('reading')}) AS value",
     )
     summaries = [
         F.expr(f"{function}({source}) FILTER (WHERE item_no = {no}) AS {item}{suffix}")

@@ -14,6 +14,9 @@ from yieldcast.operators.ranking import with_rank
 from yieldcast.sources.schemas import numeric_columns, require_columns
 
 LABEL = ("feature", "label_text", "label_number")
+TARGET_MEANS = ("gen_mean", "gen_month_mean")
+
+_UNORDERED = "unordered"
 
 
 def _labels(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
@@ -62,6 +65,23 @@ def with_codes(rows: DataFrame, codes: DataFrame, features: Sequence[str]) -> Da
     return rows
 
 
+def as_unordered(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Mark columns of codes whose order means nothing, so that a tree may group them freely."""
+    for name in names:
+        rows = rows.withMetadata(name, {_UNORDERED: True})
+    return rows
+
+
+def unordered_columns(rows: DataFrame) -> set[str]:
+    return {field.name for field in rows.schema if field.metadata.get(_UNORDERED)}
+
+
+def frequent_codes(rows: DataFrame, name: str, n: int) -> list[int]:
+    """The ``n`` most frequent values of a column of codes."""
+    counts = rows.dropna(subset=name).groupBy(name).count()
+    return [code for code, _ in counts.orderBy(F.desc("count"), name).limit(n).collect()]
+
+
 def has_unseen(features: Sequence[str]) -> Column:
     """Whether ``with_codes`` found no code for one of the row's values."""
     lacks_code = [f"{quoted(n)} IS NOT NULL AND {quoted(n + '_code')} IS NULL" for n in features]
@@ -71,19 +91,27 @@ def has_unseen(features: Sequence[str]) -> Column:
 def with_target_means(split: Split, target: str, role: str | None = None) -> DataFrame:
     """The split's ``memberships`` with each plant's mean target, overall and in the row's month.
 
-    Both means, ``gen_mean`` and ``gen_month_mean``, come from the fold's training rows alone. The
-    panel is summed once; a plant's twelve months then share a row, so one join brings both.
+    Both means, ``gen_mean`` and ``gen_month_mean``, come from the fold's training rows alone.
     """
+    return apply_target_means(split.memberships(role=role), fit_target_means(split, target))
+
+
+def fit_target_means(split: Split, target: str) -> DataFrame:
+    """A row per fold and plant with its mean and those of its twelve months, from one sum."""
     sums = split.rows.groupBy("plant_id", "segment", F.month("obs_date").alias("month_no")).agg(
         F.sum(target).alias("total"), F.count(target).alias("n")
     )
     mean_where = "try_divide(sum(IF({0}, total, NULL)), sum(IF({0}, n, NULL)))".format
     months = ", ".join(mean_where(f"month_no = {month}") for month in range(1, 13))
-    means = (
+    return (
         split.memberships(sums, "train")
         .groupBy("fold_no", "plant_id")
-        .agg(F.expr(f"{mean_where('true')} AS gen_mean"), F.expr(f"array({months}) AS _months"))
+        .agg(F.expr(f"{mean_where('true')} AS gen_mean"), F.expr(f"array({months}) AS month_means"))
     )
-    joined = split.memberships(role=role).join(as_lookup(means), ["fold_no", "plant_id"], "left")
-    own_month = F.element_at("_months", F.month("obs_date"))
-    return joined.withColumn("gen_month_mean", own_month).drop("_months")
+
+
+def apply_target_means(copies: DataFrame, means: DataFrame) -> DataFrame:
+    """Add both ``TARGET_MEANS`` to rows that have a ``fold_no``; null where a fold has none."""
+    joined = copies.join(as_lookup(means), ["fold_no", "plant_id"], "left")
+    own_month = F.element_at("month_means", F.month("obs_date"))
+    return joined.withColumn("gen_month_mean", own_month).drop("month_means")

@@ -21,7 +21,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.functions.numeric import quoted
+from yieldcast.functions.numeric import quoted, rmse, snap_to_zero
 from yieldcast.functions.text import location_key
 from yieldcast.models.forest import Forest
 from yieldcast.operators.features import with_derived
@@ -114,6 +114,29 @@ def impute_panel(
     return correct_temperature(predict_module_sensors(filled, imputers, keep_measured))
 
 
+def sensor_audit(filled: DataFrame, imputers: Mapping[str, SensorModel]) -> DataFrame:
+    """Per plant and sensor, how its readings compare with what step 5 would put in their place."""
+    measured = {f"{sensor}_measured": F.col(sensor) for sensor in imputers}
+    distrusted = {"own_cluster": F.col("cluster_name"), "cluster_name": F.lit("N")}
+    estimated = predict_module_sensors(filled.withColumns(measured | distrusted), imputers)
+    pairs = [f"struct('{s}' measure_name, {s}_measured measured, {s} estimate)" for s in imputers]
+    cells = estimated.selectExpr(
+        "plant_id", "own_cluster AS cluster_name", f"inline(array({', '.join(pairs)}))"
+    ).withColumn("estimate", F.expr("IF(measured IS NULL, NULL, estimate)"))
+    both_vary = "min(measured) < max(measured) AND min(estimate) < max(estimate)"
+    spreads = "stddev_pop(measured) * stddev_pop(estimate)"
+    pearson = f"try_divide(covar_pop(measured, estimate), {spreads})"
+    figures = [
+        "count(*) AS n_rows",
+        "count_if(measured IS NULL) AS n_missing",
+        "count_if(measured = 0) AS n_zero",
+        f"{snap_to_zero('avg(estimate - measured)')} AS mean_error",
+        f"{snap_to_zero(rmse('estimate - measured'))} AS rmse",
+        f"IF({both_vary}, {snap_to_zero(pearson)}, NULL) AS correlation",
+    ]
+    return cells.groupBy("plant_id", "measure_name", "cluster_name").agg(*map(F.expr, figures))
+
+
 def provenance(merged: DataFrame) -> DataFrame:
     """Per split, cluster and measure, where ``impute_panel`` takes its values from."""
     cells = []

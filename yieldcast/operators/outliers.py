@@ -21,9 +21,16 @@ class RowRule(ABC):
     def picks(self, rows: DataFrame) -> Column:
         """A condition that holds for those of ``rows`` that are to go."""
 
-    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that stay, and those that are dropped."""
-        is_dropped = self.picks(rows)
+    @property
+    def looks_at(self) -> Column:
+        """The only rows that ``picks`` needs to see."""
+        return F.lit(True)
+
+    def separate(
+        self, rows: DataFrame, looked_at: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that stay, and those that are dropped, given any cheaper source to look at."""
+        is_dropped = self.picks(rows if looked_at is None else looked_at)
         return rows.where(~is_dropped.eqNullSafe(True)), rows.where(is_dropped)
 
 
@@ -33,8 +40,12 @@ class Spikes(RowRule):
 
     values: tuple[float, ...] = (6752, 3765, 3187)
 
+    @property
+    def looks_at(self) -> Column:
+        return F.col(TARGET).isin([float(value) for value in self.values])
+
     def picks(self, rows: DataFrame) -> Column:
-        listed = rows.where(F.col(TARGET).isin([float(value) for value in self.values]))
+        listed = rows.where(self.looks_at)
         first = first_per_key(
             listed, [TARGET], ["obs_date", F.asc_nulls_last("capacity"), "plant_id"]
         )
@@ -60,6 +71,12 @@ class OutOfSeason(RowRule):
 
     months: tuple[int, ...]
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> OutOfSeason:
+        """The rule that keeps the calendar months in which ``rows`` have any day."""
+        months = rows.select(F.month("obs_date")).distinct().collect()
+        return cls(tuple(sorted(month for (month,) in months)))
+
     def picks(self, rows: DataFrame) -> Column:
         return ~F.month("obs_date").isin(list(self.months))
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldcast.errors import DataError
 from yieldcast.functions.numeric import count_present, mean_present, quoted, rmse, snap_to_zero
 from yieldcast.operators.keyed import as_lookup, latest_per_key, with_unique_keys
 from yieldcast.sources.schemas import PLANT_DAY, ROW_KEYS, TARGET
@@ -28,6 +29,14 @@ def current_entries(log: DataFrame) -> DataFrame:
     return latest_per_key(log.select(*POOL_KEY, "pred", *VERSION), POOL_KEY, VERSION)
 
 
+def require_out_of_fold(log: DataFrame, experiments: Sequence[str]) -> None:
+    """Fail for an experiment that would give a training feature of nothing but nulls."""
+    usable = log.where("pred_kind = 'oof' AND pred IS NOT NULL").select("exp_id")
+    found = usable.where(F.col("exp_id").isin(list(experiments))).distinct().collect()
+    if absent := sorted(set(experiments) - {exp_id for (exp_id,) in found}):
+        raise DataError(f"the pool has no out-of-fold predictions of {absent}")
+
+
 def wide_entries(log: DataFrame, experiments: Sequence[str]) -> DataFrame:
     """One row per kind and plant-day, with each experiment's current entry as a struct.
 
@@ -38,11 +47,10 @@ def wide_entries(log: DataFrame, experiments: Sequence[str]) -> DataFrame:
     return log.where(F.col("exp_id").isin(list(experiments))).groupBy(*WIDE_KEY).agg(*current)
 
 
-def merge_wide_entries(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ``wide_entries`` of two logs together."""
-    both = stored.unionByName(arrived, allowMissingColumns=True)
-    current = [F.max(quoted(name)).alias(name) for name in both.columns if name not in WIDE_KEY]
-    return both.groupBy(*WIDE_KEY).agg(*current)
+def merge_wide_entries(entries: DataFrame) -> DataFrame:
+    """The ``wide_entries`` of several logs, as if those had been one."""
+    current = [F.max(quoted(name)).alias(name) for name in entries.columns if name not in WIDE_KEY]
+    return entries.groupBy(*WIDE_KEY).agg(*current)
 
 
 def wide_predictions(entries: DataFrame) -> DataFrame:

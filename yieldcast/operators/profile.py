@@ -57,18 +57,16 @@ def column_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def table_extent(rows: DataFrame) -> DataFrame:
-    """A single row: the number of rows, the first and last date, and the number of null cells."""
-    present = ", ".join(f"count({quoted(name)})" for name in rows.columns)
-    return rows.selectExpr(
+def extent_figures(rows: DataFrame) -> list[Column]:
+    """Aggregates for the number of rows, the first and last date as text, and the null cells."""
+    nulls = ", ".join(f"isnull({quoted(name)})" for name in rows.columns)
+    figures = [
         "count(*) AS n_rows",
-        "min(obs_date) AS first_date",
-        "max(obs_date) AS last_date",
-        f"array({present}) AS present",
-    ).selectExpr(
-        "* EXCEPT (present)",
-        "aggregate(present, 0L, (total, n) -> total + n_rows - n) AS null_cells",
-    )
+        "string(min(obs_date)) AS first_date",
+        "string(max(obs_date)) AS last_date",
+        f"coalesce(sum(size(array_remove(array({nulls}), false))), 0) AS null_cells",
+    ]
+    return list(map(F.expr, figures))
 
 
 def univariate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,11 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
 from yieldcast.operators import air, solar, weather
+from yieldcast.operators.profile import extent_figures
 from yieldcast.session import cached, concurrently
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.schemas import ROW_KEYS, STATION_DAY
@@ -64,15 +65,21 @@ def _store_weather(
     strict: bool,
     **more: DataFrame,
 ) -> DataFrame:
-    junk = weather.junk_cells(lines, measures)
-    if strict:
-        _refuse(junk, "junk weather cells")
-    tables = {
-        name: weather.daily_weather(lines, measures),
-        f"{name}_rejected_lines": weather.rejected_lines(lines),
-        f"{name}_junk_cells": junk,
-    }
-    return store.replace_tables(tables | more)[name]
+    with cached(lines):
+        junk = weather.junk_cells(lines, measures)
+        if strict:
+            _refuse(junk, "junk weather cells")
+        tables = {
+            name: weather.daily_weather(lines, measures),
+            f"{name}_rejected_lines": weather.rejected_lines(lines),
+            f"{name}_junk_cells": junk,
+        }
+        return _store_source(store, name, tables | more)
+
+
+def _store_source(store: Store, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Store the cleaned table ``name`` with its extent, and its quarantines beside it."""
+    return store.replace_tables(tables, **{name: extent_figures(tables[name])})[name]
 
 
 def weather_cell_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -114,7 +121,7 @@ def air_daily_stats(
             "air_daily": air.daily_air(cells, inputs.table("air_wide")),
             "air_discarded_cells": air.discarded_cells(cells),
         }
-        return Store(spark, output_dir).replace_tables(tables)["air_daily"]
+        return _store_source(Store(spark, output_dir), "air_daily", tables)
 
 
 def air_rejected_cells(
@@ -149,25 +156,48 @@ def air_daily_refresh(
     """Keep a stored daily air-quality table current as deliveries of monthly files arrive.
 
     Delivery 1 holds the first files, and each of ``later_deliveries`` is the file name at which
-    another begins. The table records the size of every delivery it holds, so a rerun applies only
-    those that are new or have grown.
+    another begins. The table records a digest of every delivery it holds, so a rerun applies only
+    those that are new or changed. A changed delivery takes the place of its earlier version, so the
+    table always equals one computation over the files as they now are.
     """
     readings = air.usable_readings(Inputs(spark, input_dir).table("air_readings"), skipped_files)
     store = Store(spark, output_dir)
     cells = store.partitioned_table("air_delivered_cells", PERIODS[period], regroup=False)
-    daily = store.partitioned_table("air_daily_current", PERIODS[period])
+    daily = store.partitioned_table("air_daily_current", PERIODS[period], resolve=latest_revisions)
     summarise = partial(_statistics_of_cells, n_samples="count(*)", last_delivery="max(delivery)")
 
-    bounds = zip(["", *later_deliveries], [*later_deliveries, None], strict=True)
-    name = F.col("file_name")
-    deliveries = [(name >= start) & (name < end if end else True) for start, end in bounds]
-    sizes = readings.agg(*map(F.count_if, deliveries)).first()
-    for number, (is_delivered, size) in enumerate(zip(deliveries, sizes, strict=True), 1):
-        note = f"rows_of_delivery_{number}"
-        if size != daily.notes().get(note, 0) or not daily.exists():
-            delivery = readings.where(is_delivered)
-            merge_air_delivery(cells, daily, delivery, number, summarise, {note: size})
-    return daily.read()
+    starts_passed = [(F.col("file_name") >= start).cast("int") for start in later_deliveries]
+    readings = readings.withColumn("delivery", sum(starts_passed, F.lit(1)))
+    content = "xxhash64(station, reading_time, item_name, reading, isnull(reading))"
+    digest = F.expr(f"string(sum(CAST({content} AS DECIMAL(28))))")
+    digests = dict(readings.groupBy("delivery").agg(digest).collect())
+    for number in range(1, len(later_deliveries) + 2):
+        note = f"digest_of_delivery_{number}"
+        version = {note: digests.get(number)}
+        if cells.notes().get(note, version[note]) != version[note]:
+            _withdraw_delivery(cells, daily, number, summarise, note)
+        if daily.notes().get(note, "not applied") != version[note]:
+            delivery = readings.where(F.col("delivery") == number)
+            merge_air_delivery(cells, daily, delivery, number, summarise, version)
+    return daily.read().drop("revision")
+
+
+def _withdraw_delivery(
+    cells: PartitionedTable,
+    daily: PartitionedTable,
+    number: int,
+    summarise: Callable[[DataFrame], DataFrame],
+    note: str,
+) -> None:
+    """Undo a delivery. The days go first, so that a stopped run still finds its cells."""
+    is_withdrawn = F.col("delivery") == number
+    touched = cells.read().where(is_withdrawn).select(*STATION_DAY).distinct()
+    parts = cells.parts_of(touched)
+    others = cells.read_parts(parts, touched).where(~is_withdrawn)
+    revised = _revised(daily, others.join(touched, list(STATION_DAY), "left_semi"), summarise)
+    unchanged = daily.read_parts(parts, revised).join(touched, list(STATION_DAY), "left_anti")
+    daily.replace_parts(parts, revised.unionByName(unchanged), {note: None})
+    cells.replace_parts(parts, others, {note: None})
 
 
 def _statistics_of_cells(cells: DataFrame, **extra: str) -> DataFrame:
@@ -189,33 +219,43 @@ def merge_air_delivery(
     """
     pivoted = air.pivot_cells(readings).where("reading_ts IS NOT NULL").drop("reading_time")
     with cached(pivoted.withColumn("delivery", F.lit(number))) as arrived:
-        parts = cells.parts_of(arrived)
         touched = arrived.select(*STATION_DAY).distinct()
-        earlier = cells.read_parts(parts, arrived).join(touched, list(STATION_DAY), "left_semi")
-        # One shuffle by station-day serves both the merge and the summary.
-        days = earlier.unionByName(arrived).repartition(*STATION_DAY)
-        merged = air.merge_cells(days, F.max("delivery").alias("delivery"))
-        steps = [partial(summarise, merged), partial(cells.append, arrived)]
-        revised, _ = concurrently(readings.sparkSession, steps)
-        unchanged = daily.read_parts(parts, revised).join(touched, list(STATION_DAY), "left_anti")
-        daily.replace_parts(parts, revised.unionByName(unchanged), notes)
+        nearby = cells.read_around(arrived, STATION_DAY)
+        days = nearby.join(touched, list(STATION_DAY), "left_semi").unionByName(arrived)
+        steps = [partial(_revised, daily, days, summarise), partial(cells.append, arrived, notes)]
+        daily.append(concurrently(readings.sparkSession, steps)[0], notes)
+
+
+def _revised(
+    daily: PartitionedTable, cells: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The next revision of some station-days, from all their cells."""
+    # One shuffle by station-day serves both the merge and the summary.
+    merged = air.merge_cells(cells.repartition(*STATION_DAY), F.max("delivery").alias("delivery"))
+    return summarise(merged).withColumn("revision", F.lit(daily.next_revision()))
+
+
+def latest_revisions(days: DataFrame) -> DataFrame:
+    """Of each station-day, the rows that were computed last."""
+    age = F.rank().over(Window.partitionBy(*STATION_DAY).orderBy(F.desc("revision")))
+    return days.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def solar_page_extract(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the sun's daily figures out of stored calculator pages, and quarantine the bad pages."""
-    pages = Inputs(spark, input_dir).spread("solar_pages", "fetch_id")
+    pages = Inputs(spark, input_dir).table("solar_pages")
     with cached(solar.parse_pages(pages)) as parsed:
         tables = {"solar": solar.solar_table(parsed), "solar_bad_pages": solar.bad_pages(parsed)}
-        return Store(spark, output_dir).replace_tables(tables)["solar"]
+        return _store_source(Store(spark, output_dir), "solar", tables)
 
 
 def solar_pending_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the panel rows that still lack a good calculator page, with what to ask for them."""
     inputs = Inputs(spark, input_dir).check("panel_train", "panel_test", "solar_pages")
     panels = inputs.panels().select("data_split", *ROW_KEYS, "lat", "lon", "angle")
-    parsed = solar.parse_pages(inputs.spread("solar_pages", "fetch_id"))
+    parsed = solar.parse_pages(inputs.table("solar_pages"))
     return solar.pending_requests(panels, parsed).drop("angle")
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from yieldcast.functions.numeric import quoted, rmse
 from yieldcast.models.base import ENSEMBLE_SEEDS, Learner
 from yieldcast.models.boosting import Boosting
-from yieldcast.models.ensemble import Ensemble
+from yieldcast.models.ensemble import Ensemble, with_prediction
 from yieldcast.models.validation import Training, cross_validate, train_on_all
 from yieldcast.operators.folds import FoldScheme, Split, TimeFolds
 from yieldcast.operators.holdout import Holdout
 from yieldcast.operators.scaling import Scaling
 from yieldcast.plans.feature_set import DataConfig, FeatureSet
+from yieldcast.plans.publishing import Pool
 from yieldcast.session import concurrently
 from yieldcast.settings import setting
 from yieldcast.sources import Inputs, Store
@@ -66,14 +67,14 @@ class ExperimentRun:
     def __init__(self, inputs: Inputs, store: Store, experiment: Experiment):
         self.inputs, self.store, self.experiment = inputs, store, experiment
         self.data = experiment.data
-        self.folder = _folder(store, experiment.exp_id)
+        self.folder = experiment_folder(store, experiment.exp_id)
         codes = self.folder.table("category_codes")
         self.features = FeatureSet(self.data, inputs, store, codes, experiment.folds.columns)
 
     @classmethod
     def load(cls, inputs: Inputs, store: Store, exp_id: str) -> ExperimentRun | None:
         """An earlier run with the configuration that it stored beside its models, if any."""
-        experiment = _folder(store, exp_id).document("config").get()
+        experiment = experiment_folder(store, exp_id).document("config").get()
         return experiment and cls(inputs, store, experiment)
 
     def store_training_set(self, panel: DataFrame) -> Split:
@@ -94,7 +95,8 @@ class ExperimentRun:
     def validate(self, split: Split) -> Validation:
         """Cross-validate, and store models, scores, importances and out-of-fold predictions.
 
-        With a holdout, each set gets its own folds, and the last set's stand for the experiment.
+        The predictions also go to the pool, where later experiments can stack on them. With a
+        holdout, each set gets its own folds, and the last set's stand for the experiment.
         """
         if self.experiment.holdout:
             unsplit = split.rows.drop("segment", "val_fold")
@@ -102,6 +104,8 @@ class ExperimentRun:
         else:
             training = self.cross_validate(split)
         stored = self.store_models(training, "fold", oof=self._out_of_fold(training))
+        validated = stored["oof"].where("val_fold >= 0")
+        Pool(self.store).record(validated, "oof", {self.experiment.exp_id: "pred"})
         return Validation(training, stored["oof"])
 
     def validate_around_holdouts(self, rows: DataFrame) -> HoldoutValidation:
@@ -171,15 +175,15 @@ class ExperimentRun:
     def predict(self, panel: DataFrame, model_type: str, column: str) -> DataFrame:
         """``panel`` with the mean of the stored models in place of its ``column``."""
         rows = self.features.for_prediction(panel)
-        pred = Ensemble.load(self.folder, model_type).mean(rows)
-        return rows.withColumn(column, pred).selectExpr(*map(quoted, panel.columns))
+        predicted = with_prediction(rows, column, Ensemble.load_slices(self.folder, model_type))
+        return predicted.selectExpr(*map(quoted, panel.columns))
 
     def _out_of_fold(self, training: Training) -> DataFrame:
         columns = [*ROW_KEYS, "val_fold", self.data.target, "pred", "fold_rmse"]
         return training.out_of_fold().select(columns)
 
 
-def _folder(store: Store, exp_id: str) -> Store:
+def experiment_folder(store: Store, exp_id: str) -> Store:
     return store.within("experiments").within(exp_id)
 
 

@@ -16,8 +16,8 @@ from yieldcast.operators.features import (
     with_derived,
     with_module_features,
 )
-from yieldcast.operators.outliers import RowRule, Spikes, apply_rules
-from yieldcast.operators.pool import neighbour_feature_names
+from yieldcast.operators.outliers import NotRecent, OutOfSeason, RowRule, Spikes, apply_rules
+from yieldcast.operators.pool import neighbour_feature_names, require_out_of_fold
 from yieldcast.plans.publishing import known_predictions, with_stacking_features
 from yieldcast.session import cached
 from yieldcast.settings import setting
@@ -33,7 +33,7 @@ class DataConfig:
     Attributes:
         target: The column to predict. Rows without it are left out of training.
         features: Columns of the panel, derived features and module data-sheet values.
-        categories: Columns to turn into numbers, as ``<name>_code``.
+        categories: Columns to turn into codes, as ``<name>_code``. Trees treat them as unordered.
         code_by_target: Code a category by its mean target instead of its place in sorted order.
         meta_features: Earlier experiments whose prediction of the row is a feature.
         neighbour_features: Pairs of an earlier experiment and a number of nearest plants, whose
@@ -62,6 +62,11 @@ class DataConfig:
         neighbours = neighbour_feature_names(dict(self.neighbour_features))
         return [*self.features, *self.meta_features, *neighbours]
 
+    @property
+    def stacked_on(self) -> list[str]:
+        """The earlier experiments whose predictions are features."""
+        return list(dict.fromkeys([*self.meta_features, *dict(self.neighbour_features)]))
+
     @property
     def code_features(self) -> list[str]:
         return [f"{name}_code" for name in self.categories]
@@ -83,6 +88,11 @@ def labelled_reports(inputs: Inputs) -> DataFrame:
     return inputs.table("panel_train").where(f"{TARGET} IS NOT NULL")
 
 
+def season_and_recency(inputs: Inputs) -> dict[str, RowRule]:
+    """The two ways to cut history down to what resembles the test period."""
+    return {"season": OutOfSeason.of(inputs.table("panel_test")), "recency": NotRecent()}
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """Builds the features of ``data`` in the same way for training and for prediction.
@@ -103,23 +113,27 @@ class FeatureSet:
     def added_to(self, panel: DataFrame) -> DataFrame:
         """Add the uncoded features that ``panel`` lacks. Fails on one that does not exist."""
         data = self.data
-        lacking = [name for name in data.uncoded_features if name not in panel.columns]
+        wanted = dict.fromkeys([*data.uncoded_features, *data.categories])
+        lacking = [name for name in wanted if name not in panel.columns]
         rows = with_derived(panel, [name for name in lacking if name in DERIVED_FEATURES])
         if set(lacking) & set(MODULE_FEATURES):
             rows = with_module_features(rows, self.inputs.table("pv_modules"))
-        if set(lacking) - set(data.features):
+        if set(lacking) - {*data.features, *data.categories}:
             log, counts = known_predictions(self.inputs, self.store), dict(data.neighbour_features)
             rows = with_stacking_features(rows, log, self.inputs, data.meta_features, counts)
-        require_columns(rows, [*data.uncoded_features, *data.categories], "the configured panel")
+        require_columns(rows, list(wanted), "the configured panel")
         return rows
 
     @contextmanager
     def for_training(self, panel: DataFrame) -> Iterator[DataFrame]:
         """The labelled rows that the rules leave, with their features. Fits and stores the codes.
 
-        Rules and folds look at the rows several times, so the few columns needed are cached.
+        Rules and folds look at the rows several times, so the few columns needed are cached. It
+        fails if an experiment to stack on has no out-of-fold prediction at all.
         """
         data = self.data
+        if data.stacked_on:
+            require_out_of_fold(known_predictions(self.inputs, self.store), data.stacked_on)
         read_by_rules = [*ROW_KEYS, "capacity", TARGET]
         needed = [*read_by_rules, *self.keep, data.target, *data.uncoded_features, *data.categories]
         labelled = self.added_to(panel).where(f"{quoted(data.target)} IS NOT NULL")
@@ -142,6 +156,6 @@ class FeatureSet:
         codes = self.codes.read()
         coded = encoding.with_codes(rows, codes, self.data.categories)
         if not self.data.code_by_target:
-            return coded
+            return encoding.as_unordered(coded, self.data.code_features)
         (overall,) = codes.selectExpr("sum(label_code * n_rows) / sum(n_rows)").first()
         return coded.fillna(overall or 0.0, self.data.code_features)

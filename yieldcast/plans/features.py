@@ -46,7 +46,8 @@ def drop_faulty_period(
 
 
 def _apply_rule(inputs: Inputs, store: Store, report: str, rule: RowRule) -> DataFrame:
-    kept, dropped = rule.separate(inputs.table("panel_train").select(*ROW_KEYS, "capacity", TARGET))
+    rows = inputs.table("panel_train").select(*ROW_KEYS, "capacity", TARGET)
+    kept, dropped = rule.separate(rows, inputs.matching("panel_train", rule.looks_at))
     store.report(report, rule=rule, n_dropped=dropped.count())
     return kept
 

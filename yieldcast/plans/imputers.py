@@ -48,13 +48,14 @@ def train_imputers(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    learner: Boosting = Boosting(round_limit=5),
+    learner: Boosting = Boosting(learning_rate=0.3, round_limit=15),
     imputers: Sequence[DataConfig] = IMPUTERS,
 ) -> DataFrame:
     """Learn the module sensors from cluster S, and predict them for cluster N, where they are poor.
 
     Each sensor gets five seeded models, stored as the experiment ``impute_<sensor>``. The result
-    shows their mean beside what was measured.
+    shows their mean beside what was measured. There are no validation rows, so the learner's round
+    limit is the number of trees.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     sensors = [data.target for data in imputers]

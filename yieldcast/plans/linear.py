@@ -103,8 +103,7 @@ def season_recency_forecast(
     """
     inputs = Inputs(spark, input_dir).check("panel_train", "panel_test")
     train, test = labelled_reports(inputs), inputs.table("panel_test")
-    months = tuple(month for (month,) in test.select(F.month("obs_date")).distinct().collect())
-    out_of_season = OutOfSeason(months).picks(train)
+    out_of_season = OutOfSeason.of(test).picks(train)
     not_recent = NotRecent(recent_dates).picks(train)
     segment = out_of_season.cast("int") + 2 * not_recent.cast("int")
     sets = {

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
 from yieldcast.models.ensemble import Ensemble
@@ -14,10 +16,10 @@ from yieldcast.models.forest import Forest, load_forests
 from yieldcast.operators import air, impute, merge, solar, weather
 from yieldcast.operators.impute import SensorModel
 from yieldcast.operators.keyed import DaySpan, as_lookup
-from yieldcast.operators.profile import table_extent
+from yieldcast.operators.profile import extent_figures
 from yieldcast.plans import cleaning
 from yieldcast.plans.experiment import ExperimentRun
-from yieldcast.session import concurrently
+from yieldcast.session import concurrently, small_frame
 from yieldcast.settings import setting
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.inputs import SPLITS
@@ -114,7 +116,7 @@ def cleaned_sources(
         return as_lookup(air.daily_air(air.pivot_cells(readings), inputs.table("air_wide")))
 
     def sun() -> DataFrame:
-        pages = days.select(inputs.spread("solar_pages", "fetch_id"))
+        pages = days.select(inputs.table("solar_pages"))
         return solar.solar_table(solar.parse_pages(pages))
 
     plans = {"temp": temp, "irrad": irrad, "air": air_quality, "solar": sun}
@@ -127,7 +129,7 @@ def merged_panel(
 ) -> DataFrame:
     """Panel rows joined to their stations and to the sources of the given ``kinds``."""
     check_inputs(inputs, splits, kinds)
-    placed = merge.with_stations(inputs.panels(splits, spread=True), inputs.table("plants"))
+    placed = merge.with_stations(inputs.panels(splits), inputs.table("plants"))
     # One panel covers only some of the sources' days; the test panel very few of them.
     is_partial = len(splits) == 1 and "solar" in kinds
     days = DaySpan.of(inputs.panels(splits)) if is_partial else ALL_DAYS
@@ -135,14 +137,23 @@ def merged_panel(
 
 
 def prepared_panel(inputs: Inputs, store: Store, split: str) -> DataFrame:
-    """One prepared panel: as ``prepare_data`` left it in ``store``, or else from the raw inputs."""
+    """One prepared panel: as ``prepare_data`` left it in ``store``, or else from the raw inputs.
+
+    A stored panel is first brought up to date, in case the inputs are no longer those it came from.
+    """
     stored = store.table(f"prepared_{split}")
     if stored.exists():
+        run_preparation(inputs, store, stored.notes().get("imputation", Imputation()))
         return stored.read()
     steps = [partial(merged_panel, inputs, [split]), partial(Imputation().models, inputs, store)]
     return impute.impute_panel(*concurrently(inputs.spark, steps))
 
 
+def prepared_panels(inputs: Inputs, store: Store) -> list[DataFrame]:
+    """The prepared training and test panels."""
+    return [prepared_panel(inputs, store, split) for split in SPLITS]
+
+
 def check_inputs(inputs: Inputs, splits: Sequence[str], kinds: Sequence[str]) -> None:
     """Fail at once if any table is absent or misshapen that merging these sources will need."""
     sources = [name for kind in kinds for name in SOURCE_INPUTS[kind]]
@@ -186,13 +197,12 @@ def prepare_data(
     """
     store = Store(spark, output_dir)
     run_preparation(Inputs(spark, input_dir), store, imputation)
-
-    def describe(name: str) -> DataFrame:
-        labels = [f"{STAGE_OF_TABLE[name]} AS stage_no", f"'{name}' AS table_name"]
-        return table_extent(store.table(name).read()).selectExpr(*labels, "*")
-
-    described = concurrently(spark, [partial(describe, name) for name in STAGE_OF_TABLE])
-    return reduce(DataFrame.unionByName, described)
+    figures = itemgetter("n_rows", "first_date", "last_date", "null_cells")
+    rows = [(no, name, *figures(store.table(name).notes())) for name, no in STAGE_OF_TABLE.items()]
+    schema = """stage_no int, table_name string, n_rows long, first_date string, last_date string,
+        null_cells long"""
+    dates = {name: F.col(name).cast("date") for name in ("first_date", "last_date")}
+    return small_frame(spark, rows, schema).withColumns(dates)
 
 
 def run_preparation(inputs: Inputs, store: Store, imputation: Imputation) -> None:
@@ -214,12 +224,13 @@ def run_preparation(inputs: Inputs, store: Store, imputation: Imputation) -> Non
         merged, prepared = store.table(f"merged_{split}"), store.table(f"prepared_{split}")
 
         def store_merged() -> None:
-            panel = inputs.panels([split], spread=True)
-            placed = merge.with_stations(panel, inputs.table("plants"))
-            merged.replace(merge.merge_sources(placed, sources))
+            placed = merge.with_stations(inputs.panels([split]), inputs.table("plants"))
+            rows = merge.merge_sources(placed, sources)
+            merged.replace(rows, figures=extent_figures(rows))
 
         def store_prepared() -> None:
-            prepared.replace(impute.impute_panel(merged.read(), models, imputation.keep_measured))
+            rows = impute.impute_panel(merged.read(), models, imputation.keep_measured)
+            prepared.replace(rows, notes={"imputation": imputation}, figures=extent_figures(rows))
 
         joined = [inputs.fingerprints(f"panel_{split}", "plants"), [t.folders() for t in cleaned]]
         store.run_once(f"merged_{split}", joined, store_merged)
@@ -239,3 +250,16 @@ def source_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def imputation_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count where the prepared panels' weather values come from, and how many stay missing."""
     return impute.provenance(merged_panel(Inputs(spark, input_dir), kinds=["temp", "irrad"]))
+
+
+def module_sensor_audit(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    imputation: Imputation = Imputation(),
+) -> DataFrame:
+    """Compare every plant's module sensors with the stored imputers, to see which deserve trust."""
+    inputs = Inputs(spark, input_dir)
+    models = imputation.models(inputs, Store(spark, output_dir))
+    return impute.sensor_audit(impute.fill_from_stations(merged_panel(inputs)), models)

@@ -64,7 +64,7 @@ def bivariate_fit(
     spark: SparkSession, input_dir: str, *, columns: Sequence[str] = NUMBERS
 ) -> DataFrame:
     """Give the correlation and the least-squares line of every pair of numeric columns."""
-    return profile.pairwise_fits(Inputs(spark, input_dir).spread("panel_train", "row_id"), columns)
+    return profile.pairwise_fits(Inputs(spark, input_dir).table("panel_train"), columns)
 
 
 def feature_target_correlation(spark: SparkSession, input_dir: str) -> DataFrame:

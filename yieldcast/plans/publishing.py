@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,13 +20,11 @@ class Pool:
 
     def __init__(self, store: Store):
         part = "crc32(concat(exp_id, '/', pred_kind))"
-        self.table = store.partitioned_table("pool", part, regroup=False)
+        self.table = store.partitioned_table("pool", part, False, pool.current_entries)
 
     def apply(self, entries: DataFrame) -> None:
         """Merge logged entries by key. The later run wins, so order and repeats do not matter."""
-        self.table.upsert(
-            entries, lambda stored, new: pool.current_entries(stored.unionByName(new))
-        )
+        self.table.upsert(entries)
 
     def record(self, predictions: DataFrame, pred_kind: str, columns: Mapping[str, str]) -> None:
         """Replace, key by key, the predictions of each experiment by its column in ``columns``."""
@@ -43,11 +40,7 @@ class Pool:
             F.expr(f"TIMESTAMP_NTZ '{now}' AS written_at"),
             F.col("row_id").alias("entry_id"),
         )
-        self.table.upsert(
-            entries.select(*pool.POOL_KEY, "pred", *pool.VERSION),
-            lambda stored, new: new.unionByName(stored.join(new, list(pool.POOL_KEY), "left_anti")),
-            parts=list({str(zlib.crc32(f"{exp_id}/{pred_kind}".encode())) for exp_id in columns}),
-        )
+        self.table.upsert(entries)
 
 
 def known_predictions(inputs: Inputs, store: Store) -> DataFrame:
@@ -57,7 +50,9 @@ def known_predictions(inputs: Inputs, store: Store) -> DataFrame:
         return inputs.table("prediction_log")
     if not inputs.has("prediction_log"):
         return recorded.read()
-    return inputs.table("prediction_log").unionByName(recorded.read())
+    log = inputs.table("prediction_log")
+    # The pool may have been filled from this very log.
+    return log.unionByName(recorded.read().join(log, [*pool.POOL_KEY, *pool.VERSION], "left_anti"))
 
 
 def with_stacking_features(

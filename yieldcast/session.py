@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -65,9 +64,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def own_folder(spark: SparkSession) -> str:
+    """Where this library keeps what it puts in the shared folder."""
+    return f"{shared_folder(spark)}/yieldcast"
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path inside the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/yieldcast/{label}-{uuid.uuid4().hex}"
+    return f"{own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -151,13 +155,3 @@ def small_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def training_partitions(n_rows: int, least_rows: int, most_rows: int) -> int:
-    """How many partitions a table gets that an iterative fit scans many times.
-
-    A partition aims at ``least_rows`` until there are 32, and then grows up to ``most_rows``. The
-    count follows from the rows alone, so a seeded fit repeats on a cluster of any size. It is never
-    1, so a small fit merges partial results just as a large one does.
-    """
-    return max(2, min(math.ceil(n_rows / least_rows), 32), math.ceil(n_rows / most_rows))

@@ -29,10 +29,11 @@ class Location:
         return self._system.getFileStatus(self._path).getLen()
 
     def fingerprint(self) -> str:
-        """A text that changes when files here are added, removed or replaced."""
-        content = self._system.getContentSummary(self._path)
-        changed = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.path}: {content.getFileCount()} files, {content.getLength()} B at {changed}"
+        """A text that changes when a file at any depth here is added, removed or replaced."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        digest = "bit_xor(xxhash64(path, length, modificationTime))"
+        n_files, digest = files.load(self.path).selectExpr("count(*)", digest).collect()[0]
+        return f"{self.path}: {n_files} files, digest {digest}"
 
     def names(self) -> list[str]:
         """What a folder holds; nothing if it does not exist."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from yieldcast.functions.numeric import finite
 from yieldcast.session import concurrently
@@ -15,9 +15,6 @@ from yieldcast.sources.schemas import SCHEMAS, ddl, require_schema
 
 SPLITS = ("train", "test")
 
-# By default Spark gives a scan one task for every this many bytes, at most.
-_BYTES_PER_SCAN_TASK = 4 << 20
-
 
 class Inputs:
     """A folder of input tables, checked against their declared schemas when they are opened.
@@ -40,35 +37,28 @@ class Inputs:
             self._opened[name] = _conformed(rows, name)
         return self._opened[name]
 
+    def matching(self, name: str, condition: Column) -> DataFrame:
+        """The rows whose stored values meet a condition, which the scan can then skip by."""
+        self.check(name)
+        return _conformed(self._open(name).where(condition), name)
+
     def has(self, name: str) -> bool:
         return self._find(name) is not None
 
     def fingerprints(self, *names: str) -> list[str]:
         """For telling whether some tables have changed since a stage last read them."""
         self.check(*names)
-        return [self._find(name).fingerprint() for name in names]
+        return concurrently(self.spark, [self._find(name).fingerprint for name in names])
 
     def check(self, *names: str) -> Inputs:
         """Open several tables at once, so that a job fails before it has written anything."""
         concurrently(self.spark, [partial(self.table, name) for name in names])
         return self
 
-    def spread(self, name: str, key: str) -> DataFrame:
-        """A table for work that is heavy per row.
-
-        A single small file would be scanned by fewer tasks than there are cores, so its rows are
-        dealt out by a unique ``key``. Anything larger is left as the scan cuts it, unshuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        size = (self.location / f"{name}.parquet").file_size()
-        is_small = size is not None and size < cores * _BYTES_PER_SCAN_TASK // 2
-        return self.table(name).repartition(cores, key) if is_small else self.table(name)
-
-    def panels(self, splits: Sequence[str] = SPLITS, spread: bool = False) -> DataFrame:
+    def panels(self, splits: Sequence[str] = SPLITS) -> DataFrame:
         """The training and test panels as one table, told apart by ``data_split``."""
         self.check(*(f"panel_{split}" for split in splits))
-        read = partial(self.spread, key="row_id") if spread else self.table
-        tagged = [read(f"panel_{s}").selectExpr(f"'{s}' AS data_split", "*") for s in splits]
+        tagged = [self.table(f"panel_{s}").selectExpr(f"'{s}' AS data_split", "*") for s in splits]
         return reduce(DataFrame.unionByName, tagged)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldcast.session import fresh_folder, materialized
+from yieldcast.session import fresh_folder, materialized, own_folder
 from yieldcast.sources.files import Location
 
 
+def staged_folders(spark: SparkSession) -> list[str]:
+    """The intermediate tables that jobs have left, for a retention job to clear while none runs."""
+    folder = Location(spark, own_folder(spark))
+    names = (name for name in folder.names() if name.startswith(("stage-", "scratch-")))
+    return [f"{folder.path}/{name}" for name in sorted(names)]
+
+
 class Scratch(Location):
     """A new folder inside the shared one, which is removed when its ``with`` block ends.
 

@@ -11,14 +11,15 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yieldcast.errors import DataError
 from yieldcast.functions.numeric import quoted
 from yieldcast.session import collect_bounded, concurrently, fresh_folder
 from yieldcast.settings import from_json, to_json
@@ -28,13 +29,19 @@ _log = logging.getLogger(__name__)
 
 MAX_PARTS = 200_000
 
-# Ways to cut a table of days into parts. A large fleet rewrites less per delivery with days.
+# Once a part has more folders than this, all but its first are merged into one.
+MAX_FOLDERS_PER_PART = 32
+
+# Ways to cut a table of days into parts. A large fleet lists fewer files per delivery with days.
 # Parts repeat every ten years, so that stray dates cannot multiply them.
 PERIODS = {
     "month": "year(obs_date) % 10 * 100 + month(obs_date)",
     "day": "year(obs_date) % 10 * 1000 + dayofyear(obs_date)",
 }
 
+# Reduces several versions of the rows of a key to the current one.
+Resolve = Callable[[DataFrame], DataFrame]
+
 
 class Document:
     """A JSON value kept as numbered files, of which the last is current."""
@@ -42,7 +49,7 @@ class Document:
     def __init__(self, location: Location):
         self.location = location
 
-    def _last_version(self) -> int:
+    def last_version(self) -> int:
         """Versions have no gaps, so the last is found without listing a long history."""
         found, step = 0, 1
         while step:
@@ -54,7 +61,7 @@ class Document:
 
     def get(self, default: Any = None) -> Any:
         """The current value, or ``default`` if none has been written."""
-        version = self._last_version()
+        version = self.last_version()
         if not version:
             return default
         return from_json(json.loads((self.location / f"{version:08d}.json").read_text()))
@@ -68,7 +75,7 @@ class Document:
 
     def write(self, value: Any) -> None:
         text = json.dumps(to_json(value), indent=1)
-        self.location.create_file(f"{self._last_version() + 1:08d}.json", text)
+        self.location.create_file(f"{self.last_version() + 1:08d}.json", text)
 
 
 class Table:
@@ -98,6 +105,8 @@ class Table:
 
     def read(self) -> DataFrame:
         state = self._state.read()
+        if state.get("has_old_versions"):
+            raise DataError(f"{self.location.path} must be read through its job, or be compacted")
         return self._scan(state, state["parts"].values())
 
     def replace(
@@ -107,10 +116,17 @@ class Table:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         notes: Mapping[str, Any] | None = None,
+        figures: Sequence[Column] = (),
     ) -> DataFrame:
-        """Make ``rows`` the table's content, and return them as stored."""
-        folder = self._write(rows, partition_by, file_format)
-        state = self._publish(rows, {"all": [folder]}, notes or {}, file_format)
+        """Make ``rows`` the table's content, and return them as stored.
+
+        Any aggregates in ``figures`` are taken during the write and become notes.
+        """
+        taken = Observation()
+        watched = rows.observe(taken, *figures) if figures else rows
+        folder = self._write(watched, partition_by, file_format)
+        notes = {**(notes or {}), **(taken.get if figures else {})}
+        state = self._publish(rows, {"all": [folder]}, notes, format=file_format)
         return self._scan(state, [[folder]])
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str], file_format: str) -> str:
@@ -119,13 +135,8 @@ class Table:
         writer.save(f"{self.location.path}/{folder}")
         return folder
 
-    def _publish(self, rows: DataFrame, parts: Mapping, notes: Mapping, file_format: str) -> dict:
-        state = {
-            "format": file_format,
-            "parts": parts,
-            "notes": notes,
-            "schema": rows.schema.json(),
-        }
+    def _publish(self, rows: DataFrame, parts: Mapping, notes: Mapping, **layout: Any) -> dict:
+        state = {**layout, "parts": parts, "notes": notes, "schema": rows.schema.json()}
         self._state.write(state)
         return state
 
@@ -143,12 +154,31 @@ class PartitionedTable(Table):
 
     With ``regroup``, rows are gathered by part before they are written. That costs a shuffle, and
     saves every task from writing a small file into each of many parts.
+
+    With ``resolve``, the table takes upserts. They only add new versions of rows, so a batch costs
+    what it holds and not what the table holds. Old versions drop out on reading and on compaction.
+
+    A table that was stored under another ``part`` expression is cut anew when it is opened.
     """
 
-    def __init__(self, location: Location, part: str, regroup: bool = True):
+    def __init__(
+        self, location: Location, part: str, regroup: bool = True, resolve: Resolve | None = None
+    ):
         super().__init__(location)
         self._part = f"bigint({part})"
         self._regroup = regroup
+        self._resolve = resolve
+        state = self._state.get()
+        if state and state.get("part") != self._part:
+            self.replace_parts(state["parts"], self.read())
+
+    def next_revision(self) -> int:
+        """A number above that of every earlier write."""
+        return self._state.last_version() + 1
+
+    def read(self) -> DataFrame:
+        state = self._state.read()
+        return self._current(state, state["parts"].values())
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` belong to."""
@@ -160,46 +190,75 @@ class PartitionedTable(Table):
         state = self._state.get()
         if state is None:
             return like.limit(0)
-        return self._scan(state, [state["parts"].get(part, ()) for part in parts])
+        return self._current(state, [state["parts"].get(part, ()) for part in parts])
+
+    def read_around(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows within the parts and key ranges of ``rows``; the scan skips others."""
+        if not self.exists():
+            return rows.limit(0)
+        ends = [end(key) for key in keys for end in (F.min, F.max)]
+        found = collect_bounded(rows.groupBy(F.expr(self._part)).agg(*ends), MAX_PARTS, "parts")
+        stored = self.read_parts([str(row[0]) for row in found], rows)
+        ends = list(zip(*found, strict=True))
+        for key, lows, highs in zip(keys, ends[1::2], ends[2::2], strict=False):
+            stored = stored.where(F.col(key).between(min(lows), max(highs)))
+        return stored
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Add ``rows`` without rewriting any that are stored."""
-        self.replace_parts((), rows, notes)
+        """Add ``rows`` without reading any that are stored, but for merging many small folders."""
+        self._add(rows, {}, notes)
+        state = self._state.read()
+        crowded = {p: own for p, own in state["parts"].items() if len(own) > MAX_FOLDERS_PER_PART}
+        if crowded:
+            merged = self._current(state, [held[1:] for held in crowded.values()])
+            self._add(merged, {part: held[:1] for part, held in crowded.items()})
+
+    def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Add new versions of rows. ``append`` does the same for rows that repeat no key."""
+        self.append(self._resolve(changes), notes)
 
     def compact(self) -> None:
-        """Rewrite each part that appends have left in several folders as one."""
+        """Rewrite each part that has several folders as one, with current rows only."""
         parts = [part for part, held in self._state.read()["parts"].items() if len(held) > 1]
-        self.replace_parts(parts, self.read_parts(parts, self.read()))
+        if parts:
+            self.replace_parts(parts, self.read_parts(parts, self.read()))
 
     def replace_parts(
         self, parts: Iterable[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
     ) -> None:
         """Take ``parts`` out of the table and put ``rows`` in. Other parts keep their files."""
+        self._add(rows, dict.fromkeys(parts, ()), notes)
+
+    def _current(self, state: Mapping, parts: Collection[Sequence[str]]) -> DataFrame:
+        rows = self._scan(state, parts)
+        return self._resolve(rows) if self._has_old_versions(parts) else rows
+
+    def _has_old_versions(self, parts: Iterable[Sequence[str]]) -> bool:
+        return bool(self._resolve) and any(len(folders) > 1 for folders in parts)
+
+    def _add(
+        self, rows: DataFrame, cut_to: Mapping[str, Sequence[str]], notes: Mapping | None = None
+    ) -> None:
+        """Publish ``rows``, and in the same step cut some parts down to the given folders."""
         placed = rows.withColumn("part", F.expr(self._part))
         if self._regroup:
             placed = placed.hint("rebalance", "part")
+        # Files in date order let a scan skip the days that a batch does not touch.
+        placed = placed.sortWithinPartitions("part", *({"obs_date"} & set(rows.columns)))
         folder = self._write(placed, ["part"], "parquet")
         state = self._state.get({"parts": {}, "notes": {}})
-        replaced = set(parts)
-        kept = {part: [*held] for part, held in state["parts"].items() if part not in replaced}
+        parts = {part: [*held] for part, held in {**state["parts"], **cut_to}.items() if held}
         for name in (self.location / folder).names():
             if name.startswith("part="):
-                kept.setdefault(name.removeprefix("part="), []).append(f"{folder}/{name}")
-        self._publish(rows, kept, {**state["notes"], **(notes or {})}, "parquet")
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: Mapping[str, Any] | None = None,
-        parts: Sequence[str] | None = None,
-    ) -> None:
-        """Rewrite the parts that ``changes`` touch as ``merge(stored rows, changes)``.
-
-        A caller that already knows those ``parts`` saves a pass over the changes.
-        """
-        parts = self.parts_of(changes) if parts is None else parts
-        self.replace_parts(parts, merge(self.read_parts(parts, changes), changes), notes)
+                parts.setdefault(name.removeprefix("part="), []).append(f"{folder}/{name}")
+        self._publish(
+            self.read_parts((), rows).unionByName(rows, allowMissingColumns=True),
+            parts,
+            {**state["notes"], **(notes or {})},
+            format="parquet",
+            part=self._part,
+            has_old_versions=self._has_old_versions(parts.values()),
+        )
 
 
 class Store:
@@ -224,12 +283,19 @@ class Store:
     def table(self, name: str) -> Table:
         return Table(self.location / name)
 
-    def partitioned_table(self, name: str, part: str, regroup: bool = True) -> PartitionedTable:
-        return PartitionedTable(self.location / name, part, regroup)
-
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side, and return them as stored."""
-        writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
+    def partitioned_table(
+        self, name: str, part: str, regroup: bool = True, resolve: Resolve | None = None
+    ) -> PartitionedTable:
+        return PartitionedTable(self.location / name, part, regroup, resolve)
+
+    def replace_tables(
+        self, tables: Mapping[str, DataFrame], **figures: Sequence[Column]
+    ) -> dict[str, DataFrame]:
+        """Replace several tables side by side, each with any ``figures`` under its name."""
+        writes = [
+            partial(self.table(name).replace, rows, figures=figures.get(name, ()))
+            for name, rows in tables.items()
+        ]
         return dict(zip(tables, concurrently(self.spark, writes), strict=True))
 
     def report(self, name: str, **figures: Any) -> None:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldcast.functions.text import exact_timestamp, plain_decimal
 from yieldcast.operators import air
 from yieldcast.operators.keyed import computed_once
-from yieldcast.plans.cleaning import merge_air_delivery
+from yieldcast.plans.cleaning import latest_revisions, merge_air_delivery
 from yieldcast.session import concurrently
 from yieldcast.sources import Inputs, Store
+from yieldcast.sources.schemas import STATION_DAY
 from yieldcast.streaming.runner import Pace, append_once
 
 
@@ -42,7 +43,8 @@ def stream_air_dedupe(
 ) -> DataFrame:
     """Land arriving readings as a typed table without repeats; quarantine those with bad times.
 
-    A batch is compared only with the landed rows of its own periods, however late it comes.
+    A batch is compared only with the landed rows of its own days and stations, however late it
+    comes.
     """
     store = Store(spark, output_dir).within("air_landing")
     landed = store.partitioned_table("readings", pace.part, regroup=False)
@@ -52,13 +54,13 @@ def stream_air_dedupe(
         timed = computed_once(batch, ["*"], f"{exact_timestamp('reading_time')} AS reading_ts")
         arrived = _typed(timed.drop("reading_time").distinct())
         if landed.exists():
-            arrived = arrived.subtract(landed.read_parts(landed.parts_of(_typed(timed)), arrived))
+            arrived = arrived.subtract(landed.read_around(_typed(timed), STATION_DAY))
         refused = timed.where("reading_ts IS NULL").drop("reading_ts")
         appends = [(landed, arrived), (quarantine, refused)]
         concurrently(spark, [partial(append_once, *append, batch_no) for append in appends])
 
     pace.run(_readings(Inputs(spark, input_dir), pace, skipped_files), store, land)
-    return landed.read().drop("obs_date")
+    return pace.result(landed).drop("obs_date")
 
 
 def stream_air_daily_stats(
@@ -72,7 +74,7 @@ def stream_air_daily_stats(
     """Keep daily statistics per station and item current; a late conflict withdraws its value."""
     store = Store(spark, output_dir).within("air_statistics")
     cells = store.partitioned_table("cells", pace.part, regroup=False)
-    daily = store.partitioned_table("daily", pace.part)
+    daily = store.partitioned_table("daily", pace.part, resolve=latest_revisions)
     revise = partial(merge_air_delivery, cells, daily, summarise=air.daily_item_summary)
     pace.run(_readings(Inputs(spark, input_dir), pace, skipped_files), store, revise)
-    return daily.read()
+    return pace.result(daily).drop("revision")

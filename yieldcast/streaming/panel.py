@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldcast.models.forest import only_slice
 from yieldcast.operators import impute, merge
 from yieldcast.operators.keyed import DaySpan
 from yieldcast.operators.lookback import Lookback
 from yieldcast.plans.forecasting import stored_models
 from yieldcast.plans.preparation import ALL_SOURCES, Imputation, check_inputs, cleaned_sources
-from yieldcast.session import cached, concurrently, materialized
+from yieldcast.session import concurrently, materialized
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.schemas import ROW_KEYS, TARGET
 from yieldcast.streaming.runner import Pace, append_once
@@ -58,7 +59,7 @@ def stream_panel_enrich(
         append_once(enriched, filled.select(*ROW_KEYS, *columns), batch_no)
 
     pace.run(inputs.stream("panel_train", pace.files_per_batch), store, enrich)
-    return enriched.read()
+    return pace.result(enriched)
 
 
 def stream_scoring(
@@ -75,7 +76,7 @@ def stream_scoring(
     Rows of plants outside clusters N and S cannot be prepared, and are quarantined.
     """
     inputs, output = Inputs(spark, input_dir), Store(spark, output_dir)
-    _, imputers, (run, ensemble) = concurrently(
+    _, imputers, (run, slices) = concurrently(
         spark,
         [
             partial(check_inputs, inputs, ["test"], ALL_SOURCES),
@@ -83,7 +84,7 @@ def stream_scoring(
             partial(stored_models, inputs, output, exp_id, "whole", None),
         ],
     )
-    merged = _merger(inputs, ALL_SOURCES, pace)
+    ensemble, merged = only_slice(slices), _merger(inputs, ALL_SOURCES, pace)
     store = output.within("live_forecast")
     forecast = store.partitioned_table("forecast", pace.part)
     quarantine = store.partitioned_table("rows_without_cluster", pace.part)
@@ -106,7 +107,7 @@ def stream_scoring(
         concurrently(spark, [partial(append_once, *append, batch_no) for append in appends])
 
     pace.run(inputs.stream("panel_test", pace.files_per_batch), store, score)
-    return forecast.read()
+    return pace.result(forecast)
 
 
 def stream_latest_window(
@@ -123,16 +124,15 @@ def stream_latest_window(
     The stored windows are all the state there is. Plants are spread over ``n_buckets`` parts.
     """
     store = Store(spark, output_dir).within("latest_windows")
-    windows = store.partitioned_table("windows", f"pmod(xxhash64(plant_id), {n_buckets})")
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return window.latest(window.rows_of(stored.unionByName(arrived)))
+    windows = store.partitioned_table(
+        "windows",
+        f"pmod(xxhash64(plant_id), {n_buckets})",
+        resolve=lambda versions: window.latest(window.rows_of(versions)),
+    )
 
     def advance(batch: DataFrame, batch_no: int) -> None:
-        if batch_no > windows.notes().get("batch_no", -1):
-            with cached(window.latest(batch)) as arrived:
-                windows.upsert(arrived, combine, {"batch_no": batch_no})
+        append_once(windows, window.latest(batch), batch_no)
 
     reports = Inputs(spark, input_dir).stream("panel_train", pace.files_per_batch)
     pace.run(reports.select("plant_id", "obs_date", *window.features), store, advance)
-    return windows.read().drop("obs_date_seq")
+    return pace.result(windows).drop("obs_date_seq")

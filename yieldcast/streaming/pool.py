@@ -26,14 +26,13 @@ def stream_pool_wide(
     Every stored prediction keeps its version, so an old run that arrives late changes nothing.
     """
     store = Store(spark, output_dir).within("wide_pool")
-    entries = store.partitioned_table("entries", pace.part)
+    entries = store.partitioned_table("entries", pace.part, resolve=pool.merge_wide_entries)
 
     def absorb(batch: DataFrame, _: int) -> None:
-        arrived = pool.wide_entries(batch, experiments)
-        entries.upsert(arrived, pool.merge_wide_entries, parts=entries.parts_of(batch))
+        entries.append(pool.wide_entries(batch, experiments))
 
     pace.run(Inputs(spark, input_dir).stream("prediction_log", pace.files_per_batch), store, absorb)
-    return pool.wide_predictions(entries.read())
+    return pool.wide_predictions(pace.result(entries))
 
 
 def stream_error_monitor(
@@ -47,7 +46,8 @@ def stream_error_monitor(
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir).within("error_monitor")
     inputs.check("prediction_log", "panel_train")
-    entries, daily = (store.partitioned_table(name, pace.part) for name in ("entries", "daily"))
+    entries = store.partitioned_table("entries", pace.part, resolve=pool.current_entries)
+    daily = store.partitioned_table("daily", pace.part)
     predictions = inputs.stream("prediction_log", pace.files_per_batch).where("pred_kind = 'oof'")
     readings = inputs.stream("panel_train", pace.files_per_batch).selectExpr(
         "row_id AS entry_id", "'metered' AS pred_kind", *PLANT_DAY, f"{TARGET} AS pred"
@@ -55,16 +55,15 @@ def stream_error_monitor(
 
     def rescore(batch: DataFrame, _: int) -> None:
         with cached(batch.select("obs_date").distinct()) as days:
-            parts = entries.parts_of(days)
-            entries.upsert(
-                batch, lambda old, new: pool.current_entries(old.unionByName(new)), parts=parts
-            )
-            current = entries.read_parts(parts, batch).join(days, "obs_date", "left_semi")
+            entries.upsert(batch)
+            current = entries.read_around(days, ["obs_date"]).join(days, "obs_date", "left_semi")
             metered = current.where("pred_kind = 'metered'").selectExpr(
                 *PLANT_DAY, f"pred AS {TARGET}"
             )
             errors = pool.with_errors(current.where("pred_kind = 'oof'"), metered)
             revised = pool.error_summary(errors, "obs_date")
+            # A part of this table has one row per experiment and day, however large the fleet.
+            parts = daily.parts_of(days)
             unchanged = daily.read_parts(parts, revised).join(days, "obs_date", "left_anti")
             daily.replace_parts(parts, revised.unionByName(unchanged))
 

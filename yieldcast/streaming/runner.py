@@ -16,13 +16,15 @@ class Pace:
     """How a streaming job consumes its input.
 
     Without an ``interval`` it works off the files that have arrived and returns, which suits a
-    scheduler; with one, such as ``"5 minutes"``, it keeps running. ``period`` is the part of a
-    table of days that a batch rewrites at least: ``"month"`` or ``"day"``.
+    scheduler; with one, such as ``"5 minutes"``, it keeps running. ``period`` is how tables of days
+    are cut: ``"month"`` or ``"day"``. With ``compact``, a job ends by clearing its result of old
+    versions, so that its folders can be read as plain Parquet.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
     period: str = "month"
+    compact: bool = False
 
     @property
     def part(self) -> str:
@@ -42,6 +44,12 @@ class Pace:
         finally:
             query.stop()
 
+    def result(self, table: PartitionedTable) -> DataFrame:
+        """The rows that a job returns once its stream has ended."""
+        if self.compact:
+            table.compact()
+        return table.read()
+
 
 def append_once(table: PartitionedTable, rows: DataFrame, batch_no: int) -> None:
     """Append a batch's rows, unless the table says that it has them already."""
