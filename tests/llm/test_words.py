@@ -45,7 +45,7 @@ def test_chunks_hold_whole_texts_and_lose_none():
 
 
 @few_examples
-@given(st.lists(st.tuples(st.integers(0, 2**63 - 1), st.integers(-9, 2**40)), min_size=1))
+@given(st.lists(st.tuples(st.integers(0, 2**63 - 1), st.integers(0, 2**40))))
 def test_blocks_unpack_to_what_was_packed(rows):
-    columns = np.array(sorted(rows)).T
-    assert (packing.unpack(packing.pack(*columns), 2) == columns).all()
+    columns = np.array(sorted(rows), np.int64).reshape(-1, 2).T
+    assert (packing.unpack(packing.pack(*columns)) == columns).all()

@@ -15,22 +15,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.llm.packing import by_shard, pack, unpack
+from yieldcast.llm.packing import groups, pack, unpack
 from yieldcast.llm.vocabulary import ID_BITS, NO_WORD, START, UNKNOWN, Vocabulary, fit_vocabulary
 from yieldcast.llm.words import Runs, chunks, ranges
-from yieldcast.session import broadcast, materialized, shuffle_partitions
+from yieldcast.session import broadcast, materialized
 from yieldcast.sources.scratch import Scratch
 
+Ids = TypeVar("Ids", np.ndarray, Column)
+
 # Weights are whole multiples of this many nats, so that their sums do not depend on any order.
 WEIGHT_UNIT = 2.0**-16
 
-_WORDS_PER_SHARD = 1_500_000
+MIN_SHARDS = 8
+
+_WORDS_PER_SHARD = 1_200_000
 _ID_MASK = (1 << ID_BITS) - 1
 _COUNT_COLUMNS = ("model_no", "order", "u", "v", "w", "n", "n_after", "n_grams")
 
@@ -39,19 +44,23 @@ _COUNT_COLUMNS = ("model_no", "order", "u", "v", "w", "n", "n_after", "n_grams")
 class Unigrams:
     """What a model knows of single words, by id. The vocabulary's size bounds it.
 
-    No stored bigram has a later word after ``v`` than ``last_follower[v]``, nor a later one before
-    ``w`` than ``last_leader[w]``. As rare words have late ids, that rules out many lookups.
+    Every stored bigram ``v, w`` sets bit ``w mod 64`` of ``followers[v]`` and bit ``v mod 64`` of
+    ``leaders[w]``. Most words have few neighbours, so their bits rule out most futile lookups.
     """
 
     vocabulary: Vocabulary
     weights: np.ndarray
-    last_follower: np.ndarray
-    last_leader: np.ndarray
+    followers: np.ndarray
+    leaders: np.ndarray
+
+    def may_have(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """False for most bigrams that are not stored, and for none that is."""
+        return (self.followers[v] >> (w & 63)) & (self.leaders[w] >> (v & 63)) & 1 == 1
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The weights of single words, and a table of longer n-grams: ``key`` and ``weight``."""
+    """The weights of single words, and a table of the longer n-grams with their ``weight``."""
 
     unigrams: Unigrams
     ngrams: DataFrame
@@ -63,6 +72,11 @@ def trigrams(ids: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids.values[starts], ids.values[starts + 1], ids.values[starts + 2]
 
 
+def shard_of(v: Ids, w: Ids, n_shards: int) -> Ids:
+    """The shard of the n-grams that end in two words. Those of a frequent word spread over all."""
+    return (v + w) % n_shards
+
+
 def train(texts: DataFrame, min_count: int = 2) -> KneserNey:
     """One model for each value of the integer column ``model``, from all of its ``text``.
 
@@ -84,8 +98,7 @@ def train(texts: DataFrame, min_count: int = 2) -> KneserNey:
         levels = [scratch.keep(_lowest_level(_with_backoff(stored, 1), stored))]
         for order in (2, 3):
             levels.append(scratch.keep(_next_level(_with_backoff(stored, order), levels[-1])))
-        key = f"shiftleft(shiftleft(v, {ID_BITS}) | w, {ID_BITS}) | u AS key"
-        ngrams = materialized(levels[1].union(levels[2]).selectExpr(key, "weight"))
+        ngrams = materialized(levels[1].union(levels[2]).select("u", "v", "w", "weight"))
         return KneserNey(_unigrams(vocabulary, levels[0], levels[1]), ngrams)
 
 
@@ -96,7 +109,7 @@ def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> D
     of an order have the count ``n``, stored or not.
     """
     spark = texts.sparkSession
-    n_shards = max(shuffle_partitions(spark), math.ceil(vocabulary.n_trained / _WORDS_PER_SHARD))
+    n_shards = max(MIN_SHARDS, math.ceil(vocabulary.n_trained / _WORDS_PER_SHARD))
     shared, model_nos = broadcast(spark, vocabulary), broadcast(spark, vocabulary.model_nos)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,14 +118,15 @@ def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> D
             u, v, w = trigrams(known.encode(chunk))
             keys, n = np.unique((v << ID_BITS | w) << ID_BITS | u, return_counts=True)
             pairs, u = keys >> ID_BITS, keys & _ID_MASK
-            blocks = {no: pack(pairs[at], u[at], n[at]) for no, at in by_shard(pairs, n_shards)}
+            shards = groups(shard_of(pairs >> ID_BITS, pairs & _ID_MASK, n_shards))
+            blocks = {no: pack(pairs[at], u[at], n[at]) for no, at in shards}
             yield pa.record_batch({"shard": list(blocks), "block": list(blocks.values())})
 
     def merge(shard: pa.Table) -> pa.Table:
-        pairs, u, n = np.hstack([unpack(block, 3) for block in shard["block"].to_pylist()])
+        pairs, u, n = np.hstack([unpack(block) for block in shard["block"].to_pylist()])
         return _shard_counts(*_sum_by(pairs << ID_BITS | u, n), model_nos(), min_count)
 
-    blocks = texts.mapInArrow(count, "shard long, block binary")
+    blocks = texts.mapInArrow(count, "shard long, block array<binary>")
     schema = ", ".join(f"`{name}` long" for name in _COUNT_COLUMNS)
     return blocks.groupBy("shard").applyInArrow(merge, schema)
 
@@ -144,11 +158,11 @@ def _shard_counts(keys: np.ndarray, n: np.ndarray, model_nos: np.ndarray, least:
 
     two, three = n_pairs >= least, n_trigrams >= least
     v3, w3 = v[pair_nos[three]], w[pair_nos[three]]
-    (lasts, n_last), (leads, n_led) = np.unique(w, return_counts=True), _sum_by(v, n_bigrams)
+    n_last, n_led = np.bincount(w, None, len(model_nos)), np.bincount(v, n_bigrams, len(model_nos))
+    words = np.flatnonzero(n_last + n_led)
     return pa.concat_tables(
         [
-            rows(1, model_nos[lasts], w=lasts, n=n_last),
-            rows(1, model_nos[leads], w=leads, n_after=n_led),
+            rows(1, model_nos[words], w=words, n=n_last[words], n_after=n_led[words].astype(int)),
             rows(2, model_nos[w[two]], v=v[two], w=w[two], n=n_bigrams[two], n_after=n_pairs[two]),
             rows(3, model_nos[w3], u=keys[three] & _ID_MASK, v=v3, w=w3, n=n[three]),
             spectrum(2, w, n_bigrams),
@@ -210,11 +224,11 @@ def _next_level(own: DataFrame, lower: DataFrame) -> DataFrame:
 def _unigrams(vocabulary: Vocabulary, words: DataFrame, bigrams: DataFrame) -> Unigrams:
     def by_id(rows: DataFrame, missing: float = 0) -> np.ndarray:
         ids, values = (column.to_numpy() for column in rows.toArrow().columns)
-        filled = np.full(len(vocabulary.model_nos), missing, np.float64)
+        filled = np.full(len(vocabulary.model_nos), missing, values.dtype)
         filled[ids] = values
         return filled
 
-    weights = by_id(words.select("w", "weight"), np.nan)
+    weights = by_id(words.selectExpr("w", "double(weight)"), np.nan)
     model_nos = np.arange(len(vocabulary.models))
     starts, unknown = vocabulary.mark(START, model_nos), vocabulary.mark(UNKNOWN, model_nos)
     # The start mark is never predicted, so what it got is the probability of a word never seen.
@@ -225,6 +239,6 @@ def _unigrams(vocabulary: Vocabulary, words: DataFrame, bigrams: DataFrame) -> U
     return Unigrams(
         vocabulary,
         np.nan_to_num(weights).round().astype(np.int32),
-        by_id(bigrams.groupBy("v").max("w")).astype(np.int32),
-        by_id(bigrams.groupBy("w").max("v")).astype(np.int32),
+        by_id(bigrams.groupBy("v").agg(F.expr("bit_or(shiftleft(1L, int(w)))"))),
+        by_id(bigrams.groupBy("w").agg(F.expr("bit_or(shiftleft(1L, int(v)))"))),
     )

@@ -2,44 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import zstandard
 
-from yieldcast.llm.words import scramble
 
+def pack(ascending: np.ndarray, *others: np.ndarray) -> list[bytes]:
+    """Equally long columns of numbers from 0 up, the first of them stored as differences."""
+    return [_packed(column) for column in (np.diff(ascending, prepend=0), *others)]
 
-def pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
-    """Equally long columns, the first as differences, compressed byte plane by byte plane."""
-    columns = np.array([np.diff(ascending, prepend=0), *others], "<i8")
-    planes = columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=columns.nbytes)
-    parts = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for column in planes
-        for plane in column
-    ]
-    return b"".join([*parts, stream.flush()])
 
+def unpack(block: Sequence[bytes]) -> list[np.ndarray]:
+    """The columns that ``pack`` was given."""
+    differences, *others = map(_unpacked, block)
+    return [differences.cumsum(), *others]
 
-def unpack(block: bytes, n_columns: int) -> np.ndarray:
-    """The columns that ``pack`` was given, as the rows of a matrix."""
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(n_columns, 8, -1)
-    columns = planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
-    np.cumsum(columns[0], out=columns[0])
-    return columns
 
+def groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each small number that occurs, with its places in their order."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    for places in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1):
+        if len(places):
+            yield int(numbers[places[0]]), places
 
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    shards = scramble(keys.view(np.uint64)) % np.uint64(n_shards)
-    return shards.astype(np.min_scalar_type(n_shards))
 
+def _packed(column: np.ndarray) -> bytes:
+    """The width in bytes, and then each byte plane, compressed under statistics of its own."""
+    width = max(1, -(-int(column.max(initial=0)).bit_length() // 8))
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(column))
+    parts = [bytes([width])]
+    for plane in range(width):
+        parts.append(stream.compress((column >> 8 * plane).astype(np.uint8)))
+        parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
 
-def by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that any key belongs to, with the places of its keys in their order."""
-    shards = shard_of(keys, n_shards)
-    order = np.argsort(shards, kind="stable")
-    for places in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-        if len(places):
-            yield int(shards[places[0]]), places
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return sum(plane.astype(np.int64) << 8 * no for no, plane in enumerate(planes))

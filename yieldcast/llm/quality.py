@@ -7,35 +7,33 @@ null included, are scored as one document.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from yieldcast.llm import kneser_ney
-from yieldcast.llm.kneser_ney import WEIGHT_UNIT, KneserNey, Unigrams, trigrams
-from yieldcast.llm.packing import by_shard, pack, shard_of, unpack
+from yieldcast.llm.kneser_ney import (
+    MIN_SHARDS,
+    WEIGHT_UNIT,
+    KneserNey,
+    Unigrams,
+    shard_of,
+    trigrams,
+)
+from yieldcast.llm.packing import groups, pack, unpack
 from yieldcast.llm.tables import filter_by_keys, ids_and_texts
 from yieldcast.llm.vocabulary import ID_BITS, NO_WORD
-from yieldcast.llm.words import chunks
+from yieldcast.llm.words import Runs, chunks, offsets_of
 from yieldcast.session import broadcast, materialized
 
-_MIN_SHARDS = 8
 _NGRAMS_PER_SHARD = 500_000
 _LOOKUPS_PER_TASK = 16_000_000
 _LOAD_SAMPLE = 100
-_LOOKUPS = pa.schema(
-    {
-        "shard": pa.int64(),
-        "n_lookups": pa.int64(),
-        "doc_ids": pa.list_(pa.int64()),
-        "block": pa.binary(),
-    }
-)
+_PARTIAL_SUM = "doc_id long, lang string, n_words long, weight long"
 
 # Thresholds are found among this many steps per unit of log-perplexity.
 _THRESHOLD_STEPS = 1_000
@@ -73,10 +71,7 @@ def perplexities(texts: DataFrame, model: KneserNey) -> DataFrame:
     Single words are weighed where the text lies. Longer n-grams go, packed by shard and without
     their text, to the shards of the model, which send back one partial sum per document.
     """
-    unigrams = broadcast(texts.sparkSession, model.unigrams)
-    parts = _word_weights(texts, unigrams).unionByName(
-        _ngram_weights(texts, unigrams, model.ngrams), allowMissingColumns=True
-    )
+    parts = _partial_sums(texts, model)
     n_words, log_probability = F.sum("n_words"), F.sum("weight") * WEIGHT_UNIT
     # The end of each text is predicted too.
     perplexity = F.when(n_words > 0, F.exp(-log_probability / (n_words + F.count("n_words"))))
@@ -90,81 +85,77 @@ def _model(half_shift: int) -> Column:
     return F.xxhash64("lang", half).alias("model")
 
 
-def _has_model(chunk: pa.RecordBatch, unigrams: Unigrams) -> np.ndarray:
-    return unigrams.vocabulary.models.get_indexer(chunk["model"].to_numpy()) >= 0
-
+def _partial_sums(texts: DataFrame, model: KneserNey) -> DataFrame:
+    """Join lookups and model shard by shard. A shard in high demand is copied to several tasks."""
+    shared = broadcast(texts.sparkSession, model.unigrams)
+    n_shards = max(MIN_SHARDS, math.ceil(model.ngrams.count() / _NGRAMS_PER_SHARD))
 
-def _word_weights(texts: DataFrame, shared: Callable[[], Unigrams]) -> DataFrame:
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams = shared()
         for chunk in chunks(batches):
-            known = _has_model(chunk, unigrams)
-            ids = unigrams.vocabulary.encode(chunk.filter(known))
-            n_words, weights = np.zeros((2, len(chunk)), np.int64)
-            n_words[known] = ids.lengths - 3
-            # Of the two start marks only the second is a context.
-            total = np.add.reduceat(unigrams.weights[ids.values], ids.offsets[:-1], dtype=np.int64)
-            weights[known] = total - unigrams.weights[ids.values[ids.offsets[:-1]]]
-            n_words = pa.array(n_words, mask=~known & chunk["has_words"].to_numpy(False))
-            figures = {"n_words": n_words, "weight": weights}
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "lang": chunk["lang"], **figures})
-
-    texts = texts.withColumn("has_words", F.col("text").rlike(r"\S"))
-    return texts.mapInArrow(weigh, "doc_id long, lang string, n_words long, weight long")
-
-
-def _lookups(texts: DataFrame, shared: Callable[[], Unigrams], n_shards: int) -> DataFrame:
-    """Per chunk of texts and shard, a ``block`` of the n-grams that the model might have."""
+            shards, sizes, sums, blocks = zip(*_lookups(chunk, unigrams, n_shards), strict=True)
+            offsets = offsets_of(np.array([len(own) for own in sums]))
+            askers = Runs(pa.concat_arrays(sums), offsets).to_arrow()
+            columns = {"shard": shards, "n_lookups": sizes, "askers": askers, "block": blocks}
+            yield pa.record_batch(columns)
+
+    def lookups(rows: DataFrame) -> DataFrame:
+        has_words = F.col("text").rlike(r"\S").alias("has_words")
+        askers = f"askers array<struct<{_PARTIAL_SUM}>>"
+        rows = rows.select("doc_id", "lang", "text", "model", has_words)
+        return rows.mapInArrow(ask, f"shard long, n_lookups long, {askers}, block array<binary>")
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigrams = shared()
-        for whole in chunks(batches):
-            chunk = whole.filter(_has_model(whole, unigrams))
-            ids = unigrams.vocabulary.encode(chunk)
-            u, v, w = trigrams(ids)
-            possible = (w <= unigrams.last_follower[v]) & (v <= unigrams.last_leader[w])
-            # A stored trigram also begins with a stored bigram.
-            u = np.where(np.roll(possible, 1), u, NO_WORD)
-            pairs, docs = v << ID_BITS | w, np.repeat(np.arange(len(chunk)), ids.lengths - 2)
-            order = np.flatnonzero(possible)
-            order = order[np.argsort(pairs[order], kind="stable")]
-            rows = []
-            for shard, places in by_shard(pairs[order], n_shards):
-                at = order[places]
-                askers, asker_nos = np.unique(docs[at], return_inverse=True)
-                block = pack(pairs[at], u[at], asker_nos)
-                rows.append((shard, len(at), chunk["doc_id"].take(askers), block))
-            if rows:
-                yield pa.record_batch(list(zip(*rows, strict=True)), _LOOKUPS)
-
-    return texts.select("doc_id", "text", "model").mapInArrow(ask, from_arrow_schema(_LOOKUPS))
-
-
-def _ngram_weights(
-    texts: DataFrame, shared: Callable[[], Unigrams], ngrams: DataFrame
-) -> DataFrame:
-    """Join lookups and model shard by shard. A shard in high demand is copied to several tasks."""
-    n_shards = max(_MIN_SHARDS, math.ceil(ngrams.count() / _NGRAMS_PER_SHARD))
     # The sample decides only how the work is dealt out, never a result.
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), _LOAD_SAMPLE) == 0)
-    n_copies = F.ceil(F.sum("n_lookups") * _LOAD_SAMPLE / _LOOKUPS_PER_TASK).alias("n_copies")
-    demand = materialized(_lookups(sample, shared, n_shards).groupBy("shard").agg(n_copies))
+    n_copies = F.floor(F.sum("n_lookups") * _LOAD_SAMPLE / _LOOKUPS_PER_TASK) + 1
+    demand = materialized(lookups(sample).groupBy("shard").agg(n_copies.alias("n_copies")))
+
+    def by_task(rows: DataFrame, copy: str, *columns: str) -> GroupedData:
+        rows = rows.join(F.broadcast(demand), "shard", "left").fillna(1, "n_copies")
+        return rows.selectExpr("shard", f"{copy} AS copy", *columns).groupBy("shard", "copy")
+
+    asked = by_task(lookups(texts), "pmod(xxhash64(askers), n_copies)", "askers", "block")
+    stored = by_task(
+        model.ngrams.withColumn("shard", shard_of(F.col("v"), F.col("w"), n_shards)),
+        "explode(sequence(0, n_copies - 1))",
+        f"shiftleft(shiftleft(v, {ID_BITS}) | w, {ID_BITS}) | u AS key",
+        "weight",
+    )
+    return asked.cogroup(stored).applyInArrow(_answer, _PARTIAL_SUM)
 
-    def with_demand(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(demand), "shard", "left").fillna(1, "n_copies")
 
-    @F.arrow_udf("long")
-    def shard(keys: pa.Array) -> pa.Array:
-        return pa.array(shard_of(keys.to_numpy() >> ID_BITS, n_shards), pa.int64())
+def _lookups(chunk: pa.RecordBatch, unigrams: Unigrams, n_shards: int) -> Iterator[tuple]:
+    """Per shard: the number of lookups, the askers' sums so far, and a block of their n-grams.
 
-    asked = with_demand(_lookups(texts, shared, n_shards)).selectExpr(
-        "shard", "pmod(xxhash64(doc_ids), n_copies) AS copy", "doc_ids", "block"
-    )
-    stored = with_demand(ngrams.withColumn("shard", shard("key"))).selectExpr(
-        "shard", "explode(sequence(0, n_copies - 1)) AS copy", "key", "weight"
-    )
-    both = asked.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
-    return both.applyInArrow(_answer, "doc_id long, weight long")
+    The sums of single words ride along in one more row, so that a text is split only once.
+    """
+    known = unigrams.vocabulary.models.get_indexer(chunk["model"].to_numpy()) >= 0
+    ids = unigrams.vocabulary.encode(chunk.filter(known))
+    u, v, w = trigrams(ids)
+    docs = np.repeat(np.flatnonzero(known), ids.lengths - 2)
+
+    n_words, weights = np.zeros((2, len(chunk)), np.int64)
+    no_sums = _sums(chunk, pa.nulls(len(chunk), pa.int64()), weights.copy())
+    n_words[known], weights[known] = ids.lengths - 3, unigrams.weights[ids.values[ids.offsets[:-1]]]
+    weights += np.bincount(docs, unigrams.weights[w], len(chunk)).astype(np.int64)
+    n_words = pa.array(n_words, mask=~known & chunk["has_words"].to_numpy(False))
+    yield len(w) % n_shards, 0, _sums(chunk, n_words, weights), pack(u[:0], u[:0], u[:0])
+
+    possible = unigrams.may_have(v, w)
+    # A stored trigram also begins with a stored bigram.
+    u = np.where(np.roll(possible, 1), u, NO_WORD)
+    u, v, w, docs = (column[possible] for column in (u, v, w, docs))
+    pairs = v << ID_BITS | w
+    for shard, places in groups(shard_of(v, w, n_shards)):
+        is_first = np.diff(docs[places], prepend=-1) > 0
+        order = np.argsort(pairs[places])
+        block = pack(pairs[places][order], u[places][order], (is_first.cumsum() - 1)[order])
+        yield shard, len(places), no_sums.take(docs[places[is_first]]), block
+
+
+def _sums(chunk: pa.RecordBatch, n_words: pa.Array, weights: np.ndarray) -> pa.StructArray:
+    named = chunk.select(["doc_id", "lang"]).append_column("n_words", n_words)
+    return named.append_column("weight", pa.array(weights)).to_struct_array()
 
 
 def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
@@ -176,14 +167,15 @@ def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         places = np.searchsorted(keys, wanted)
         return np.where(keys[places] == wanted, weights[places], 0)
 
-    sums = []
-    for block in asked["block"]:
-        pairs, u, asker_nos = unpack(block.as_py(), 3)
-        bigrams = pairs << ID_BITS
-        found = weights_of(bigrams) + np.where(u == NO_WORD, 0, weights_of(bigrams | u))
-        sums.append(np.bincount(asker_nos, found).astype(np.int64))
-    partial_sums = pa.chunked_array(sums, pa.int64()).combine_chunks()
-    return pa.table({"doc_id": pc.list_flatten(asked["doc_ids"]), "weight": partial_sums})
+    added = []
+    for askers, block in zip(asked["askers"], asked["block"], strict=True):
+        pairs, u, asker_nos = unpack(block.as_py())
+        found, longer = weights_of(pairs << ID_BITS), np.flatnonzero(u != NO_WORD)
+        found[longer] += weights_of(pairs[longer] << ID_BITS | u[longer])
+        added.append(np.bincount(asker_nos, found, len(askers)).astype(np.int64))
+    sums = pa.Table.from_struct_array(pc.list_flatten(asked["askers"]).combine_chunks())
+    total = pc.add(sums["weight"], pa.chunked_array(added, pa.int64()).combine_chunks())
+    return sums.drop_columns("weight").append_column("weight", total)
 
 
 def _step() -> Column:
@@ -191,9 +183,7 @@ def _step() -> Column:
 
 
 def _thresholds(scored: DataFrame, quantile: float) -> DataFrame:
-    """Per language with a model, the first ``step`` of its histogram to reach the quantile."""
-    steps = scored.dropna(subset="perplexity").groupBy("lang", _step().alias("step")).count()
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    enough = steps.withColumn("reached", reached).where(F.col("reached") >= quantile)
-    return enough.groupBy(F.col("lang").alias("of_lang")).agg(F.min("step").alias("step"))
+    """Per language with a model, the ``step`` of its quantile. Spark holds one count per step."""
+    steps = scored.select(F.col("lang").alias("of_lang"), _step().alias("step"))
+    reached = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step) AS step")
+    return steps.dropna(subset="step").groupBy("of_lang").agg(reached)
