@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from yieldcast.llm.tables import salted_lookup, whole_text
 from yieldcast.session import broadcast, materialized
+from yieldcast.settings import setting
 
 PARTS = ("prompt", "chosen", "rejected")
 
@@ -38,7 +38,7 @@ _ENCODED_CHARS = 50_000
 _UNNUMBERED = 2**63 - 1
 
 
-@dataclass(frozen=True)
+@setting
 class ChatTemplate:
     """A turn is ``start``, its role, a line break, its text, ``end`` and a line break.
 

@@ -29,6 +29,7 @@ from yieldcast.llm.alignment import MATCH, align
 from yieldcast.llm.tables import filter_by_keys, ids_and_texts, whole_text
 from yieldcast.llm.words import Runs, chunks, ngrams, ranges, split_words, without_marks
 from yieldcast.session import broadcast, materialized
+from yieldcast.settings import setting
 
 _CELLS_PER_ALIGNMENT = 1 << 20
 _OVERLAPS = (
@@ -36,7 +37,7 @@ _OVERLAPS = (
 )
 
 
-@dataclass(frozen=True)
+@setting
 class Criteria:
     """What seeds a search, and what counts as a copy.
 

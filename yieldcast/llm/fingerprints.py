@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +28,7 @@ from yieldcast.errors import DataError
 from yieldcast.llm.tables import whole_text
 from yieldcast.llm.words import Runs, chunk_slices, chunks, scramble, split_words, without_marks
 from yieldcast.session import broadcast
+from yieldcast.settings import setting
 from yieldcast.sources.scratch import Scratch
 
 # At any corpus size, a band has at most exp(max_idf) times the distinct terms of a mean text.
@@ -37,7 +37,7 @@ MAX_LEXICON_TERMS = 16_000_000
 _SEPARATOR = ":"
 
 
-@dataclass(frozen=True)
+@setting
 class IMatch:
     """The band of ln(documents / documents with the term), and the subsets of the lexicon.
 

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldcast.llm import decontamination, jaccard, licenses, mixing, quality, secret_scan, toxicity
+from yieldcast.llm import (
+    chat,
+    decontamination,
+    fingerprints,
+    jaccard,
+    licenses,
+    mixing,
+    quality,
+    secret_scan,
+    toxicity,
+    urls,
+)
 from yieldcast.llm.secret_examples import starter_findings
 from yieldcast.llm.tables import read_table
 from yieldcast.sources.files import Location
@@ -82,3 +93,28 @@ def benchmark_overlaps(
     """List the documents that hold a verbatim or edited copy of a test item, and where."""
     docs, items = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_overlaps(docs, items, criteria)
+
+
+def document_fingerprints(
+    spark: SparkSession, input_dir: str, *, settings: fingerprints.IMatch = fingerprints.IMatch()
+) -> DataFrame:
+    """Give every document a fingerprint that small edits leave mostly unchanged."""
+    return fingerprints.fingerprints(read_table(spark, input_dir, "documents"), settings)
+
+
+def url_verdicts(spark: SparkSession, input_dir: str, *, default: str = urls.ALLOW) -> DataFrame:
+    """Allow or block every row of ``pages`` by the tables ``url_rules`` and ``listed_urls``."""
+    tables = (read_table(spark, input_dir, name) for name in ("pages", "url_rules", "listed_urls"))
+    return urls.judge(*tables, default=default)
+
+
+def preference_examples(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    vocabulary_file: str | None = None,
+    template: chat.ChatTemplate = chat.ChatTemplate(),
+) -> DataFrame:
+    """Turn the conversations in ``chosen`` and ``rejected`` into prompts and masked completions."""
+    sides = (read_table(spark, input_dir, name) for name in ("chosen", "rejected"))
+    return chat.format_preferences(*sides, vocabulary_file=vocabulary_file, template=template)

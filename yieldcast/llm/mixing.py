@@ -13,7 +13,6 @@ A document's size is its number of words, parted by ASCII white space. A null or
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import accumulate, cycle
 from typing import NamedTuple
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from yieldcast.llm.tables import whole_text
 from yieldcast.session import checkpointed, collect_bounded, materialized, small_frame
+from yieldcast.settings import setting
 
 # Sources are weighed on one machine and broadcast. More than so many raise an error.
 MAX_SOURCES = 1_000_000
@@ -31,7 +31,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 Source = str | None
 
 
-@dataclass(frozen=True)
+@setting
 class Recipe:
     """What to mix: ``budget_share`` of all words, with no source more than ``max_epochs`` times.
 

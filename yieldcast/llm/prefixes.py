@@ -7,18 +7,18 @@ estimated cost, and a pair is verified only if its prefixes share the smaller of
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from yieldcast.llm.words import Runs, offsets_of, ranges, runs_of
+from yieldcast.settings import setting
 
 _SHINGLES_PER_PRODUCT = 4_096
 
 
-@dataclass(frozen=True)
+@setting
 class Similarity:
     """Documents link when their sets of ``shingle_words`` words have ``percent`` in common.
 
