@@ -49,7 +49,8 @@ def test_drift_is_close_to_the_exact_distance(spark, small, prepared, panel, sub
         shares = [np.searchsorted(own, np.append(a, b), "right") / len(own) for own in (a, b)]
         assert (row.n_train, row.n_test) == (len(a), len(b))
         assert row.train_null_pct == pytest.approx(100 * sides[0].isna().mean())
-        assert row.ks_distance == pytest.approx(abs(shares[0] - shares[1]).max(), abs=0.004)
+        exact = abs(shares[0] - shares[1]).max()
+        assert row.ks_distance == pytest.approx(exact, abs=0.004), row.feature
 
 
 def test_a_side_without_values_has_no_distance(spark):

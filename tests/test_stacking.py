@@ -59,7 +59,7 @@ def test_a_stopped_batch_loses_nothing_and_other_experiments_keep_their_files(sp
 
     pool.apply(table(spark, "prediction_log", BATCHES[2]))
     assert tuples(pool.table.read(), "entry_id") == [(2,), (3,), (6,)]
-    assert len(set(before) & set(pool.table.folders())) == 1
+    assert set(before) < set(pool.table.folders()) and len(pool.table.folders()) == 3
 
 
 def test_recording_replaces_only_the_given_keys(spark, store):

@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from itertools import groupby
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,13 +22,18 @@ def _is_job(member: object) -> bool:
     return list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions of ``(spark, input_dir, ...)``, in their order there."""
+    members = [m for m in inspect.getmembers(module, _is_job) if inspect.getmodule(m[1]) is module]
+    return dict(sorted(members, key=lambda member: member[1].__code__.co_firstlineno))
+
+
 def jobs() -> dict[str, Job]:
-    """The public batch and streaming functions of ``(spark, input_dir, ...)``."""
+    """The batch and streaming jobs."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), _is_job)
-            found.update(sorted(members, key=lambda member: member[1].__code__.co_firstlineno))
+            found |= jobs_of(importlib.import_module(module.name))
     return found
 
 

@@ -32,8 +32,9 @@ def _parser(jobs: Mapping[str, catalog.Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = catalog.jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, catalog.Job] | None = None) -> None:
+    """Run one of ``jobs``, by default of all batch and streaming jobs."""
+    jobs = jobs or catalog.jobs()
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from yieldcast.functions.numeric import quoted
 from yieldcast.operators.keyed import name_at
 
-# Each side is known by this many quantiles, which leaves a distance within 0.003 of the exact one.
-N_QUANTILES = 500
+# Each side is known by this many quantiles, which leaves a distance within 0.002 of the exact one.
+N_QUANTILES = 1_000
 
-# As one text, the levels cost the plan three expressions per feature instead of hundreds.
+# As one text, the levels cost the plan three expressions per feature instead of a thousand.
 _LISTED = ",".join(str((no + 0.5) / N_QUANTILES) for no in range(N_QUANTILES))
 _LEVELS = f"CAST(split('{_LISTED}', ',') AS ARRAY<DOUBLE>)"
 
@@ -45,10 +45,16 @@ def drift(
     return widest.select("subset_name", name_at(features).alias("feature"), *figures, "ks_distance")
 
 
+def _rounded(value: str) -> str:
+    """A number to 32 significant bits (Veltkamp's split), so that rounding noise is no drift."""
+    scaled = f"({value} * {2**21 + 1}D)"
+    return f"nanvl({scaled} - ({scaled} - {value}), {value})"
+
+
 def _sketches(rows: DataFrame, features: Sequence[str], side: str, *groups: str) -> DataFrame:
     summaries = [
         f"""struct(count({name}) AS n_{side}, 100 * avg(int({name} IS NULL)) AS {side}_null_pct,
-            percentile_approx(double({name}), {_LEVELS}, {5 * N_QUANTILES}) AS {side}_quantiles)"""
+            percentile_approx({_rounded(name)}, {_LEVELS}, {10 * N_QUANTILES}) {side}_quantiles)"""
         for name in map(quoted, features)
     ]
     wide = rows.groupBy(*groups).agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
