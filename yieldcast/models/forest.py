@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
 from yieldcast.functions.numeric import quoted
-from yieldcast.session import broadcast
+from yieldcast.session import Shared
 from yieldcast.sources.schemas import SCHEMAS, ddl, numeric_columns
 
 T = TypeVar("T")
@@ -81,7 +81,7 @@ class Forest:
         names = sorted({name for forest in forests for name in forest.features if name in inputs})
         if sum(len(forest.nodes) for forest in forests) > MAX_NODES:
             raise DataError(f"at most {MAX_NODES:,} nodes can be applied in one pass")
-        walkers = broadcast(SparkSession.active(), [_Walker(own.nodes, names) for own in forests])
+        walkers = Shared(SparkSession.active(), [_Walker(own.nodes, names) for own in forests])
 
         @F.arrow_udf("double")
         def walk_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -131,13 +131,24 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[
             pool.shutdown(cancel_futures=True)
 
 
-def broadcast(spark: SparkSession, value: T) -> Callable[[], T]:
-    """Send a value of bounded size once to every executor; a task calls the result to get it.
+class Shared(Generic[T]):
+    """A value of bounded size that is sent once to every executor; a task calls this to get it.
 
-    Unlike a plain broadcast variable, the value may hold this package's own classes.
+    Unlike a plain broadcast variable, it may hold this package's own classes. Used in a ``with``
+    block, it gives up all its copies when the block ends.
     """
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: cloudpickle.loads(pickled.value)
+
+    def __init__(self, spark: SparkSession, value: T):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def __call__(self) -> T:
+        return cloudpickle.loads(self._pickled.value)
+
+    def __enter__(self) -> Shared[T]:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._pickled.destroy(blocking=True)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
