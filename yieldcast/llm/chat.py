@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldcast.llm.tables import salted_lookup, whole_text
-from yieldcast.session import broadcast, materialized
+from yieldcast.session import Shared, materialized
 from yieldcast.settings import setting
 
 PARTS = ("prompt", "chosen", "rejected")
@@ -105,7 +105,7 @@ def format_preferences(
     such tokens. ``vocabulary_file`` holds tiktoken ranks; the default lies in ``TOKENIZER_DIR``.
     """
     pairs = split_at_fork(chosen, rejected, piece_turns)
-    ranks = broadcast(pairs.sparkSession, read_ranks(vocabulary_file))
+    ranks = Shared(pairs.sparkSession, read_ranks(vocabulary_file))
     counts = [F.size(part).alias(f"n_{part}_turns") for part in PARTS]
     pairs = pairs.select("conv_id", "piece", *counts, *PARTS)
     carried = pairs.drop(*PARTS).schema

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from yieldcast.llm.alignment import MATCH, align
 from yieldcast.llm.tables import filter_by_keys, ids_and_texts, whole_text
 from yieldcast.llm.words import Runs, chunks, ngrams, ranges, split_words, without_marks
-from yieldcast.session import broadcast, materialized
+from yieldcast.session import Shared, materialized
 from yieldcast.settings import setting
 
 _CELLS_PER_ALIGNMENT = 1 << 20
@@ -113,7 +113,7 @@ def _rare_seeds(texts: DataFrame, items: pa.Table, criteria: Criteria) -> _Seeds
 
 def _corpus_counts(texts: DataFrame, wanted: np.ndarray, n_words: int) -> tuple[np.ndarray, int]:
     """How often the corpus has each ``wanted`` n-gram, and how many n-grams it has in all."""
-    shared = broadcast(texts.sparkSession, pd.Index(wanted))
+    shared = Shared(texts.sparkSession, pd.Index(wanted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared()
@@ -132,7 +132,7 @@ def _corpus_counts(texts: DataFrame, wanted: np.ndarray, n_words: int) -> tuple[
 
 
 def _search(texts: DataFrame, seeds: _Seeds, criteria: Criteria) -> DataFrame:
-    shared = broadcast(texts.sparkSession, seeds)
+    shared = Shared(texts.sparkSession, seeds)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = shared()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from yieldcast.errors import DataError
 from yieldcast.llm.tables import whole_text
 from yieldcast.llm.words import Runs, chunk_slices, chunks, scramble, split_words, without_marks
-from yieldcast.session import broadcast
+from yieldcast.session import Shared
 from yieldcast.settings import setting
 from yieldcast.sources.scratch import Scratch
 
@@ -56,7 +56,7 @@ class Lexicon:
 
     def __init__(self, spark: SparkSession, terms: np.ndarray, settings: IMatch):
         self.terms, self.settings = terms, settings
-        self._shared = broadcast(spark, pd.Index(terms))
+        self._shared = Shared(spark, pd.Index(terms))
 
     def fingerprint(self, text_col: str = "text") -> Column:
         """The signatures as one string. That of a subset with none of the terms is blank."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from yieldcast.llm.packing import groups, pack, unpack
 from yieldcast.llm.vocabulary import ID_BITS, NO_WORD, START, UNKNOWN, Vocabulary, fit_vocabulary
 from yieldcast.llm.words import Runs, chunks, ranges
-from yieldcast.session import broadcast, materialized
+from yieldcast.session import Shared, materialized
 from yieldcast.sources.scratch import Scratch
 
 Ids = TypeVar("Ids", np.ndarray, Column)
@@ -110,7 +110,7 @@ def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> D
     """
     spark = texts.sparkSession
     n_shards = max(MIN_SHARDS, math.ceil(vocabulary.n_trained / _WORDS_PER_SHARD))
-    shared, model_nos = broadcast(spark, vocabulary), broadcast(spark, vocabulary.model_nos)
+    shared, model_nos = Shared(spark, vocabulary), Shared(spark, vocabulary.model_nos)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared()

@@ -28,7 +28,7 @@ from yieldcast.llm.packing import groups, pack, unpack
 from yieldcast.llm.tables import filter_by_keys, ids_and_texts
 from yieldcast.llm.vocabulary import ID_BITS, NO_WORD
 from yieldcast.llm.words import Runs, chunks, offsets_of
-from yieldcast.session import broadcast, materialized
+from yieldcast.session import Shared, materialized
 
 _NGRAMS_PER_SHARD = 500_000
 _LOOKUPS_PER_TASK = 16_000_000
@@ -87,7 +87,7 @@ def _model(half_shift: int) -> Column:
 
 def _partial_sums(texts: DataFrame, model: KneserNey) -> DataFrame:
     """Join lookups and model shard by shard. A shard in high demand is copied to several tasks."""
-    shared = broadcast(texts.sparkSession, model.unigrams)
+    shared = Shared(texts.sparkSession, model.unigrams)
     n_shards = max(MIN_SHARDS, math.ceil(model.ngrams.count() / _NGRAMS_PER_SHARD))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
