@@ -30,9 +30,10 @@ def span_contents(html: Column | str, css_class: str) -> Column:
             rest = F.slice(pieces, no + 1, F.size(pieces))
             is_flat = F.get(pieces, no + 1).startswith("</")
             element = F.when(is_flat, first).otherwise(_until_closed(rest))
-            return F.when(first.rlike(opening), F.regexp_replace(element, opening, ""))
+            inner = F.regexp_extract_all(element, F.lit(f"{opening}(?s)(.*+)"), 1)
+            return F.when(first.contains(css_class), inner)
 
-        return F.array_compact(F.transform(pieces, content))
+        return F.flatten(F.array_compact(F.transform(pieces, content)))
 
     # As the element of a one-element array, the pieces are computed once and not per use.
     return F.transform(F.array(F.regexp_extract_all(html, F.lit(piece), 0)), contents)[0]
