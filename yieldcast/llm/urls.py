@@ -73,12 +73,12 @@ def judge(
 
     ``rule`` is the deciding rule's host and path, else null. ``is_listed`` says whether a listed
     URL fits. A null URL, or one without ``://``, has an empty host and path and gets the default.
-    Repeated rows and null ids keep their rows. Entries of the lists may repeat; one without a host
-    or a known verdict is ignored, and a rule's null path is empty.
+    Repeated rows and null ids keep their rows. Entries of the lists may repeat; one that no URL can
+    fit or that has no known verdict is ignored, and a rule's null path is empty.
     """
     rule_host = _ascii_lower(whole_text("host")).alias("host")
     rules = rules.select(rule_host, whole_text("path").alias("path"), "verdict")
-    rules = rules.where("host != ''")
+    rules = rules.where("host RLIKE '^[^/?]+$' AND path RLIKE '^(/[^?]*)?$'")
     entries = materialized(_entries(rules, listed))
 
     url = whole_text("url")
@@ -112,7 +112,6 @@ def _ascii_lower(text: Column) -> Column:
 def _entries(rules: DataFrame, listed: DataFrame | None) -> DataFrame:
     """Both lists by ``key``. Only canonical URLs have a ``?``, so the two kinds never collide."""
     entries = rules.selectExpr("concat(host, path) AS key", "concat(host, path) AS rule", "verdict")
-    entries = entries.where(~F.col("key").contains("?"))
     if listed is not None:
         urls = listed.select(canonical(whole_text("url")).alias("key"), "verdict")
         entries = entries.unionByName(urls, allowMissingColumns=True)
