@@ -87,7 +87,8 @@ def train(texts: DataFrame, min_count: int = 2) -> KneserNey:
     with Scratch(texts.sparkSession) as scratch:
         vocabulary = fit_vocabulary(texts, min_count, scratch)
         texts = texts.where(F.col("model").isin(vocabulary.models.tolist()))
-        counts = scratch.keep(_count_ngrams(texts, vocabulary, min_count))
+        with Shared(texts.sparkSession, vocabulary) as shared:
+            counts = scratch.keep(_count_ngrams(texts, shared, vocabulary.n_trained, min_count))
         words = counts.where("order = 1").groupBy(*_COUNT_COLUMNS[:5]).sum("n", "n_after")
         words = scratch.keep(words.withColumn("n_grams", F.lit(1)).toDF(*_COUNT_COLUMNS))
         discounts = scratch.keep(_discounts(words.union(counts.where(f"w = {NO_WORD}"))))
@@ -102,15 +103,15 @@ def train(texts: DataFrame, min_count: int = 2) -> KneserNey:
         return KneserNey(_unigrams(vocabulary, levels[0], levels[1]), ngrams)
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> DataFrame:
+def _count_ngrams(
+    texts: DataFrame, shared: Shared[Vocabulary], n_words: int, min_count: int
+) -> DataFrame:
     """Each n-gram's Kneser-Ney count ``n``, and ``n_after``, that of all n-grams that continue it.
 
     Single words come as partial sums. A row with no word at all says how many n-grams, ``n_grams``,
     of an order have the count ``n``, stored or not.
     """
-    spark = texts.sparkSession
-    n_shards = max(MIN_SHARDS, math.ceil(vocabulary.n_trained / _WORDS_PER_SHARD))
-    shared, model_nos = Shared(spark, vocabulary), Shared(spark, vocabulary.model_nos)
+    n_shards = max(MIN_SHARDS, math.ceil(n_words / _WORDS_PER_SHARD))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared()
@@ -124,7 +125,7 @@ def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> D
 
     def merge(shard: pa.Table) -> pa.Table:
         pairs, u, n = np.hstack([unpack(block) for block in shard["block"].to_pylist()])
-        return _shard_counts(*_sum_by(pairs << ID_BITS | u, n), model_nos(), min_count)
+        return _shard_counts(*_sum_by(pairs << ID_BITS | u, n), shared().model_nos(), min_count)
 
     blocks = texts.mapInArrow(count, "shard long, block array<binary>")
     schema = ", ".join(f"`{name}` long" for name in _COUNT_COLUMNS)
@@ -224,7 +225,7 @@ def _next_level(own: DataFrame, lower: DataFrame) -> DataFrame:
 def _unigrams(vocabulary: Vocabulary, words: DataFrame, bigrams: DataFrame) -> Unigrams:
     def by_id(rows: DataFrame, missing: float = 0) -> np.ndarray:
         ids, values = (column.to_numpy() for column in rows.toArrow().columns)
-        filled = np.full(len(vocabulary.model_nos), missing, values.dtype)
+        filled = np.full(vocabulary.n_ids, missing, values.dtype)
         filled[ids] = values
         return filled
 

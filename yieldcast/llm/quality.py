@@ -92,7 +92,8 @@ def _partial_sums(texts: DataFrame, model: KneserNey) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams = shared()
-        for chunk in chunks(batches):
+        # Chunks of one model have few different words, so their n-grams pack best.
+        for chunk in chunks(batch.sort_by("model") for batch in batches):
             shards, sizes, sums, blocks = zip(*_lookups(chunk, unigrams, n_shards), strict=True)
             offsets = offsets_of(np.array([len(own) for own in sums]))
             askers = Runs(pa.concat_arrays(sums), offsets).to_arrow()

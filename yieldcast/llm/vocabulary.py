@@ -1,4 +1,4 @@
-"""The words of several language models, numbered together from frequent to rare."""
+"""The words of several language models, numbered model by model from frequent to rare."""
 
 from __future__ import annotations
 
@@ -32,10 +32,19 @@ class Vocabulary:
 
     models: pd.Index
     words: pd.Index
-    model_nos: np.ndarray
+    n_known: np.ndarray
     n_unknown: np.ndarray
     n_trained: int
 
+    @property
+    def n_ids(self) -> int:
+        return 1 + len(_MARKS) * len(self.models) + len(self.words)
+
+    def model_nos(self) -> np.ndarray:
+        """For every id, the place of its model."""
+        places = np.arange(len(self.models), dtype=np.int32)
+        return np.concatenate([[-1], places.repeat(len(_MARKS)), places.repeat(self.n_known)])
+
     @staticmethod
     def mark(which: int, model_nos: np.ndarray) -> np.ndarray:
         return model_nos * len(_MARKS) + which
@@ -46,7 +55,7 @@ class Vocabulary:
         model_nos = self.models.get_indexer(chunk["model"].to_numpy())
         places = self.words.get_indexer(words.values)
         unknown = np.repeat(self.mark(UNKNOWN, model_nos), words.lengths)
-        first_word = len(self.model_nos) - len(self.words)
+        first_word = self.n_ids - len(self.words)
         ids = padded(Runs(np.where(places < 0, unknown, first_word + places), words.offsets), 2, 1)
         starts, ends = ids.offsets[:-1], ids.offsets[1:]
         ids.values[starts] = ids.values[starts + 1] = self.mark(START, model_nos)
@@ -69,20 +78,13 @@ def fit_vocabulary(texts: DataFrame, min_count: int, scratch: Scratch) -> Vocabu
         if room < 0:
             min_count = max(min_count, n + 1)
     is_known = F.col("n") >= min_count
-    totals = counts.groupBy("model").agg(F.count_if(~is_known), F.sum("n"))
+    totals = counts.groupBy("model").agg(F.count_if(is_known), F.count_if(~is_known), F.sum("n"))
     totals = sorted(collect_bounded(totals, MAX_MODELS, "models"))
-    totals = np.array(totals, np.int64).reshape(-1, 3)
-    models = pd.Index(totals[:, 0])
-    known = counts.where(is_known).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    of_marks = np.repeat(np.arange(len(models)), len(_MARKS))
-    of_words = models.get_indexer(known["model"].to_numpy())
-    return Vocabulary(
-        models=models,
-        words=pd.Index(known["word"].to_numpy()),
-        model_nos=np.concatenate([[-1], of_marks, of_words]).astype(np.int32),
-        n_unknown=totals[:, 1],
-        n_trained=int(totals[:, 2].sum()),
-    )
+    models, n_known, n_unknown, n_words = np.array(totals, np.int64).reshape(-1, 4).T
+    known = counts.where(is_known).toArrow()
+    known = known.sort_by([("model", "ascending"), ("n", "descending"), ("word", "ascending")])
+    words = pd.Index(known["word"].to_numpy())
+    return Vocabulary(pd.Index(models), words, n_known, n_unknown, int(n_words.sum()))
 
 
 def _keyed_words(chunk: pa.RecordBatch) -> tuple[Runs, np.ndarray]:
