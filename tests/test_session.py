@@ -10,7 +10,7 @@ from tests.support import reports, tuples, write_inputs
 from yieldcast import catalog, cli
 from yieldcast.errors import DataError
 from yieldcast.operators.folds import TimeFolds
-from yieldcast.session import checkpointed, collect_bounded, materialized, shared_folder
+from yieldcast.session import checkpointed, collect_bounded, materialized, preferring, shared_folder
 from yieldcast.settings import from_json
 
 REPO = Path(__file__).parents[1]
@@ -73,3 +73,10 @@ def test_the_example_options_fit_their_jobs(example, job):
 
 def test_the_list_of_jobs_is_current():
     assert (REPO / "docs" / "jobs.md").read_text(encoding="utf-8").strip() == catalog.markdown()
+
+
+def test_a_preferred_setting_is_undone_and_yields_to_one_already_made(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with preferring(spark, key, "true"), preferring(spark, key, "false"):
+        assert spark.conf.get(key) == "true"
+    assert spark.conf.get(key, None) is None

@@ -89,21 +89,22 @@ def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or fresh_folder(spark, "stage")
-    with _releasing_shuffles(spark):
+    with preferring(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    switched_here = spark.conf.get(_RELEASE_SHUFFLES) == "false"
-    if switched_here:
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use a value for a setting within a block, unless the session has one of its own."""
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if switched_here:
-            spark.conf.set(_RELEASE_SHUFFLES, "false")
+        if is_unset:
+            spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
