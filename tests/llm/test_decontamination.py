@@ -51,6 +51,11 @@ def test_a_widely_leaked_item_is_found_but_a_stock_phrase_is_no_leak(spark):
     assert tuples(found) == [(no, 0, 40, 1.0, 40, 59) for no in range(0, 90, 3)]
 
 
+def test_a_sentence_out_of_a_long_item_is_enough(spark):
+    texts = [prose(n_words, 50) + ITEMS[5][20 : 20 + n_words] for n_words in (6, 13)]
+    assert tuples(find_overlaps(documents(spark, texts), items(spark)), "doc_id") == [(1,)]
+
+
 def test_odd_rows(spark):
     shouted = ", ".join(ITEMS[0]).upper()
     long = " ".join([*prose("long", 150_000), shouted])

@@ -53,7 +53,7 @@ class Criteria:
     rare_share: float = 1e-7
     min_similarity: float = 0.4
     min_words: int = 8
-    enough_words: int = 50
+    enough_words: int = 13
     block_bytes: int = 8 << 20
 
     def least_score(self, n_words: int) -> float:
