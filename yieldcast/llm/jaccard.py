@@ -27,7 +27,6 @@ from yieldcast.llm.components import connected_components, spanning_links
 from yieldcast.llm.prefixes import Similarity, Tile
 from yieldcast.llm.shingles import ordered_sets
 from yieldcast.llm.tables import filter_by_keys, ids_and_texts, salted_lookup
-from yieldcast.llm.words import runs_of
 from yieldcast.session import materialized
 from yieldcast.sources.scratch import Scratch
 
@@ -115,8 +114,7 @@ def _distinct_sets(
 
     distinct = filter_by_keys(texts, copies, "anti").withColumnRenamed("doc_id", "node")
     n_bytes = digests.agg(F.sum("size")).first()[0] or 0
-    sets = ordered_sets(distinct, n_bytes, similarity.shingle_words, similarity.percent)
-    sets = scratch.keep(_with_prefix_choice(sets, similarity))
+    sets = scratch.keep(ordered_sets(distinct, n_bytes, similarity))
 
     nodes = sets.select("digest", "node", "n_shingles")
     members = nodes.withColumn("doc_id", F.col("node"))
@@ -124,19 +122,6 @@ def _distinct_sets(
     return sets.where("matches > 0").drop("digest"), members.drop("digest")
 
 
-def _with_prefix_choice(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    @F.arrow_udf("matches long, anchor long")
-    def choose(n_shingles: pa.Array, shared: pa.Array, frequencies: pa.Array) -> pa.Array:
-        sizes, counts = n_shingles.to_numpy(), runs_of(frequencies)
-        matches = prefixes.cheapest_matches(sizes, counts, similarity)
-        lengths = np.maximum(counts.lengths - similarity.least_overlap(sizes) + matches, 0)
-        anchors = prefixes.anchors(runs_of(shared), counts, lengths)
-        return pa.record_batch({"matches": matches, "anchor": anchors}).to_struct_array()
-
-    chosen = sets.withColumn("choice", choose("n_shingles", "shared", "frequencies"))
-    return chosen.select("node", "digest", "n_shingles", "shared", "choice.*")
-
-
 class _Index:
     """Sets in ``tiles``, the ``postings`` of the tiles' prefixes, and the ``crowded`` shingles."""
 

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldcast.llm.prefixes import Similarity, anchors, cheapest_matches
 from yieldcast.llm.words import Runs, ascii_lowered, ngrams, padded, runs_of, split_words
 from yieldcast.session import shuffle_partitions
 
@@ -27,16 +28,16 @@ _BUCKET_BYTES = 6 << 20
 _KEY_BITS = 32
 
 
-def ordered_sets(texts: DataFrame, n_bytes: int, n_words: int, percent_shared: int) -> DataFrame:
-    """``node``, ``digest``, ``n_shingles``, and the ``shared`` shingles with their ``frequencies``.
+def ordered_sets(texts: DataFrame, n_bytes: int, similarity: Similarity) -> DataFrame:
+    """``node``, ``digest``, ``n_shingles``, ``shared``, and a prefix's ``matches`` and ``anchor``.
 
     ``texts`` has ``node``, ``digest`` and ``text``, about ``n_bytes`` in all; repeated rows count
-    once. Both arrays are left empty where less than ``percent_shared`` of a set is shared.
+    once. A set that shares too little for any link has no shared shingles and 0 matches.
     """
     n_parts = max(shuffle_partitions(texts.sparkSession), math.ceil(n_bytes / _BUCKET_BYTES))
 
     def ask(bucket: pa.Table) -> pa.Table:
-        sets = _shingle_sets(_distinct_rows(bucket), n_words)
+        sets = _shingle_sets(_distinct_rows(bucket), similarity.shingle_words)
         cells, counts = np.unique(_cells(sets, n_parts), return_counts=True)
         firsts = np.flatnonzero(np.diff(cells >> _KEY_BITS, prepend=-1))
         offsets = np.append(firsts, len(cells))
@@ -51,17 +52,20 @@ def ordered_sets(texts: DataFrame, n_bytes: int, n_words: int, percent_shared: i
 
     def arrange(bucket: pa.Table, answers: pa.Table) -> pa.Table:
         rows = _distinct_rows(bucket)
-        sets = _shingle_sets(rows, n_words)
+        sets = _shingle_sets(rows, similarity.shingle_words)
         cell_numbers = np.unique(_cells(sets, n_parts), return_inverse=True)[1]
         totals = runs_of(answers.sort_by("shard")["totals"]).values[cell_numbers]
-        shared, frequencies = _shared_in_order(sets, totals, percent_shared)
+        shared, frequencies = _shared_in_order(sets, totals, similarity.percent)
+        matches = cheapest_matches(sets.lengths, frequencies, similarity)
+        in_prefix = np.maximum(shared.lengths - similarity.least_overlap(sets.lengths) + matches, 0)
         return pa.table(
             {
                 "node": rows["node"],
                 "digest": rows["digest"],
                 "n_shingles": sets.lengths,
                 "shared": shared.to_arrow(),
-                "frequencies": frequencies.to_arrow(),
+                "matches": matches,
+                "anchor": anchors(shared, frequencies, in_prefix),
             }
         )
 
@@ -74,7 +78,7 @@ def ordered_sets(texts: DataFrame, n_bytes: int, n_words: int, percent_shared: i
     )
     return buckets.cogroup(answers.groupBy("asker")).applyInArrow(
         arrange,
-        "node long, digest binary, n_shingles long, shared array<long>, frequencies array<int>",
+        "node long, digest binary, n_shingles long, shared array<long>, matches long, anchor long",
     )
 
 
