@@ -24,7 +24,7 @@ from yieldcast.llm.prefixes import Similarity, anchors, cheapest_matches
 from yieldcast.llm.words import Runs, ascii_lowered, ngrams, padded, runs_of, split_words
 from yieldcast.session import shuffle_partitions
 
-_BUCKET_BYTES = 6 << 20
+_BUCKET_BYTES = 4 << 20
 _KEY_BITS = 32
 
 

@@ -12,8 +12,17 @@ from yieldcast.session import shuffle_partitions
 
 MAX_BROADCAST_KEYS = 2_000_000
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """A job's input table. Also bounds the session's Arrow batches, unless it has its own bound.
+
+    Spark's default suits rows of numbers. With texts it makes every task hold several copies of
+    64 MB outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -31,7 +31,7 @@ _DAMPED_LENGTHS = (200, 10_000)
 _HASH_BITS = 23
 _COUNT_SHARDS = 256
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_CHUNK_BYTES = 1 << 18
+_CHUNK_BYTES = 1 << 15
 _EXAMPLES_PER_TASK = 4_000
 
 

@@ -69,8 +69,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> Runs:
     return Runs(np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1]), offsets)
 
 
+def _release_freed_memory() -> None:
+    """A Python worker outlives its tasks, and would keep what the largest of them once needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunk_slices(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole texts of about ``n_bytes``, which bounds a task's memory."""
+    _release_freed_memory()
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // n_bytes, prepend=-1)).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
