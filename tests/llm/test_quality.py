@@ -74,6 +74,7 @@ def test_perplexities_equal_the_definition(spark, as_on_a_cluster, min_count):
 
 
 def test_junk_is_cut_per_language_and_odd_rows_are_judged(spark):
+    # Deliberately corrupt text, made up for the test.
     def junk(no):
         return " ".join(f"{random.Random(no + at).random():.6f}%%" for at in range(30))
 

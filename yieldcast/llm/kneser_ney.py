@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldcast.llm.packing import groups, pack, unpack
+from yieldcast.llm.tables import literal
 from yieldcast.llm.vocabulary import ID_BITS, NO_WORD, START, UNKNOWN, Vocabulary, fit_vocabulary
 from yieldcast.llm.words import Runs, chunks, ranges
 from yieldcast.session import Shared, materialized
@@ -60,7 +61,7 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The weights of single words, and a table of the longer n-grams with their ``weight``."""
+    """Single words, and a table of longer n-grams with ``model`` and ``weight``."""
 
     unigrams: Unigrams
     ngrams: DataFrame
@@ -99,8 +100,9 @@ def train(texts: DataFrame, min_count: int = 2) -> KneserNey:
         levels = [scratch.keep(_lowest_level(_with_backoff(stored, 1), stored))]
         for order in (2, 3):
             levels.append(scratch.keep(_next_level(_with_backoff(stored, order), levels[-1])))
-        ngrams = materialized(levels[1].union(levels[2]).select("u", "v", "w", "weight"))
-        return KneserNey(_unigrams(vocabulary, levels[0], levels[1]), ngrams)
+        model = F.get(literal(vocabulary.models.tolist(), "array<long>"), F.expr("int(model_no)"))
+        ngrams = levels[1].union(levels[2]).select(model.alias("model"), "u", "v", "w", "weight")
+        return KneserNey(_unigrams(vocabulary, levels[0], levels[1]), materialized(ngrams))
 
 
 def _count_ngrams(
@@ -200,7 +202,8 @@ def _with_backoff(stored: DataFrame, order: int) -> DataFrame:
 
 def _level(rows: DataFrame, probability: str, gain: str) -> DataFrame:
     weight = f"int(round(({gain} + ln(backoff)) / {WEIGHT_UNIT}D)) AS weight"
-    return rows.selectExpr("u", "v", "w", f"{probability} AS p", "passed", "backoff", weight)
+    kept = ["model_no", "u", "v", "w", "passed", "backoff"]
+    return rows.selectExpr(*kept, f"{probability} AS p", weight)
 
 
 def _lowest_level(words: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from yieldcast.llm.tables import filter_by_keys, ids_and_texts
 from yieldcast.llm.vocabulary import ID_BITS, NO_WORD
 from yieldcast.llm.words import Runs, chunks, offsets_of
 from yieldcast.session import Shared, materialized
+from yieldcast.sources.scratch import Scratch
 
 _NGRAMS_PER_SHARD = 500_000
 _LOOKUPS_PER_TASK = 16_000_000
@@ -57,7 +59,7 @@ def classify(
     texts = ids_and_texts(docs, F.col("lang").cast("string"))
     trusted = filter_by_keys(texts, trusted_ids.select("doc_id"), "semi")
     model = kneser_ney.train(trusted.select("text", _model(0)), min_count)
-    scored = materialized(perplexities(texts.withColumn("model", _model(1)), model))
+    scored = perplexities(texts.withColumn("model", _model(1)), model)
     limits = _thresholds(scored, quantile)
     rows = scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     keep = F.coalesce(_step() <= F.col("step"), F.col("n_words").isNull())
@@ -65,30 +67,37 @@ def classify(
     return rows.select(*scored.columns, threshold.alias("threshold"), keep.alias("keep"))
 
 
-def perplexities(texts: DataFrame, model: KneserNey) -> DataFrame:
+def perplexities(texts: DataFrame, model: KneserNey, n_passes: int = 2) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words`` and ``perplexity`` of texts that each name their ``model``.
 
     Single words are weighed where the text lies. Longer n-grams go, packed by shard and without
-    their text, to the shards of the model, which send back one partial sum per document.
+    their text, to the shards of the model, which send back one partial sum per document. The models
+    take turns in ``n_passes``, each of which costs a scan and needs only its share of the shuffle
+    space.
     """
-    parts = _partial_sums(texts, model)
-    n_words, log_probability = F.sum("n_words"), F.sum("weight") * WEIGHT_UNIT
-    # The end of each text is predicted too.
-    perplexity = F.when(n_words > 0, F.exp(-log_probability / (n_words + F.count("n_words"))))
-    return parts.groupBy("doc_id").agg(
-        F.min("lang").alias("lang"), n_words.alias("n_words"), perplexity.alias("perplexity")
-    )
+    turn = F.pmod("model", n_passes)
+    sums = [F.sum(name).alias(name) for name in ("n_words", "weight")]
+    with Scratch(texts.sparkSession) as scratch, Shared(scratch.spark, model.unigrams) as shared:
+        passes = []
+        for no in range(n_passes):
+            parts = _partial_sums(texts.where(turn == no), shared, model.ngrams.where(turn == no))
+            totals = parts.groupBy("doc_id", "lang").agg(*sums, F.count("n_words").alias("n_ends"))
+            passes.append(scratch.keep(totals))
+        n_words, log_probability = F.sum("n_words"), F.sum("weight") * WEIGHT_UNIT
+        # The end of each text is predicted too.
+        perplexity = F.when(n_words > 0, F.exp(-log_probability / (n_words + F.sum("n_ends"))))
+        figures = F.min("lang").alias("lang"), sums[0], perplexity.alias("perplexity")
+        return materialized(reduce(DataFrame.union, passes).groupBy("doc_id").agg(*figures))
 
 
 def _model(half_shift: int) -> Column:
     half = F.pmod(F.pmod(F.xxhash64("text"), 2) + half_shift, 2)
-    return F.xxhash64("lang", half).alias("model")
+    return F.shiftleft(F.xxhash64("lang"), 1).bitwiseOR(half).alias("model")
 
 
-def _partial_sums(texts: DataFrame, model: KneserNey) -> DataFrame:
+def _partial_sums(texts: DataFrame, shared: Shared[Unigrams], ngrams: DataFrame) -> DataFrame:
     """Join lookups and model shard by shard. A shard in high demand is copied to several tasks."""
-    shared = Shared(texts.sparkSession, model.unigrams)
-    n_shards = max(MIN_SHARDS, math.ceil(model.ngrams.count() / _NGRAMS_PER_SHARD))
+    n_shards = max(MIN_SHARDS, math.ceil(ngrams.count() / _NGRAMS_PER_SHARD))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams = shared()
@@ -117,7 +126,7 @@ def _partial_sums(texts: DataFrame, model: KneserNey) -> DataFrame:
 
     asked = by_task(lookups(texts), "pmod(xxhash64(askers), n_copies)", "askers", "block")
     stored = by_task(
-        model.ngrams.withColumn("shard", shard_of(F.col("v"), F.col("w"), n_shards)),
+        ngrams.withColumn("shard", shard_of(F.col("v"), F.col("w"), n_shards)),
         "explode(sequence(0, n_copies - 1))",
         f"shiftleft(shiftleft(v, {ID_BITS}) | w, {ID_BITS}) | u AS key",
         "weight",
