@@ -54,12 +54,12 @@ def test_tokens_of_the_default_vocabulary_decode_to_the_text_at_any_length(spark
 
 def test_odd_pairs(spark, vocabulary):
     same = dialogue(1, "a", "b")
-    odd = [(4, None, "user", "last"), (4, 0, None, None), (4, 0, "user", "tie"), (None, 0, "x", "")]
+    odd = [(4, None, "user", "first"), (4, 0, None, None), (4, 0, "user", "tie"), (None, 0, "", "")]
     chosen = [*same, *same, *dialogue(2, "a", "b"), *dialogue(3, "alone", "b"), *odd]
     pairs = formatted(spark, chosen, [*same, *dialogue(2, "a"), *odd], vocabulary_file=vocabulary)
     sizes = [(p.conv_id, p.n_prompt_turns, p.n_chosen_turns, p.n_rejected_turns) for p in pairs]
     assert sizes == [(1, 2, 0, 0), (2, 1, 1, 0), (3, 0, 2, 0), (4, 3, 0, 0)]
-    assert pairs[3].prompt == rendered([(4, 0, "unknown", ""), odd[2], odd[0]])
+    assert pairs[3].prompt == rendered([odd[0], (4, 0, "unknown", ""), odd[2]])
     assert not any(pair.is_trainable for pair in pairs)
     assert formatted(spark, [], [], vocabulary_file=vocabulary) == []
 

@@ -1,10 +1,10 @@
 """Preference formatting: one shared prompt and two masked completions per pair of conversations.
 
 A conversation is rows of ``conv_id``, ``turn``, ``role`` and ``text``. The chosen and the rejected
-conversation of a pair have the same ``conv_id`` and are compared turn number by turn number.
+conversation of a pair have the same ``conv_id`` and number their turns from 0.
 
 Rows without a ``conv_id`` are left out. Repeated rows count once; different rows under one turn
-number all stay, in order of role and text. Rows without a turn number come last. A null role is
+number all stay, in order of role and text. Rows without a turn number come first. A null role is
 ``unknown`` and a null text is empty. A conversation that lacks its partner has an empty prompt and
 an empty other completion. Nothing is cut for its length.
 """
@@ -21,11 +21,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldcast.llm.tables import salted_lookup, whole_text
-from yieldcast.session import Shared, materialized
+from yieldcast.llm.tables import whole_text
+from yieldcast.session import Shared
 from yieldcast.settings import setting
 
 PARTS = ("prompt", "chosen", "rejected")
@@ -35,7 +35,6 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _PAIRS_PER_BATCH = 256
 _ENCODED_CHARS = 50_000
-_UNNUMBERED = 2**63 - 1
 
 
 @setting
@@ -60,34 +59,32 @@ class _Rendered(NamedTuple):
 def split_at_fork(chosen: DataFrame, rejected: DataFrame, piece_turns: int = 4_096) -> DataFrame:
     """``conv_id``, ``piece``, and the turns of the ``prompt``, ``chosen`` and ``rejected`` parts.
 
-    The prompt is the longest common prefix of turns. It is found by aggregation over single turns.
-    A pair is one row, piece 0, unless its turn numbers span more than ``piece_turns``; then it
-    continues in further pieces, whose parts add up to the whole.
+    The prompt is the longest common prefix of turns. A pair is one row, piece 0, unless its turn
+    numbers reach ``piece_turns``; then it continues in further pieces, whose parts add up to the
+    whole. Texts are shuffled once, by piece.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
 
     def said(side: str) -> Column:
-        own = F.when(F.col("side") == side, F.col("message"))
-        return F.sort_array(F.collect_set(own)).alias(side)
-
-    aligned = materialized(turns.groupBy("conv_id", "turn").agg(said("chosen"), said("rejected")))
-    place = F.coalesce("turn", F.lit(_UNNUMBERED))
-    forks = aligned.groupBy("conv_id").agg(
-        F.min(F.when(F.col("chosen") != F.col("rejected"), place)).alias("fork"),
-        F.min("turn").alias("first_turn"),
-        F.max("turn").alias("last_turn"),
-    )
-    is_prompt = F.col("fork").isNull() | (place < F.col("fork"))
-    piece = F.expr(f"coalesce((coalesce(turn, last_turn) - first_turn) DIV {piece_turns}, 0)")
-    step = F.struct(
-        place.alias("place"),
-        F.when(is_prompt, F.col("chosen")).alias("prompt"),
-        *(F.when(~is_prompt, F.col(side)).alias(side) for side in PARTS[1:]),
-    )
-    rows = salted_lookup(aligned, forks, "conv_id", "turn").withColumn("piece", piece)
-    pieces = rows.groupBy("conv_id", "piece").agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    parts = [F.flatten(F.array_compact(F.col("steps")[part])).alias(part) for part in PARTS]
-    return pieces.select("conv_id", "piece", *parts)
+        own = F.when(F.col("side") == side, F.struct("turn", "message"))
+        return F.sort_array(F.collect_set(own))["message"].alias(side)
+
+    # With a key that is known not to be null, the join below adds no filter to one of its sides
+    # only, so both read the same shuffle.
+    piece = F.expr(f"coalesce(turn DIV {piece_turns}, 0) AS piece")
+    pieces = turns.groupBy("conv_id", piece).agg(said("chosen"), said("rejected"))
+    agrees = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
+    pieces = pieces.withColumn("agrees", agrees)
+
+    in_order = Window.partitionBy("conv_id").orderBy("piece")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    has_forked = F.bool_or(F.array_contains("agrees", False)).over(earlier).alias("has_forked")
+    pieces = pieces.join(pieces.select("conv_id", "piece", has_forked), ["conv_id", "piece"])
+    n_agreeing = F.array_position(F.array_append("agrees", False), False).cast("int") - 1
+    n_common = F.when(F.col("has_forked"), 0).otherwise(n_agreeing)
+    prompt = F.slice("chosen", 1, n_common).alias("prompt")
+    completions = (F.slice(side, n_common + 1, F.size(side)).alias(side) for side in PARTS[1:])
+    return pieces.select("conv_id", "piece", prompt, *completions)
 
 
 def format_preferences(
@@ -148,7 +145,7 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
     role = F.when(F.col("role").isNull(), "unknown").otherwise(whole_text("role"))
     return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.col("turn").cast("long"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         F.lit(side).alias("side"),
         F.struct(role.alias("role"), whole_text().alias("text")).alias("message"),
     )
