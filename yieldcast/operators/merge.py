@@ -43,7 +43,9 @@ def merge_sources(placed: DataFrame, sources: Sources) -> DataFrame:
     """
     merged, solar_columns = placed, []
     if sources.solar is not None:
-        merged = left_join(merged, sources.solar, PLANT_DAY)
+        # The join needs this shuffle anyway. Asked for by name, it also spreads the rows before
+        # they grow wide, however few row groups the panel's files have.
+        merged = left_join(merged.repartition(*PLANT_DAY), sources.solar, PLANT_DAY)
         solar_columns = merged.columns[len(placed.columns) :]
     for kind, suffix in SUFFIXES.items():
         if kind in sources.given():
