@@ -47,6 +47,10 @@ def rows_of(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMEN
     return table.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(rows)
     return any(name in plan for name in ("Python", "Pandas", "Arrow", "ExistingRDD"))

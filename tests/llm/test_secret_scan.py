@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 
-from tests.llm.support import documents, rows_of, runs_python
+from tests.llm.support import documents, plan_of, rows_of, runs_python
 from tests.support import tuples
 from yieldcast.errors import DataError
 from yieldcast.llm import secret_scan
@@ -67,6 +67,14 @@ def test_redaction_changes_nothing_else_and_odd_rows_keep_their_places(spark, fo
     assert secret_scan.scan(documents(spark, []), forest).isEmpty()
 
 
+@pytest.mark.parametrize("n_findings", [1, 8, 2_049])
+def test_findings_are_placed_within_their_row_without_a_shuffle(spark, forest, n_findings):
+    text = "".join(f'{"é" * (no % 7)} token = "{HEX}"\n' for no in range(n_findings))
+    found = secret_scan.scan(documents(spark, [text]), forest)
+    assert tuples(found, "start") == [(hit.start(),) for hit in re.finditer(HEX, text)]
+    assert "Exchange" not in plan_of(found)
+
+
 def test_a_tree_in_sql_votes_as_it_does_in_spark_ml(spark):
     rows = spark.range(300).selectExpr("array(sin(id), id % 7 * 1e-9) AS f", "id % 3 % 2 AS label")
     rows = rows.withColumn("features", array_to_vector("f")).coalesce(1)

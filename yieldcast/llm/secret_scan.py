@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
@@ -146,18 +146,15 @@ def scan(
     forest's ``score`` and ``is_secret``, which holds from a score of ``threshold``.
     """
     rows = docs.selectExpr("doc_id", f"{_parts(path_col)} AS p")
-    found = f"""transform({forest.scores(_CANDIDATES)}, (score, i) -> struct(
-        i, length(p.gaps[i]) AS gap, length(p.hits[i]) AS length,
-        sha2(p.hits[i], 256) AS sha256, score))"""
-    rows = rows.selectExpr("doc_id", "xxhash64(p) AS version", f"{found} AS found")
-    rows = rows.selectExpr("doc_id", "version", "inline_outer(found)").dropna(subset="i")
-    # Repeated rows share a window. Its frame takes in all their equal findings, hence the division.
-    document = Window.partitionBy("doc_id", "version")
-    n_rows = F.count_if(F.col("i") == 0).over(document)
-    end = F.sum(F.col("gap") + F.col("length")).over(document.orderBy("i")) / n_rows
-    start = (end.cast("long") - F.col("length")).alias("start")
+    steps = "transform(p.hits, (hit, i) -> bigint(length(p.gaps[i]) + length(hit)))"
+    spans = f"""zip_with(p.hits, {_running_sums(steps)}, (hit, stop) -> named_struct(
+        'start', stop - length(hit), 'length', length(hit), 'sha256', sha2(hit, 256)))"""
+    found = f"""zip_with({spans}, {forest.scores(_CANDIDATES)},
+        (span, score) -> named_struct('span', span, 'score', score))"""
+    rows = rows.selectExpr("doc_id", f"{found} AS found")
+    rows = rows.selectExpr("doc_id", "inline_outer(found)").dropna(subset="score")
     is_secret = (F.col("score") >= threshold).alias("is_secret")
-    return rows.select("doc_id", start, "length", "sha256", "score", is_secret)
+    return rows.select("doc_id", "span.*", "score", is_secret)
 
 
 def redacted(forest: SecretForest, *, path_col: str = "source", threshold: float = 0.5) -> Column:
@@ -177,6 +174,13 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _running_sums(numbers: str) -> str:
+    """SQL for an array's running sums. Each pass doubles their reach, so n numbers take log n."""
+    passes = "sequence(0, int(log2(greatest(size(numbers), 1))))"
+    doubled = "transform(sums, (own, at) -> own + coalesce(get(sums, at - shiftleft(1, k)), 0))"
+    return _let("numbers", numbers, f"aggregate({passes}, numbers, (sums, k) -> {doubled})")
+
+
 def _parts(path_col: str) -> str:
     """SQL for a row's path, the ``hits`` of the pattern, and the ``gaps`` around them."""
     gaps = f"IF(size(hits) = 0, array(), split({_text('text')}, r'{CANDIDATE}'))"
