@@ -85,7 +85,7 @@ def test_module_sensors_are_predicted_in_cluster_n_only(spark, keep_measured, me
     measured = {"temp_m": 30.0, "irradiance_m": 1000.0}
     rows = merged(spark, *[("test", name, values) for name in "NS" for values in (measured, {})])
     prepared = impute.impute_panel(
-        rows, {"temp_m": impute.SensorModel(ALWAYS_SEVEN)}, keep_measured
+        rows, {"temp_m": impute.SensorModel([ALWAYS_SEVEN])}, keep_measured
     )
     assert tuples(prepared, "row_id", "temp_m", "irradiance_m") == [
         (0, measured_north, 3.6),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +18,10 @@ from yieldcast.models.forest import (
     node_table,
     numeric_inputs,
     only_slice,
+    with_sum,
 )
 from yieldcast.models.ridge import RidgeModel
 from yieldcast.operators.scaling import Scaler, scaled_columns
-from yieldcast.session import checkpointed
 from yieldcast.sources.schemas import require_columns
 from yieldcast.sources.store import Store
 
@@ -107,12 +107,15 @@ class Ensemble:
 def with_prediction(
     rows: DataFrame, name: str, slices: Iterable[Ensemble], choice: str | None = None
 ) -> DataFrame:
-    """``rows`` with the models' mean, or the prediction of model ``choice``, in a column ``name``.
-
-    Each slice takes one pass over the rows, so the executors never hold more than one.
-    """
-    for no, part in enumerate(slices):
-        rows = checkpointed(rows) if no else rows.withColumn("_sum", F.lit(0.0))
-        own = part.mean(rows) if choice is None else part.chosen(rows, choice)
-        rows = rows.withColumn("_sum", F.col("_sum") + own)
-    return rows.withColumn(name, F.col("_sum")).drop("_sum")
+    """``rows`` with the models' mean, or the prediction of model ``choice``, as ``name``."""
+    predict = Ensemble.mean if choice is None else partial(Ensemble.chosen, choice=choice)
+    return with_sum(rows, name, slices, predict)
+
+
+def with_each_prediction(rows: DataFrame, name: str, slices: Iterable[Ensemble]) -> DataFrame:
+    """``rows`` with an array ``name`` that holds one prediction per model."""
+
+    def predict(part: Ensemble, inputs: DataFrame) -> Column:
+        return F.array(*part.each(inputs))
+
+    return with_sum(rows, name, slices, predict, partial(F.zip_with, f=add))

@@ -12,10 +12,12 @@ unordered feature: those values go the opposite way of a missing one, and all ot
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import operator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
+from itertools import islice
+from typing import Generic, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
 from yieldcast.functions.numeric import quoted
-from yieldcast.session import Shared
+from yieldcast.session import Shared, checkpointed
 from yieldcast.sources.schemas import SCHEMAS, ddl, numeric_columns
 
 T = TypeVar("T")
@@ -185,6 +187,35 @@ def load_slices(
         yield {no: Forest(loaded[of_model == no]) for no in sorted(sizes)}
 
 
+class Slices(Generic[T]):
+    """The slices that ``load`` gives, for repeated use. One is kept; several are read each time."""
+
+    def __init__(self, load: Callable[[], Iterable[T]]):
+        firsts = list(islice(load(), 2))
+        self._load = load if len(firsts) > 1 else lambda: firsts
+
+    def __iter__(self) -> Iterator[T]:
+        return iter(self._load())
+
+
+def with_sum(
+    rows: DataFrame,
+    name: str,
+    slices: Iterable[T],
+    predict: Callable[[T, DataFrame], Column],
+    add: Callable[[Column, Column], Column] = operator.add,
+) -> DataFrame:
+    """``rows`` with the sum of what the ``slices`` predict in a column ``name``.
+
+    Each slice takes one pass over the rows, so the executors never hold more than one.
+    """
+    for no, part in enumerate(slices):
+        rows = checkpointed(rows) if no else rows
+        own = predict(part, rows)
+        rows = rows.withColumn("_sum", add(F.col("_sum"), own) if no else own)
+    return rows.withColumn(name, F.col("_sum")).drop("_sum")
+
+
 def load_forests(
     nodes: DataFrame, model_name: str, model_type: str, model_nos: Sequence[int] | None = None
 ) -> dict[int, Forest]:

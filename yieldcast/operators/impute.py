@@ -14,7 +14,7 @@ Each step is a projection with conditions on split and cluster, so the table is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from yieldcast.functions.numeric import quoted, rmse, snap_to_zero
 from yieldcast.functions.text import location_key
-from yieldcast.models.forest import Forest
+from yieldcast.models.forest import Forest, with_sum
 from yieldcast.operators.features import with_derived
 
 HAS_CLUSTER = "cluster_name IN ('N', 'S')"
@@ -81,9 +81,9 @@ def fill_from_stations(merged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SensorModel:
-    """Trees that predict a module sensor, and how to add the features that a merged row lacks."""
+    """Forests that add up to a module sensor, and how to add the features a merged row lacks."""
 
-    forest: Forest
+    slices: Iterable[Forest]
     with_inputs: Callable[[DataFrame], DataFrame] = partial(with_derived, names=["month_no"])
 
 
@@ -94,9 +94,10 @@ def predict_module_sensors(
     rows = filled
     for sensor, model in imputers.items():
         is_replaced = f"NOT {IS_TRUSTED}" + (f" AND {sensor} IS NULL" if keep_measured else "")
-        inputs = model.with_inputs(rows)
-        predicted = F.coalesce(model.forest.predict(inputs, where=is_replaced), sensor)
-        rows = inputs.withColumn(sensor, predicted).selectExpr(*map(quoted, filled.columns))
+        predict = partial(Forest.predict, where=is_replaced)
+        rows = with_sum(model.with_inputs(rows), "_estimate", model.slices, predict)
+        rows = rows.withColumn(sensor, F.coalesce("_estimate", sensor))
+        rows = rows.selectExpr(*map(quoted, filled.columns))
     return rows
 
 

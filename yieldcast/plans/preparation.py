@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from yieldcast.errors import DataError
 from yieldcast.models.ensemble import Ensemble
-from yieldcast.models.forest import Forest, load_forests
+from yieldcast.models.forest import Forest, Slices, load_slices
 from yieldcast.operators import air, impute, merge, solar, weather
 from yieldcast.operators.impute import SensorModel
 from yieldcast.operators.keyed import DaySpan, as_lookup
@@ -81,17 +81,17 @@ def imputer_id(sensor: str) -> str:
 
 
 def _supplied_model(sensor: str, inputs: Inputs) -> SensorModel:
-    forests = load_forests(inputs.table("model_trees"), sensor, "whole")
-    return SensorModel(Forest.average(list(forests.values())))
+    load = partial(load_slices, inputs.table("model_trees"), sensor, "whole")
+    return SensorModel(Slices(lambda: (Forest.average([*part.values()]) for part in load())))
 
 
 def _trained_model(sensor: str, inputs: Inputs, store: Store) -> SensorModel:
     run = ExperimentRun.load(inputs, store, imputer_id(sensor))
     if run is None:
         raise DataError(f"no imputer of {sensor} has been trained into {store.location.path}")
-    return SensorModel(
-        Forest.average(Ensemble.load(run.folder, "whole").models), run.features.for_prediction
-    )
+    load = partial(Ensemble.load_slices, run.folder, "whole")
+    slices = Slices(lambda: (Forest.average(part.models) for part in load()))
+    return SensorModel(slices, run.features.for_prediction)
 
 
 def cleaned_sources(
@@ -234,7 +234,8 @@ def run_preparation(inputs: Inputs, store: Store, imputation: Imputation) -> Non
 
         joined = [inputs.fingerprints(f"panel_{split}", "plants"), [t.folders() for t in cleaned]]
         store.run_once(f"merged_{split}", joined, store_merged)
-        imputed = [merged.folders(), imputation, [m.forest.checksum for m in models.values()]]
+        checksums = [forest.checksum for model in models.values() for forest in model.slices]
+        imputed = [merged.folders(), imputation, checksums]
         store.run_once(f"prepared_{split}", imputed, store_prepared)
 
     concurrently(spark, [partial(prepare, split) for split in SPLITS])

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldcast.models.forest import only_slice
+from yieldcast.models.ensemble import with_each_prediction
 from yieldcast.operators import impute, merge
 from yieldcast.operators.keyed import DaySpan
 from yieldcast.operators.lookback import Lookback
@@ -84,7 +84,7 @@ def stream_scoring(
             partial(stored_models, inputs, output, exp_id, "whole", None),
         ],
     )
-    ensemble, merged = only_slice(slices), _merger(inputs, ALL_SOURCES, pace)
+    merged = _merger(inputs, ALL_SOURCES, pace)
     store = output.within("live_forecast")
     forecast = store.partitioned_table("forecast", pace.part)
     quarantine = store.partitioned_table("rows_without_cluster", pace.part)
@@ -94,8 +94,7 @@ def stream_scoring(
         rows = run.features.for_prediction(
             impute.impute_panel(panel, imputers, imputation.keep_measured)
         )
-        outputs = F.array(*ensemble.each(rows)).alias("outputs")
-        predicted = rows.select(*ROW_KEYS, outputs).selectExpr(
+        predicted = with_each_prediction(rows, "outputs", slices).selectExpr(
             *ROW_KEYS,
             f"aggregate(outputs, 0D, (total, one) -> total + one) / size(outputs) AS {TARGET}",
             "array_min(outputs) AS pred_min",
