@@ -70,6 +70,22 @@ def test_the_join_finds_exactly_the_links_between_different_texts(spark, similar
     assert tuples(members) == list(enumerate(firsts))
 
 
+def test_links_are_counted_as_by_comparing_all_pairs(spark):
+    texts = corpus()
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (-1, None)]
+    found = jaccard.link_counts(rows_of(spark, rows, "doc_id long, text string"))
+    links = all_links(texts, Similarity())
+    least = least_reached(range(len(texts)), links)
+    partners = {text: set() for text in texts}
+    for a, b in links:
+        partners[texts[a]].add(texts[b])
+        partners[texts[b]].add(texts[a])
+    assert tuples(found) == [(-1, 0, -1, 0)] + [
+        (no, len(shingles(text, 5)), least[no], len(partners[text] - {text}))
+        for no, text in enumerate(texts)
+    ]
+
+
 def test_a_crowd_of_near_copies_is_gathered_first_and_no_link_is_lost(spark, as_on_a_cluster):
     words = prose("crowd", 120)
     crowd = [words, *(edited(words, 1 + n % 4, n) for n in range(500))]

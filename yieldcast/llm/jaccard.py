@@ -14,7 +14,7 @@ several texts has a row for each of them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,9 @@ _ROWS_PER_BATCH = 50_000
 # A shingle is crowded if the prefixes of more tiles have it, a component large with more nodes.
 _CROWD = 32
 _IS_INSIDE = "((component = lead.component) IS TRUE)"
+_COMPONENT_ID = "IF(n_shingles > 0, coalesce(component, node), doc_id) AS component_id"
+
+_Columns = dict[str, np.ndarray]
 
 
 class Links(NamedTuple):
@@ -53,7 +56,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Lin
     with Scratch(docs.sparkSession) as scratch:
         sets, members = _distinct_sets(docs, similarity, scratch)
         index = _Index(sets, _no_components(sets), similarity, scratch)
-        pairs = index.links(index.all_candidates(), spanning=False)
+        pairs = index.links(index.all_candidates(), _every_link, "jaccard double")
         pairs = pairs.selectExpr("node AS doc_id", "other AS other_id", "jaccard")
         members = members.selectExpr("doc_id", "node AS representative")
         return Links(materialized(pairs), materialized(members))
@@ -75,11 +78,29 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
             cost = index.crowded_pairs()
             is_last, last_cost = cost <= index.postings.count() or cost > last_cost / 2, cost
             pairs = index.all_candidates() if is_last else index.best_candidates()
-            links = index.links(pairs, spanning=True)
+            links = index.links(pairs, _enough_links)
             components = connected_components(links.union(components), scratch)
         found = salted_lookup(members, components, "node", "doc_id", "left")
-        component = "IF(n_shingles > 0, coalesce(component, node), doc_id) AS component_id"
-        return materialized(found.selectExpr("doc_id", "n_shingles", component))
+        return materialized(found.selectExpr("doc_id", "n_shingles", _COMPONENT_ID))
+
+
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``near_duplicate_groups`` with ``n_links``: how many other texts each document links with.
+
+    Exact copies are one text, so a document's own copies are no links and those of a partner count
+    once. Every candidate pair is verified, which takes quadratic time in a group of near copies,
+    but a task counts its links itself and never emits a row per pair.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        sets, members = _distinct_sets(docs, similarity, scratch)
+        index = _Index(sets, _no_components(sets), similarity, scratch)
+        counted = index.links(index.all_candidates(), _counted_links, "n_links long")
+        n_links = F.sum("n_links").alias("n_links")
+        counted = scratch.keep(counted.groupBy("node", "other").agg(n_links))
+        components = connected_components(counted.select("node", "other"), scratch)
+        nodes = counted.groupBy("node").agg(n_links).join(components, "node", "left")
+        found = salted_lookup(members, nodes, "node", "doc_id", "left").fillna(0, "n_links")
+        return materialized(found.selectExpr("doc_id", "n_shingles", _COMPONENT_ID, "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -173,31 +194,51 @@ class _Index:
         pairs = pairs.where("has_enough")
         return pairs.selectExpr("least(a, b) AS tile", "greatest(a, b) AS other").distinct()
 
-    def links(self, pairs: DataFrame, spanning: bool) -> DataFrame:
-        """The links within every tile and between ``pairs``: all, or just enough to connect."""
+    def links(
+        self, pairs: DataFrame, report: Callable[[_Columns], _Columns], *more_columns: str
+    ) -> DataFrame:
+        """What ``report`` makes of the links within each tile and between each of the ``pairs``.
+
+        It is given ``node``, ``other`` and ``jaccard``, and returns the first two and any more.
+        """
         similarity = self.similarity
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[_Columns]:
             for batch in batches:
                 for members, partners in zip(*batch.columns, strict=True):
                     one = Tile.of(members)
                     other = Tile.of(partners) if partners.is_valid else one
                     a, b, jaccard = prefixes.links(one, other, similarity)
-                    if spanning:
-                        yield dict(zip(("node", "other"), spanning_links(a, b), strict=True))
-                    else:
-                        once = (a < b) | partners.is_valid
-                        low, high = np.minimum(a, b)[once], np.maximum(a, b)[once]
-                        yield {"node": low, "other": high, "jaccard": jaccard[once]}
+                    once = (a < b) | partners.is_valid
+                    yield report({"node": a[once], "other": b[once], "jaccard": jaccard[once]})
 
         others = self.tiles.selectExpr("tile AS other", "members AS partners")
         between = salted_lookup(pairs, others, "other", "tile").join(self.tiles, "tile")
         within = self.tiles.where("size(members) > 1").select("members")
         both = between.select("members", "partners").unionByName(within, allowMissingColumns=True)
-        schema = "node long, other long" + ("" if spanning else ", jaccard double")
+        schema = ", ".join(["node long", "other long", *more_columns])
         return both.mapInArrow(lambda batches: _batched(compare(batches)), schema)
 
 
+def _every_link(links: _Columns) -> _Columns:
+    ends = links["node"], links["other"]
+    return links | {"node": np.minimum(*ends), "other": np.maximum(*ends)}
+
+
+def _enough_links(links: _Columns) -> _Columns:
+    """Just enough links to connect the same nodes."""
+    nodes, least = spanning_links(links["node"], links["other"])
+    return {"node": nodes, "other": least}
+
+
+def _counted_links(links: _Columns) -> _Columns:
+    """Each linked node with the least one that it reaches, and its number of links."""
+    nodes, n_links = np.unique([links["node"], links["other"]], return_counts=True)
+    enough, least = _enough_links(links), nodes.copy()
+    least[np.searchsorted(nodes, enough["node"])] = enough["other"]
+    return {"node": nodes, "other": least, "n_links": n_links}
+
+
 def _tiles(sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets of an anchor, dealt into as many tiles as they need.
 
@@ -248,7 +289,7 @@ def _leads(postings: DataFrame) -> DataFrame:
     return lists.withColumn("n_outside", F.expr("n - lead.n_inside"))
 
 
-def _batched(parts: Iterable[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _batched(parts: Iterable[_Columns]) -> Iterator[pa.RecordBatch]:
     """Many short tables, given by their columns, as a few record batches."""
     waiting, n_rows = [], 0
     for part in parts:

@@ -66,10 +66,18 @@ def license_labels(spark: SparkSession, input_dir: str, *, percent: int = 80) ->
 
 
 def near_duplicate_groups(
-    spark: SparkSession, input_dir: str, *, similarity: jaccard.Similarity = jaccard.Similarity()
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    similarity: jaccard.Similarity = jaccard.Similarity(),
+    count_links: bool = False,
 ) -> DataFrame:
-    """Give every document the least id among its exact and near copies, and theirs in turn."""
-    return jaccard.near_duplicate_groups(read_table(spark, input_dir, "documents"), similarity)
+    """Give every document the least id among its exact and near copies, and theirs in turn.
+
+    ``count_links`` adds its number of links, for which all pairs of near copies must be verified.
+    """
+    group = jaccard.link_counts if count_links else jaccard.near_duplicate_groups
+    return group(read_table(spark, input_dir, "documents"), similarity)
 
 
 def quality_scores(spark: SparkSession, input_dir: str, *, quantile: float = 0.9) -> DataFrame:
