@@ -108,7 +108,7 @@ def test_unknown_features_and_leaking_codes_are_refused(spark, small, prepared):
         training.train_eval(spark, small, prepared, experiment=leaking)
 
 
-def test_trained_imputers_beat_the_mean_and_can_prepare_the_panel(spark, small, out):
+def test_trained_imputers_beat_the_mean_and_can_prepare_the_panel(spark, small, out, store):
     keys = ["data_split", "row_id"]
     filled = specified(small, "station_filled_panel").sort_values(keys)
     trusted = filled.query("data_split == 'train' and cluster_name == 'S'")
@@ -125,6 +125,13 @@ def test_trained_imputers_beat_the_mean_and_can_prepare_the_panel(spark, small,
         assert rmse((found[sensor] - measured).dropna()) < 0.9 * of_the_mean
         np.testing.assert_allclose(north[sensor], found[sensor])
 
+        folder = folder_of(store, preparation.imputer_id(sensor))
+        curve = frame(folder.table("length_search").read())
+        (best,) = curve.round_no[curve.is_best]
+        assert len(curve) == best + Boosting().patience
+        lengths = [own.nodes.tree_no.nunique() for own in Ensemble.load(folder, "whole").models]
+        assert lengths == [best * 10 // 6] * 5
+
 
 def test_early_stopping_curve(spark, small, out, store):
     curves = frame(trees.early_stopping_curve(spark, small, out), "fold_no", "round_no")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldcast.models.boosting import Boosting
+from yieldcast.models.validation import cross_validate
 from yieldcast.operators import impute
+from yieldcast.operators.folds import FoldScheme, TimeFolds
 from yieldcast.plans.experiment import Experiment, ExperimentRun
 from yieldcast.plans.feature_set import DataConfig
 from yieldcast.plans.preparation import imputer_id, merged_panel
@@ -48,27 +50,31 @@ def train_imputers(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    learner: Boosting = Boosting(learning_rate=0.3, round_limit=15),
+    learner: Boosting = Boosting(),
+    folds: FoldScheme = TimeFolds(n_folds=1),
     imputers: Sequence[DataConfig] = IMPUTERS,
 ) -> DataFrame:
     """Learn the module sensors from cluster S, and predict them for cluster N, where they are poor.
 
     Each sensor gets five seeded models, stored as the experiment ``impute_<sensor>``. The result
-    shows their mean beside what was measured. There are no validation rows, so the learner's round
-    limit is the number of trees.
+    shows their mean beside what was measured. Patience on the ``folds`` sets the number of trees;
+    that search leaves out the categories, whose codes are made from all labels.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     sensors = [data.target for data in imputers]
-    used = {"data_split", "cluster_name", "capacity", TARGET, *ROW_KEYS, *sensors}
+    used = {"data_split", "cluster_name", "capacity", TARGET, *ROW_KEYS, *sensors, *folds.columns}
     used.update(*(data.features + data.categories for data in imputers))
     filled = impute.fill_from_stations(merged_panel(inputs))
     panel = filled.select([name for name in filled.columns if name in used])
 
     def train(data: DataConfig) -> ExperimentRun:
-        run = ExperimentRun(inputs, store, Experiment(imputer_id(data.target), data, learner))
+        experiment = Experiment(imputer_id(data.target), data, learner, folds)
+        run = ExperimentRun(inputs, store, experiment)
         trusted = panel.where(f"data_split = 'train' AND {impute.IS_TRUSTED}")
         with run.features.for_training(trusted) as rows:
-            run.retrain(rows)
+            search = cross_validate(folds.split(rows), learner, data.uncoded_features, data.target)
+            run.folder.table("length_search").replace(search.curves())
+            run.retrain(rows, search.best_rounds)
         return run
 
     with cached(panel):
