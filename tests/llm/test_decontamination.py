@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.support import documents, edited, prose, rows_of
 from tests.support import tuples
-from yieldcast.llm.alignment import GAP, MATCH, MISMATCH, align
+from yieldcast.llm.alignment import GAP, MATCH, MISMATCH, align, score_bounds
 from yieldcast.llm.decontamination import Criteria, drop_contaminated, find_overlaps
 
 ITEMS = [prose(("item", no), 20 + 8 * no) for no in range(6)]
@@ -32,6 +32,27 @@ def test_alignment_equals_the_recurrence_and_its_span_holds_the_score():
         assert score > best_score(query, passage[first + 1 : last + 1])
 
 
+@pytest.mark.parametrize("n_known", [3, 20, 200])
+def test_no_alignment_exceeds_its_bound(n_known):
+    draw = np.random.default_rng(1)
+    query, passages = draw.integers(n_known, size=12), draw.integers(n_known, size=(300, 30))
+    passages[0, :12] = passages[1, -12:] = query
+    assert (score_bounds(query, passages) >= align(query, passages).scores).all()
+
+
+@pytest.mark.parametrize("n_repeats", [3, 1_000])
+def test_repeated_partial_and_edited_copies_are_found_as_by_aligning_everything(spark, n_repeats):
+    # Deliberately altered copies, made up for the test.
+    reworded = ["changed" if at % 5 == 4 else word for at, word in enumerate(ITEMS[3])]
+    copies = [reworded, ITEMS[5][20:33], ITEMS[4][5:11]]
+    texts = [prose(no, 30) + copy + prose(-no, 10) for no, copy in enumerate(copies)]
+    scores = [(d, i, best_score(q, t)) for d, t in enumerate(texts) for i, q in enumerate(ITEMS)]
+    once = [(d, i, s) for d, i, s in scores if s >= Criteria().least_score(len(ITEMS[i]))]
+    expected = [(len(texts) * no + d, i, s) for no in range(n_repeats) for d, i, s in once]
+    found = find_overlaps(documents(spark, texts * n_repeats), items(spark))
+    assert len(once) == 2 and tuples(found, "doc_id", "item_id", "score") == expected
+
+
 @pytest.mark.parametrize("criteria", [Criteria(), Criteria(block_bytes=500)])
 def test_edited_copies_are_found_as_by_aligning_everything(spark, as_on_a_cluster, criteria):
     texts = [prose(no, 120) for no in range(60)]
@@ -51,6 +72,13 @@ def test_a_widely_leaked_item_is_found_but_a_stock_phrase_is_no_leak(spark):
     assert tuples(found) == [(no, 0, 40, 1.0, 40, 59) for no in range(0, 90, 3)]
 
 
+def test_a_short_copy_is_found_in_a_few_documents_and_next_to_a_stock_phrase(spark):
+    phrase, rest = [f"stock{no}" for no in range(10)], [f"own{no}" for no in range(12)]
+    texts = [prose(no, 30) + (rest[3:] + prose(-no, 2)) * (no < 3) + phrase for no in range(90)]
+    found = find_overlaps(documents(spark, texts), items(spark, [phrase + rest]))
+    assert tuples(found, "doc_id", "score", "first_word") == [(no, 18, 30) for no in range(3)]
+
+
 def test_a_sentence_out_of_a_long_item_is_enough(spark):
     texts = [prose(n_words, 50) + ITEMS[5][20 : 20 + n_words] for n_words in (6, 13)]
     assert tuples(find_overlaps(documents(spark, texts), items(spark)), "doc_id") == [(1,)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -20,6 +21,16 @@ class Alignments(NamedTuple):
     lasts: np.ndarray
 
 
+def score_bounds(query: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Per passage a score that ``align`` cannot exceed, at the cost of one row of its matrix.
+
+    It is that of the best stretch if every word that the query has anywhere were a match.
+    """
+    is_shared = pd.Series(passages.ravel()).isin(query).to_numpy().reshape(passages.shape)
+    totals = np.where(is_shared, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
+    return (totals - np.minimum.accumulate(totals, axis=1).clip(max=0)).max(axis=1)
+
+
 def align(query: np.ndarray, passages: np.ndarray) -> Alignments:
     """Align ``query`` with every row of ``passages``. Of equal scores the earliest end wins.
 

@@ -1,10 +1,11 @@
 """Finding test items in training documents, also where they were edited or reworded in part.
 
-The rare word n-grams of the items are seeds. A seed that a document holds places the item on a
-passage, and Smith-Waterman alignment of the two decides. Words are compared without case and
-punctuation. Items are taken in blocks of bounded size, and each block is hash-joined to the corpus
-where it lies: no text is shuffled, and an item that a third of all documents quote makes no hot
-key.
+Every word n-gram of the items is a seed, however often the corpus has it: a frequent one may be
+frequent because it has leaked. A seed that a document holds places the item on a passage. Unless
+that has too few of the item's words to be a copy, Smith-Waterman alignment of the two decides.
+Words are compared without case and punctuation. Items are taken in blocks of bounded size, and each
+block is hash-joined to the corpus where it lies: no text is shuffled, and an item that a third of
+all documents quote makes no hot key.
 
 Null and empty texts, and items shorter than a seed, match nothing. Texts of any length are searched
 whole. Repeated items count once. Each document row is judged by itself, so repeated rows are
@@ -17,7 +18,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.llm.alignment import MATCH, align
+from yieldcast.llm.alignment import MATCH, Alignments, align, score_bounds
+from yieldcast.llm.packing import groups
 from yieldcast.llm.tables import filter_by_keys, ids_and_texts, whole_text
-from yieldcast.llm.words import Runs, chunks, ngrams, ranges, split_words, without_marks
+from yieldcast.llm.words import Runs, chunks, ngrams, offsets_of, ranges, split_words, without_marks
 from yieldcast.session import Shared, materialized
 from yieldcast.settings import setting
 
 _CELLS_PER_ALIGNMENT = 1 << 20
+_HITS_PER_STEP = 1 << 19
 _OVERLAPS = (
     "doc_id long, item_id long, score long, similarity double, first_word long, last_word long"
 )
@@ -41,12 +43,14 @@ _OVERLAPS = (
 class Criteria:
     """What seeds a search, and what counts as a copy.
 
-    An n-gram of ``seed_words`` words is rare if at most ``rare_share`` of the corpus's n-grams are
-    that one, or if it is at most twice as frequent as its item's median n-gram. The second rule
-    keeps the seeds of an item that is frequent only because it has leaked widely.
+    A document is compared with an item wherever the two share ``seed_words`` words in a row.
 
     A passage is a copy if it scores as much as ``min_similarity`` of the item would verbatim.
     ``enough_words`` verbatim always suffice, and fewer than ``min_words`` only as a whole item.
+
+    A stock phrase is no copy. That is a verbatim run of fewer than ``enough_words`` words whose
+    n-grams are all common: the corpus has each more than ``rare_count`` times, as more than
+    ``rare_share`` of its n-grams, and over twice as often as the item's median n-gram.
     """
 
     seed_words: int = 3
@@ -55,6 +59,7 @@ class Criteria:
     min_words: int = 8
     enough_words: int = 13
     block_bytes: int = 8 << 20
+    rare_count: int = 20
 
     def least_score(self, n_words: int) -> float:
         needed = np.clip(self.min_similarity * n_words, self.min_words, self.enough_words)
@@ -63,12 +68,16 @@ class Criteria:
 
 @dataclass(frozen=True)
 class _Seeds:
-    """The rare n-grams of a block of items, and where each stands among the items' ``words``."""
+    """The n-grams of a block of items, and where each stands among the items' ``words``.
+
+    ``common`` holds, item by item, those that stock phrases are made of.
+    """
 
     item_ids: pa.Array
     words: Runs
     hashes: pd.Index
     places: Runs
+    common: Runs
 
 
 def find_overlaps(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -83,7 +92,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, criteria: Criteria = Criter
     n_blocks = math.ceil(n_bytes / criteria.block_bytes)
     block_no = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
     blocks = (items.where(block_no == no).toArrow() for no in range(n_blocks))
-    found = (_search(texts, _rare_seeds(texts, block, criteria), criteria) for block in blocks)
+    found = (_search(texts, _seeds(texts, block, criteria), criteria) for block in blocks)
     return reduce(DataFrame.union, found)
 
 
@@ -95,20 +104,18 @@ def drop_contaminated(
     return filter_by_keys(docs, materialized(leaked), "anti")
 
 
-def _rare_seeds(texts: DataFrame, items: pa.Table, criteria: Criteria) -> _Seeds:
+def _seeds(texts: DataFrame, items: pa.Table, criteria: Criteria) -> _Seeds:
     words = split_words(items["text"].combine_chunks(), without_marks)
     grams = ngrams(words, criteria.seed_words)
-    distinct, numbers = np.unique(grams.values, return_inverse=True)
+    distinct, numbers, n_places = np.unique(grams.values, return_inverse=True, return_counts=True)
     counts, n_all = _corpus_counts(texts, distinct, criteria.seed_words)
     counts = counts[numbers]
     medians = pd.Series(counts).groupby(grams.owners()).transform("median").to_numpy()
-    rare = counts <= np.maximum(2 * np.maximum(medians, 1), criteria.rare_share * n_all)
+    most_if_rare = np.maximum(2 * medians, max(criteria.rare_count, criteria.rare_share * n_all))
 
-    order = np.argsort(grams.values[rare])
-    hashes, firsts = np.unique(grams.values[rare][order], return_index=True)
-    places = ranges(words.offsets[:-1], grams.lengths).values[rare][order]
-    item_ids = items["item_id"].combine_chunks()
-    return _Seeds(item_ids, words, pd.Index(hashes), Runs(places, np.append(firsts, len(places))))
+    places = ranges(words.offsets[:-1], grams.lengths).values[np.argsort(numbers)]
+    item_ids, common = items["item_id"].combine_chunks(), grams.where(counts > most_if_rare)
+    return _Seeds(item_ids, words, pd.Index(distinct), Runs(places, offsets_of(n_places)), common)
 
 
 def _corpus_counts(texts: DataFrame, wanted: np.ndarray, n_words: int) -> tuple[np.ndarray, int]:
@@ -148,37 +155,46 @@ def _search(texts: DataFrame, seeds: _Seeds, criteria: Criteria) -> DataFrame:
     return texts.mapInArrow(search, _OVERLAPS)
 
 
-def _seeded_passages(words: Runs, seeds: _Seeds, n_words: int) -> np.ndarray:
-    """Distinct rows of item, document and the passage's first word, in order of the items.
+def _seeded_passages(words: Runs, seeds: _Seeds, n_words: int) -> Iterator[np.ndarray]:
+    """Rows of item, document and the passage's first word, in groups of one item.
 
     A passage is four times as long as its item. It starts on a multiple of the item's length, so
     the seeds of one copy agree on it, and leaves at least that length on both sides for insertions.
+    Many items may share a seed, so the hits are taken in steps of bounded size.
     """
     grams = ngrams(words, n_words)
     numbers = seeds.hashes.get_indexer(grams.values)
-    hits = np.flatnonzero(numbers >= 0)
-    starts, ends = seeds.places.offsets[numbers[hits]], seeds.places.offsets[numbers[hits] + 1]
-    hits = np.repeat(hits, ends - starts)
-    places = seeds.places.values[ranges(starts, ends - starts).values]
-    docs = np.searchsorted(grams.offsets, hits, "right") - 1
-    items = np.searchsorted(seeds.words.offsets, places, "right") - 1
-    item_starts = (hits - grams.offsets[docs]) - (places - seeds.words.offsets[items])
-    lengths = seeds.words.lengths[items]
-    passages = np.column_stack([items, docs, (item_starts // lengths - 1) * lengths])
-    return np.unique(passages[np.diff(passages, axis=0, prepend=-1).any(axis=1)], axis=0)
+    seeded = np.flatnonzero(numbers >= 0)
+    starts = seeds.places.offsets[numbers[seeded]]
+    n_places = seeds.places.offsets[numbers[seeded] + 1] - starts
+    for _, step in groups(n_places.cumsum() // _HITS_PER_STEP):
+        hits = np.repeat(seeded[step], n_places[step])
+        places = seeds.places.values[ranges(starts[step], n_places[step]).values]
+        docs = np.searchsorted(grams.offsets, hits, "right") - 1
+        items = np.searchsorted(seeds.words.offsets, places, "right") - 1
+        item_starts = (hits - grams.offsets[docs]) - (places - seeds.words.offsets[items])
+        lengths = seeds.words.lengths[items]
+        passages = {"item": items, "doc": docs, "start": (item_starts // lengths - 1) * lengths}
+        passages = pd.DataFrame(passages).drop_duplicates().to_numpy()
+        yield from (passages[own] for _, own in groups(passages[:, 0]))
 
 
 def _copies(words: Runs, seeds: _Seeds, criteria: Criteria) -> Iterator[pd.DataFrame]:
-    passages = _seeded_passages(words, seeds, criteria.seed_words)
-    firsts = np.flatnonzero(np.diff(passages[:, 0], prepend=-1))
-    for first, end in pairwise([*firsts, len(passages)]):
-        item = passages[first, 0]
+    for passages in _seeded_passages(words, seeds, criteria.seed_words):
+        item = passages[0, 0]
         query = seeds.words.values[seeds.words.offsets[item] : seeds.words.offsets[item + 1]]
+        common = seeds.common.values[seeds.common.offsets[item] : seeds.common.offsets[item + 1]]
+        least_score = criteria.least_score(len(query))
         step = math.ceil(_CELLS_PER_ALIGNMENT / (4 * len(query)))
-        for start in range(first, end, step):
-            _, docs, starts = passages[start : min(start + step, end)].T
-            found = align(query, _windows(words, docs, starts, 4 * len(query)))
-            is_copy = found.scores >= criteria.least_score(len(query))
+        for start in range(0, len(passages), step):
+            _, docs, starts = passages[start : start + step].T
+            windows = _windows(words, docs, starts, 4 * len(query))
+            possible = score_bounds(query, windows) >= least_score
+            if not possible.any():
+                continue
+            docs, starts = docs[possible], starts[possible]
+            found = _align_past_stock(query, windows[possible], common, criteria)
+            is_copy = found.scores >= least_score
             if is_copy.any():
                 figures = {
                     "doc": docs,
@@ -191,6 +207,27 @@ def _copies(words: Runs, seeds: _Seeds, criteria: Criteria) -> Iterator[pd.DataF
                 yield pd.DataFrame(figures)[is_copy]
 
 
+def _align_past_stock(
+    query: np.ndarray, windows: np.ndarray, common: np.ndarray, criteria: Criteria
+) -> Alignments:
+    """Where the best alignment is a stock phrase, blank it out and take the best of the rest."""
+    found, rows = align(query, windows), np.arange(len(windows))
+    while True:
+        lengths = found.lasts[rows] - found.firsts[rows] + 1
+        is_phrase = (lengths >= criteria.seed_words) & (lengths < criteria.enough_words)
+        is_phrase &= found.scores[rows] == MATCH * lengths
+        rows = rows[is_phrase]
+        spans = ranges(rows * windows.shape[1] + found.firsts[rows], lengths[is_phrase])
+        grams = ngrams(Runs(windows.take(spans.values), spans.offsets), criteria.seed_words)
+        is_stock = grams.where(~np.isin(grams.values, common)).lengths == 0
+        if not is_stock.any():
+            return found
+        windows.put(spans.values[is_stock[spans.owners()]], 0)
+        rows = rows[is_stock]
+        for figures, anew in zip(found, align(query, windows[rows]), strict=True):
+            figures[rows] = anew
+
+
 def _windows(words: Runs, docs: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """A row of ``width`` words per passage, with 0 beyond the ends of its document."""
     begins, ends = words.offsets[docs, None], words.offsets[docs + 1, None]
