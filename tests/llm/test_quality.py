@@ -3,12 +3,14 @@ import random
 from collections import Counter, defaultdict
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, rows_of
 from tests.support import frame, tuples
-from yieldcast.llm import kneser_ney, quality
+from yieldcast.llm import kneser_ney, packing, quality, vocabulary
 from yieldcast.session import small_frame
 
 
@@ -73,6 +75,27 @@ def test_perplexities_equal_the_definition(spark, as_on_a_cluster, min_count):
     assert sum(textbook[0].probability(context, word) for word in words) == pytest.approx(1)
 
 
+def test_words_beyond_the_broadcast_head_are_modelled_like_the_others(spark):
+    texts = [prose(no, 1 + no % 40, 400) for no in range(260)] + [["never", "seen"]]
+    rows = documents(spark, texts).selectExpr("doc_id", "text", "lang", "doc_id % 2 AS model")
+    with mock.patch.object(vocabulary, "HEAD_WORDS", 40):
+        model = kneser_ney.train(rows.where("doc_id < 200"))
+    textbook = [TextbookModel(texts[half:200:2], 2) for half in (0, 1)]
+    expected = [textbook[no % 2].perplexity(text) for no, text in enumerate(texts)]
+    found = frame(quality.perplexities(rows, model), "doc_id")
+    assert found["perplexity"].tolist() == pytest.approx(expected, rel=1e-4)
+    assert len(model.unigrams.vocabulary.words) <= 40 < model.tail.count()
+
+
+def test_ids_of_any_size_are_packed_and_looked_up():
+    u, v, w = np.unique(np.random.default_rng(0).integers(1, 6, size=(3, 60)) << 40, axis=1)
+    rows = np.array([v, w, u])[:, packing.row_order(v, w, u)]
+    assert list(zip(*packing.unpack_pairs(packing.pack_pairs(*rows)))) == sorted(zip(v, w, u))
+    weights = np.arange(len(u)) * (np.arange(len(u)) % 2)
+    stored = pa.table({"u": u, "v": v, "w": w, "weight": weights}).filter(weights > 0)
+    assert quality._Weights(stored)(u, v, w).tolist() == weights.tolist()
+
+
 def test_junk_is_cut_per_language_and_odd_rows_are_judged(spark):
     # Deliberately corrupt text, made up for the test.
     def junk(no):

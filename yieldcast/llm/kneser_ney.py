@@ -13,7 +13,7 @@ has.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.llm.packing import groups, pack, unpack
+from yieldcast.llm.packing import groups, pack_pairs, row_order, run_starts, unpack_pairs
 from yieldcast.llm.tables import literal
-from yieldcast.llm.vocabulary import ID_BITS, NO_WORD, START, UNKNOWN, Vocabulary, fit_vocabulary
+from yieldcast.llm.vocabulary import NO_WORD, START, UNKNOWN, Vocabulary, fit_vocabulary, with_tail
 from yieldcast.llm.words import Runs, chunks, ranges
 from yieldcast.session import Shared, materialized
 from yieldcast.sources.scratch import Scratch
@@ -37,16 +37,16 @@ WEIGHT_UNIT = 2.0**-16
 MIN_SHARDS = 8
 
 _WORDS_PER_SHARD = 1_200_000
-_ID_MASK = (1 << ID_BITS) - 1
 _COUNT_COLUMNS = ("model_no", "order", "u", "v", "w", "n", "n_after", "n_grams")
 
 
 @dataclass(frozen=True)
 class Unigrams:
-    """What a model knows of single words, by id. The vocabulary's size bounds it.
+    """What a model knows of single words, by id. The size of the vocabulary's head bounds it.
 
     Every stored bigram ``v, w`` sets bit ``w mod 64`` of ``followers[v]`` and bit ``v mod 64`` of
     ``leaders[w]``. Most words have few neighbours, so their bits rule out most futile lookups.
+    The last entry stands for the whole tail: it has no weight and rules out nothing.
     """
 
     vocabulary: Vocabulary
@@ -56,15 +56,17 @@ class Unigrams:
 
     def may_have(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
         """False for most bigrams that are not stored, and for none that is."""
-        return (self.followers[v] >> (w & 63)) & (self.leaders[w] >> (v & 63)) & 1 == 1
+        followers, leaders = self.followers.take(v, mode="clip"), self.leaders.take(w, mode="clip")
+        return (followers >> (w & 63)) & (leaders >> (v & 63)) & 1 == 1
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Single words, and a table of longer n-grams with ``model`` and ``weight``."""
+    """The head's words, all other n-grams with ``model`` and ``weight``, and the tail's ids."""
 
     unigrams: Unigrams
     ngrams: DataFrame
+    tail: DataFrame
 
 
 def trigrams(ids: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,8 +88,9 @@ def train(texts: DataFrame, min_count: int = 2) -> KneserNey:
     The probability of ``UNKNOWN`` is shared evenly by the words that it stood for.
     """
     with Scratch(texts.sparkSession) as scratch:
-        vocabulary = fit_vocabulary(texts, min_count, scratch)
+        vocabulary, tail = fit_vocabulary(texts, min_count, scratch)
         texts = texts.where(F.col("model").isin(vocabulary.models.tolist()))
+        texts = with_tail(texts, vocabulary, tail)
         with Shared(texts.sparkSession, vocabulary) as shared:
             counts = scratch.keep(_count_ngrams(texts, shared, vocabulary.n_trained, min_count))
         words = counts.where("order = 1").groupBy(*_COUNT_COLUMNS[:5]).sum("n", "n_after")
@@ -101,8 +104,9 @@ def train(texts: DataFrame, min_count: int = 2) -> KneserNey:
         for order in (2, 3):
             levels.append(scratch.keep(_next_level(_with_backoff(stored, order), levels[-1])))
         model = F.get(literal(vocabulary.models.tolist(), "array<long>"), F.expr("int(model_no)"))
-        ngrams = levels[1].union(levels[2]).select(model.alias("model"), "u", "v", "w", "weight")
-        return KneserNey(_unigrams(vocabulary, levels[0], levels[1]), materialized(ngrams))
+        ngrams = levels[0].where(f"w >= {vocabulary.tail_start}").union(levels[1]).union(levels[2])
+        ngrams = ngrams.select(model.alias("model"), "u", "v", "w", "weight")
+        return KneserNey(_unigrams(vocabulary, levels[0], levels[1]), materialized(ngrams), tail)
 
 
 def _count_ngrams(
@@ -119,34 +123,38 @@ def _count_ngrams(
         known = shared()
         for chunk in chunks(batches):
             u, v, w = trigrams(known.encode(chunk))
-            keys, n = np.unique((v << ID_BITS | w) << ID_BITS | u, return_counts=True)
-            pairs, u = keys >> ID_BITS, keys & _ID_MASK
-            shards = groups(shard_of(pairs >> ID_BITS, pairs & _ID_MASK, n_shards))
-            blocks = {no: pack(pairs[at], u[at], n[at]) for no, at in shards}
+            v, w, u, n = _sum_by((v, w, u), np.ones_like(w))
+            shards = groups(shard_of(v, w, n_shards))
+            blocks = {no: pack_pairs(v[at], w[at], u[at], n[at]) for no, at in shards}
             yield pa.record_batch({"shard": list(blocks), "block": list(blocks.values())})
 
     def merge(shard: pa.Table) -> pa.Table:
-        pairs, u, n = np.hstack([unpack(block) for block in shard["block"].to_pylist()])
-        return _shard_counts(*_sum_by(pairs << ID_BITS | u, n), shared().model_nos(), min_count)
+        *keys, n = np.hstack([unpack_pairs(block) for block in shard["block"].to_pylist()])
+        return _shard_counts(_sum_by(keys, n), shared(), min_count)
 
     blocks = texts.mapInArrow(count, "shard long, block array<binary>")
     schema = ", ".join(f"`{name}` long" for name in _COUNT_COLUMNS)
     return blocks.groupBy("shard").applyInArrow(merge, schema)
 
 
-def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, numbers = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(numbers, values).astype(np.int64)
+def _sum_by(keys: Sequence[np.ndarray], values: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of the columns ``keys`` in order, and the sum of each one's ``values``."""
+    order = row_order(*keys)
+    keys = [column[order] for column in keys]
+    firsts = run_starts(*keys)
+    return [*(column[firsts] for column in keys), np.add.reduceat(values[order], firsts)]
 
 
-def _shard_counts(keys: np.ndarray, n: np.ndarray, model_nos: np.ndarray, least: int) -> pa.Table:
+def _shard_counts(counted: Sequence[np.ndarray], vocabulary: Vocabulary, least: int) -> pa.Table:
     """The rows of ``_count_ngrams`` from a shard's sorted trigrams and their counts."""
-    pairs, firsts, n_leaders = np.unique(keys >> ID_BITS, return_index=True, return_counts=True)
-    v, w, n_pairs = pairs >> ID_BITS, pairs & _ID_MASK, np.add.reduceat(n, firsts)
+    (v, w, u, n), model_nos = counted, vocabulary.model_nos
+    firsts = run_starts(v, w)
+    n_leaders = np.diff(firsts, append=len(n))
+    v, w, n_pairs = v[firsts], w[firsts], np.add.reduceat(n, firsts)
     # Nothing precedes the start of a text, so there a bigram is of the highest order.
-    opens = v == Vocabulary.mark(START, model_nos[v])
+    opens = v == Vocabulary.mark(START, model_nos(v))
     n_bigrams = np.where(opens, n_pairs, n_leaders)
-    pair_nos = np.repeat(np.arange(len(pairs)), n_leaders)
+    pair_nos = np.repeat(np.arange(len(firsts)), n_leaders)
     n_trigrams = np.where(opens[pair_nos], 0, n)
 
     def rows(order: int, model_no: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -155,19 +163,20 @@ def _shard_counts(keys: np.ndarray, n: np.ndarray, model_nos: np.ndarray, least:
         return pa.table({name: zeros + columns.get(name, 0) for name in _COUNT_COLUMNS})
 
     def spectrum(order: int, words: np.ndarray, counts: np.ndarray) -> pa.Table:
-        n_grams = np.bincount((model_nos[words] * 5 + counts)[counts < 5])
+        n_grams = np.bincount((model_nos(words) * 5 + counts)[counts < 5])
         cells = np.flatnonzero(n_grams)
         return rows(order, cells // 5, n=cells % 5, n_grams=n_grams[cells])
 
     two, three = n_pairs >= least, n_trigrams >= least
     v3, w3 = v[pair_nos[three]], w[pair_nos[three]]
-    n_last, n_led = np.bincount(w, None, len(model_nos)), np.bincount(v, n_bigrams, len(model_nos))
-    words = np.flatnonzero(n_last + n_led)
+    words, places = np.unique(np.concatenate([v, w]), return_inverse=True)
+    n_led = np.bincount(places[: len(v)], n_bigrams, len(words)).astype(int)
+    n_last = np.bincount(places[len(v) :], None, len(words))
     return pa.concat_tables(
         [
-            rows(1, model_nos[words], w=words, n=n_last[words], n_after=n_led[words].astype(int)),
-            rows(2, model_nos[w[two]], v=v[two], w=w[two], n=n_bigrams[two], n_after=n_pairs[two]),
-            rows(3, model_nos[w3], u=keys[three] & _ID_MASK, v=v3, w=w3, n=n[three]),
+            rows(1, model_nos(words), w=words, n=n_last, n_after=n_led),
+            rows(2, model_nos(w[two]), v=v[two], w=w[two], n=n_bigrams[two], n_after=n_pairs[two]),
+            rows(3, model_nos(w3), u=u[three], v=v3, w=w3, n=n[three]),
             spectrum(2, w, n_bigrams),
             spectrum(3, w[pair_nos], n_trigrams),
         ]
@@ -227,11 +236,16 @@ def _next_level(own: DataFrame, lower: DataFrame) -> DataFrame:
 
 def _unigrams(vocabulary: Vocabulary, words: DataFrame, bigrams: DataFrame) -> Unigrams:
     def by_id(rows: DataFrame, missing: float = 0) -> np.ndarray:
-        ids, values = (column.to_numpy() for column in rows.toArrow().columns)
-        filled = np.full(vocabulary.n_ids, missing, values.dtype)
+        head = rows.where(rows[0] < vocabulary.tail_start)
+        ids, values = (column.to_numpy() for column in head.toArrow().columns)
+        filled = np.full(vocabulary.tail_start, missing, values.dtype)
         filled[ids] = values
         return filled
 
+    def neighbours(own: str, other: str) -> np.ndarray:
+        bits = F.expr(f"bit_or(shiftleft(1L, int({other} & 63)))")
+        return np.append(by_id(bigrams.groupBy(own).agg(bits)), -1)
+
     weights = by_id(words.selectExpr("w", "double(weight)"), np.nan)
     model_nos = np.arange(len(vocabulary.models))
     starts, unknown = vocabulary.mark(START, model_nos), vocabulary.mark(UNKNOWN, model_nos)
@@ -242,7 +256,7 @@ def _unigrams(vocabulary: Vocabulary, words: DataFrame, bigrams: DataFrame) -> U
     weights[unknown] = np.where(vocabulary.n_unknown > 0, shared_out, unseen / WEIGHT_UNIT)
     return Unigrams(
         vocabulary,
-        np.nan_to_num(weights).round().astype(np.int32),
-        by_id(bigrams.groupBy("v").agg(F.expr("bit_or(shiftleft(1L, int(w)))"))),
-        by_id(bigrams.groupBy("w").agg(F.expr("bit_or(shiftleft(1L, int(v)))"))),
+        np.append(np.nan_to_num(weights), 0).round().astype(np.int32),
+        neighbours("v", "w"),
+        neighbours("w", "v"),
     )

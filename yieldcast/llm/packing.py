@@ -19,6 +19,36 @@ def unpack(block: Sequence[bytes]) -> list[np.ndarray]:
     return [differences.cumsum(), *others]
 
 
+def pack_pairs(first: np.ndarray, second: np.ndarray, *others: np.ndarray) -> list[bytes]:
+    """Like ``pack`` for rows in the order of two columns, which are both stored as differences."""
+    continues = np.diff(first, prepend=-1) == 0
+    return pack(first, np.where(continues, np.diff(second, prepend=0), second), *others)
+
+
+def unpack_pairs(block: Sequence[bytes]) -> list[np.ndarray]:
+    """The columns that ``pack_pairs`` was given."""
+    first, steps, *others = unpack(block)
+    totals, starts = steps.cumsum(), run_starts(first)
+    before = np.repeat(totals[starts] - steps[starts], np.diff(starts, append=len(first)))
+    return [first, totals - before, *others]
+
+
+def row_order(*columns: np.ndarray) -> np.ndarray:
+    """The order of rows of numbers from 0 up. Those that fit into one key sort faster by it."""
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    if sum(widths) > 63:
+        return np.lexsort(columns[::-1])
+    keys = 0
+    for column, width in zip(columns, widths, strict=True):
+        keys = keys << width | column
+    return np.argsort(keys)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a row of numbers from 0 up differs from the one before it."""
+    return np.flatnonzero(np.any([np.diff(own, prepend=-1) != 0 for own in columns], axis=0))
+
+
 def groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each small number that occurs, with its places in their order."""
     order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")

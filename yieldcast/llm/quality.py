@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -25,9 +27,9 @@ from yieldcast.llm.kneser_ney import (
     shard_of,
     trigrams,
 )
-from yieldcast.llm.packing import groups, pack, unpack
+from yieldcast.llm.packing import groups, pack_pairs, row_order, unpack_pairs
 from yieldcast.llm.tables import filter_by_keys, ids_and_texts
-from yieldcast.llm.vocabulary import ID_BITS, NO_WORD
+from yieldcast.llm.vocabulary import NO_WORD, with_tail
 from yieldcast.llm.words import Runs, chunks, offsets_of
 from yieldcast.session import Shared, materialized
 from yieldcast.sources.scratch import Scratch
@@ -70,17 +72,18 @@ def classify(
 def perplexities(texts: DataFrame, model: KneserNey, n_passes: int = 2) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words`` and ``perplexity`` of texts that each name their ``model``.
 
-    Single words are weighed where the text lies. Longer n-grams go, packed by shard and without
-    their text, to the shards of the model, which send back one partial sum per document. The models
-    take turns in ``n_passes``, each of which costs a scan and needs only its share of the shuffle
-    space.
+    Frequent words are weighed where the text lies. All other n-grams go, packed by shard and
+    without their text, to the shards of the model, which send back one partial sum per document.
+    The models take turns in ``n_passes``, each of which costs a scan and needs only its share of
+    the shuffle space.
     """
     turn = F.pmod("model", n_passes)
     sums = [F.sum(name).alias(name) for name in ("n_words", "weight")]
     with Scratch(texts.sparkSession) as scratch, Shared(scratch.spark, model.unigrams) as shared:
         passes = []
         for no in range(n_passes):
-            parts = _partial_sums(texts.where(turn == no), shared, model.ngrams.where(turn == no))
+            own = replace(model, ngrams=model.ngrams.where(turn == no))
+            parts = _partial_sums(texts.where(turn == no), shared, own)
             totals = parts.groupBy("doc_id", "lang").agg(*sums, F.count("n_words").alias("n_ends"))
             passes.append(scratch.keep(totals))
         n_words, log_probability = F.sum("n_words"), F.sum("weight") * WEIGHT_UNIT
@@ -95,9 +98,9 @@ def _model(half_shift: int) -> Column:
     return F.shiftleft(F.xxhash64("lang"), 1).bitwiseOR(half).alias("model")
 
 
-def _partial_sums(texts: DataFrame, shared: Shared[Unigrams], ngrams: DataFrame) -> DataFrame:
+def _partial_sums(texts: DataFrame, shared: Shared[Unigrams], model: KneserNey) -> DataFrame:
     """Join lookups and model shard by shard. A shard in high demand is copied to several tasks."""
-    n_shards = max(MIN_SHARDS, math.ceil(ngrams.count() / _NGRAMS_PER_SHARD))
+    n_shards = max(MIN_SHARDS, math.ceil(model.ngrams.count() / _NGRAMS_PER_SHARD))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams = shared()
@@ -113,6 +116,7 @@ def _partial_sums(texts: DataFrame, shared: Shared[Unigrams], ngrams: DataFrame)
         has_words = F.col("text").rlike(r"\S").alias("has_words")
         askers = f"askers array<struct<{_PARTIAL_SUM}>>"
         rows = rows.select("doc_id", "lang", "text", "model", has_words)
+        rows = with_tail(rows, model.unigrams.vocabulary, model.tail)
         return rows.mapInArrow(ask, f"shard long, n_lookups long, {askers}, block array<binary>")
 
     # The sample decides only how the work is dealt out, never a result.
@@ -126,9 +130,11 @@ def _partial_sums(texts: DataFrame, shared: Shared[Unigrams], ngrams: DataFrame)
 
     asked = by_task(lookups(texts), "pmod(xxhash64(askers), n_copies)", "askers", "block")
     stored = by_task(
-        ngrams.withColumn("shard", shard_of(F.col("v"), F.col("w"), n_shards)),
+        model.ngrams.withColumn("shard", shard_of(F.col("v"), F.col("w"), n_shards)),
         "explode(sequence(0, n_copies - 1))",
-        f"shiftleft(shiftleft(v, {ID_BITS}) | w, {ID_BITS}) | u AS key",
+        "u",
+        "v",
+        "w",
         "weight",
     )
     return asked.cogroup(stored).applyInArrow(_answer, _PARTIAL_SUM)
@@ -137,7 +143,7 @@ def _partial_sums(texts: DataFrame, shared: Shared[Unigrams], ngrams: DataFrame)
 def _lookups(chunk: pa.RecordBatch, unigrams: Unigrams, n_shards: int) -> Iterator[tuple]:
     """Per shard: the number of lookups, the askers' sums so far, and a block of their n-grams.
 
-    The sums of single words ride along in one more row, so that a text is split only once.
+    The sums of the head's words ride along in one more row, so that a text is split only once.
     """
     known = unigrams.vocabulary.models.get_indexer(chunk["model"].to_numpy()) >= 0
     ids = unigrams.vocabulary.encode(chunk.filter(known))
@@ -147,20 +153,22 @@ def _lookups(chunk: pa.RecordBatch, unigrams: Unigrams, n_shards: int) -> Iterat
     n_words, weights = np.zeros((2, len(chunk)), np.int64)
     no_sums = _sums(chunk, pa.nulls(len(chunk), pa.int64()), weights.copy())
     n_words[known], weights[known] = ids.lengths - 3, unigrams.weights[ids.values[ids.offsets[:-1]]]
-    weights += np.bincount(docs, unigrams.weights[w], len(chunk)).astype(np.int64)
+    weights += np.bincount(docs, unigrams.weights.take(w, mode="clip"), len(chunk)).astype(np.int64)
     n_words = pa.array(n_words, mask=~known & chunk["has_words"].to_numpy(False))
-    yield len(w) % n_shards, 0, _sums(chunk, n_words, weights), pack(u[:0], u[:0], u[:0])
+    yield len(w) % n_shards, 0, _sums(chunk, n_words, weights), pack_pairs(*[u[:0]] * 4)
 
     possible = unigrams.may_have(v, w)
     # A stored trigram also begins with a stored bigram.
     u = np.where(np.roll(possible, 1), u, NO_WORD)
-    u, v, w, docs = (column[possible] for column in (u, v, w, docs))
-    pairs = v << ID_BITS | w
+    # A word of the tail is also looked up by itself, without words before it.
+    in_tail = np.flatnonzero(w >= unigrams.vocabulary.tail_start)
+    u, v = (np.append(column[possible], np.full(len(in_tail), NO_WORD)) for column in (u, v))
+    w, docs = (np.append(column[possible], column[in_tail]) for column in (w, docs))
     for shard, places in groups(shard_of(v, w, n_shards)):
-        is_first = np.diff(docs[places], prepend=-1) > 0
-        order = np.argsort(pairs[places])
-        block = pack(pairs[places][order], u[places][order], (is_first.cumsum() - 1)[order])
-        yield shard, len(places), no_sums.take(docs[places[is_first]]), block
+        askers, asker_nos = np.unique(docs[places], return_inverse=True)
+        order = row_order(v[places], w[places])
+        block = pack_pairs(*(column[places[order]] for column in (v, w, u)), asker_nos[order])
+        yield shard, len(places), no_sums.take(askers), block
 
 
 def _sums(chunk: pa.RecordBatch, n_words: pa.Array, weights: np.ndarray) -> pa.StructArray:
@@ -168,20 +176,39 @@ def _sums(chunk: pa.RecordBatch, n_words: pa.Array, weights: np.ndarray) -> pa.S
     return named.append_column("weight", pa.array(weights)).to_struct_array()
 
 
-def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-    stored = stored.sort_by("key")
-    keys = np.append(stored["key"].to_numpy(), np.iinfo(np.int64).max)
-    weights = np.append(stored["weight"].to_numpy(), 0)
+class _Weights:
+    """A shard's n-grams. It numbers its own words and pairs, so ids of any size make short keys."""
+
+    def __init__(self, stored: pa.Table):
+        places, words = pd.factorize(np.concatenate([stored[name].to_numpy() for name in "uvw"]))
+        u, v, w = np.split(places, 3)
+        self.words = pd.Index(words)
+        pair_nos, pairs = pd.factorize(self._keys(v, w))
+        self.pairs, self.ngrams = pd.Index(pairs), pd.Index(self._keys(pair_nos, u))
+        self.weights = np.append(stored["weight"].to_numpy(), 0)
+
+    def __call__(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """The weight of ``v, w``, plus that of ``u, v, w`` where ``u`` is a word."""
+        place = self.words.get_indexer
+        pair_nos = self.pairs.get_indexer(self._keys(place(v), place(w)))
+        longer = np.flatnonzero((u != NO_WORD) & (pair_nos >= 0))
+        found = self._stored(pair_nos, place([NO_WORD]))
+        found[longer] += self._stored(pair_nos[longer], place(u[longer]))
+        return found
 
-    def weights_of(wanted: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(keys, wanted)
-        return np.where(keys[places] == wanted, weights[places], 0)
+    def _stored(self, pair_nos: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return self.weights[self.ngrams.get_indexer(self._keys(pair_nos, places))]
 
-    added = []
+    def _keys(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """No stored key equals one with a part of -1, which stands for what the shard lacks."""
+        return numbers * (len(self.words) + 1) + places
+
+
+def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+    weights_of, added = _Weights(stored), []
     for askers, block in zip(asked["askers"], asked["block"], strict=True):
-        pairs, u, asker_nos = unpack(block.as_py())
-        found, longer = weights_of(pairs << ID_BITS), np.flatnonzero(u != NO_WORD)
-        found[longer] += weights_of(pairs[longer] << ID_BITS | u[longer])
+        v, w, u, asker_nos = unpack_pairs(block.as_py())
+        found = weights_of(u, v, w)
         added.append(np.bincount(asker_nos, found, len(askers)).astype(np.int64))
     sums = pa.Table.from_struct_array(pc.list_flatten(asked["askers"]).combine_chunks())
     total = pc.add(sums["weight"], pa.chunked_array(added, pa.int64()).combine_chunks())

@@ -1,4 +1,8 @@
-"""The words of several language models, numbered model by model from frequent to rare."""
+"""The words of several language models, numbered model by model from frequent to rare.
+
+The most frequent words, the head, go to every executor. The others, the tail, stay in a table that
+is joined to the texts. No result depends on where the head ends.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldcast.llm.words import Runs, chunks, padded, scramble, split_words, with_marks
-from yieldcast.session import collect_bounded
+from yieldcast.operators.ranking import with_rank
+from yieldcast.session import Shared, collect_bounded, materialized
 from yieldcast.sources.scratch import Scratch
 
-# Three ids make one 64-bit key.
-ID_BITS = 21
+HEAD_WORDS = 1 << 21
 MAX_MODELS = 20_000
 
 NO_WORD = 0
@@ -27,64 +32,101 @@ START, END, UNKNOWN = _MARKS = (1, 2, 3)
 class Vocabulary:
     """Every model has words and marks of its own, so an id also tells its model.
 
-    Ids begin with ``NO_WORD`` and the three marks of each model; then come the ``words``.
+    Ids begin with ``NO_WORD`` and the three marks of each model; then come the ``words`` of the
+    head, and then those of the tail. ``n_head``, ``n_tail`` and ``n_unknown`` count words by model.
     """
 
     models: pd.Index
     words: pd.Index
-    n_known: np.ndarray
+    n_head: np.ndarray
+    n_tail: np.ndarray
     n_unknown: np.ndarray
     n_trained: int
 
     @property
-    def n_ids(self) -> int:
+    def tail_start(self) -> int:
         return 1 + len(_MARKS) * len(self.models) + len(self.words)
 
-    def model_nos(self) -> np.ndarray:
-        """For every id, the place of its model."""
-        places = np.arange(len(self.models), dtype=np.int32)
-        return np.concatenate([[-1], places.repeat(len(_MARKS)), places.repeat(self.n_known)])
+    def model_nos(self, ids: np.ndarray) -> np.ndarray:
+        """For ids of words and marks, the place of their model."""
+        sizes = np.concatenate([np.full(len(self.models), len(_MARKS)), self.n_head, self.n_tail])
+        return np.searchsorted(sizes.cumsum(), ids) % len(self.models)
 
     @staticmethod
     def mark(which: int, model_nos: np.ndarray) -> np.ndarray:
         return model_nos * len(_MARKS) + which
 
     def encode(self, chunk: pa.RecordBatch) -> Runs:
-        """Each ``text`` as ids of its ``model``, between two ``START`` marks and an ``END``."""
+        """Each row of ``with_tail`` as ids, between two ``START`` marks and an ``END``."""
         words, _ = _keyed_words(chunk)
         model_nos = self.models.get_indexer(chunk["model"].to_numpy())
         places = self.words.get_indexer(words.values)
         unknown = np.repeat(self.mark(UNKNOWN, model_nos), words.lengths)
-        first_word = self.n_ids - len(self.words)
-        ids = padded(Runs(np.where(places < 0, unknown, first_word + places), words.offsets), 2, 1)
+        values = np.where(places < 0, unknown, self.tail_start - len(self.words) + places)
+        if self.n_tail.any():
+            hashes, tail_ids = (own.to_numpy() for own in pc.list_flatten(chunk["tail"]).flatten())
+            hashes, firsts = np.unique(hashes, return_index=True)
+            places = pd.Index(hashes).get_indexer(words.values)
+            values[places >= 0] = tail_ids[firsts[places[places >= 0]]]
+        ids = padded(Runs(values, words.offsets), 2, 1)
         starts, ends = ids.offsets[:-1], ids.offsets[1:]
         ids.values[starts] = ids.values[starts + 1] = self.mark(START, model_nos)
         ids.values[ends - 1] = self.mark(END, model_nos)
         return ids
 
 
-def fit_vocabulary(texts: DataFrame, min_count: int, scratch: Scratch) -> Vocabulary:
+def fit_vocabulary(
+    texts: DataFrame, min_count: int, scratch: Scratch
+) -> tuple[Vocabulary, DataFrame]:
     """Count all words of ``model`` and ``text`` rows, and number those seen ``min_count`` times.
 
-    If more than ``ID_BITS`` can number qualify, the least count rises until they fit. The other
-    words are their model's ``UNKNOWN``; ``n_unknown`` says how many different ones each had.
+    The tail is returned as a table of ``word`` and ``id``. Words seen less often are their model's
+    ``UNKNOWN``; ``n_unknown`` says how many different ones each had.
     """
     partial = texts.mapInArrow(_count_words, "word long, model long, n long")
     counts = scratch.keep(partial.groupBy("word", "model").agg(F.sum("n").alias("n")))
-    room = (1 << ID_BITS) - len(_MARKS) * MAX_MODELS - 1
+    room, head_count = HEAD_WORDS, min_count
     # There are fewer different counts than the root of twice the number of words.
     for n, n_words in sorted(counts.groupBy("n").count().collect(), reverse=True):
         room -= n_words
         if room < 0:
-            min_count = max(min_count, n + 1)
-    is_known = F.col("n") >= min_count
-    totals = counts.groupBy("model").agg(F.count_if(is_known), F.count_if(~is_known), F.sum("n"))
+            head_count = max(head_count, n + 1)
+    in_head, is_unknown = F.col("n") >= head_count, F.col("n") < min_count
+    in_tail = ~in_head & ~is_unknown
+    sizes = map(F.count_if, (in_head, in_tail, is_unknown))
+    totals = counts.groupBy("model").agg(*sizes, F.sum("n"))
     totals = sorted(collect_bounded(totals, MAX_MODELS, "models"))
-    models, n_known, n_unknown, n_words = np.array(totals, np.int64).reshape(-1, 4).T
-    known = counts.where(is_known).toArrow()
-    known = known.sort_by([("model", "ascending"), ("n", "descending"), ("word", "ascending")])
-    words = pd.Index(known["word"].to_numpy())
-    return Vocabulary(pd.Index(models), words, n_known, n_unknown, int(n_words.sum()))
+    models, *sizes, n_words = np.array(totals, np.int64).reshape(-1, 5).T
+    head = counts.where(in_head).toArrow()
+    head = head.sort_by([("model", "ascending"), ("n", "descending"), ("word", "ascending")])
+    words = pd.Index(head["word"].to_numpy())
+    vocabulary = Vocabulary(pd.Index(models), words, *sizes, int(n_words.sum()))
+    if not vocabulary.n_tail.any():
+        return vocabulary, texts.sparkSession.range(0).selectExpr("id AS word", "id")
+    tail = with_rank(counts.where(in_tail), ["model", "word"], "rank")
+    return vocabulary, materialized(tail.selectExpr("word", f"rank + {vocabulary.tail_start} id"))
+
+
+def with_tail(texts: DataFrame, vocabulary: Vocabulary, tail: DataFrame) -> DataFrame:
+    """Make ``model`` and ``text`` rows ready to encode: each gets its own words of the ``tail``."""
+    if not vocabulary.n_tail.any():
+        return texts
+    shared = Shared(texts.sparkSession, vocabulary.words)
+
+    def beyond_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = shared()
+        for chunk in chunks(batches):
+            words, _ = _keyed_words(chunk)
+            words = words.where(head.get_indexer(words.values) < 0).as_sets()
+            digests = chunk["digest"].take(words.owners())
+            yield pa.record_batch({"digest": digests, "word": words.values})
+
+    # Texts with one digest share a list, and words in it that a text lacks do no harm.
+    texts = texts.withColumn("digest", F.xxhash64("model", "text"))
+    asked = texts.select("digest", "model", "text")
+    found = asked.mapInArrow(beyond_head, "digest long, word long").join(tail, "word")
+    lists = found.groupBy("digest").agg(F.collect_set(F.struct("word", "id")).alias("tail"))
+    return texts.drop("tail").join(lists, "digest", "left").drop("digest")
 
 
 def _keyed_words(chunk: pa.RecordBatch) -> tuple[Runs, np.ndarray]:
