@@ -167,6 +167,21 @@ def test_a_stored_split_groups_categories_and_unseen_ones_go_with_nulls(spark, t
     assert seen == pytest.approx([110, 80, 80] * 10) and unseen == missing and missing in seen
 
 
+@pytest.mark.parametrize("n_codes, n_train", [(1500, 4500), (300, 300)])
+def test_any_number_of_categories_is_told_apart(spark, store, n_codes, n_train):
+    rows = spark.range(n_train + n_codes).selectExpr(
+        "id AS row_id", f"int(id % {n_codes}) AS code", "IF(id % 3 = 0, 110, 80) AS y"
+    )
+    split = Split.of(as_unordered(rows, ["code"]), rows.row_id >= n_train, [Fold((0,), (1,))])
+    learner = Boosting(0.5, max_depth=1, row_fraction=1.0, round_limit=2)
+    training = cross_validate(split, learner, ["code"], "y")
+    assert training.fits[0].val_curve == pytest.approx([200**0.5 / 2, 200**0.5 / 4])
+    training.ensemble.save(store, "y", "fold")
+    rows = small_frame(spark, [(code,) for code in (*range(n_codes), 9999, None)], "code int")
+    *seen, unseen, missing = frame(rows.select(Ensemble.load(store, "fold").mean(rows))).iloc[:, 0]
+    assert seen == pytest.approx([105, 82.5, 82.5] * (n_codes // 3)) and unseen == missing
+
+
 def test_stumps_score_as_if_boosted_row_by_row(spark):
     random = np.random.default_rng(3)
     rows = pd.DataFrame(random.integers(6, size=(900, 3)), columns=["a", "b", "c"])

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from yieldcast.models.base import Fit, Request, stop_early
 from yieldcast.models.forest import CATEGORIES, NODE_COLUMNS, Forest
 from yieldcast.operators.encoding import frequent_codes, unordered_columns
 from yieldcast.operators.folds import Split
-from yieldcast.session import checkpointed, concurrently
+from yieldcast.session import checkpointed, concurrently, small_frame
 from yieldcast.settings import setting
 from yieldcast.sources.schemas import require_columns
 
@@ -54,8 +54,8 @@ class Boosting:
         round_limit: The most trees.
         patience: Stop after this many trees without a better validation error.
         max_bins: The most ranges that a feature's values are cut into.
-        max_categories: The most values of an unordered feature that splits tell apart. Rarer
-            values go wherever missing and unseen ones do.
+        max_categories: The most values of an unordered feature that Spark ML groups by itself. If
+            there are more, each tree can also split all of them by their mean training residual.
         rows_per_task: How many rows share a partition while fitting.
         seed: Decides all draws.
     """
@@ -92,12 +92,13 @@ class Boosting:
         placed = checkpointed(dealt.sortWithinPartitions("segment", "row_id"))
         figures = ["count(*) n", "avg(label) mean", "var_pop(label) variance", "min(row_id) first"]
         segments = sorted(placed.groupBy("segment").agg(*map(F.expr, figures)).collect())
+        # One more than the limit shows whether a feature exceeds it.
         categories = {
-            name: frequent_codes(placed, f"x{no}", self.max_categories)
+            name: frequent_codes(placed, f"x{no}", self.max_categories + 1)
             for no, name in enumerate(columns)
             if name in unordered_columns(split.rows)
         }
-        return BoostingTrainer(placed, columns, segments, categories)
+        return BoostingTrainer(placed, columns, segments, categories, self.max_categories)
 
 
 _LONG = Boosting(learning_rate=0.01, round_limit=10_000, patience=500, max_bins=256)
@@ -122,8 +123,16 @@ PRESETS = {
 }
 
 
+class _Order(NamedTuple):
+    """All values of a feature by mean residual, and how many of them the best split takes."""
+
+    codes: list[int | None]
+    best_cut: int
+
+
 class _Round(NamedTuple):
     tree: RandomForestRegressionModel
+    orders: Mapping[str, _Order]
     train_rmse: float
     val_rmse: float | None
 
@@ -132,7 +141,7 @@ class BoostingTrainer:
     """Fits models side by side on one table, so that their stages fill each other's gaps.
 
     ``segments`` holds the count, mean and variance of each segment's labels, and ``categories`` the
-    codes of each unordered feature from the most frequent down.
+    codes of each unordered feature from the most frequent down, to one beyond ``max_categories``.
     """
 
     def __init__(
@@ -141,11 +150,13 @@ class BoostingTrainer:
         columns: Sequence[str],
         segments: Sequence[Row],
         categories: Mapping[str, Sequence[int]],
+        max_categories: int,
     ):
         self._table = table
         self._columns = list(columns)
         self._segments = segments
         self._categories = categories
+        self._max_categories = max_categories
 
     def fit(self, requests: Sequence[Request]) -> list[Fit]:
         return concurrently(self._table.sparkSession, [partial(self._fit, r) for r in requests])
@@ -160,10 +171,12 @@ class BoostingTrainer:
         settings, fold, features = request
         n_train, mean, label_std = self._labels(fold.train)
         nodes, gains, train_curve, val_curve = [], [], [], []
+        codes = self._codes(request)
+        places = [*range(len(features)), *map(features.index, [*self._ranked(request)] * 2)]
         with closing(self._rounds(request)) as rounds:
-            for tree_no, (tree, train_rmse, val_rmse) in enumerate(rounds):
-                nodes += [(tree_no, *node) for node in _nodes(tree, features, self._codes(request))]
-                gains.append(tree.featureImportances.toArray())
+            for tree_no, (tree, orders, train_rmse, val_rmse) in enumerate(rounds):
+                nodes += [(tree_no, *node) for node in _nodes(tree, features, codes, orders)]
+                gains.append(np.bincount(places, tree.featureImportances.toArray()))
                 train_curve.append(train_rmse)
                 val_curve += [] if val_rmse is None else [val_rmse]
         best = val_curve.index(min(val_curve)) + 1 if val_curve else len(train_curve)
@@ -200,17 +213,20 @@ class BoostingTrainer:
         rows, val_curve = self._residuals(request).where(is_train | is_val), []
         learner = _tree_learner(settings, self._codes(request))
         remainder = F.expr(f"label - {double(settings.learning_rate)} * prediction AS label")
+        ranked = self._ranked(request)
         try:
             for round_no in range(1, settings.round_limit + 1):
                 lot = f"pmod(xxhash64({settings.seed}, {round_no}, row_id), 1000000) / 1000000"
                 drawn = F.expr(f"{lot} < {settings.row_fraction} OR row_id = {first}")
+                orders = {name: _order(rows.where(is_train), own) for name, own in ranked.items()}
+                coded = _with_ranks(rows, {ranked[name]: own for name, own in orders.items()})
                 tree = learner.setSeed(settings.seed * 2**20 + round_no).fit(
-                    rows.where(is_train & drawn)
+                    coded.where(is_train & drawn)
                 )
-                before, rows = rows, tree.transform(rows)
-                rows = rows.select("row_id", "segment", "features", remainder)
+                before, rows = rows, tree.transform(coded)
+                rows = rows.select("row_id", "segment", "features", remainder, *ranked.values())
                 rows = rows.persist() if round_no % _ROUNDS_PER_CHECKPOINT else checkpointed(rows)
-                done = _Round(tree, *rows.agg(*errors).collect()[0])
+                done = _Round(tree, orders, *rows.agg(*errors).collect()[0])
                 before.unpersist()
                 yield done
                 val_curve += [] if done.val_rmse is None else [done.val_rmse]
@@ -221,12 +237,24 @@ class BoostingTrainer:
             rows.unpersist()
 
     def _codes(self, request: Request) -> dict[str, Sequence[int]]:
-        """The categories that a fit tells apart. Spark ML wants fewer of them than rows."""
+        """The categories that Spark ML groups by itself. It wants fewer of them than rows."""
         most = int(self._labels(request.fold.train)[0] * request.learner.row_fraction / 2)
+        most = min(most, self._max_categories)
         return {n: codes[:most] for n, codes in self._categories.items() if n in request.features}
 
+    def _ranked(self, request: Request) -> dict[str, str]:
+        """The features with more values than their ``_codes``, and the column of each."""
+        return {
+            name: f"x{self._columns.index(name)}"
+            for name, codes in self._codes(request).items()
+            if len(codes) < len(self._categories[name])
+        }
+
     def _residuals(self, request: Request) -> DataFrame:
-        """Labels less their training mean, and vectors in which 0 is a missing or rare category."""
+        """Labels less their training mean, and vectors in which 0 is a category without a code.
+
+        Each ``_ranked`` feature has two more places at the end, for ``_with_ranks`` to fill.
+        """
         values, nominal, codes = [], [], self._codes(request)
         for place, name in enumerate(request.features):
             column = f"x{self._columns.index(name)}"
@@ -236,6 +264,8 @@ class BoostingTrainer:
                 nominal.append({"idx": place, "num_vals": len(codes[name]) + 1})
             else:
                 values.append(f"coalesce({column}, {double(_MISSING)})")
+        ranked = self._ranked(request).values()
+        values += ["0D"] * 2 * len(ranked)
         attributes = {"num_attrs": len(values), "attrs": {"nominal": nominal} if nominal else {}}
         vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
         return self._table.select(
@@ -243,6 +273,7 @@ class BoostingTrainer:
             "segment",
             vector.alias("features", metadata={"ml_attr": attributes}),
             (F.col("label") - self._labels(request.fold.train)[1]).alias("label"),
+            *ranked,
         )
 
     def _labels(self, segments: Sequence[int]) -> tuple[int, float | None, float | None]:
@@ -255,6 +286,40 @@ class BoostingTrainer:
         return n, mean, math.sqrt(sum(s.n * (s.variance + (s.mean - mean) ** 2) for s in held) / n)
 
 
+def _order(rows: DataFrame, column: str) -> _Order:
+    """A column's values, null included, in the order that holds the best of all groupings.
+
+    Means are compared in single precision, so that the order of summing does not break their ties.
+    """
+    found = rows.groupBy(column).agg(F.avg("label").cast("float"), F.count("*")).collect()
+    figures = {None: (0.0, 0)} | {code: (mean, n) for code, mean, n in found}
+    codes = sorted(figures, key=lambda code: (figures[code][0], code is not None, code))
+    means, counts = np.array([figures[code] for code in codes]).T
+    n_left, left = counts.cumsum(), (counts * (means - np.average(means, weights=counts))).cumsum()
+    gains = left**2 / np.maximum(n_left * (counts.sum() - n_left), 1)
+    return _Order(codes, int(gains.argmax()) + 1)
+
+
+def _with_ranks(rows: DataFrame, orders: Mapping[str, _Order]) -> DataFrame:
+    """End the vectors with the ranks of the columns' values, and their sides of the best cuts.
+
+    Spark ML tries only some cuts in a rank, and could miss the best. Unseen values rank as null.
+    """
+    if not orders:
+        return rows
+    metadata, ranks, sides = rows.schema["features"].metadata, [], []
+    for column, (codes, best_cut) in orders.items():
+        schema = f"{column}_rank int, {column} {rows.schema[column].dataType.simpleString()}"
+        lookup = small_frame(rows.sparkSession, enumerate(codes), schema)
+        rows = rows.join(F.broadcast(lookup), column, "left")
+        ranks.append(F.expr(f"double(coalesce({column}_rank, {codes.index(None)}))"))
+        sides.append((ranks[-1] >= best_cut).cast("double"))
+    n_fixed = metadata["ml_attr"]["num_attrs"] - 2 * len(orders)
+    fixed = F.slice(vector_to_array("features"), 1, n_fixed)
+    vector = array_to_vector(F.concat(fixed, F.array(*ranks, *sides)))
+    return rows.withColumn("features", vector).withMetadata("features", metadata)
+
+
 def _tree_learner(settings: Boosting, codes: Mapping[str, Sequence[int]]) -> RandomForestRegressor:
     """A forest of one tree, which unlike a plain tree can draw features for each split."""
     return RandomForestRegressor(
@@ -268,20 +333,30 @@ def _tree_learner(settings: Boosting, codes: Mapping[str, Sequence[int]]) -> Ran
 
 
 def _nodes(
-    tree: RandomForestRegressionModel, features: Sequence[str], codes: Mapping[str, Sequence[int]]
+    tree: RandomForestRegressionModel,
+    features: Sequence[str],
+    codes: Mapping[str, Sequence[int]],
+    orders: Mapping[str, _Order],
 ) -> Iterator[tuple]:
     """A tree's nodes from its description, the only view of them that PySpark gives.
 
-    It lists the nodes depth first, with the left branch before the right.
+    It lists the nodes depth first, with the left branch before the right. A cut in one of the
+    ``orders`` becomes a list of categories, so the stored tree needs no ranks.
     """
     waiting = [1]
     for line in map(str.strip, tree.toDebugString.splitlines()):
         if line.startswith("Predict: "):
             yield waiting.pop(), None, 0.0, True, float(line.removeprefix("Predict: ")), None
         elif split := _SPLIT.fullmatch(line):
-            node_no, feature = waiting.pop(), features[int(split[1])]
+            node_no, feature = waiting.pop(), [*features, *orders, *orders][int(split[1])]
             waiting += [2 * node_no + 1, 2 * node_no]
-            if split[2]:
+            if int(split[1]) >= len(features):
+                order, cut = orders[feature]
+                if int(split[1]) < len(features) + len(orders):
+                    cut = math.floor(float(split[2])) + 1
+                left, right = order[:cut], order[cut:]
+                yield node_no, feature, 0.0, None in left, 0.0, right if None in left else left
+            elif split[2]:
                 yield node_no, feature, float(split[2]), True, 0.0, None
             else:
                 left = set(map(float, split[3].split(",")))

@@ -44,7 +44,7 @@ _WALKS_PER_STEP = 16_384
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """One model: a table of ``NODE_COLUMNS``, whose size depends on its settings alone."""
+    """One model: a table of ``NODE_COLUMNS``, whose size its settings and categories decide."""
 
     nodes: pd.DataFrame
 
