@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldcast.functions.batches import in_blocks
 from yieldcast.functions.numeric import quoted
 from yieldcast.operators.keyed import name_at
 
 # Each side is known by this many quantiles, which leaves a distance within 0.002 of the exact one.
 N_QUANTILES = 1_000
 
-# As one text, the levels cost the plan three expressions per feature instead of a thousand.
-_LISTED = ",".join(str((no + 0.5) / N_QUANTILES) for no in range(N_QUANTILES))
-_LEVELS = f"CAST(split('{_LISTED}', ',') AS ARRAY<DOUBLE>)"
+# A task sorts this many rows at a time, and keeps so many values of each column, even in rank.
+_BLOCK_ROWS = 50_000
+_BLOCK_POINTS = 2_000
+
+_PAIR = "subset_name string, feature_no int"
 
 
 def drift(
@@ -25,10 +31,12 @@ def drift(
 
     Each table is read once, into mergeable quantile sketches; all else works on those.
     """
-    names = F.array_compact(F.array(*(F.when(holds, name) for name, holds in subsets.items())))
-    members = train.withColumn("subset_name", F.explode(names))
-    of_subsets = _sketches(members, features, "train", "subset_name")
-    of_test = _sketches(test, features, "test")
+    of_subsets = _sketches(train, subsets, features, "train")
+    # A row outside the test set lists every feature, even if there are no test rows.
+    marked = test.select(*map(quoted, features), F.lit(True).alias("_is_test"))
+    outside = test.sparkSession.range(1, numPartitions=1).selectExpr("false AS _is_test")
+    marked = marked.unionByName(outside, allowMissingColumns=True)
+    of_test = _sketches(marked, {"test": F.col("_is_test")}, features, "test")
     of_test = of_test.withColumn("subset_name", F.explode(F.lit(list(subsets))))
     pair = ["subset_name", "feature_no"]
     sides = of_test.join(of_subsets, pair, "left").fillna(0, "n_train")
@@ -45,18 +53,60 @@ def drift(
     return widest.select("subset_name", name_at(features).alias("feature"), *figures, "ks_distance")
 
 
-def _rounded(value: str) -> str:
-    """A number to 32 significant bits (Veltkamp's split), so that rounding noise is no drift."""
-    scaled = f"({value} * {2**21 + 1}D)"
-    return f"nanvl({scaled} - ({scaled} - {value}), {value})"
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """Numbers to 32 significant bits (Veltkamp's split), so that rounding noise is no drift."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        scaled = values * (2**21 + 1.0)
+        rounded = scaled - (scaled - values)
+    return np.where(np.isnan(rounded), values, rounded)
 
 
-def _sketches(rows: DataFrame, features: Sequence[str], side: str, *groups: str) -> DataFrame:
-    summaries = [
-        f"""struct(count({name}) AS n_{side}, 100 * avg(int({name} IS NULL)) AS {side}_null_pct,
-            percentile_approx({_rounded(name)}, {_LEVELS}, {10 * N_QUANTILES}) {side}_quantiles)"""
-        for name in map(quoted, features)
-    ]
-    wide = rows.groupBy(*groups).agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
-    each = wide.selectExpr(*groups, "posexplode(summaries) AS (feature_no, summary)")
-    return each.select(*groups, "feature_no", "summary.*")
+def _sketches(
+    rows: DataFrame, subsets: Mapping[str, Column], features: Sequence[str], side: str
+) -> DataFrame:
+    flags = [F.coalesce(holds, F.lit(False)) for holds in subsets.values()]
+    columns = [*flags, *(F.expr(f"double({quoted(name)})") for name in features)]
+    values = rows.select(*(column.alias(f"_{no}") for no, column in enumerate(columns)))
+    blocks = values.mapInArrow(
+        partial(_block_sketches, list(subsets)), f"{_PAIR}, n_rows long, n long, points binary"
+    )
+    figures = f"n_{side} long, {side}_null_pct double, {side}_quantiles array<double>"
+    by_pair = blocks.groupBy("subset_name", "feature_no")
+    return by_pair.applyInArrow(lambda own: _merged(own, side), f"{_PAIR}, {figures}")
+
+
+def _block_sketches(
+    subsets: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per block, subset and feature: its rows, its values, and points for equal shares of those."""
+    for columns in in_blocks(batches, _BLOCK_ROWS):
+        members, sketches = [*map(np.flatnonzero, columns[: len(subsets)])], []
+        for no, column in enumerate(map(_rounded, columns[len(subsets) :])):
+            for name, rows in zip(subsets, members, strict=True):
+                values = np.sort(column[rows])
+                n = values.searchsorted(np.nan)
+                n_points = min(n, _BLOCK_POINTS)
+                points = values[(2 * np.arange(n_points) + 1) * n // max(2 * n_points, 1)]
+                sketches.append((name, np.int32(no), len(rows), n, points.tobytes()))
+        names = ["subset_name", "feature_no", "n_rows", "n", "points"]
+        yield pa.record_batch([*map(pa.array, zip(*sketches, strict=True))], names)
+
+
+def _merged(sketches: pa.Table, side: str) -> pa.Table:
+    counts, n_rows = sketches["n"].to_numpy(), sketches["n_rows"].to_numpy().sum()
+    points = [np.frombuffer(own) for own in sketches["points"].to_pylist()]
+    sizes, n, quantiles = np.array([*map(len, points)]), counts.sum(), None
+    if n:
+        values = np.concatenate(points)
+        order = values.argsort()
+        ranks = np.repeat(counts / np.maximum(sizes, 1), sizes)[order].cumsum()
+        levels = (np.arange(N_QUANTILES) + 0.5) / N_QUANTILES
+        quantiles = values[order[ranks.searchsorted(levels * n)]]
+    return pa.table(
+        {
+            **{name: sketches[name][:1] for name in ("subset_name", "feature_no")},
+            f"n_{side}": [n],
+            f"{side}_null_pct": pa.array([100 * ((n_rows - n) / n_rows) if n_rows else None], "f8"),
+            f"{side}_quantiles": pa.array([quantiles], pa.list_(pa.float64())),
+        }
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yieldcast.operators.drift import drift
 from yieldcast.plans.feature_set import season_and_recency
 from yieldcast.plans.preparation import prepared_panels
-from yieldcast.session import cached, checkpointed
+from yieldcast.session import checkpointed
 from yieldcast.sources import Inputs, Store
 from yieldcast.sources.schemas import ROW_KEYS, TARGET, numeric_columns
 
@@ -24,6 +24,6 @@ def train_test_drift(
     inputs = Inputs(spark, input_dir)
     panel, test = prepared_panels(inputs, Store(spark, output_dir))
     features = numeric_columns(panel, exclude=[*ROW_KEYS, TARGET])
-    with cached(panel.where(f"{TARGET} IS NOT NULL").select("obs_date", *features)) as train:
-        subsets = {name: ~rule.picks(train) for name, rule in season_and_recency(inputs).items()}
-        return checkpointed(drift(train, {"all": F.lit(True), **subsets}, test, features))
+    train = panel.where(f"{TARGET} IS NOT NULL").select("obs_date", *features)
+    subsets = {name: ~rule.picks(train) for name, rule in season_and_recency(inputs).items()}
+    return checkpointed(drift(train, {"all": F.lit(True), **subsets}, test, features))
