@@ -1,6 +1,7 @@
 """Audits, selections and forecasts on the prepared panel, against pandas and on held-out rows."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,16 @@ from yieldcast.errors import DataError
 from yieldcast.models.network import Network
 from yieldcast.operators.drift import drift
 from yieldcast.operators.lookback import Lookback
-from yieldcast.plans import categories, preparation, restacking, sequences, training, tuning
+from yieldcast.operators.outliers import NotRecent
+from yieldcast.plans import (
+    categories,
+    feature_set,
+    preparation,
+    restacking,
+    sequences,
+    training,
+    tuning,
+)
 from yieldcast.plans.drift import train_test_drift
 from yieldcast.plans.feature_set import REPORTED, DataConfig
 from yieldcast.plans.publishing import Pool
@@ -161,3 +171,10 @@ def test_restacking_learns_from_what_base_experiments_pooled(spark, small, prepa
     misspelt = replace(restacking.RESTACKED, data=DataConfig(meta_features=("trees", "rigde")))
     with pytest.raises(DataError, match=r"\['rigde'\]"):
         training.train_eval(spark, small, prepared, experiment=misspelt)
+
+
+def test_only_the_rows_of_a_subset_are_cached(spark, small, prepared, subsets):
+    with mock.patch.object(feature_set, "cached", wraps=feature_set.cached) as spy:
+        rules = {"recency": NotRecent()}
+        tuning.season_recency_select(spark, small, prepared, subsets=rules, block_dates=112)
+    assert [call.args[0].count() for call in spy.call_args_list] == [len(subsets["recency"])]
