@@ -1,5 +1,6 @@
 """Boosting on tables that span many tasks."""
 
+import gc
 from dataclasses import replace
 from unittest import mock
 
@@ -80,3 +81,11 @@ def test_without_validation_each_model_gets_exactly_its_rounds(split):
     assert training.best_rounds == [2, 1]
     assert [len(fit.model.nodes) for fit in training.fits] == [6, 7]
     assert all(fit.val_rmse is None and fit.train_rmse < fit.label_std for fit in training.fits)
+
+
+def test_workers_stop_searching_their_libraries_for_garbage(spark):
+    def n_frozen(blocks, summed=binned._summed):
+        gc.unfreeze()
+        return [*summed({}, blocks), gc.get_freeze_count()]
+
+    assert spark.sparkContext.parallelize([], 1).mapPartitions(n_frozen).collect()[0] > 20_000
