@@ -89,3 +89,24 @@ def test_workers_stop_searching_their_libraries_for_garbage(spark):
         return [*summed({}, blocks), gc.get_freeze_count()]
 
     assert spark.sparkContext.parallelize([], 1).mapPartitions(n_frozen).collect()[0] > 20_000
+
+
+def test_a_broad_level_moves_all_rows_at_once_as_its_splits_do_one_by_one():
+    random = np.random.default_rng(3)
+    bins = [random.integers(n, size=4000).astype(np.min_scalar_type(n)) for n in (900, 40)]
+    levels, expected = [], np.zeros(4000, int)
+    n_leaves = 1
+    for _ in range(10):
+        splits = []
+        leaves = random.permutation(n_leaves)[n_leaves // 9 :].tolist()
+        for new, leaf in enumerate(leaves, n_leaves):
+            column = new % 2
+            rule = random.random(40) < 0.5 if column else int(random.integers(900))
+            expected[(expected == leaf) & (rule[bins[1]] if column else bins[0] > rule)] = new
+            splits.append((new, leaf, column, rule))
+        levels.append(binned._level(splits))
+        n_leaves += len(splits)
+    found = binned._Step((0,), (), n_leaves - 1, levels).leaves(bins, slice(7, 4000))
+
+    assert isinstance(levels[-1], binned._BroadLevel)
+    np.testing.assert_array_equal(found, expected[7:])
