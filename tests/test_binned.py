@@ -110,3 +110,25 @@ def test_a_broad_level_moves_all_rows_at_once_as_its_splits_do_one_by_one():
 
     assert isinstance(levels[-1], binned._BroadLevel)
     np.testing.assert_array_equal(found, expected[7:])
+
+
+def test_features_share_a_pass_over_the_training_rows_and_get_their_own_sums():
+    random = np.random.default_rng(4)
+    segments, labels = np.repeat(np.int32([0, 1, 2, 3]), 50), random.integers(-9, 9, 200) * 1.0
+    values = random.integers(5, size=(3, 200)) * 1.0
+    bins = [binned._Bins(np.arange(5.0), 1, True)] * 3
+    block = binned._binned(bins, 1, [np.zeros(200, np.int32), segments, labels, *values])
+    request = Request(Boosting(), Fold((1, 3), (0,)), ["a", "b", "c"])
+    model = binned._Model(request, dict(enumerate(bins)), (100, 0.0, 5.0))
+    model.begin_tree()
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        sums = dict(binned._summed({0: model.question()}, [block]))
+
+    assert add.at.call_count == 1
+    is_train = segments % 2 == 1
+    for own, found in zip(values, sums[0, "cells"].reshape(3, 6), strict=True):
+        cells = own[is_train].astype(int) + 1
+        assert found.imag.tolist() == np.bincount(cells).tolist()
+        assert (found.real * model.unit).tolist() == np.bincount(cells, labels[is_train]).tolist()
+    errors = [100, (labels[is_train] ** 2).sum(), 50, (labels[:50] ** 2).sum()]
+    assert sums[0, "errors"].tolist() == errors
