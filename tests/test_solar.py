@@ -1,14 +1,18 @@
 """Calculator pages and solar geometry. All the pages are made up for the tests."""
 
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import day, frame, reports, table, tuples, write_inputs
+from yieldcast.functions.html import span_contents
 from yieldcast.operators import solar
 from yieldcast.plans import cleaning
+from yieldcast.session import small_frame
 
 TEXTS = ("32", "11:00:01", "6:30:00", "17:30:01", "+41.5", "1.33")
 FIGURES = (39601, 23400, 63001, 41.5, 1.33)
@@ -47,6 +51,22 @@ def test_spans_may_nest_to_any_depth(spark):
     assert [row[3:] for row in parsed(spark, pages)] == [(*FIGURES, None)] * len(pages)
 
 
+def test_plain_pages_are_read_without_tracking_depth(spark):
+    nothing = F.lit(None).cast("array<string>")
+    with mock.patch.object(F, "flatten", return_value=nothing):
+        found = parsed(spark, [page(), page(SPAN.format("<span>{}</span>"))])
+    assert [row.reason for row in found] == [None, "no_figures"]
+
+
+def test_pages_read_alike_with_and_without_tracking_depth(spark):
+    parts = ['<span class="x">1</span>', '<SPAN class="x"></span>', '<span class="xy">2</span>']
+    parts += ['<span class="x">', "<span>", "</span>", "<b title='", "3"]
+    pages = small_frame(spark, [["".join(own)] for own in product(parts, repeat=3)], "html string")
+    nested = F.concat(F.lit("<span><span></span></span>"), "html")
+    found = pages.select(span_contents("html", "x"), span_contents(nested, "x")).collect()
+    assert [row[0] for row in found] == [row[1] for row in found]
+
+
 def test_bad_pages_say_why(spark):
     reasons = {
         None: "no_figures",
