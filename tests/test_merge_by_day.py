@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import day, tuples
+from tests.support import assert_as_specified, day, tuples
 from yieldcast.operators import merge
+from yieldcast.plans import preparation
 from yieldcast.session import small_frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -38,3 +39,13 @@ def test_only_large_panels_of_many_days_are_dealt(spark, monkeypatch, n_rows, n_
     panel = spark.range(n_rows).selectExpr(f"date_from_unix_date(id % {n_days}) AS obs_date")
     n_parts = merge.day_parts(panel)
     assert n_parts >= 18 if is_dealt else n_parts is None
+
+
+def test_a_large_panel_is_imputed_where_it_was_merged(spark, tiny, monkeypatch, capsys):
+    monkeypatch.setattr(merge, "ROWS_PER_PART", 500)
+    imputed = preparation.impute_panel(spark, tiny)
+    imputed.explain()
+    plan = capsys.readouterr().out
+
+    assert not any(f"hashpartitioning({kind}_station" in plan for kind in merge.SUFFIXES)
+    assert_as_specified(imputed, tiny, "impute_panel")
