@@ -2,11 +2,13 @@
 
 import gc
 from dataclasses import replace
+from functools import partial
 from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD, cloudpickle
 
 from tests.support import frame, rmse
 from yieldcast.models import binned
@@ -132,3 +134,17 @@ def test_features_share_a_pass_over_the_training_rows_and_get_their_own_sums():
         assert (found.real * model.unit).tolist() == np.bincount(cells, labels[is_train]).tolist()
     errors = [100, (labels[is_train] ** 2).sum(), 50, (labels[:50] ** 2).sum()]
     assert sums[0, "errors"].tolist() == errors
+
+
+def test_the_jobs_of_a_round_carry_the_tree_without_the_code(split, monkeypatch):
+    sizes, map_partitions = [], RDD.mapPartitions
+
+    def measured(blocks, function, *args, **kwargs):
+        if isinstance(function, partial):
+            sizes.append(len(cloudpickle.dumps(function)))
+        return map_partitions(blocks, function, *args, **kwargs)
+
+    monkeypatch.setattr(RDD, "mapPartitions", measured)
+    cross_validate(split, Boosting(max_depth=2, round_limit=1, rows_per_task=1000), ["a"], "y")
+    assert len(sizes) == 5
+    assert max(sizes) < 3_000
