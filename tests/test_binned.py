@@ -148,3 +148,15 @@ def test_the_jobs_of_a_round_carry_the_tree_without_the_code(split, monkeypatch)
     cross_validate(split, Boosting(max_depth=2, round_limit=1, rows_per_task=1000), ["a"], "y")
     assert len(sizes) == 5
     assert max(sizes) < 3_000
+
+
+def test_the_steps_of_a_search_rank_the_table_only_once(spark, split):
+    learner = Boosting(max_depth=1, round_limit=1, rows_per_task=1000)
+    trainer, context, scores = learner.trainer(split, ["a", "x"], "y"), spark.sparkContext, {}
+    for step in ("first step", "second step"):
+        context.setLocalProperty("spark.jobGroup.id", step)
+        scores[step] = trainer.score([Request(learner, FOLDS[0], ["x"])])
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert [len(context.statusTracker().getJobIdsForGroup(step)) for step in scores] == [3, 2]
+    assert scores["first step"] == scores["second step"]
