@@ -160,3 +160,24 @@ def test_the_steps_of_a_search_rank_the_table_only_once(spark, split):
 
     assert [len(context.statusTracker().getJobIdsForGroup(step)) for step in scores] == [3, 2]
     assert scores["first step"] == scores["second step"]
+
+
+def test_one_search_finds_each_leafs_best_cut_among_all_its_drawn_features():
+    random, sizes = np.random.default_rng(6), [5, 1, 9, 2, 7]
+    cells, residuals = random.integers(sizes, size=(30, 40, 5)), random.integers(-9, 9, (30, 40))
+    is_drawn, ends = random.random((30, 5)) < 0.4, np.cumsum([0, *sizes])
+    sums, expected = np.zeros((30, ends[-1]), complex), []
+    for leaf, own in enumerate(residuals):
+        np.add.at(sums[leaf], cells[leaf] + ends[:-1], own[:, None] + 1j)
+        gains = {}
+        for place in np.flatnonzero(is_drawn[leaf]):
+            for cut in range(sizes[place]):
+                left, right = own[cells[leaf, :, place] <= cut], own[cells[leaf, :, place] > cut]
+                if min(len(left), len(right)) >= 6:
+                    after = len(left) * left.var() + len(right) * right.var()
+                    gains[place, cut, left.sum() + 1j * len(left)] = len(own) * own.var() - after
+        if gains:
+            place, cut, left = max(gains, key=gains.get)
+            expected.append((leaf, place, cut, pytest.approx(max(gains.values())), left))
+
+    assert [*binned._best_cuts(sums, ends, is_drawn, 6)] == expected
