@@ -11,7 +11,7 @@ import pytest
 from pyspark import RDD, cloudpickle
 
 from tests.support import frame, rmse
-from yieldcast.models import binned
+from yieldcast.models import binned, boosting
 from yieldcast.models.base import Request
 from yieldcast.models.boosting import Boosting
 from yieldcast.models.ensemble import Ensemble
@@ -181,3 +181,9 @@ def test_one_search_finds_each_leafs_best_cut_among_all_its_drawn_features():
             expected.append((leaf, place, cut, pytest.approx(max(gains.values())), left))
 
     assert [*binned._best_cuts(sums, ends, is_drawn, 6)] == expected
+
+
+def test_a_trainer_writes_its_rows_to_the_shared_folder_once(split):
+    with mock.patch.object(boosting, "checkpointed", wraps=boosting.checkpointed) as pinned:
+        Boosting(rows_per_task=1000).trainer(split, ["a", "x"], "y")
+    assert pinned.call_count == 1
