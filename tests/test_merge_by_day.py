@@ -1,9 +1,12 @@
 """Large panels are merged within parts of whole days."""
 
+from unittest import mock
+
 import pytest
 
 from tests.support import assert_as_specified, day, tuples
 from yieldcast.operators import merge
+from yieldcast.operators.keyed import DaySpan
 from yieldcast.plans import preparation
 from yieldcast.session import small_frame
 
@@ -49,3 +52,15 @@ def test_a_large_panel_is_imputed_where_it_was_merged(spark, tiny, monkeypatch,
 
     assert not any(f"hashpartitioning({kind}_station" in plan for kind in merge.SUFFIXES)
     assert_as_specified(imputed, tiny, "impute_panel")
+
+
+def test_a_stored_panel_meets_only_the_source_rows_of_its_own_days(spark, tiny, out):
+    with mock.patch.object(merge, "merge_sources", wraps=merge.merge_sources) as merged:
+        described = preparation.prepare_data(spark, tiny, out)
+
+    assert merged.call_count == 2
+    for (placed, sources, _), _ in merged.call_args_list:
+        days = DaySpan.of(placed)
+        for first, last in map(DaySpan.of, sources.given().values()):
+            assert days.first <= first <= last <= days.last
+    assert_as_specified(described, tiny, "prepare_data")
