@@ -187,3 +187,17 @@ def test_a_trainer_writes_its_rows_to_the_shared_folder_once(split):
     with mock.patch.object(boosting, "checkpointed", wraps=boosting.checkpointed) as pinned:
         Boosting(rows_per_task=1000).trainer(split, ["a", "x"], "y")
     assert pinned.call_count == 1
+
+
+def test_models_of_like_depth_share_a_pass_and_keep_their_places(split, monkeypatch):
+    learners = [Boosting(max_depth=n, round_limit=1, rows_per_task=1000) for n in (3, 1, 4, 2)]
+    requests = [Request(learner, FOLDS[0], ["a", "x"]) for learner in learners]
+    trainer = learners[0].trainer(split, ["a", "x"], "y")
+    in_one_pass = trainer.score(requests)
+    monkeypatch.setattr(binned, "_MODELS_PER_PASS", 3)
+    with mock.patch.object(binned, "_boost_together", wraps=binned._boost_together) as together:
+        assert trainer.score(requests) == in_one_pass
+
+    passes = [call.args[1].values() for call in together.call_args_list]
+    assert [[model.settings.max_depth for model in own] for own in passes] == [[1, 2], [3, 4]]
+    assert np.argsort(in_one_pass).tolist() == [2, 0, 3, 1]
