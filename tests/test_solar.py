@@ -67,6 +67,25 @@ def test_pages_read_alike_with_and_without_tracking_depth(spark):
     assert [row[0] for row in found] == [row[1] for row in found]
 
 
+def test_spans_that_do_not_nest_are_read_without_tracking_depth(spark):
+    layout = "<SPAN id=o class='wide CalculatorTextboxOutput' hidden>\n<b>{}</b></span >"
+    with mock.patch.object(F, "flatten", return_value=F.lit(None).cast("array<string>")):
+        (found,) = parsed(spark, [page(layout)])
+    assert found[3:] == (*FIGURES, None)
+
+
+def test_any_attributes_read_alike_with_and_without_tracking_depth(spark):
+    parts = ["", " class='a x'", ' class="x"', ' class="xy"', " data-class='x'", " id=o", " b", '"']
+    parts += [""" t="a class='x' b\"""", ' t="a class="', " t='>'", " t='<span>'", " x y='z'"]
+    bodies = ["1</span>", '<b t="2">"></b></SPAN >', "3</span b>", "4"]
+    layout = '<span{}{}>{}<span b class="x">5</span>'
+    rows = [[layout.format(*own)] for own in product(parts, parts, bodies)]
+    pages = small_frame(spark, rows, "html string")
+    nested = F.concat(F.lit("<span><span></span></span>"), "html")
+    found = pages.select(span_contents("html", "x"), span_contents(nested, "x")).collect()
+    assert [row[0] for row in found] == [row[1] for row in found]
+
+
 def test_bad_pages_say_why(spark):
     reasons = {
         None: "no_figures",
