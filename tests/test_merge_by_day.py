@@ -1,11 +1,12 @@
 """Large panels are merged within parts of whole days."""
 
+import re
 from unittest import mock
 
 import pytest
 
-from tests.support import assert_as_specified, day, tuples
-from yieldcast.operators import merge
+from tests.support import assert_as_specified, assert_same_rows, day, reports, tuples, write_inputs
+from yieldcast.operators import merge, solar, weather
 from yieldcast.operators.keyed import DaySpan
 from yieldcast.plans import preparation
 from yieldcast.session import small_frame
@@ -64,3 +65,62 @@ def test_a_stored_panel_meets_only_the_source_rows_of_its_own_days(spark, tiny,
         for first, last in map(DaySpan.of, sources.given().values()):
             assert days.first <= first <= last <= days.last
     assert_as_specified(described, tiny, "prepare_data")
+
+
+@pytest.fixture
+def revised_inputs(tmp_path) -> str:
+    """Made-up inputs for this test: eight days, whose sources are each sent in two versions."""
+    versions = list(enumerate(((day(no), 10 * no + k) for k in (1, 2) for no in range(8)), 3))
+    stations = {f"{kind}_station": "a" for kind in merge.SUFFIXES}
+    irrad_lines = {2: ["Date", *weather.IRRAD_MEASURES]} | {
+        no: [f"{date:%Y/%m/%d}", *[str(value)] * len(weather.IRRAD_MEASURES)]
+        for no, (date, value) in versions
+    }
+
+    def page(*figures: object) -> str:
+        return "".join(f'<span class="{solar.OUTPUT_CLASS}">{text}</span>' for text in figures)
+
+    pages = [(no, date, page(1, *["1:2:3"] * 3, value, 1)) for no, (date, value) in versions]
+    pages += [(98, day(0), page("cut short")), (99, None, pages[0][2])]
+    return write_inputs(
+        tmp_path,
+        panel_train=reports({1: range(6), 2: range(6)}),
+        panel_test=reports({1: range(6, 9)}),
+        plants=[{"plant_id": 1, "cluster_name": "S", **stations}],
+        temp_weather=[
+            {"file_name": "a.csv", "line_no": no, "sta_name": "a", "temp_avg": str(value)}
+            | {"obs_month": f"{date:%Y-%m}", "obs_time": str(date.day)}
+            for no, (date, value) in versions
+        ],
+        irrad_weather_lines=[
+            {"file_name": "a.csv", "line_no": no, "line_text": ",".join(fields)}
+            for no, fields in irrad_lines.items()
+        ],
+        air_readings=[
+            {"station": "a", "file_name": "2021-01.csv", "item_name": "CO"}
+            | {"reading_time": f"{date} {no:02d}:00:00", "reading": str(value)}
+            for no, (date, value) in versions * 2
+        ],
+        air_wide=[],
+        solar_pages=[
+            {"fetch_id": no, "plant_id": 1, "obs_date": date, "html": html}
+            for no, date, html in pages
+        ],
+    )
+
+
+def test_sources_are_cleaned_where_they_are_merged(spark, revised_inputs, monkeypatch, capsys):
+    by_key = preparation.merge_sources(spark, revised_inputs)
+    monkeypatch.setattr(merge, "ROWS_PER_PART", 5)
+    by_day = preparation.merge_sources(spark, revised_inputs)
+    by_day.explain()
+    plan = capsys.readouterr().out
+
+    assert not re.findall(r"Exchange hashpartitioning\(\w+#\w+, obs_date#\d+, \d+\)", plan)
+    assert plan.count("Exchange shufflepartitionidpassthrough") == 5
+    merged = by_day.toArrow()
+    assert_same_rows(merged, by_key)
+    covered = merged.sort_by([("plant_id", "ascending"), ("obs_date", "ascending")]).slice(0, 8)
+    for name in ("temp_avg_t", "irradiance_i", "zenith_angle"):
+        assert covered[name].to_pylist() == [10 * no + 2 for no in range(8)]
+    assert covered["co_median"].to_pylist() == [10 * no + 1.5 for no in range(8)]
